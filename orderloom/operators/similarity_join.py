@@ -1,0 +1,313 @@
+"""An exact similarity join of names with the names of their catalog, without trying every pair.
+
+1. **Index.** Each catalog name is posted under each of its characters, in a band for its length.
+   Long posting lists are cut into shards, so neither a huge catalog nor a common character lands
+   in one task.
+2. **Probe.** To reach a given score, two names must share a certain number of characters. A name
+   walks its characters from rare to common and stops probing a band once too few are left (prefix
+   filtering: Chaudhuri et al., 2006; Xiao et al., 2008).
+3. **Filter.** Inside the join, two bitmaps per name bound the number of shared characters (Sandes
+   et al., 2020). That rejects most meetings in generated code and gives the rest a score ceiling.
+4. **Score.** Surviving pairs are scored where they arise, highest ceiling first, until no ceiling
+   can beat what has been found. Only results are shuffled, never candidate pairs.
+
+Every filter is a true bound, so the result is that of scoring all pairs.
+"""
+
+import bisect
+import itertools
+import math
+from collections import Counter
+from collections.abc import Iterator
+from functools import partial
+from operator import itemgetter
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from orderloom.functions import similarity
+from orderloom.functions.similarity import pair_score, weighted_ratio
+from orderloom.functions.text import TOKEN
+from orderloom.operators.skew import spread
+from orderloom.workspace import materialize
+
+NAMES_PER_SHARD = 512
+
+# Most names have a match this good, and a search for it touches few lists. Only the names without
+# one are searched again with no floor.
+FIRST_FLOOR = 65.0
+
+# The shortest length in each band of a common character. A rare character needs only one band,
+# and whole words have a band of their own.
+_LENGTH_BANDS = (1, 2, 4, 10)
+_ONLY_BAND = 1
+_WORD_BAND = 0
+
+# The most used keys tell which characters are common and which lists to shard. Any key beyond
+# them holds under a ten-thousandth of the index, and its lists are joined whole.
+_KEYS_MEASURED = 10_000
+
+# Far below the gap between two different scores, far above the error of computing a bound.
+_MARGIN = 1e-10
+
+# A measure is worth ``weight * common characters / summed lengths``.
+_WHOLE = 200
+_TOKENS = 2 * similarity.TOKEN_WEIGHT
+_PARTIAL = 2 * similarity.PARTIAL_WEIGHT
+_REMOTE = 2 * similarity.REMOTE_PARTIAL_WEIGHT
+_PARTIAL_TOKENS = _PARTIAL * similarity.TOKEN_WEIGHT // 100
+_REMOTE_TOKENS = _REMOTE * similarity.TOKEN_WEIGHT // 100
+
+# Terms about a probing name ``a`` and a posted name ``b``; ``_profiled`` explains their columns.
+_SHORTER = "least(a.length, b.length)"
+_SHORTER_CORE = "least(a.core, b.core)"
+_ALIKE_IN_LENGTH = f"greatest(a.length, b.length) < {similarity.PARTIAL_FROM}D * {_SHORTER}"
+_REMOTE_IN_LENGTH = f"greatest(a.length, b.length) > {similarity.REMOTE_BEYOND}D * {_SHORTER}"
+_MAY_SHARE_A_WORD = "(a.word_bits & b.word_bits) != 0"
+_SHARED_WORD_SCORE = f"if({_REMOTE_IN_LENGTH}, {_REMOTE_TOKENS / 2}D, {_PARTIAL_TOKENS / 2}D)"
+
+_SHARED_AT_MOST = """least(
+    a.reach,
+    a.length - greatest(bit_count(a.bits_1 & ~b.bits_1), bit_count(a.bits_2 & ~b.bits_2)),
+    b.length - greatest(bit_count(b.bits_1 & ~a.bits_1), bit_count(b.bits_2 & ~a.bits_2)))"""
+
+_SHARED_NEEDED = f"""a.floor * least(
+    (a.length + b.length) / {_WHOLE}D,
+    CASE WHEN NOT {_ALIKE_IN_LENGTH} THEN {_SHORTER_CORE} / ({_PARTIAL} - a.floor)
+         WHEN {_MAY_SHARE_A_WORD} THEN {_SHORTER_CORE} / ({_TOKENS} - a.floor)
+         ELSE (a.core + b.core) / {_TOKENS}D END)"""
+
+# The least that ``_SHARED_NEEDED`` can be for any name in a band.
+_WORTH_PROBING = f"""
+    reach >= least(core, band) * floor / greatest(if(word_count > 0, {_TOKENS}, {_PARTIAL}) - floor, 100)"""
+
+# A shared word gives names of unlike length a fixed score, however short the word is. Word lists
+# exist for that rule alone. Character lists cover all others, and a pair is taken only from the
+# list of the rarest character that it shares.
+_WORTH_SCORING = f"""if(
+    a.band = {_WORD_BAND},
+    NOT {_ALIKE_IN_LENGTH} AND {_SHARED_WORD_SCORE} >= a.floor,
+    {_SHARED_AT_MOST} >= {_SHARED_NEEDED} AND translate(b.name, a.rarer, '') = b.name)"""
+
+_CEILING = f"""if(a.band = {_WORD_BAND}, {_SHARED_WORD_SCORE}, greatest(
+    {_WHOLE} * shared / (a.length + b.length),
+    CASE WHEN NOT {_ALIKE_IN_LENGTH} THEN greatest(
+           if({_REMOTE_IN_LENGTH}, {_REMOTE}, {_PARTIAL}) * shared / (shared + {_SHORTER}),
+           2 * {_SHARED_WORD_SCORE} * shared / (shared + greatest(shared, {_SHORTER_CORE})))
+         WHEN {_MAY_SHARE_A_WORD} THEN {_TOKENS} * shared / (shared + greatest(shared, {_SHORTER_CORE}))
+         ELSE {_TOKENS} * shared / (greatest(shared, a.core) + greatest(shared, b.core)) END))"""
+
+_BOUND_COLUMNS = ("length", "core", "bits_1", "bits_2", "word_bits")
+_PROFILE = (*_BOUND_COLUMNS, "folded", "words")
+_SCORED = "catalog_id bigint, name string, negated_score double, catalog_pos bigint"
+
+
+def _character_bits(seed: int) -> str:
+    """SQL for a bitmap with one bit per character. The carry of ``+`` finds a repeat the next free bit."""
+    return f"""aggregate(split(folded, ''), 0L,
+        (bits, c) -> (bits | (bits + shiftleft(1L, pmod(hash(c, {seed}), 62)))) & {2**62 - 1}L)"""
+
+
+def _profiled(names: DataFrame) -> DataFrame:
+    """Add what keys and bounds are made of.
+
+    ``folded`` has a plain space for any white space, ``core`` is the length of the distinct words
+    joined by single spaces, and ``words`` lists those words if there are several.
+    """
+    return names.selectExpr(
+        "*",
+        r"regexp_replace(name, r'\p{IsWhite_Space}', ' ') AS folded",
+        f"array_distinct(regexp_extract_all(name, r'{TOKEN}', 0)) AS distinct_words",
+    ).selectExpr(
+        "* EXCEPT (distinct_words)",
+        "length(name) AS length",
+        "if(size(distinct_words) = 0, length(name), length(array_join(distinct_words, ' '))) AS core",
+        f"{_character_bits(1)} AS bits_1",
+        f"{_character_bits(2)} AS bits_2",
+        "aggregate(distinct_words, 0L, (bits, word) -> bits | shiftleft(1L, hash(word))) AS word_bits",
+        "if(size(distinct_words) > 1, distinct_words, array()) AS words",
+    )
+
+
+def _by_key(profiles: DataFrame, *columns: str) -> DataFrame:
+    """One row for each of a name's words and distinct characters."""
+    keys = "posexplode(concat(words, array_distinct(split(folded, '')))) AS (key_no, key)"
+    return profiles.selectExpr("catalog_id", "name", *_BOUND_COLUMNS, *columns, "size(words) AS word_count", keys)
+
+
+def _keep_best(batches: Iterator[pd.DataFrame], count: int) -> Iterator[pd.DataFrame]:
+    """Score each name's candidates, which come highest ceiling first, while they can still win."""
+    for batch in batches:
+        pairs = zip(*(batch[column].tolist() for column in batch.columns))
+        winners = []
+        for (catalog_id, name), candidates in itertools.groupby(pairs, itemgetter(0, 1)):
+            best: list[tuple[float, int]] = []
+            for _, _, candidate, catalog_pos, ceiling in candidates:
+                if len(best) >= count and (-ceiling, catalog_pos) >= best[count - 1]:
+                    break
+                entry = (-weighted_ratio(name, candidate), catalog_pos)
+                if entry not in best:
+                    bisect.insort(best, entry)
+            winners += [(catalog_id, name, *entry) for entry in best[:count] if entry[0] < 0]
+        yield pd.DataFrame(winners, columns=["catalog_id", "name", "negated_score", "catalog_pos"])
+
+
+class SimilarityJoin:
+    """The distinct ``names`` (``catalog_id, name``) against ``catalog`` (``catalog_id, catalog_pos, name``).
+
+    Both inputs may repeat names. A catalog name stands at its lowest position, and among equal
+    scores the lowest position wins. Building the join reads both inputs once.
+    """
+
+    def __init__(self, names: DataFrame, catalog: DataFrame, names_per_shard: int = NAMES_PER_SHARD):
+        asked = names.selectExpr("catalog_id", "name", "bigint(NULL) AS catalog_pos", "true AS asked")
+        listed = catalog.where("name != ''").selectExpr("catalog_id", "name", "catalog_pos", "false AS asked")
+        distinct = (
+            asked.union(listed)
+            .groupBy("catalog_id", "name")
+            .agg(F.expr("min(catalog_pos) AS catalog_pos"), F.expr("bool_or(asked) AS asked"))
+        )
+        vocabulary = materialize(_profiled(spread(distinct, "catalog_id", "name")))
+        self._asked = vocabulary.where("asked")
+        self._postings = _by_key(vocabulary.where("catalog_pos IS NOT NULL"), "catalog_pos")
+        self._common_characters, self._shards = self._measure_lists(names_per_shard)
+
+    def pairs(self, cutoff: float, inclusive: bool = False, spanning: bool = False) -> DataFrame:
+        """Every ``catalog_id, name, candidate, catalog_pos, score`` with a positive score above ``cutoff``.
+
+        Where the pairs only serve to connect a catalog's names, ``spanning`` may leave out those
+        that others imply through a shared word; there can be quadratically many of them.
+        """
+        floor = max(cutoff - _MARGIN if inclusive else cutoff + _MARGIN, _MARGIN)
+        candidates = self._candidates(self._asked.withColumn("floor", F.lit(floor)), 1 if spanning else None)
+        scored = candidates.drop("ceiling").withColumn("score", pair_score("name", "candidate"))
+        return scored.where(F.col("score") >= floor).distinct()
+
+    def best(self, count: int = 1, floor: float = 0.0, skip_listed: bool = False) -> DataFrame:
+        """One row per name with ``best``: up to ``count`` structs of ``catalog_pos, score``, best first.
+
+        The list is exact for scores of ``floor`` or more and never holds a score of 0. A higher
+        floor is cheaper; what it finds below the floor is a true score but maybe not the best.
+        ``skip_listed`` leaves out the names that stand in their catalog exactly.
+        """
+        searched = self._asked.where("catalog_pos IS NULL") if skip_listed or count == 1 else self._asked
+        result = "catalog_id", "name", "transform(best, b -> struct(b.catalog_pos, -b.negated_score AS score)) AS best"
+        found = self._search(searched, F.lit(max(floor, FIRST_FLOOR)), count)
+        if floor < FIRST_FLOOR:
+            found = materialize(found)
+            reached = F.expr(f"greatest(-get(best, {count - 1}).negated_score, {float(floor)}D)")
+            settled, unsettled = found.where(reached >= FIRST_FLOOR), found.where(reached < FIRST_FLOOR)
+            found = settled.union(self._search(unsettled, reached, count))
+        if skip_listed or count > 1:
+            return found.selectExpr(*result)
+        listed = self._asked.where("catalog_pos IS NOT NULL")
+        itself = listed.selectExpr("catalog_id", "name", "array(struct(catalog_pos, 100D AS score)) AS best")
+        return found.selectExpr(*result).union(itself)
+
+    def expansions(self) -> DataFrame:
+        """For each unlisted name, the shortest ``candidate`` that holds all of its characters in order.
+
+        Such a candidate must be in the list of the name's rarest character, so only that is probed.
+        """
+        names = self._asked.where("catalog_pos IS NULL AND length > 1").withColumn("floor", F.lit(0.0))
+        probes = self._probes(names).where(f"rarer = '' AND band != {_WORD_BAND}")
+        in_order = r"concat('%', regexp_replace(regexp_replace(a.name, '[%_!]', '!$0'), '(?s)!?.', '$0%'))"
+        meeting = f"""a.list_id = b.list_id AND a.catalog_id = b.catalog_id
+            AND if((a.bits_1 & ~b.bits_1) = 0, b.name LIKE {in_order} ESCAPE '!', false)"""
+        return (
+            probes.alias("a")
+            .join(self._index(per_word=None).hint("merge").alias("b"), F.expr(meeting))
+            .groupBy("a.catalog_id", "a.name")
+            .agg(F.expr("min_by(b.name, struct(b.length, b.catalog_pos)) AS candidate"))
+        )
+
+    def _search(self, names: DataFrame, floor: Column, count: int) -> DataFrame:
+        """Each name, with its profile and the ``best`` of the candidates that might reach ``floor``."""
+        winners = (
+            self._candidates(names.withColumn("floor", floor - _MARGIN), count)
+            .sortWithinPartitions(F.xxhash64("catalog_id", "name"), F.desc("ceiling"), "catalog_pos")
+            .mapInPandas(partial(_keep_best, count=count), _SCORED)
+            .selectExpr("catalog_id", "name", "struct(negated_score, catalog_pos) AS entry", "NULL AS profile")
+        )
+        return (
+            winners.union(names.selectExpr("catalog_id", "name", "NULL", f"struct({', '.join(_PROFILE)})"))
+            .groupBy("catalog_id", "name")
+            .agg(F.expr("collect_set(entry) AS entries"), F.expr("any_value(profile, true) AS profile"))
+            .selectExpr("catalog_id", "name", f"slice(sort_array(entries), 1, {count}) AS best", "profile.*")
+        )
+
+    def _candidates(self, names: DataFrame, per_word: int | None) -> DataFrame:
+        """The pairs that might reach each name's ``floor``, with the ``ceiling`` of their score."""
+        # Spark's size estimate ignores ``explode``, so it must not choose a broadcast here.
+        index = self._index(per_word).hint("merge")
+        meeting = f"a.list_id = b.list_id AND a.catalog_id = b.catalog_id AND {_WORTH_SCORING}"
+        return (
+            self._probes(names)
+            .alias("a")
+            .join(index.alias("b"), F.expr(meeting))
+            .selectExpr("*", f"bigint({_SHARED_AT_MOST}) AS shared")
+            .selectExpr("a.catalog_id", "a.name", "b.name AS candidate", "b.catalog_pos", f"{_CEILING} AS ceiling")
+        )
+
+    def _index(self, per_word: int | None) -> DataFrame:
+        """The catalog names, each in one list per key."""
+        own_band = " ".join(f"WHEN core >= {low} THEN {low}" for low in reversed(_LENGTH_BANDS))
+        postings = self._postings.withColumn("common", F.lit(self._common_characters)).selectExpr(
+            "*",
+            f"""CASE WHEN key_no < word_count THEN {_WORD_BAND}
+                     WHEN NOT contains(common, key) THEN {_ONLY_BAND} {own_band} END AS band""",
+        )
+        if per_word and self._shards is not None:
+            # Names of one length all earn the same from a shared word, so the earliest stand for the rest.
+            alike = Window.partitionBy("catalog_id", "key", "length").orderBy("catalog_pos")
+            words = postings.where(f"band = {_WORD_BAND}").withColumn("place", F.row_number().over(alike))
+            postings = postings.where(f"band != {_WORD_BAND}").union(words.where(f"place <= {per_word}").drop("place"))
+        return self._in_lists(postings, shard="pmod(hash(catalog_pos), coalesce(shards, 1))")
+
+    def _probes(self, names: DataFrame) -> DataFrame:
+        """The lists that each name must look into. ``reach`` counts its characters from the key onwards."""
+        rare_first = "array_join(sort_array(transform(split(folded, ''), c -> struct(instr(common, c), c))).c, '')"
+        ordered = (
+            names.where("name != ''")
+            .withColumn("common", F.lit(self._common_characters))
+            .selectExpr("*", f"{rare_first} AS rare_first")
+        )
+        probes = _by_key(ordered, "floor", "common", "rare_first").selectExpr(
+            "*",
+            "if(key_no < word_count, '', substring_index(rare_first, key, 1)) AS rarer",
+            "length - instr(rare_first, key) + 1 AS reach",
+            f"""explode(CASE WHEN key_no < word_count THEN array({_WORD_BAND})
+                             WHEN NOT contains(common, key) THEN array({_ONLY_BAND})
+                             ELSE array{_LENGTH_BANDS} END) AS band""",
+        )
+        return self._in_lists(probes.where(_WORTH_PROBING), shard="explode(sequence(0, coalesce(shards, 1) - 1))")
+
+    def _in_lists(self, keyed: DataFrame, shard: str) -> DataFrame:
+        """Add ``list_id``. The SQL ``shard`` picks among the ``shards`` of a key that has several."""
+        if self._shards is None:
+            return keyed.selectExpr("*", "xxhash64(catalog_id, key, band) AS list_id")
+        sharded = keyed.join(F.broadcast(self._shards), F.expr("xxhash64(catalog_id, key) = key_id"), "left")
+        return sharded.selectExpr("*", f"{shard} AS shard").selectExpr("*", "xxhash64(catalog_id, key, band, shard) AS list_id")
+
+    def _measure_lists(self, names_per_shard: int) -> tuple[str, DataFrame | None]:
+        """The common characters, commonest last, and the shard counts of the keys that need several."""
+        crowded = (
+            self._postings.groupBy(
+                F.expr("xxhash64(catalog_id, key) AS key_id"), F.expr("if(key_no < word_count, '', key) AS character")
+            )
+            .count()
+            .where(f"count > {names_per_shard // 8}")
+            .orderBy(F.desc("count"), "key_id")
+            .take(_KEYS_MEASURED)
+        )
+        uses: Counter[str] = Counter()
+        for _, character, size in crowded:
+            uses[character] += size
+        common = "".join(sorted(uses, key=uses.get))
+        shards = {key_id: math.ceil(size / names_per_shard) for key_id, _, size in crowded if size > names_per_shard}
+        if not shards:
+            return common, None
+        table = pa.table({"key_id": list(shards), "shards": pa.array(shards.values(), pa.int32())})
+        return common, self._postings.sparkSession.createDataFrame(table)
