@@ -1,13 +1,16 @@
 """The 0-100 weighted ratio of two names.
 
 Spark has no longest-common-subsequence function, so the score of one pair is computed here, in
-Python. Which pairs are worth scoring is decided by ``operators.similarity_join``.
+Python. Which pairs are worth scoring is decided by ``operators.similarity``.
 
 Every measure is kept as a fraction ``(common characters, summed lengths)`` and divided once, so
 scores that are equal as fractions are equal as doubles and ties break reliably.
 """
 
+import bisect
 import re
+from collections.abc import Iterable
+from types import SimpleNamespace
 
 import pandas as pd
 from pyspark.sql import Column
@@ -15,27 +18,32 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import WHITE_SPACE
 
-# Weights of the score, in per cent, and the length ratios at which they change.
-TOKEN_WEIGHT = 95
-PARTIAL_WEIGHT = 90
-REMOTE_PARTIAL_WEIGHT = 60
+# A measure is worth its points times common characters over summed lengths. Comparing by words
+# costs 5%, and comparing with a stretch of a longer name 10%, or 40% if the lengths are remote.
+POINTS = SimpleNamespace(whole=200, tokens=190, partial=180, partial_tokens=171, remote=120, remote_tokens=114)
+
+# The length ratios from which stretches are compared, and beyond which lengths are remote.
 PARTIAL_FROM = 1.5
 REMOTE_BEYOND = 8
 
+# Less than lies between a score and a cutoff that it does not equal.
+SCORE_GAP = 1e-9
+
 MEASURES = ("ratio", "partial_ratio", "token_ratio", "partial_token_ratio")
 
 Share = tuple[int, int]
 _NOTHING: Share = (0, 1)
 _EVERYTHING: Share = (1, 2)
-_TOKEN = re.compile(f"[^{WHITE_SPACE}]+")
+
+split_words = re.compile(f"[^{WHITE_SPACE}]+").findall
 
 
 def _largest(*shares: Share) -> Share:
     return max(shares, key=lambda share: share[0] / share[1])
 
 
-def _points(share: Share, weight: int = 100, second_weight: int = 100) -> float:
-    return share[0] * weight * second_weight / (50 * share[1])
+def _points(share: Share, points: int = POINTS.whole) -> float:
+    return points * share[0] / share[1]
 
 
 def _places(text: str) -> dict[str, int]:
@@ -103,19 +111,41 @@ def weighted_ratio(a: str, b: str) -> float:
     if not a or not b:
         return 0.0
     short, long = sorted((len(a), len(b)))
-    a_tokens, b_tokens = _TOKEN.findall(a), _TOKEN.findall(b)
+    a_tokens, b_tokens = split_words(a), split_words(b)
     has_space = a_tokens != [a] or b_tokens != [b]
     score = _points(_whole(a, b))
     if long < PARTIAL_FROM * short:
-        return max(score, _points(_by_tokens(a_tokens, b_tokens), TOKEN_WEIGHT)) if has_space else score
-    weight = PARTIAL_WEIGHT if long <= REMOTE_BEYOND * short else REMOTE_PARTIAL_WEIGHT
-    score = max(score, _points(_partial(a, b), weight))
-    return max(score, _points(_partial_by_tokens(a_tokens, b_tokens), weight, TOKEN_WEIGHT)) if has_space else score
+        return max(score, _points(_by_tokens(a_tokens, b_tokens), POINTS.tokens)) if has_space else score
+    remote = long > REMOTE_BEYOND * short
+    score = max(score, _points(_partial(a, b), POINTS.remote if remote else POINTS.partial))
+    points = POINTS.remote_tokens if remote else POINTS.partial_tokens
+    if has_space and score < _points(_EVERYTHING, points):
+        return max(score, _points(_partial_by_tokens(a_tokens, b_tokens), points))
+    return score
+
+
+def best_scored(
+    name: str, candidates: Iterable[tuple[str, int, float]], count: int, floor: float
+) -> list[tuple[int, float]]:
+    """The position and score of the ``count`` best candidates that reach ``floor``.
+
+    Each candidate is a name, its position and a ceiling on its score. They come by falling ceiling
+    and then by position, so scoring stops at the first that cannot win.
+    """
+    best: list[tuple[float, int]] = []
+    for candidate, position, ceiling in candidates:
+        if ceiling < floor or (len(best) >= count and (-ceiling, position) >= best[count - 1]):
+            break
+        score = weighted_ratio(name, candidate)
+        if score >= floor and (-score, position) not in best:
+            bisect.insort(best, (-score, position))
+            del best[count:]
+    return [(position, -negated) for negated, position in best]
 
 
 def measures(a: str, b: str) -> tuple[float, ...]:
     """The four unweighted measures behind the score, in the order of ``MEASURES``."""
-    a_tokens, b_tokens = _TOKEN.findall(a), _TOKEN.findall(b)
+    a_tokens, b_tokens = split_words(a), split_words(b)
     shares = _whole(a, b), _partial(a, b), _by_tokens(a_tokens, b_tokens), _partial_by_tokens(a_tokens, b_tokens)
     return tuple(map(_points, shares))
 

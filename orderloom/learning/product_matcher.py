@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import replace_characters, trim_space
 from orderloom.learning.corrections import character_confusions, name_votes, with_meant_name
 from orderloom.operators.catalog import catalog_names
-from orderloom.operators.matching import quick_match_names
-from orderloom.operators.similarity_join import FIRST_FLOOR
+from orderloom.operators.matching import FAIR_SCORE, quick_match_names
 from orderloom.operators.skew import attach
 from orderloom.sinks.outputs import Outputs
 
@@ -60,6 +59,6 @@ class ProductMatcher:
         """Add the match of each name once the confusable characters are folded, in it and in the catalog."""
         # One row per misread character, so at most as many as there are code points.
         folded = replace_characters(trim_space("name"), dict(sorted(self.confusions.collect())))
-        again = quick_match_names(matches.withColumn("name", folded), catalog.withColumn("name", folded), FIRST_FLOOR)
+        again = quick_match_names(matches.withColumn("name", folded), catalog.withColumn("name", folded), FAIR_SCORE)
         again = again.selectExpr("catalog_id", "name AS folded", "product_id AS respelled_id", "score AS respelled_score")
         return attach(matches.withColumn("folded", folded), again, ["catalog_id", "folded"])

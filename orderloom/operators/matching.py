@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.similarity import pair_measures, scale_score
-from orderloom.operators.similarity_join import SimilarityJoin
+from orderloom.operators.similarity import SimilarityJoin
 from orderloom.operators.skew import attach
 
 MATCHED, REVIEW = "matched", "review"
 MATCH_COLUMNS = ("original_input", "matched_name", "product_id", "match_score", "needs_review")
 
+# A score from which a match is more likely right than wrong.
+FAIR_SCORE = 65.0
+
 _NAME = ["catalog_id", "name"]
 
 
@@ -80,7 +83,7 @@ def score_pairs(names: DataFrame, catalog: DataFrame, cutoff: float = 60.0) -> D
 
 def top_candidates(names: DataFrame, catalog: DataFrame, count: int = 3, below: float = 100.0) -> DataFrame:
     """Up to ``count`` products, by ``candidate_rank``, for each name whose best score is ``below`` a limit."""
-    best = SimilarityJoin(names, catalog).best(count, skip_listed=below <= 100)
+    best = SimilarityJoin(names, catalog).best(count)
     ranked = (
         best.where(F.expr("get(best, 0).score") < below)
         .selectExpr(*_NAME, "posexplode(best) AS (position, entry)")
@@ -99,8 +102,7 @@ def explain_matches(matches: DataFrame) -> DataFrame:
 def quick_match_names(names: DataFrame, catalog: DataFrame, floor: float = 80.0) -> DataFrame:
     """``match_names`` without the costly search for weak matches.
 
-    A name whose best score is at least ``floor`` gets its best match. Any other may get a worse
-    one, with its true score, or none.
+    A name whose best score is at least ``floor`` gets its best match. Any other gets none, at score 0.
     """
     return _with_product(_winners(SimilarityJoin(names, catalog).best(floor=floor)), catalog)
 
@@ -111,8 +113,7 @@ def suggest_from_all_catalogs(names: DataFrame, catalog: DataFrame, floor: float
     # A hash of the name is a position in the pool that needs no global numbering.
     pool = listed.selectExpr("0L AS catalog_id", "xxhash64(name) AS catalog_pos", "name")
     winners = _winners(SimilarityJoin(names.selectExpr("0L AS catalog_id", "name"), pool).best(floor=floor))
-    strong = F.col("score") >= floor
-    winners = winners.select("name", *(F.when(strong, F.col(column)).alias(column) for column in ("catalog_pos", "score")))
+    winners = winners.selectExpr("name", "catalog_pos", "nullif(score, 0D) AS score")
     suggestions = (
         listed.groupBy(F.col("name").alias("suggestion"))
         .agg(F.count_distinct("catalog_id").alias("catalog_count"))

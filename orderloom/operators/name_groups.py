@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import has_content
 from orderloom.operators.components import label_components
-from orderloom.operators.similarity_join import SimilarityJoin
+from orderloom.operators.similarity import SimilarityJoin
 from orderloom.operators.skew import attach
 from orderloom.operators.variants import of_kind
 

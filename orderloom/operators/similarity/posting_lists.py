@@ -1,4 +1,4 @@
-"""An exact similarity join of names with the names of their catalog, without trying every pair.
+"""Searching catalogs that are too large for one task, as a join of posting lists.
 
 1. **Index.** Each catalog name is posted under each of its characters, in a band for its length.
    Long posting lists are cut into shards, so neither a huge catalog nor a common character lands
@@ -14,7 +14,6 @@
 Every filter is a true bound, so the result is that of scoring all pairs.
 """
 
-import bisect
 import itertools
 import math
 from collections import Counter
@@ -28,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import similarity
-from orderloom.functions.similarity import pair_score, weighted_ratio
+from orderloom.functions.similarity import POINTS, SCORE_GAP, best_scored, pair_score
 from orderloom.functions.text import TOKEN
 from orderloom.operators.skew import spread
 from orderloom.workspace import materialize
@@ -37,7 +36,7 @@ NAMES_PER_SHARD = 512
 
 # Most names have a match this good, and a search for it touches few lists. Only the names without
 # one are searched again with no floor.
-FIRST_FLOOR = 65.0
+_FIRST_FLOOR = 65.0
 
 # The shortest length in each band of a common character. A rare character needs only one band,
 # and whole words have a band of their own.
@@ -49,16 +48,8 @@ _WORD_BAND = 0
 # them holds under a ten-thousandth of the index, and its lists are joined whole.
 _KEYS_MEASURED = 10_000
 
-# Far below the gap between two different scores, far above the error of computing a bound.
-_MARGIN = 1e-10
-
-# A measure is worth ``weight * common characters / summed lengths``.
-_WHOLE = 200
-_TOKENS = 2 * similarity.TOKEN_WEIGHT
-_PARTIAL = 2 * similarity.PARTIAL_WEIGHT
-_REMOTE = 2 * similarity.REMOTE_PARTIAL_WEIGHT
-_PARTIAL_TOKENS = _PARTIAL * similarity.TOKEN_WEIGHT // 100
-_REMOTE_TOKENS = _REMOTE * similarity.TOKEN_WEIGHT // 100
+# Keeps a bound on the safe side of rounding errors.
+_MARGIN = SCORE_GAP / 10
 
 # Terms about a probing name ``a`` and a posted name ``b``; ``_profiled`` explains their columns.
 _SHORTER = "least(a.length, b.length)"
@@ -66,7 +57,7 @@ _SHORTER_CORE = "least(a.core, b.core)"
 _ALIKE_IN_LENGTH = f"greatest(a.length, b.length) < {similarity.PARTIAL_FROM}D * {_SHORTER}"
 _REMOTE_IN_LENGTH = f"greatest(a.length, b.length) > {similarity.REMOTE_BEYOND}D * {_SHORTER}"
 _MAY_SHARE_A_WORD = "(a.word_bits & b.word_bits) != 0"
-_SHARED_WORD_SCORE = f"if({_REMOTE_IN_LENGTH}, {_REMOTE_TOKENS / 2}D, {_PARTIAL_TOKENS / 2}D)"
+_SHARED_WORD_SCORE = f"if({_REMOTE_IN_LENGTH}, {POINTS.remote_tokens / 2}D, {POINTS.partial_tokens / 2}D)"
 
 _SHARED_AT_MOST = """least(
     a.reach,
@@ -74,14 +65,14 @@ _SHARED_AT_MOST = """least(
     b.length - greatest(bit_count(b.bits_1 & ~a.bits_1), bit_count(b.bits_2 & ~a.bits_2)))"""
 
 _SHARED_NEEDED = f"""a.floor * least(
-    (a.length + b.length) / {_WHOLE}D,
-    CASE WHEN NOT {_ALIKE_IN_LENGTH} THEN {_SHORTER_CORE} / ({_PARTIAL} - a.floor)
-         WHEN {_MAY_SHARE_A_WORD} THEN {_SHORTER_CORE} / ({_TOKENS} - a.floor)
-         ELSE (a.core + b.core) / {_TOKENS}D END)"""
+    (a.length + b.length) / {POINTS.whole}D,
+    CASE WHEN NOT {_ALIKE_IN_LENGTH} THEN {_SHORTER_CORE} / ({POINTS.partial} - a.floor)
+         WHEN {_MAY_SHARE_A_WORD} THEN {_SHORTER_CORE} / ({POINTS.tokens} - a.floor)
+         ELSE (a.core + b.core) / {POINTS.tokens}D END)"""
 
 # The least that ``_SHARED_NEEDED`` can be for any name in a band.
 _WORTH_PROBING = f"""
-    reach >= least(core, band) * floor / greatest(if(word_count > 0, {_TOKENS}, {_PARTIAL}) - floor, 100)"""
+    reach >= least(core, band) * floor / greatest(if(word_count > 0, {POINTS.tokens}, {POINTS.partial}) - floor, 100)"""
 
 # A shared word gives names of unlike length a fixed score, however short the word is. Word lists
 # exist for that rule alone. Character lists cover all others, and a pair is taken only from the
@@ -92,16 +83,16 @@ _WORTH_SCORING = f"""if(
     {_SHARED_AT_MOST} >= {_SHARED_NEEDED} AND translate(b.name, a.rarer, '') = b.name)"""
 
 _CEILING = f"""if(a.band = {_WORD_BAND}, {_SHARED_WORD_SCORE}, greatest(
-    {_WHOLE} * shared / (a.length + b.length),
+    {POINTS.whole} * shared / (a.length + b.length),
     CASE WHEN NOT {_ALIKE_IN_LENGTH} THEN greatest(
-           if({_REMOTE_IN_LENGTH}, {_REMOTE}, {_PARTIAL}) * shared / (shared + {_SHORTER}),
+           if({_REMOTE_IN_LENGTH}, {POINTS.remote}, {POINTS.partial}) * shared / (shared + {_SHORTER}),
            2 * {_SHARED_WORD_SCORE} * shared / (shared + greatest(shared, {_SHORTER_CORE})))
-         WHEN {_MAY_SHARE_A_WORD} THEN {_TOKENS} * shared / (shared + greatest(shared, {_SHORTER_CORE}))
-         ELSE {_TOKENS} * shared / (greatest(shared, a.core) + greatest(shared, b.core)) END))"""
+         WHEN {_MAY_SHARE_A_WORD} THEN {POINTS.tokens} * shared / (shared + greatest(shared, {_SHORTER_CORE}))
+         ELSE {POINTS.tokens} * shared / (greatest(shared, a.core) + greatest(shared, b.core)) END))"""
 
 _BOUND_COLUMNS = ("length", "core", "bits_1", "bits_2", "word_bits")
 _PROFILE = (*_BOUND_COLUMNS, "folded", "words")
-_SCORED = "catalog_id bigint, name string, negated_score double, catalog_pos bigint"
+_SCORED = "catalog_id bigint, name string, catalog_pos bigint, score double"
 
 
 def _character_bits(seed: int) -> str:
@@ -138,76 +129,45 @@ def _by_key(profiles: DataFrame, *columns: str) -> DataFrame:
 
 
 def _keep_best(batches: Iterator[pd.DataFrame], count: int) -> Iterator[pd.DataFrame]:
-    """Score each name's candidates, which come highest ceiling first, while they can still win."""
+    """Reduce each run of one name's candidates to the best ``count``."""
     for batch in batches:
         pairs = zip(*(batch[column].tolist() for column in batch.columns))
-        winners = []
-        for (catalog_id, name), candidates in itertools.groupby(pairs, itemgetter(0, 1)):
-            best: list[tuple[float, int]] = []
-            for _, _, candidate, catalog_pos, ceiling in candidates:
-                if len(best) >= count and (-ceiling, catalog_pos) >= best[count - 1]:
-                    break
-                entry = (-weighted_ratio(name, candidate), catalog_pos)
-                if entry not in best:
-                    bisect.insort(best, entry)
-            winners += [(catalog_id, name, *entry) for entry in best[:count] if entry[0] < 0]
-        yield pd.DataFrame(winners, columns=["catalog_id", "name", "negated_score", "catalog_pos"])
-
-
-class SimilarityJoin:
-    """The distinct ``names`` (``catalog_id, name``) against ``catalog`` (``catalog_id, catalog_pos, name``).
-
-    Both inputs may repeat names. A catalog name stands at its lowest position, and among equal
-    scores the lowest position wins. Building the join reads both inputs once.
-    """
+        winners = [
+            (catalog_id, name, *winner)
+            for (catalog_id, name), run in itertools.groupby(pairs, itemgetter(0, 1))
+            for winner in best_scored(name, map(itemgetter(2, 3, 4), run), count, SCORE_GAP)
+        ]
+        yield pd.DataFrame(winners, columns=["catalog_id", "name", "catalog_pos", "score"])
 
-    def __init__(self, names: DataFrame, catalog: DataFrame, names_per_shard: int = NAMES_PER_SHARD):
-        asked = names.selectExpr("catalog_id", "name", "bigint(NULL) AS catalog_pos", "true AS asked")
-        listed = catalog.where("name != ''").selectExpr("catalog_id", "name", "catalog_pos", "false AS asked")
-        distinct = (
-            asked.union(listed)
-            .groupBy("catalog_id", "name")
-            .agg(F.expr("min(catalog_pos) AS catalog_pos"), F.expr("bool_or(asked) AS asked"))
-        )
-        vocabulary = materialize(_profiled(spread(distinct, "catalog_id", "name")))
-        self._asked = vocabulary.where("asked")
-        self._postings = _by_key(vocabulary.where("catalog_pos IS NOT NULL"), "catalog_pos")
-        self._common_characters, self._shards = self._measure_lists(names_per_shard)
 
-    def pairs(self, cutoff: float, inclusive: bool = False, spanning: bool = False) -> DataFrame:
-        """Every ``catalog_id, name, candidate, catalog_pos, score`` with a positive score above ``cutoff``.
+class PostingListSearch:
+    """The searches of ``SimilarityJoin`` over rows of ``catalog_id, name, catalog_pos, asked``."""
 
-        Where the pairs only serve to connect a catalog's names, ``spanning`` may leave out those
-        that others imply through a shared word; there can be quadratically many of them.
-        """
-        floor = max(cutoff - _MARGIN if inclusive else cutoff + _MARGIN, _MARGIN)
-        candidates = self._candidates(self._asked.withColumn("floor", F.lit(floor)), 1 if spanning else None)
+    def __init__(self, vocabulary: DataFrame, names_per_shard: int = NAMES_PER_SHARD):
+        profiles = materialize(_profiled(spread(vocabulary, "catalog_id", "name")))
+        self._asked = profiles.where("asked")
+        self._postings = _by_key(profiles.where("catalog_pos IS NOT NULL"), "catalog_pos")
+        self._common_characters, self._shards = self._measure_lists(names_per_shard)
+
+    def pairs(self, floor: float, spanning: bool) -> DataFrame:
+        """Every pair that reaches ``floor``."""
+        candidates = self._candidates(self._asked, F.lit(floor), per_word=1 if spanning else None)
         scored = candidates.drop("ceiling").withColumn("score", pair_score("name", "candidate"))
         return scored.where(F.col("score") >= floor).distinct()
 
-    def best(self, count: int = 1, floor: float = 0.0, skip_listed: bool = False) -> DataFrame:
-        """One row per name with ``best``: up to ``count`` structs of ``catalog_pos, score``, best first.
-
-        The list is exact for scores of ``floor`` or more and never holds a score of 0. A higher
-        floor is cheaper; what it finds below the floor is a true score but maybe not the best.
-        ``skip_listed`` leaves out the names that stand in their catalog exactly.
-        """
-        searched = self._asked.where("catalog_pos IS NULL") if skip_listed or count == 1 else self._asked
-        result = "catalog_id", "name", "transform(best, b -> struct(b.catalog_pos, -b.negated_score AS score)) AS best"
-        found = self._search(searched, F.lit(max(floor, FIRST_FLOOR)), count)
-        if floor < FIRST_FLOOR:
+    def best(self, count: int, floor: float) -> DataFrame:
+        """The ``best`` matches of each unlisted name."""
+        found = self._search(self._asked.where("catalog_pos IS NULL"), F.lit(max(floor, _FIRST_FLOOR)), count)
+        if floor < _FIRST_FLOOR:
+            # Whatever the first search found below its floor is a floor for the second.
             found = materialize(found)
-            reached = F.expr(f"greatest(-get(best, {count - 1}).negated_score, {float(floor)}D)")
-            settled, unsettled = found.where(reached >= FIRST_FLOOR), found.where(reached < FIRST_FLOOR)
+            reached = F.greatest(F.get("best", count - 1)["score"], F.lit(floor))
+            settled, unsettled = found.where(reached >= _FIRST_FLOOR), found.where(reached < _FIRST_FLOOR)
             found = settled.union(self._search(unsettled, reached, count))
-        if skip_listed or count > 1:
-            return found.selectExpr(*result)
-        listed = self._asked.where("catalog_pos IS NOT NULL")
-        itself = listed.selectExpr("catalog_id", "name", "array(struct(catalog_pos, 100D AS score)) AS best")
-        return found.selectExpr(*result).union(itself)
+        return found.select("catalog_id", "name", F.filter("best", lambda entry: entry["score"] >= floor).alias("best"))
 
     def expansions(self) -> DataFrame:
-        """For each unlisted name, the shortest ``candidate`` that holds all of its characters in order.
+        """The position of the shortest name that each unlisted name abbreviates.
 
         Such a candidate must be in the list of the name's rarest character, so only that is probed.
         """
@@ -220,31 +180,32 @@ class SimilarityJoin:
             probes.alias("a")
             .join(self._index(per_word=None).hint("merge").alias("b"), F.expr(meeting))
             .groupBy("a.catalog_id", "a.name")
-            .agg(F.expr("min_by(b.name, struct(b.length, b.catalog_pos)) AS candidate"))
+            .agg(F.expr("min(struct(b.length, b.catalog_pos)).catalog_pos AS catalog_pos"))
         )
 
     def _search(self, names: DataFrame, floor: Column, count: int) -> DataFrame:
         """Each name, with its profile and the ``best`` of the candidates that might reach ``floor``."""
         winners = (
-            self._candidates(names.withColumn("floor", floor - _MARGIN), count)
+            self._candidates(names, floor, count)
             .sortWithinPartitions(F.xxhash64("catalog_id", "name"), F.desc("ceiling"), "catalog_pos")
             .mapInPandas(partial(_keep_best, count=count), _SCORED)
-            .selectExpr("catalog_id", "name", "struct(negated_score, catalog_pos) AS entry", "NULL AS profile")
+            .selectExpr("catalog_id", "name", "struct(-score AS negated, catalog_pos) AS entry", "NULL AS profile")
         )
+        best = f"transform(slice(sort_array(entries), 1, {count}), e -> struct(e.catalog_pos, -e.negated AS score))"
         return (
             winners.union(names.selectExpr("catalog_id", "name", "NULL", f"struct({', '.join(_PROFILE)})"))
             .groupBy("catalog_id", "name")
             .agg(F.expr("collect_set(entry) AS entries"), F.expr("any_value(profile, true) AS profile"))
-            .selectExpr("catalog_id", "name", f"slice(sort_array(entries), 1, {count}) AS best", "profile.*")
+            .selectExpr("catalog_id", "name", f"{best} AS best", "profile.*")
         )
 
-    def _candidates(self, names: DataFrame, per_word: int | None) -> DataFrame:
+    def _candidates(self, names: DataFrame, floor: Column, per_word: int | None) -> DataFrame:
         """The pairs that might reach each name's ``floor``, with the ``ceiling`` of their score."""
         # Spark's size estimate ignores ``explode``, so it must not choose a broadcast here.
         index = self._index(per_word).hint("merge")
         meeting = f"a.list_id = b.list_id AND a.catalog_id = b.catalog_id AND {_WORTH_SCORING}"
         return (
-            self._probes(names)
+            self._probes(names.withColumn("floor", floor - _MARGIN))
             .alias("a")
             .join(index.alias("b"), F.expr(meeting))
             .selectExpr("*", f"bigint({_SHARED_AT_MOST}) AS shared")

@@ -9,20 +9,17 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.similarity import pair_score
 from orderloom.functions.text import replace_characters, trim_space
-from orderloom.operators.catalog import catalog_names
 from orderloom.operators.matching import match_names
-from orderloom.operators.similarity_join import SimilarityJoin
-from orderloom.operators.skew import attach
+from orderloom.operators.similarity import SimilarityJoin
+from orderloom.operators.skew import attach, spread
 from orderloom.operators.variants import character_map, standardize
 from orderloom.workspace import materialize
 
 CHINESE_CHARACTERS = [chr(code) for code in range(0x4E00, 0xA000)]
 
-# How much sound counts beside spelling, the least that an abbreviation scores by sound, and the
-# least that a candidate must sound like the name.
-SOUND_WEIGHT = 0.75
+# How much sound counts beside spelling, and the least that an abbreviation scores by sound.
+SOUND_WEIGHT = 0.8
 ABBREVIATION_SCORE = 75
-SOUND_FLOOR = 65.0
 
 _NAME = ["catalog_id", "name"]
 
@@ -55,41 +52,34 @@ def _sound_alike(readings: Mapping[str, str]) -> dict[str, str]:
     return {character: first.setdefault(reading, character) for character, reading in readings.items()}
 
 
-def match_by_sound(names: DataFrame, catalog: DataFrame, readings: Mapping[str, str], shortlist: int = 3) -> DataFrame:
-    """Match each distinct name by how it sounds, allowing abbreviations.
+def match_by_sound(names: DataFrame, catalog: DataFrame, readings: Mapping[str, str]) -> DataFrame:
+    """``match_names`` that also listens: ``readings`` gives the pronunciation of characters.
 
-    Names are rewritten with one character per syllable, in lower case. The ``shortlist`` closest
-    catalog sounds, and the shortest one that the name abbreviates, are then ranked by a blend of
-    sound and spelling. ``matched_by`` is ``spelling``, ``sound`` or ``abbreviation``, whichever
-    speaks most for the match. A name that sounds like nothing has no match and scores 0.
+    Three candidates compete for each name: the best by spelling, the best once both sides are
+    rewritten with one character per syllable, and the shortest that the name abbreviates in that
+    form. The ``score`` blends sound and spelling, and ``matched_by`` tells which candidate won.
     """
-    sound = F.lower(replace_characters(trim_space("name"), _sound_alike(readings))).alias("sound")
-    asked = materialize(names.select(*_NAME).distinct().select(*_NAME, sound))
-    listed = materialize(catalog_names(catalog).select("*", sound).withColumnRenamed("name", "matched_name"))
-    join = SimilarityJoin(asked.selectExpr("catalog_id", "sound AS name"), listed.withColumnRenamed("sound", "name"))
-
-    close = join.best(shortlist, SOUND_FLOOR).selectExpr(*_NAME, "inline(best)").where(F.col("score") >= SOUND_FLOOR)
-    close = attach(close, listed.select("catalog_id", "catalog_pos", "sound"), ["catalog_id", "catalog_pos"])
-    coverage = f"{ABBREVIATION_SCORE} + {100 - ABBREVIATION_SCORE} * length(name) / length(candidate)"
-    sounds = close.selectExpr("catalog_id", "name AS heard", "sound", "score AS sound_score", "'sound' AS matched_by")
-    sounds = sounds.union(join.expansions().selectExpr(*_NAME, "candidate", coverage, "'abbreviation'"))
-
-    spellings = asked.withColumnRenamed("sound", "heard").join(sounds, ["catalog_id", "heard"])
-    blended = (
-        spellings.join(listed, ["catalog_id", "sound"])
-        .withColumn("spelling_score", pair_score("name", "matched_name"))
-        .selectExpr(
-            *_NAME,
-            f"""struct({SOUND_WEIGHT}D * sound_score + {1 - SOUND_WEIGHT}D * spelling_score AS score,
-                       -catalog_pos AS earliness, matched_name, product_id,
-                       if(spelling_score >= sound_score, 'spelling', matched_by) AS matched_by) AS choice""",
-        )
-    )
-    return (
-        blended.unionByName(asked.select(*_NAME), allowMissingColumns=True)
-        .groupBy(*_NAME)
-        .agg(F.max("choice").alias("choice"))
-        .select(*_NAME, "choice.*")
-        .drop("earliness")
-        .fillna({"score": 0.0})
+    sound = F.lower(replace_characters(trim_space("name"), _sound_alike(readings)))
+    spelled = materialize(match_names(names, catalog).select(*_NAME, "catalog_pos", sound.alias("heard")))
+    products = materialize(catalog.withColumn("sound", sound))
+    by_sound = SimilarityJoin(spelled.withColumn("name", F.col("heard")), products.withColumn("name", F.col("sound")))
+
+    closest = by_sound.best().selectExpr("catalog_id", "name AS heard", "get(best, 0).catalog_pos AS sound_pos")
+    expanded = by_sound.expansions().toDF("catalog_id", "heard", "abbreviation_pos")
+    candidates = attach(spelled, closest.join(expanded, ["catalog_id", "heard"], "left"), ["catalog_id", "heard"])
+    candidates = candidates.selectExpr(
+        *_NAME,
+        "heard",
+        "stack(3, 'spelling', catalog_pos, 'sound', sound_pos, 'abbreviation', abbreviation_pos) AS (matched_by, catalog_pos)",
+    ).where("catalog_pos IS NOT NULL OR matched_by = 'spelling'")
+
+    named = attach(candidates, products.withColumnRenamed("name", "matched_name"), ["catalog_id", "catalog_pos"])
+    scored = spread(named, *_NAME).withColumns(
+        {"by_spelling": pair_score("name", "matched_name"), "by_sound": pair_score("heard", "sound")}
     )
+    coverage = f"{ABBREVIATION_SCORE} + {100 - ABBREVIATION_SCORE} * length(heard) / length(sound)"
+    heard_score = f"if(matched_by = 'abbreviation', greatest(by_sound, {coverage}), by_sound)"
+    blend = f"by_spelling + {SOUND_WEIGHT}D * greatest({heard_score} - by_spelling, 0)"
+    # On equal scores the labels decide: spelling sorts above sound, and sound above abbreviation.
+    choice = F.expr(f"max(struct({blend} AS score, matched_by, matched_name, product_id)) AS choice")
+    return scored.groupBy(*_NAME).agg(choice).select(*_NAME, "choice.*")

@@ -12,9 +12,8 @@ from orderloom.learning.match_confidence import MatchConfidence
 from orderloom.learning.product_matcher import ProductMatcher
 from orderloom.learning.unit_prices import DESCRIPTION, UnitPrices
 from orderloom.operators.lines import index_lines, type_cells
-from orderloom.operators.matching import DEFAULT_THRESHOLDS, Thresholds, quick_match_names
+from orderloom.operators.matching import DEFAULT_THRESHOLDS, FAIR_SCORE, Thresholds, quick_match_names
 from orderloom.operators.review import OVERRULED, with_assigned_product
-from orderloom.operators.similarity_join import FIRST_FLOOR
 from orderloom.operators.skew import attach
 from orderloom.plans.match import name_matches, ordered_names
 from orderloom.plans.review import reviewed_items
@@ -77,8 +76,8 @@ def learn_product_matcher(spark: SparkSession, input_dir: str, output_dir: str |
 def impute_unit_prices(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a model of unit prices, and give every line its guess beside the price it states."""
     inputs = Inputs(spark, input_dir)
-    matches = quick_match_names(ordered_names(inputs), inputs.read("catalog_rows"), FIRST_FLOOR)
-    lines = attach(type_cells(inputs.read("raw_lines")), matches.where(F.col("score") >= FIRST_FLOOR), _NAME)
+    matches = quick_match_names(ordered_names(inputs), inputs.read("catalog_rows"), FAIR_SCORE)
+    lines = attach(type_cells(inputs.read("raw_lines")), matches.where(F.col("score") >= FAIR_SCORE), _NAME)
     lines = materialize(lines.selectExpr(*LINE_KEY, _HELD_OUT, *DESCRIPTION, "unit_price"))
     model = UnitPrices.train(lines.where("NOT held_out"), Outputs.at(spark, output_dir))
     return model.predict(lines).selectExpr(

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators.skew import attach
+from orderloom.operators.skew import attach, drop_repeats
 from orderloom.schemas import INPUTS, MAINTAINED_INPUTS
 
 
@@ -24,4 +24,4 @@ class Inputs:
         rows = self.deliveries(name)
         if documents is not None:
             rows = attach(rows, documents.select("doc_id"), ["doc_id"], "left_semi")
-        return rows if name in MAINTAINED_INPUTS else rows.dropDuplicates(INPUTS[name].key)
+        return rows if name in MAINTAINED_INPUTS else drop_repeats(rows, INPUTS[name].key)
