@@ -81,27 +81,31 @@ def _export_orders(processed: Documents, uploads: DataFrame, outputs: Outputs) -
     OrdersJson(outputs.spark, outputs.path("exports/orders_json")).write(nested)
 
 
-def process_documents(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
-) -> DataFrame:
-    """Turn uploaded PDFs and photos into orders, and return their routed items.
-
-    Saves every stage, records refused uploads and rejected rows, exports the orders as JSON and
-    the accepted items as CSV, and queues the other items for review. A rerun duplicates nothing.
-    """
-    inputs, outputs = Inputs(spark, input_dir), Outputs.at(spark, output_dir)
+def run_workflow(inputs: Inputs, outputs: Outputs, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """``process_documents`` for inputs that need not all lie in one folder."""
     uploads = _classified_uploads(inputs)
     processed = run_stages(uploads, inputs, outputs, thresholds)
     side_by_side(
-        spark,
+        outputs.spark,
         lambda: _export_orders(processed, uploads, outputs),
-        lambda: MatchedCsv(spark, outputs.path("exports/matched_csv")).write(processed.lines),
+        lambda: MatchedCsv(outputs.spark, outputs.path("exports/matched_csv")).write(processed.lines),
         lambda: queue_item_notices(processed.lines, processed.headers, outputs),
         lambda: outputs["rejects/uploads"].replace(uploads.where("reason IS NOT NULL")),
     )
     return processed.lines.drop("price")
 
 
+def process_documents(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Turn uploaded PDFs and photos into orders, and return their routed items.
+
+    Saves every stage, records refused uploads and rejected rows, exports the orders as JSON and
+    the accepted items as CSV, and queues the other items for review. A rerun duplicates nothing.
+    """
+    return run_workflow(Inputs(spark, input_dir), Outputs.at(spark, output_dir), thresholds)
+
+
 def _order_lines(mode: str, inputs: Inputs, outputs: Outputs, thresholds: Thresholds) -> DataFrame:
     """Run one branch and export its orders; return each line beside its order's header and total."""
     uploads = _classified_uploads(inputs)

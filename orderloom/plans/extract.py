@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from orderloom.functions import text
 from orderloom.operators import layout, pages, tables
 from orderloom.operators.headers import merge_saves
+from orderloom.operators.intake import PDF, PHOTO, classify_uploads
 from orderloom.operators.orders import repeat_per_row
+from orderloom.operators.skew import drop_repeats
 from orderloom.sinks.outputs import Outputs
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.recognition import TableRecognizer, TextRecognizer, recognize_tables, recognize_text
@@ -31,6 +33,28 @@ def recognize_pdfs(
     return stage.read()
 
 
+def recognize_uploads(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    text_recognizer: TextRecognizer,
+    table_recognizer: TableRecognizer,
+    concurrency: int | None = None,
+) -> DataFrame:
+    """Send each admitted upload to the recogniser for its kind and save what comes back.
+
+    Returns the uploads that could not be recognised. To go on from the saved results, name them
+    in ``Inputs.using``.
+    """
+    outputs = Outputs.at(spark, output_dir)
+    uploads = classify_uploads(Inputs(spark, input_dir).deliveries("uploads"))
+    photos, pdfs = (drop_repeats(uploads.where(F.col("mode") == mode), ["doc_id"]) for mode in (PHOTO, PDF))
+    fragments = recognize_photos(photos, text_recognizer, outputs, concurrency)
+    recognized = fragments.unionByName(recognize_pdfs(pdfs, table_recognizer, outputs, concurrency), True)
+    return recognized.where("error IS NOT NULL").select("doc_id", "error", "failure")
+
+
 def save_extract_stage(ocr_pages: DataFrame, outputs: Outputs) -> list[DataFrame]:
     """Save the pages' ``raw_rows`` and ``raw_headers``, and return both as stored."""
     return side_by_side(

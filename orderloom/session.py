@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One workflow run generates several hundred classes, and the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

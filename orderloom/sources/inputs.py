@@ -1,8 +1,10 @@
 """The input folder: one Parquet table per name in ``schemas.INPUTS``."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderloom.operators.skew import attach, drop_repeats
 from orderloom.schemas import INPUTS, MAINTAINED_INPUTS
@@ -14,9 +16,16 @@ class Inputs:
 
     spark: SparkSession
     folder: str
+    substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def using(self, **tables: DataFrame) -> "Inputs":
+        """These inputs with some tables taken from elsewhere, such as an earlier job's outputs."""
+        return replace(self, substitutes={**self.substitutes, **tables})
 
     def deliveries(self, name: str) -> DataFrame:
         """Every row as it was delivered, repeats included. Saves a shuffle where repeats do no harm."""
+        if name in self.substitutes:
+            return self.substitutes[name].to(StructType.fromDDL(INPUTS[name].schema))
         return self.spark.read.schema(INPUTS[name].schema).parquet(f"{self.folder}/{name}.parquet")
 
     def read(self, name: str, documents: DataFrame | None = None) -> DataFrame:
