@@ -45,9 +45,3 @@ def classify_uploads(uploads: DataFrame) -> DataFrame:
 def without_content(uploads: DataFrame) -> DataFrame:
     """Replace ``content`` by ``size_bytes``, so that the documents themselves are not shuffled."""
     return uploads.withColumn("size_bytes", F.expr("coalesce(length(content), 0)")).drop("content")
-
-
-def count_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each upload once, with the number of its ``deliveries``."""
-    copied = [F.expr(f"any_value({column}) AS {column}") for column in deliveries.columns if column != "doc_id"]
-    return deliveries.groupBy("doc_id").agg(F.count("*").alias("deliveries"), *copied)

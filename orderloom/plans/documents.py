@@ -11,7 +11,7 @@ from orderloom.functions.paths import file_stem
 from orderloom.operators import orders
 from orderloom.operators.cleaning import clean_fragments, clean_table_rows, with_catalog
 from orderloom.operators.headers import normalize_header
-from orderloom.operators.intake import PDF, PHOTO, classify_uploads, count_deliveries
+from orderloom.operators.intake import PDF, PHOTO, classify_uploads
 from orderloom.operators.matching import DEFAULT_THRESHOLDS, MATCH_COLUMNS, Thresholds, match_lines, route_items
 from orderloom.operators.tables import rejected_rows
 from orderloom.plans.extract import save_extract_stage
@@ -72,7 +72,7 @@ def run_stages(
 
 
 def _classified_uploads(inputs: Inputs) -> DataFrame:
-    return materialize(classify_uploads(count_deliveries(inputs.deliveries("uploads").drop("content"))))
+    return materialize(classify_uploads(inputs.read("uploads").drop("content")))
 
 
 def _export_orders(processed: Documents, uploads: DataFrame, outputs: Outputs) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.paths import file_extension
 from orderloom.operators import intake
+from orderloom.operators.skew import drop_repeats
 from orderloom.sinks.outputs import Outputs
 from orderloom.sources.documents import scan_documents
 from orderloom.sources.inputs import Inputs
@@ -14,20 +15,21 @@ from orderloom.workspace import side_by_side
 def admitted_uploads(inputs: Inputs) -> DataFrame:
     """The uploads that pass intake, each once, with their ``mode`` and ``size_bytes`` but no content."""
     deliveries = intake.classify_uploads(intake.without_content(inputs.deliveries("uploads")))
-    return deliveries.where("mode IS NOT NULL").dropDuplicates(["doc_id"])
+    return drop_repeats(deliveries.where("mode IS NOT NULL"), ["doc_id"])
 
 
 def upload_intake(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each admitted upload once and each refused one with its reason; return every upload's outcome."""
     outputs = Outputs.at(spark, output_dir)
     deliveries = intake.classify_uploads(Inputs(spark, input_dir).deliveries("uploads"))
-    admitted, refused = side_by_side(
+    admitted, refused = (drop_repeats(deliveries.where(f"reason IS {test}"), ["doc_id"]) for test in ("NULL", "NOT NULL"))
+    side_by_side(
         spark,
-        lambda: outputs["intake/documents"].replace(intake.count_deliveries(deliveries.where("reason IS NULL"))),
-        lambda: outputs["rejects/uploads"].replace(intake.count_deliveries(deliveries.where("reason IS NOT NULL"))),
+        lambda: outputs["intake/documents"].insert_missing(admitted),
+        lambda: outputs["rejects/uploads"].replace(refused),
     )
-    outcomes = admitted.unionByName(refused, allowMissingColumns=True)
-    return outcomes.select("doc_id", "deliveries", "extension", "mode", "reason")
+    counted = deliveries.groupBy("doc_id", "extension", "mode", "reason").agg(F.count("*").alias("deliveries"))
+    return counted.select("doc_id", "deliveries", "extension", "mode", "reason")
 
 
 def ingest_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

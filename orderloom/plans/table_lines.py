@@ -40,7 +40,9 @@ def clean_table_lines(spark: SparkSession, input_dir: str, output_dir: str | Non
     outputs = Outputs.at(spark, output_dir)
     lines, rejects = _cleaned(Inputs(spark, input_dir))
     saved, _ = side_by_side(
-        spark, lambda: outputs["transform/table_lines"].replace(lines), lambda: outputs["rejects/rows"].replace(rejects)
+        spark,
+        lambda: outputs["transform/table_lines"].replace(lines),
+        lambda: outputs["rejects/table_rows"].replace(rejects),
     )
     return saved
 
@@ -53,7 +55,7 @@ def quarantine_rows(spark: SparkSession, input_dir: str, output_dir: str | None
     faulty = checked.where("reason IS NOT NULL").select(*unusable.columns)
     rejects, _ = side_by_side(
         spark,
-        lambda: outputs["rejects/rows"].replace(unusable.union(faulty)),
+        lambda: outputs["rejects/quarantine"].replace(unusable.union(faulty)),
         lambda: outputs["transform/passed_lines"].replace(checked.where("reason IS NULL")),
     )
     return rejects.drop("cells")
@@ -136,8 +138,8 @@ def custom_line_schema(
 ) -> DataFrame:
     """Check rows against the caller's columns and rules. Rows of any other width become rejects."""
     body = materialize(tables.body_rows(Inputs(spark, input_dir).read("raw_rows")))
-    named = tables.name_by_position(body.where(~tables.has_width(schema) | F.expr("cells != title")), schema)
-    Outputs.at(spark, output_dir)["rejects/rows"].replace(tables.rejected_rows(named.where(~tables.has_width(schema))))
-    checked = validation.triage_rows(named.where(tables.has_width(schema)), schema)
+    fits = tables.has_width(schema)
+    Outputs.at(spark, output_dir)["rejects/other_widths"].replace(tables.name_by_position(body.where(~fits), schema))
+    checked = validation.triage_rows(tables.name_by_position(body.where(fits).where("cells != title"), schema), schema)
     own_columns = [name for name in schema.names if name not in STANDARD.names]
     return checked.select("doc_id", "row_pos", *own_columns, "failed_columns", "row_class")

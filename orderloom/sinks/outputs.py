@@ -13,6 +13,7 @@ _LINE = "doc_id bigint, row_pos int, sub_pos int"
 _ITEM = "doc_id bigint, idx int"
 _FAILURE = "error string, failure string"
 _ROUTED_ITEM = f"{_ITEM}, mode string, quantity double, {MATCH}, route string"
+_REJECTED_ROW = f"{_LINE}, stage string, reason string, name string, cells array<string>"
 _COUNTS = "line_count bigint, matched_count bigint, review_count bigint, flagged_count bigint"
 
 TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
@@ -20,10 +21,7 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
         "doc_id bigint, path string, extension string, size_bytes bigint, checksum string, content binary",
         _DOCUMENT,
     ),
-    "intake/documents": (
-        f"{INPUTS['uploads'].schema}, deliveries bigint, extension string, mode string",
-        _DOCUMENT,
-    ),
+    "intake/documents": (f"{INPUTS['uploads'].schema}, extension string, mode string", _DOCUMENT),
     "intake/hourly_counts": (
         "upload_day date, upload_hour int, outcome string, doc_count bigint, total_bytes bigint",
         ("upload_day", "upload_hour", "outcome"),
@@ -101,11 +99,11 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "learned/name_votes": ("catalog_id bigint, name string, product_id string, meant string, votes bigint", ()),
     "learned/confusions": ("seen string, meant string", ()),
     "learned/unit_prices": ("clue bigint, log_price double, weight double", ()),
-    "rejects/uploads": (
-        "doc_id bigint, path string, content_type string, deliveries bigint, extension string, reason string",
-        _DOCUMENT,
-    ),
-    "rejects/rows": (f"{_LINE}, stage string, reason string, name string, cells array<string>", LINE_KEY),
+    "rejects/uploads": ("doc_id bigint, path string, content_type string, reason string", _DOCUMENT),
+    "rejects/rows": (_REJECTED_ROW, LINE_KEY),
+    "rejects/table_rows": (_REJECTED_ROW, LINE_KEY),
+    "rejects/quarantine": (_REJECTED_ROW, LINE_KEY),
+    "rejects/other_widths": ("doc_id bigint, row_pos int, reason string, cells array<string>", ("doc_id", "row_pos")),
     "rejects/unrepaired_rows": (f"{_LINE}, row_class string, cells array<string>", LINE_KEY),
     "rejects/unparsed_documents": ("doc_id bigint, reply_count bigint", _DOCUMENT),
     "rejects/decisions": (f"{INPUTS['review_decisions'].schema}, reason string", ("decision_id",)),

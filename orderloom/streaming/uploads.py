@@ -35,7 +35,7 @@ def stream_orders(
         results = {
             "orders/accepted_items": items.where(F.col("route") == MATCHED),
             "review/items": items.where(F.col("route") == REVIEW),
-            "rejects/uploads": uploads.where("reason IS NOT NULL").withColumn("deliveries", F.expr("1L")),
+            "rejects/uploads": uploads.where("reason IS NOT NULL"),
             "rejects/rows": stages["rejects/rows"].read(),
         }
         side_by_side(outputs.spark, *(partial(outputs[name].append, rows, batch_id) for name, rows in results.items()))

@@ -179,7 +179,7 @@ class Jobs(Stages):
 
     def _order_rows(self, recognised, lines, mode):
         items = grouped(map(self.matcher.match, self._uploaded(lines, mode)), "doc_id")
-        fields = grouped(self.header_map, "doc_id")
+        fields = grouped(self.header_map if mode == "pdf" else [], "doc_id")
         for doc_id in grouped(self._uploaded(recognised, mode), "doc_id"):
             order = dict(cleaning.header_of(fields.get(doc_id, [])), doc_id=doc_id, prices=total(items.get(doc_id, []), "price"))
             yield from (item | order for item in items.get(doc_id, [NO_ITEM]))
