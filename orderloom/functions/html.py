@@ -1,6 +1,7 @@
 """Recognised HTML tables as grids of cell text."""
 
 import html
+import itertools
 import re
 
 import pyarrow as pa
@@ -20,44 +21,45 @@ _SPAN = re.compile(r"""\s(colspan|rowspan)\s*=\s*["']?\s*0*([1-9][0-9]{0,8})""",
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
 _GROUPED_NUMBER = re.compile(r"[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?")
 
-Cell = tuple[str | None, int, int]
 
-
-def _cell(attributes: str, markup: str) -> Cell:
-    """A cell's value and the numbers of columns and rows it covers."""
+def _value(markup: str) -> str | None:
+    if markup.isalnum():
+        return markup
     if "<" in markup:
         markup = _OTHER_TAG.sub("", _LINE_BREAK.sub(" ", markup))
     text = _SPACES.sub(" ", html.unescape(markup)).strip(" ")
-    if "," in text and _GROUPED_NUMBER.fullmatch(text):
-        text = text.replace(",", "")
-    if not attributes:
-        return text or None, 1, 1
+    return text.replace(",", "") if "," in text and _GROUPED_NUMBER.fullmatch(text) else text or None
+
+
+def _spans(attributes: str) -> tuple[int, int]:
+    """The numbers of columns and rows that a cell covers."""
     spans = {name: min(int(size), MAX_SPAN[name]) for name, size in _SPAN.findall(attributes.lower())}
-    return text or None, spans.get("colspan", 1), spans.get("rowspan", 1)
+    return spans.get("colspan", 1), spans.get("rowspan", 1)
 
 
-def _written_rows(markup: str) -> list[list[Cell]]:
-    """A cell ends at the next structural tag or at the end of the text, so end tags are optional."""
+def _written_rows(markup: str) -> list[list[tuple[str | None, str]]]:
+    """Each cell's value and attributes. A cell ends at the next structural tag, so end tags are optional."""
     pieces = _STRUCTURE.split(_COMMENT.sub("", markup))
-    rows: list[list[Cell]] = []
+    rows = []
     for tag, attributes, content in zip(map(str.lower, pieces[1::3]), pieces[2::3], pieces[3::3]):
         if tag == "tr":
             rows.append([])
         elif tag in ("td", "th") and rows:
-            rows[-1].append(_cell(attributes, content))
+            rows[-1].append((_value(content), attributes))
     return rows
 
 
 def table_grid(markup: str) -> list[list[str | None]]:
     """One list of values per ``tr``, with a spanning cell repeated in every slot that it covers."""
     rows = _written_rows(markup)
+    if "span" not in markup.lower():
+        return [[value for value, _ in cells] for cells in rows]
     grid: list[dict[int, str | None]] = [{} for _ in rows]
     for row_no, cells in enumerate(rows):
-        column = 0
-        for value, width, height in cells:
-            for _ in range(width):
-                while column in grid[row_no]:
-                    column += 1
+        free_columns = (column for column in itertools.count() if column not in grid[row_no])
+        for value, attributes in cells:
+            width, height = _spans(attributes) if attributes else (1, 1)
+            for column in itertools.islice(free_columns, width):
                 for covered in grid[row_no : row_no + height]:
                     covered[column] = value
     return [[slots.get(column) for column in range(max(slots, default=-1) + 1)] for slots in grid]

@@ -18,6 +18,9 @@ AMOUNT_TOLERANCE = 0.01
 # Nearly every cell looks like this and needs only a cast.
 _PLAIN_NUMBER = r"r'\A[0-9]{1,20}(\.[0-9]{1,20})?\z'"
 
+# Most other cells are words, which this rules out at once.
+_STRAY_LETTER = r"r'[\p{L}&&[^xX]]'"
+
 # Arithmetic is a fold over the tokens of ``text``. The state is ``total + term``, the operator
 # ``op`` that waits for an operand (null if none is due) and the states of the enclosing
 # parentheses. A token that does not fit, or a division by zero, leaves a null that stays to the end.
@@ -71,7 +74,7 @@ def number_text(column: str) -> Column:
 def _value(column: str) -> str:
     return rf"""
         CASE WHEN `{column}` RLIKE {_PLAIN_NUMBER} THEN try_cast(`{column}` AS DOUBLE)
-        ELSE transform(array({_spelled_in_ascii(column)}), text -> CASE
+        WHEN `{column}` NOT RLIKE {_STRAY_LETTER} THEN transform(array({_spelled_in_ascii(column)}), text -> CASE
           WHEN length(text) > {LONGEST_EXPRESSION} THEN NULL
           WHEN text RLIKE r'\A[0-9０-９]+\z' THEN {_as_double("text")}
           WHEN text RLIKE r'\A[0-9.+*/() -]+\z' THEN {_ARITHMETIC}
@@ -120,3 +123,12 @@ def cell_number(column: str) -> Column:
         CASE WHEN `{column}` RLIKE {_PLAIN_NUMBER} THEN try_cast(`{column}` AS DOUBLE)
              WHEN {_is_empty(column)} THEN 0D
              WHEN {_is_decimal(column)} THEN {_as_double(_bare(column))} END""")
+
+
+def steady_sum(amount: str) -> str:
+    """SQL for a sum of doubles that comes out the same in any row order, and as money would.
+
+    Amounts are added as decimals with 15 places. Any too large for that are added as doubles.
+    """
+    fits = f"abs({amount}) < 1e12"
+    return f"double(sum(CAST(if({fits}, {amount}, 0) AS DECIMAL(28, 15)))) + sum(if(NOT {fits}, {amount}, 0))"

@@ -72,11 +72,19 @@ def _whole(a: str, b: str) -> Share:
 def _best_window(short: str, long: str) -> Share:
     if short in long:
         return _EVERYTHING if short else _NOTHING
-    size, places = len(short), _places(short)
+    size, places, best, highest = len(short), _places(short), _NOTHING, 0.0
     # A window can always slide or shrink, losing nothing, until its open end is a shared character.
     shared = [at for at, character in enumerate(long) if character in places]
-    windows = {long[at : at + size] for at in shared} | {long[: at + 1] for at in shared if at < size}
-    return _largest(_NOTHING, *((_common_length(places, size, window), size + len(window)) for window in windows))
+    windows = [(bisect.bisect_left(shared, at + size) - before, at, at + size) for before, at in enumerate(shared)]
+    windows += [(before + 1, 0, at + 1) for before, at in enumerate(shared) if at < size]
+    for hits, start, end in sorted(windows, reverse=True):
+        if hits / (size + hits) <= highest:
+            break
+        window = long[start:end]
+        if hits / (size + len(window)) > highest:
+            best = _largest(best, (_common_length(places, size, window), size + len(window)))
+            highest = best[0] / best[1]
+    return best
 
 
 def _partial(a: str, b: str) -> Share:
@@ -113,15 +121,15 @@ def weighted_ratio(a: str, b: str) -> float:
     short, long = sorted((len(a), len(b)))
     a_tokens, b_tokens = split_words(a), split_words(b)
     has_space = a_tokens != [a] or b_tokens != [b]
-    score = _points(_whole(a, b))
     if long < PARTIAL_FROM * short:
-        return max(score, _points(_by_tokens(a_tokens, b_tokens), POINTS.tokens)) if has_space else score
-    remote = long > REMOTE_BEYOND * short
-    score = max(score, _points(_partial(a, b), POINTS.remote if remote else POINTS.partial))
-    points = POINTS.remote_tokens if remote else POINTS.partial_tokens
-    if has_space and score < _points(_EVERYTHING, points):
-        return max(score, _points(_partial_by_tokens(a_tokens, b_tokens), points))
-    return score
+        score = _points(_by_tokens(a_tokens, b_tokens), POINTS.tokens) if has_space else 0.0
+    else:
+        remote = long > REMOTE_BEYOND * short
+        score = _points(_partial(a, b), POINTS.remote if remote else POINTS.partial)
+        points = POINTS.remote_tokens if remote else POINTS.partial_tokens
+        if has_space and score < _points(_EVERYTHING, points):
+            score = max(score, _points(_partial_by_tokens(a_tokens, b_tokens), points))
+    return max(score, _points(_whole(a, b))) if score < _points((short, short + long)) else score
 
 
 def best_scored(

@@ -17,6 +17,9 @@ TOKEN = r"\P{IsWhite_Space}+"
 # A product code: one capital and six digits.
 PRODUCT_CODE = "[A-Z][0-9]{6}"
 
+# The block of common Chinese characters.
+CHINESE = "[\u4e00-\u9fff]"
+
 
 def trim_space(text: Column | str) -> Column:
     """The text without leading and trailing white space."""

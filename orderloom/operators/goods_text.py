@@ -53,7 +53,7 @@ def group_fragments(text_lines: DataFrame, variants: DataFrame) -> DataFrame:
     marked = marked.selectExpr(
         "*", "starts AS starts_before", "line_pos AS first_line", "if(starts = 1, line_pos, NULL) AS first_start"
     )
-    firsts = {"first_line": F.min, "first_start": F.min}
+    firsts = {"first_line": "min", "first_start": "min"}
     counted = accumulate(marked, ["doc_id"], ["line_pos"], [block_of("line_pos")], "starts_before", firsts)
     # A document's first fragment opens item 0 whether or not it looks like a start.
     idx = F.expr("int(starts_before + starts - int(first_line <=> first_start)) AS idx")

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import product_codes, tokens
+from orderloom.functions.text import CHINESE, product_codes, tokens
 
 Rule = Callable[[Column], Column]
 
@@ -24,7 +24,7 @@ def at_most(characters: int) -> Rule:
 is_short_number = matches(r"\A\p{Nd}{1,4}\z")
 is_unsigned_number = matches(r"\A(\p{Nd}++\.?\p{Nd}*+|\.\p{Nd}++)\z")
 has_letter = matches(r"\p{L}")
-has_chinese = matches(r"[\x{4E00}-\x{9FFF}]")
+has_chinese = matches(CHINESE)
 
 
 @dataclass(frozen=True)

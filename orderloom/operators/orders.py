@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.numbers import steady_sum
 from orderloom.operators.headers import PENDING
 from orderloom.operators.matching import DEFAULT_THRESHOLDS, MATCHED, REVIEW, Thresholds
 from orderloom.operators.skew import attach, collect_in_order
@@ -24,13 +25,13 @@ def attach_header(orders: DataFrame, headers: DataFrame) -> DataFrame:
 
 def order_amounts(lines: DataFrame) -> DataFrame:
     """Per order, the sum of its subtotals as ``prices``. Quantity is never multiplied by unit price."""
-    return lines.groupBy("doc_id").agg(F.sum("price").alias("prices"))
+    return lines.groupBy("doc_id").agg(F.expr(steady_sum("price")).alias("prices"))
 
 
 def order_totals(items: DataFrame) -> DataFrame:
     """Per order, the sum of all subtotals as ``prices`` and its routed items counted by outcome."""
     return items.groupBy("doc_id").agg(
-        F.expr("sum(price) AS prices"),
+        F.expr(steady_sum("price")).alias("prices"),
         F.expr("count(*) AS line_count"),
         F.expr(f"count_if(route = '{MATCHED}') AS matched_count"),
         F.expr(f"count_if(route = '{REVIEW}') AS review_count"),

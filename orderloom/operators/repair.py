@@ -1,42 +1,49 @@
 """Repairing triaged rows without a model: moving cells back, and completing the missing ones."""
 
+import re
 from itertools import permutations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import AMOUNT_TOLERANCE, evaluate_each
-from orderloom.functions.text import PRODUCT_CODE, TOKEN
+from orderloom.functions.text import CHINESE, PRODUCT_CODE, TOKEN, WHITE_SPACE
 from orderloom.operators.catalog import catalog_names, names_by_code
 from orderloom.operators.line_schema import STANDARD
 from orderloom.operators.skew import attach
 from orderloom.operators.validation import MISALIGNED, VALID
 from orderloom.operators.variants import flag_listed
 
-_ALL_POSITIONS = f"sequence(0, {len(STANDARD.names) - 1})"
-_ORDERINGS = ", ".join(f"array(numeric[{a}], numeric[{b}], numeric[{c}])" for a, b, c in permutations(range(3)))
-_MULTIPLIES_OUT = f"abs(amounts[o[0]] * amounts[o[1]] - amounts[o[2]]) <= {AMOUNT_TOLERANCE}D"
-_FREE_COLUMNS_BEFORE = "own - size(array_compact(slice(claims, 1, own)))"
-
-# Realignment as a series of column definitions over source positions. Each rule claims some of the
-# ``loose`` positions; ``claims`` ends up listing, column by column, whose cell goes there.
-_REALIGNMENT = (
-    ("loose", f"if(cells IS NULL, NULL, filter({_ALL_POSITIONS}, p -> cells[p] RLIKE r'{TOKEN}'))"),
-    ("label_at", r"if(get(loose, 0) = 0 AND cells[0] RLIKE r'\A[0-9 -]+\z', 0, NULL)"),
-    ("code_at", f"get(filter(array_except(loose, array(label_at)), p -> cells[p] RLIKE '{PRODUCT_CODE}'), 0)"),
-    ("unit_at", "get(filter(array_except(loose, array(label_at, code_at)), p -> is_unit[p]), 0)"),
-    ("texts", "filter(array_except(loose, array(label_at, code_at, unit_at)), p -> is_name[p])"),
-    ("name_at", "array_min(transform(texts, p -> struct(-length(cells[p]), p))).p"),
-    ("loose", "array_except(loose, array(label_at, code_at, unit_at, name_at))"),
-    ("numeric", "filter(loose, p -> amounts[p] IS NOT NULL)"),
-    ("orderings", f"if(size(numeric) = 3, array({_ORDERINGS}), NULL)"),
-    ("fit", f"get(filter(orderings, o -> {_MULTIPLIES_OUT}), 0)"),
-    ("claims", "if(cells IS NULL, NULL, array(label_at, code_at, name_at, fit[0], unit_at, fit[1], fit[2]))"),
-    ("loose", "array_except(loose, claims)"),
-    ("claims", "transform(claims, (p, own) -> coalesce(p, if(array_contains(loose, own), own, NULL)))"),
-    ("loose", "array_except(loose, claims)"),
-    ("claims", f"transform(claims, (p, own) -> coalesce(p, get(loose, {_FREE_COLUMNS_BEFORE})))"),
-)
+_LABEL, _CODE, _NAME, _QUANTITY, _UNIT, _UNIT_PRICE, _PRICE = _COLUMNS = range(len(STANDARD.names))
+_is_label, _holds_code, _is_name = re.compile("[0-9 -]+").fullmatch, re.compile(PRODUCT_CODE).search, re.compile(CHINESE).search
+
+
+def _realign(cells: list[str | None], amounts: list[float | None], is_unit: list[bool | None]) -> list[str | None]:
+    """One row's cells in their new order. Each rule takes cells out of ``loose``, leftmost first."""
+    loose = {at: cell for at, cell in enumerate(cells) if cell and cell.strip(WHITE_SPACE)}
+    placed = {}
+
+    def place(column: int, sources: list[int]) -> None:
+        if sources:
+            placed[column] = loose.pop(sources[0])
+
+    place(_LABEL, [_LABEL] if _is_label(loose.get(_LABEL, "")) else [])
+    place(_CODE, [at for at in loose if _holds_code(loose[at])])
+    place(_UNIT, [at for at in loose if is_unit[at]])
+    place(_NAME, sorted((at for at in loose if _is_name(loose[at])), key=lambda at: -len(loose[at])))
+    numeric = [at for at in loose if amounts[at] is not None]
+    for quantity, unit_price, price in permutations(numeric) if len(numeric) == 3 else ():
+        if abs(amounts[quantity] * amounts[unit_price] - amounts[price]) <= AMOUNT_TOLERANCE:
+            placed |= {_QUANTITY: loose.pop(quantity), _UNIT_PRICE: loose.pop(unit_price), _PRICE: loose.pop(price)}
+            break
+    homeless = iter([cell for at, cell in loose.items() if at in placed])
+    return [placed.get(column) or loose.get(column) or next(homeless, None) for column in _COLUMNS]
+
+
+def _realign_batch(*columns: pa.Array) -> pa.Array:
+    rows = zip(*(column.to_pylist() for column in columns))
+    return pa.array([cells and _realign(cells, *facts) for cells, *facts in rows], pa.list_(pa.string()))
 
 
 def realign_rows(triaged: DataFrame, variants: DataFrame) -> DataFrame:
@@ -47,20 +54,18 @@ def realign_rows(triaged: DataFrame, variants: DataFrame) -> DataFrame:
     Any other cell keeps its column if that is free, or takes the leftmost free one. Blank cells
     vanish; no other value is lost, changed or invented.
     """
-    cells = F.when(F.col("row_class") == MISALIGNED, F.array(*STANDARD.names))
     unit_flags = {f"{name}_is_unit": F.col(name) for name in STANDARD.names}
-    rows = flag_listed(triaged, unit_flags, variants, "unit").withColumn("cells", cells)
-    rows = rows.withColumns(
-        {
-            "is_unit": F.array(*unit_flags),
-            "is_name": F.transform("cells", STANDARD["name"].rule),
-            "amounts": evaluate_each("cells"),
-        }
+    is_misaligned = F.col("row_class") == MISALIGNED
+    cells, is_unit = (F.when(is_misaligned, F.array(*columns)) for columns in (STANDARD.names, unit_flags))
+    # Spark interprets array lambdas, which makes this search slower as built-in expressions than in Python.
+    moved = F.arrow_udf(_realign_batch, "array<string>")("cells", evaluate_each("cells"), is_unit)
+    return (
+        flag_listed(triaged, unit_flags, variants, "unit")
+        .withColumn("cells", cells)
+        .withColumn("moved", moved)
+        .withColumns({name: F.expr(f"if(cells IS NULL, {name}, moved[{at}])") for at, name in enumerate(STANDARD.names)})
+        .select(*triaged.columns)
     )
-    for name, definition in _REALIGNMENT:
-        rows = rows.withColumn(name, F.expr(definition))
-    moved = {name: f"if(cells IS NULL, {name}, cells[claims[{at}]]) AS {name}" for at, name in enumerate(STANDARD.names)}
-    return rows.selectExpr(*(moved.get(column, column) for column in triaged.columns))
 
 
 def fill_missing(rows: DataFrame, catalog: DataFrame) -> DataFrame:

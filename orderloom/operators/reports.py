@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import MICROS_PER_HOUR, parse_date, utc_day, week_start
-from orderloom.functions.numbers import AMOUNT_TOLERANCE, evaluate
+from orderloom.functions.numbers import AMOUNT_TOLERANCE, evaluate, steady_sum
 from orderloom.functions.text import has_content
 from orderloom.operators.catalog import names_by_code
 from orderloom.operators.headers import PENDING
@@ -28,8 +28,8 @@ def product_demand(reviewed: DataFrame, headers: DataFrame, variants: DataFrame)
     return _summarize(
         attach(items, weeks, ["doc_id"]),
         ["catalog_id", "product_id", "unit", "week_start"],
-        quantity="sum(quantity)",
-        amount="sum(price)",
+        quantity=steady_sum("quantity"),
+        amount=steady_sum("price"),
         order_count="count(DISTINCT doc_id)",
     )
 
@@ -40,9 +40,9 @@ def customer_summary(orders: DataFrame) -> DataFrame:
         orders,
         ["customer_name", F.trunc(parse_date("order_date"), "month").alias("month_start")],
         order_count="count(*)",
-        amount="sum(prices)",
+        amount=steady_sum("prices"),
         pending_orders=f"count_if(status = '{PENDING}')",
-        pending_amount=f"sum(if(status = '{PENDING}', prices, 0D))",
+        pending_amount=steady_sum(f"if(status = '{PENDING}', prices, 0)"),
         review_items="sum(review_count)",
     )
 
@@ -57,7 +57,7 @@ def match_quality(items: DataFrame) -> DataFrame:
         review_lines=f"count_if(route = '{REVIEW}')",
         doubtful_accepted=f"count_if(route = '{MATCHED}' AND needs_review)",
         accepted_without_id=f"count_if(route = '{MATCHED}' AND product_id IS NULL)",
-        mean_score="avg(match_score)",
+        mean_score="sum(round(match_score * 100)) / (100 * count(*))",
     )
 
 
@@ -115,8 +115,8 @@ def subtotal_mismatches(lines: DataFrame, tolerance: float = AMOUNT_TOLERANCE) -
         ["doc_id"],
         checked_lines="count(difference)",
         mismatch_lines="count_if(is_off)",
-        gap="sum(if(is_off, difference, 0D))",
-        prices="sum(price)",
+        gap=steady_sum("if(is_off, difference, 0)"),
+        prices=steady_sum("price"),
     ).where("mismatch_lines > 0")
 
 

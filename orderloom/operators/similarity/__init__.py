@@ -1,5 +1,5 @@
 """An exact similarity join of names with the names of their catalog, without trying every pair."""
 
-from orderloom.operators.similarity.join import SimilarityJoin
+from orderloom.operators.similarity.join import Limits, SimilarityJoin
 
-__all__ = ["SimilarityJoin"]
+__all__ = ["Limits", "SimilarityJoin"]

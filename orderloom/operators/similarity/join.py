@@ -2,21 +2,32 @@
 
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.similarity import SCORE_GAP
-from orderloom.operators.similarity.posting_lists import NAMES_PER_SHARD, PostingListSearch
+from orderloom.operators.similarity.posting_lists import PostingListSearch
 from orderloom.operators.similarity.whole_catalogs import WholeCatalogSearch
 from orderloom.operators.skew import attach
 from orderloom.workspace import materialize
 
-# The most names of a catalog that one task is given.
-NAMES_PER_TASK = 20_000
 
-# Up to this many catalogs that need splitting are broadcast; more are joined.
-_BROADCAST_LIMIT = 100_000
+class Limits(NamedTuple):
+    """How the work is cut up. These sizes never change a result."""
+
+    catalog: int = 20_000
+    """The most names in a catalog that a task takes whole."""
+
+    slice: int = 1_000
+    """The ordered names that are searched with one copy of such a catalog."""
+
+    shard: int = 2_048
+    """The names in one shard of a larger catalog's posting list."""
+
+    broadcast: int = 100_000
+    """The most catalog sizes that are broadcast; more are joined."""
 
 
 class SimilarityJoin:
@@ -30,13 +41,8 @@ class SimilarityJoin:
     scores the lowest position wins. Building the join reads both inputs once.
     """
 
-    def __init__(
-        self,
-        names: DataFrame,
-        catalog: DataFrame,
-        names_per_task: int = NAMES_PER_TASK,
-        names_per_shard: int = NAMES_PER_SHARD,
-    ):
+    def __init__(self, names: DataFrame, catalog: DataFrame, limits: Limits | None = None):
+        limits = limits or Limits()
         asked = names.selectExpr("catalog_id", "name", "bigint(NULL) AS catalog_pos", "true AS asked")
         listed = catalog.where("name != ''").selectExpr("catalog_id", "name", "catalog_pos", "false AS asked")
         self._vocabulary = materialize(
@@ -44,10 +50,10 @@ class SimilarityJoin:
             .groupBy("catalog_id", "name")
             .agg(F.expr("min(catalog_pos) AS catalog_pos"), F.expr("bool_or(asked) AS asked"))
         )
-        sized, any_large = _with_sizes(self._vocabulary.where("name != ''"), names_per_task)
+        sized, any_large = _with_sizes(self._vocabulary.where("name != ''"), limits)
         self._searches = [WholeCatalogSearch(sized.where("NOT is_large"))]
         if any_large:
-            self._searches.append(PostingListSearch(sized.where("is_large"), names_per_shard))
+            self._searches.append(PostingListSearch(sized.where("is_large"), limits.shard))
 
     def pairs(self, cutoff: float, inclusive: bool = False, spanning: bool = False) -> DataFrame:
         """Every ``catalog_id, name, candidate, catalog_pos, score`` with a positive score above ``cutoff``.
@@ -80,22 +86,20 @@ class SimilarityJoin:
         return reduce(DataFrame.union, map(run, self._searches))
 
 
-def _with_sizes(vocabulary: DataFrame, names_per_task: int) -> tuple[DataFrame, bool]:
+def _with_sizes(vocabulary: DataFrame, limits: Limits) -> tuple[DataFrame, bool]:
     """Add each catalog's ``slices`` and ``is_large``, and tell whether any catalog may be large."""
-    # Each slice costs a copy of the catalog, so larger catalogs get larger slices.
-    slice_size = f"greatest({names_per_task} / 20, count(catalog_pos) / 4)"
     to_split = (
         vocabulary.groupBy("catalog_id")
         .agg(
-            F.expr(f"greatest(int(ceil(count_if(asked) / {slice_size})), 1) AS slices"),
-            F.expr(f"count(catalog_pos) > {names_per_task} AS is_large"),
+            F.expr(f"greatest(int(ceil(count_if(asked) / {limits.slice})), 1) AS slices"),
+            F.expr(f"count(catalog_pos) > {limits.catalog} AS is_large"),
         )
         .where("slices > 1 OR is_large")
     )
-    known = to_split.limit(_BROADCAST_LIMIT + 1).toArrow()
+    known = to_split.limit(limits.broadcast + 1).toArrow()
     if not len(known):
         return vocabulary.selectExpr("*", "1 AS slices", "false AS is_large"), False
-    are_few = len(known) <= _BROADCAST_LIMIT
+    are_few = len(known) <= limits.broadcast
     if are_few:
         to_split = F.broadcast(vocabulary.sparkSession.createDataFrame(known))
     sized = attach(vocabulary, to_split, ["catalog_id"]).fillna({"slices": 1, "is_large": False})

@@ -1,274 +1,183 @@
 """Searching catalogs that are too large for one task, as a join of posting lists.
 
 1. **Index.** Each catalog name is posted under each of its characters, in a band for its length.
-   Long posting lists are cut into shards, so neither a huge catalog nor a common character lands
-   in one task.
+   Long lists are cut into shards, so neither a huge catalog nor a common character lands in one task.
 2. **Probe.** To reach a given score, two names must share a certain number of characters. A name
    walks its characters from rare to common and stops probing a band once too few are left (prefix
    filtering: Chaudhuri et al., 2006; Xiao et al., 2008).
 3. **Filter.** Inside the join, two bitmaps per name bound the number of shared characters (Sandes
-   et al., 2020). That rejects most meetings in generated code and gives the rest a score ceiling.
-4. **Score.** Surviving pairs are scored where they arise, highest ceiling first, until no ceiling
-   can beat what has been found. Only results are shuffled, never candidate pairs.
+   et al., 2020). That rejects nearly all meetings in generated code, before a row is made.
+4. **Score.** The pairs that are left are scored highest ceiling first, until no ceiling can beat
+   what has been found.
 
-Every filter is a true bound, so the result is that of scoring all pairs.
+Every filter is a true bound, so the result is that of scoring all pairs. ``bounds`` has the formulas.
 """
 
-import itertools
 import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
-from operator import itemgetter
+from functools import partial, reduce
+from itertools import pairwise
 
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from orderloom.functions import similarity
-from orderloom.functions.similarity import POINTS, SCORE_GAP, best_scored, pair_score
-from orderloom.functions.text import TOKEN
+from orderloom.functions.similarity import SCORE_GAP, best_scored, pair_score
+from orderloom.functions.text import WHITE_SPACE
+from orderloom.operators.similarity import bounds
+from orderloom.operators.similarity.bounds import WORD_BAND
 from orderloom.operators.skew import spread
 from orderloom.workspace import materialize
 
-NAMES_PER_SHARD = 512
+# One name's candidates from this many shards are ranked in one task.
+_SHARDS_PER_RANKING = 16
 
-# Most names have a match this good, and a search for it touches few lists. Only the names without
-# one are searched again with no floor.
-_FIRST_FLOOR = 65.0
+# The higher the floor, the fewer lists a search touches, and the larger a catalog, the better its
+# best matches. So the floor is lowered in steps, each time only for the names still without a match.
+_FLOORS = (85.5, 74.0, 60.0)
 
-# The shortest length in each band of a common character. A rare character needs only one band,
-# and whole words have a band of their own.
-_LENGTH_BANDS = (1, 2, 4, 10)
-_ONLY_BAND = 1
-_WORD_BAND = 0
+# The shortest length in each band of a character's list.
+_LENGTH_BANDS = (1, 2, 3, 4, 6, 10)
 
-# The most used keys tell which characters are common and which lists to shard. Any key beyond
-# them holds under a ten-thousandth of the index, and its lists are joined whole.
-_KEYS_MEASURED = 10_000
+# The longest lists tell which characters are common and which lists to shard. Any list beyond
+# them holds under a ten-thousandth of the index, and is joined whole.
+_LISTS_MEASURED = 10_000
 
-# Keeps a bound on the safe side of rounding errors.
-_MARGIN = SCORE_GAP / 10
-
-# Terms about a probing name ``a`` and a posted name ``b``; ``_profiled`` explains their columns.
-_SHORTER = "least(a.length, b.length)"
-_SHORTER_CORE = "least(a.core, b.core)"
-_ALIKE_IN_LENGTH = f"greatest(a.length, b.length) < {similarity.PARTIAL_FROM}D * {_SHORTER}"
-_REMOTE_IN_LENGTH = f"greatest(a.length, b.length) > {similarity.REMOTE_BEYOND}D * {_SHORTER}"
-_MAY_SHARE_A_WORD = "(a.word_bits & b.word_bits) != 0"
-_SHARED_WORD_SCORE = f"if({_REMOTE_IN_LENGTH}, {POINTS.remote_tokens / 2}D, {POINTS.partial_tokens / 2}D)"
-
-_SHARED_AT_MOST = """least(
-    a.reach,
-    a.length - greatest(bit_count(a.bits_1 & ~b.bits_1), bit_count(a.bits_2 & ~b.bits_2)),
-    b.length - greatest(bit_count(b.bits_1 & ~a.bits_1), bit_count(b.bits_2 & ~a.bits_2)))"""
-
-_SHARED_NEEDED = f"""a.floor * least(
-    (a.length + b.length) / {POINTS.whole}D,
-    CASE WHEN NOT {_ALIKE_IN_LENGTH} THEN {_SHORTER_CORE} / ({POINTS.partial} - a.floor)
-         WHEN {_MAY_SHARE_A_WORD} THEN {_SHORTER_CORE} / ({POINTS.tokens} - a.floor)
-         ELSE (a.core + b.core) / {POINTS.tokens}D END)"""
-
-# The least that ``_SHARED_NEEDED`` can be for any name in a band.
-_WORTH_PROBING = f"""
-    reach >= least(core, band) * floor / greatest(if(word_count > 0, {POINTS.tokens}, {POINTS.partial}) - floor, 100)"""
-
-# A shared word gives names of unlike length a fixed score, however short the word is. Word lists
-# exist for that rule alone. Character lists cover all others, and a pair is taken only from the
-# list of the rarest character that it shares.
-_WORTH_SCORING = f"""if(
-    a.band = {_WORD_BAND},
-    NOT {_ALIKE_IN_LENGTH} AND {_SHARED_WORD_SCORE} >= a.floor,
-    {_SHARED_AT_MOST} >= {_SHARED_NEEDED} AND translate(b.name, a.rarer, '') = b.name)"""
-
-_CEILING = f"""if(a.band = {_WORD_BAND}, {_SHARED_WORD_SCORE}, greatest(
-    {POINTS.whole} * shared / (a.length + b.length),
-    CASE WHEN NOT {_ALIKE_IN_LENGTH} THEN greatest(
-           if({_REMOTE_IN_LENGTH}, {POINTS.remote}, {POINTS.partial}) * shared / (shared + {_SHORTER}),
-           2 * {_SHARED_WORD_SCORE} * shared / (shared + greatest(shared, {_SHORTER_CORE})))
-         WHEN {_MAY_SHARE_A_WORD} THEN {POINTS.tokens} * shared / (shared + greatest(shared, {_SHORTER_CORE}))
-         ELSE {POINTS.tokens} * shared / (greatest(shared, a.core) + greatest(shared, b.core)) END))"""
-
-_BOUND_COLUMNS = ("length", "core", "bits_1", "bits_2", "word_bits")
-_PROFILE = (*_BOUND_COLUMNS, "folded", "words")
-_SCORED = "catalog_id bigint, name string, catalog_pos bigint, score double"
-
-
-def _character_bits(seed: int) -> str:
-    """SQL for a bitmap with one bit per character. The carry of ``+`` finds a repeat the next free bit."""
-    return f"""aggregate(split(folded, ''), 0L,
-        (bits, c) -> (bits | (bits + shiftleft(1L, pmod(hash(c, {seed}), 62)))) & {2**62 - 1}L)"""
-
-
-def _profiled(names: DataFrame) -> DataFrame:
-    """Add what keys and bounds are made of.
-
-    ``folded`` has a plain space for any white space, ``core`` is the length of the distinct words
-    joined by single spaces, and ``words`` lists those words if there are several.
-    """
-    return names.selectExpr(
-        "*",
-        r"regexp_replace(name, r'\p{IsWhite_Space}', ' ') AS folded",
-        f"array_distinct(regexp_extract_all(name, r'{TOKEN}', 0)) AS distinct_words",
-    ).selectExpr(
-        "* EXCEPT (distinct_words)",
-        "length(name) AS length",
-        "if(size(distinct_words) = 0, length(name), length(array_join(distinct_words, ' '))) AS core",
-        f"{_character_bits(1)} AS bits_1",
-        f"{_character_bits(2)} AS bits_2",
-        "aggregate(distinct_words, 0L, (bits, word) -> bits | shiftleft(1L, hash(word))) AS word_bits",
-        "if(size(distinct_words) > 1, distinct_words, array()) AS words",
-    )
-
-
-def _by_key(profiles: DataFrame, *columns: str) -> DataFrame:
-    """One row for each of a name's words and distinct characters."""
-    keys = "posexplode(concat(words, array_distinct(split(folded, '')))) AS (key_no, key)"
-    return profiles.selectExpr("catalog_id", "name", *_BOUND_COLUMNS, *columns, "size(words) AS word_count", keys)
-
-
-def _keep_best(batches: Iterator[pd.DataFrame], count: int) -> Iterator[pd.DataFrame]:
-    """Reduce each run of one name's candidates to the best ``count``."""
-    for batch in batches:
-        pairs = zip(*(batch[column].tolist() for column in batch.columns))
-        winners = [
-            (catalog_id, name, *winner)
-            for (catalog_id, name), run in itertools.groupby(pairs, itemgetter(0, 1))
-            for winner in best_scored(name, map(itemgetter(2, 3, 4), run), count, SCORE_GAP)
-        ]
-        yield pd.DataFrame(winners, columns=["catalog_id", "name", "catalog_pos", "score"])
+_NAME = ("catalog_id", "name")
+_UNSHARDED_ID = "xxhash64(catalog_id, key, band)"
+_SCORED = pa.struct({"catalog_id": pa.int64(), "name": pa.string(), "catalog_pos": pa.int64(), "score": pa.float64()})
 
 
 class PostingListSearch:
     """The searches of ``SimilarityJoin`` over rows of ``catalog_id, name, catalog_pos, asked``."""
 
-    def __init__(self, vocabulary: DataFrame, names_per_shard: int = NAMES_PER_SHARD):
-        profiles = materialize(_profiled(spread(vocabulary, "catalog_id", "name")))
+    def __init__(self, vocabulary: DataFrame, names_per_shard: int):
+        profiles = materialize(bounds.with_profile(spread(vocabulary, *_NAME)))
         self._asked = profiles.where("asked")
-        self._postings = _by_key(profiles.where("catalog_pos IS NOT NULL"), "catalog_pos")
-        self._common_characters, self._shards = self._measure_lists(names_per_shard)
+        own_band = " ".join(f"WHEN core >= {low} THEN {low}" for low in reversed(_LENGTH_BANDS))
+        self._postings = _by_key(profiles.where("catalog_pos IS NOT NULL")).selectExpr(
+            "*", f"CASE WHEN is_word THEN {WORD_BAND} {own_band} END AS band"
+        )
+        self._common_characters, self._shards = _measure_lists(self._postings, names_per_shard)
 
     def pairs(self, floor: float, spanning: bool) -> DataFrame:
         """Every pair that reaches ``floor``."""
-        candidates = self._candidates(self._asked, F.lit(floor), per_word=1 if spanning else None)
-        scored = candidates.drop("ceiling").withColumn("score", pair_score("name", "candidate"))
-        return scored.where(F.col("score") >= floor).distinct()
+        met = self._meet(self._probes(self._asked, F.lit(floor)), bounds.WORTH_SCORING, 1 if spanning else None)
+        pairs = met.selectExpr("a.catalog_id", "a.name", "b.name AS candidate", "b.catalog_pos")
+        return pairs.withColumn("score", pair_score("name", "candidate")).where(F.col("score") >= floor).distinct()
 
     def best(self, count: int, floor: float) -> DataFrame:
         """The ``best`` matches of each unlisted name."""
-        found = self._search(self._asked.where("catalog_pos IS NULL"), F.lit(max(floor, _FIRST_FLOOR)), count)
-        if floor < _FIRST_FLOOR:
-            # Whatever the first search found below its floor is a floor for the second.
-            found = materialize(found)
-            reached = F.greatest(F.get("best", count - 1)["score"], F.lit(floor))
-            settled, unsettled = found.where(reached >= _FIRST_FLOOR), found.where(reached < _FIRST_FLOOR)
-            found = settled.union(self._search(unsettled, reached, count))
-        return found.select("catalog_id", "name", F.filter("best", lambda entry: entry["score"] >= floor).alias("best"))
+        settled, unsettled = [], self._asked.where("catalog_pos IS NULL").withColumn("reached", F.lit(0.0))
+        for level in [*(level for level in _FLOORS if level > floor), floor]:
+            # Whatever an earlier search found below its own floor is a floor for this one.
+            found = materialize(self._search(unsettled, F.greatest("reached", F.lit(level)), count))
+            is_settled = F.lit(level == floor) | (F.col("reached") >= level)
+            settled.append(found.where(is_settled))
+            unsettled = found.where(~is_settled)
+            if unsettled.isEmpty():
+                break
+        strong = F.filter("best", lambda entry: entry["score"] >= floor)
+        return reduce(DataFrame.union, settled).select(*_NAME, strong.alias("best"))
 
     def expansions(self) -> DataFrame:
         """The position of the shortest name that each unlisted name abbreviates.
 
-        Such a candidate must be in the list of the name's rarest character, so only that is probed.
+        Such a name must be in the list of the abbreviation's rarest character, so only that is probed.
         """
-        names = self._asked.where("catalog_pos IS NULL AND length > 1").withColumn("floor", F.lit(0.0))
-        probes = self._probes(names).where(f"rarer = '' AND band != {_WORD_BAND}")
+        names = self._asked.where("catalog_pos IS NULL AND length > 1")
+        probes = self._probes(names, F.lit(0.0)).where("rarer = '' AND NOT is_word")
         in_order = r"concat('%', regexp_replace(regexp_replace(a.name, '[%_!]', '!$0'), '(?s)!?.', '$0%'))"
-        meeting = f"""a.list_id = b.list_id AND a.catalog_id = b.catalog_id
-            AND if((a.bits_1 & ~b.bits_1) = 0, b.name LIKE {in_order} ESCAPE '!', false)"""
-        return (
-            probes.alias("a")
-            .join(self._index(per_word=None).hint("merge").alias("b"), F.expr(meeting))
-            .groupBy("a.catalog_id", "a.name")
-            .agg(F.expr("min(struct(b.length, b.catalog_pos)).catalog_pos AS catalog_pos"))
-        )
+        met = self._meet(probes, f"if((a.bits_1 & ~b.bits_1) = 0, b.name LIKE {in_order} ESCAPE '!', false)", None)
+        shortest = F.expr("min(struct(b.length, b.catalog_pos)).catalog_pos AS catalog_pos")
+        return met.groupBy("a.catalog_id", "a.name").agg(shortest)
 
     def _search(self, names: DataFrame, floor: Column, count: int) -> DataFrame:
-        """Each name, with its profile and the ``best`` of the candidates that might reach ``floor``."""
-        winners = (
-            self._candidates(names, floor, count)
-            .sortWithinPartitions(F.xxhash64("catalog_id", "name"), F.desc("ceiling"), "catalog_pos")
-            .mapInPandas(partial(_keep_best, count=count), _SCORED)
-            .selectExpr("catalog_id", "name", "struct(-score AS negated, catalog_pos) AS entry", "NULL AS profile")
+        """Each name with its profile, its ``best`` candidates and the score that the last of them ``reached``."""
+        candidates = (
+            self._meet(self._probes(names, floor), bounds.WORTH_SCORING, count)
+            .selectExpr("*", f"{bounds.SHARED} AS shared", f"b.shard div {_SHARDS_PER_RANKING} AS ranking")
+            .transform(spread, "a.catalog_id", "a.name", "ranking")
+            .selectExpr("a.catalog_id", "a.name", "b.name AS candidate", "b.catalog_pos", f"{bounds.CEILING} AS top")
+            .sortWithinPartitions(F.xxhash64(*_NAME), F.desc("top"), "catalog_pos")
         )
+        winners = candidates.mapInArrow(partial(_keep_best, count=count), from_arrow_type(_SCORED))
         best = f"transform(slice(sort_array(entries), 1, {count}), e -> struct(e.catalog_pos, -e.negated AS score))"
         return (
-            winners.union(names.selectExpr("catalog_id", "name", "NULL", f"struct({', '.join(_PROFILE)})"))
-            .groupBy("catalog_id", "name")
+            winners.selectExpr(*_NAME, "struct(-score AS negated, catalog_pos) AS entry", "NULL AS profile")
+            .union(names.selectExpr(*_NAME, "NULL", f"struct({', '.join(bounds.PROFILE)})"))
+            .groupBy(*_NAME)
             .agg(F.expr("collect_set(entry) AS entries"), F.expr("any_value(profile, true) AS profile"))
-            .selectExpr("catalog_id", "name", f"{best} AS best", "profile.*")
-        )
-
-    def _candidates(self, names: DataFrame, floor: Column, per_word: int | None) -> DataFrame:
-        """The pairs that might reach each name's ``floor``, with the ``ceiling`` of their score."""
-        # Spark's size estimate ignores ``explode``, so it must not choose a broadcast here.
-        index = self._index(per_word).hint("merge")
-        meeting = f"a.list_id = b.list_id AND a.catalog_id = b.catalog_id AND {_WORTH_SCORING}"
-        return (
-            self._probes(names.withColumn("floor", floor - _MARGIN))
-            .alias("a")
-            .join(index.alias("b"), F.expr(meeting))
-            .selectExpr("*", f"bigint({_SHARED_AT_MOST}) AS shared")
-            .selectExpr("a.catalog_id", "a.name", "b.name AS candidate", "b.catalog_pos", f"{_CEILING} AS ceiling")
+            .selectExpr(*_NAME, f"{best} AS best", "profile.*")
+            .withColumn("reached", F.expr(f"coalesce(get(best, {count - 1}).score, 0D)"))
         )
 
-    def _index(self, per_word: int | None) -> DataFrame:
-        """The catalog names, each in one list per key."""
-        own_band = " ".join(f"WHEN core >= {low} THEN {low}" for low in reversed(_LENGTH_BANDS))
-        postings = self._postings.withColumn("common", F.lit(self._common_characters)).selectExpr(
-            "*",
-            f"""CASE WHEN key_no < word_count THEN {_WORD_BAND}
-                     WHEN NOT contains(common, key) THEN {_ONLY_BAND} {own_band} END AS band""",
-        )
-        if per_word and self._shards is not None:
-            # Names of one length all earn the same from a shared word, so the earliest stand for the rest.
-            alike = Window.partitionBy("catalog_id", "key", "length").orderBy("catalog_pos")
-            words = postings.where(f"band = {_WORD_BAND}").withColumn("place", F.row_number().over(alike))
-            postings = postings.where(f"band != {_WORD_BAND}").union(words.where(f"place <= {per_word}").drop("place"))
-        return self._in_lists(postings, shard="pmod(hash(catalog_pos), coalesce(shards, 1))")
-
-    def _probes(self, names: DataFrame) -> DataFrame:
-        """The lists that each name must look into. ``reach`` counts its characters from the key onwards."""
+    def _probes(self, names: DataFrame, floor: Column) -> DataFrame:
+        """The lists that each name must look into, with its characters ``rarer`` than the key and ``onward`` from it."""
         rare_first = "array_join(sort_array(transform(split(folded, ''), c -> struct(instr(common, c), c))).c, '')"
-        ordered = (
-            names.where("name != ''")
-            .withColumn("common", F.lit(self._common_characters))
-            .selectExpr("*", f"{rare_first} AS rare_first")
-        )
-        probes = _by_key(ordered, "floor", "common", "rare_first").selectExpr(
+        # The margin keeps the bounds on the safe side of rounding errors.
+        settings = {"floor": floor - SCORE_GAP / 10, "common": F.lit(self._common_characters)}
+        keys = _by_key(names.withColumns(settings).selectExpr("*", f"{rare_first} AS rare_first"))
+        return keys.selectExpr(
             "*",
-            "if(key_no < word_count, '', substring_index(rare_first, key, 1)) AS rarer",
             "length - instr(rare_first, key) + 1 AS reach",
-            f"""explode(CASE WHEN key_no < word_count THEN array({_WORD_BAND})
-                             WHEN NOT contains(common, key) THEN array({_ONLY_BAND})
-                             ELSE array{_LENGTH_BANDS} END) AS band""",
-        )
-        return self._in_lists(probes.where(_WORTH_PROBING), shard="explode(sequence(0, coalesce(shards, 1) - 1))")
+            f"replace(substring_index(rare_first, key, 1), ' ', '{WHITE_SPACE}') AS rarer",
+            f"replace(substr(rare_first, instr(rare_first, key)), ' ', '{WHITE_SPACE}') AS onward",
+            f"explode(if(is_word, array({WORD_BAND}), array{_LENGTH_BANDS})) AS band",
+        ).where(bounds.WORTH_PROBING)
 
-    def _in_lists(self, keyed: DataFrame, shard: str) -> DataFrame:
-        """Add ``list_id``. The SQL ``shard`` picks among the ``shards`` of a key that has several."""
-        if self._shards is None:
-            return keyed.selectExpr("*", "xxhash64(catalog_id, key, band) AS list_id")
-        sharded = keyed.join(F.broadcast(self._shards), F.expr("xxhash64(catalog_id, key) = key_id"), "left")
-        return sharded.selectExpr("*", f"{shard} AS shard").selectExpr("*", "xxhash64(catalog_id, key, band, shard) AS list_id")
+    def _meet(self, probes: DataFrame, condition: str, per_word: int | None) -> DataFrame:
+        """Join probes, as ``a``, with the postings of their lists, as ``b``.
 
-    def _measure_lists(self, names_per_shard: int) -> tuple[str, DataFrame | None]:
-        """The common characters, commonest last, and the shard counts of the keys that need several."""
-        crowded = (
-            self._postings.groupBy(
-                F.expr("xxhash64(catalog_id, key) AS key_id"), F.expr("if(key_no < word_count, '', key) AS character")
-            )
-            .count()
-            .where(f"count > {names_per_shard // 8}")
-            .orderBy(F.desc("count"), "key_id")
-            .take(_KEYS_MEASURED)
-        )
-        uses: Counter[str] = Counter()
-        for _, character, size in crowded:
-            uses[character] += size
-        common = "".join(sorted(uses, key=uses.get))
-        shards = {key_id: math.ceil(size / names_per_shard) for key_id, _, size in crowded if size > names_per_shard}
-        if not shards:
-            return common, None
-        table = pa.table({"key_id": list(shards), "shards": pa.array(shards.values(), pa.int32())})
-        return common, self._postings.sparkSession.createDataFrame(table)
+        Names of one length all earn the same from a shared word. So if only ``per_word`` results
+        are wanted, that many of the earliest can stand for the rest.
+        """
+        postings = self._postings
+        if per_word:
+            alike = Window.partitionBy("catalog_id", "key", "length").orderBy("catalog_pos")
+            words = postings.where("is_word").withColumn("place", F.row_number().over(alike))
+            postings = postings.where("NOT is_word").union(words.where(f"place <= {per_word}").drop("place"))
+        probes = self._in_shards(probes, "explode(sequence(0, coalesce(shards, 1) - 1))")
+        postings = self._in_shards(postings, "pmod(hash(catalog_pos), coalesce(shards, 1))")
+        same_list = "a.list_id = b.list_id AND a.catalog_id = b.catalog_id"
+        # Spark's size estimate ignores ``explode``, so it must not choose a broadcast here.
+        return probes.alias("a").join(postings.hint("merge").alias("b"), F.expr(f"{same_list} AND {condition}"))
+
+    def _in_shards(self, keyed: DataFrame, shard: str) -> DataFrame:
+        sized = keyed.join(F.broadcast(self._shards), F.expr(f"{_UNSHARDED_ID} = unsharded_id"), "left")
+        return sized.selectExpr("*", f"{shard} AS shard").selectExpr("*", f"xxhash64({_UNSHARDED_ID}, shard) AS list_id")
+
+
+def _by_key(profiles: DataFrame) -> DataFrame:
+    """One row for each of a name's words and distinct characters."""
+    keys = profiles.selectExpr("*", "posexplode(concat(words, array_distinct(split(folded, '')))) AS (key_no, key)")
+    return keys.selectExpr("*", "key_no < size(words) AS is_word")
+
+
+def _measure_lists(postings: DataFrame, names_per_shard: int) -> tuple[str, DataFrame]:
+    """The common characters, commonest last, and the number of shards for each list that needs several."""
+    lists = postings.groupBy(F.expr(f"{_UNSHARDED_ID} AS unsharded_id"), F.expr("if(is_word, '', key)")).count()
+    longest = lists.orderBy(F.desc("count"), "unsharded_id").take(_LISTS_MEASURED)
+    uses: Counter[str] = Counter()
+    for _, character, size in longest:
+        uses[character] += size
+    shards = {list_id: math.ceil(size / names_per_shard) for list_id, _, size in longest if size > names_per_shard}
+    table = pa.table({"unsharded_id": pa.array(shards, pa.int64()), "shards": pa.array(shards.values(), pa.int32())})
+    return "".join(sorted(uses, key=uses.get)), postings.sparkSession.createDataFrame(table)
+
+
+def _keep_best(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """Reduce each run of one name's candidates to the best ``count``. Rows that cannot win are never decoded."""
+    for batch in filter(len, batches):
+        catalog_ids, names, candidates, positions, ceilings = batch.columns
+        changes = pc.or_(*(pc.not_equal(column[1:], column[:-1]) for column in (catalog_ids, names)))
+        starts = [0, *(at + 1 for at in pc.indices_nonzero(changes).to_pylist()), len(batch)]
+        positions, ceilings, winners = positions.to_numpy(), ceilings.to_numpy(), []
+        for start, end in pairwise(starts):
+            catalog_id, name = catalog_ids[start].as_py(), names[start].as_py()
+            run = ((candidates[at].as_py(), positions[at], ceilings[at]) for at in range(start, end))
+            winners += [(catalog_id, name, *winner) for winner in best_scored(name, run, count, SCORE_GAP)]
+        yield pa.RecordBatch.from_struct_array(pa.array(winners, _SCORED))

@@ -1,16 +1,15 @@
 """Joins, numbering and medians that hold up when one key owns a large share of the rows."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.numbers import steady_sum
 from orderloom.workspace import materialize
 
 BLOCK_BITS = 12
 
-Aggregate = Callable[[str], Column]
-
 
 def block_of(position: str, level: int = 1) -> Column:
     """The run of 4,096 consecutive positions that a position lies in; at level 2, the run of runs."""
@@ -59,7 +58,7 @@ def accumulate(
     order: Sequence[str],
     blocks: Sequence[Column],
     running: str,
-    overall: Mapping[str, Aggregate] | None = None,
+    overall: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Window functions over a group, without ever putting the whole group in one task.
 
@@ -68,40 +67,39 @@ def accumulate(
 
     ``blocks`` cut a group into stretches that follow ``order``, finest cut first. Rows meet only
     the other rows of their block. The one-row summaries of the blocks are accumulated in the same
-    way, using the remaining cuts, and joined back.
+    way, using the remaining cuts, and joined back. Groups and blocks must not be null.
     """
     names = [f"_block_{level}" for level in range(len(blocks))]
-    blocked = rows.withColumns(dict(zip(names, blocks)))
+    # The joins below would infer this on one side only, and the sides could then not share a shuffle.
+    keys_are_known = " AND ".join(f"`{key}` IS NOT NULL" for key in [*group, *names])
+    blocked = rows.withColumns(dict(zip(names, blocks))).where(keys_are_known)
     return _accumulate(blocked, list(group), list(order), names, running, overall or {}).drop(*names)
 
 
 def _accumulate(
-    rows: DataFrame,
-    group: list[str],
-    order: list[str],
-    blocks: list[str],
-    running: str,
-    overall: Mapping[str, Aggregate],
+    rows: DataFrame, group: list[str], order: list[str], blocks: list[str], running: str, overall: Mapping[str, str]
 ) -> DataFrame:
     block = group + blocks[:1]
-    in_order = Window.partitionBy(*block).orderBy(*order)
-    before = F.sum(running).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(running)
+    window = f"PARTITION BY {', '.join(block)} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    replaced = ", ".join([running, *overall])
+    within_block = rows.selectExpr(
+        f"* EXCEPT ({replaced})",
+        f"sum({running}) OVER ({window} CURRENT ROW) - {running} AS {running}",
+        *(f"{fold}({name}) OVER ({window} UNBOUNDED FOLLOWING) AS {name}" for name, fold in overall.items()),
+    )
     if not blocks:
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumns({running: before, **{name: fold(name).over(whole) for name, fold in overall.items()}})
-
-    folded = [fold(name).alias(name) for name, fold in {running: F.sum, **overall}.items()]
-    summaries = _accumulate(rows.groupBy(*group, *blocks).agg(*folded), group, blocks[:1], blocks[1:], running, overall)
-    summaries = summaries.select(*block, F.col(running).alias("_offset"), *overall)
-    if not overall:
-        # Nearly every group fits its first block, which leaves next to nothing to join.
-        summaries = summaries.where("_offset != 0")
-    return (
-        rows.drop(*overall)
-        .withColumn(running, before)
-        .join(summaries, block, "left")
-        .withColumn(running, F.expr(f"`{running}` + coalesce(_offset, 0)"))
-        .drop("_offset")
+        return within_block
+
+    siblings = f"{blocks[0]}_count"
+    figures = [f"{fold}({name}) AS {name}" for name, fold in {running: "sum", **overall}.items()]
+    summaries = rows.groupBy(*group, *blocks).agg(F.expr(f"1 AS {siblings}"), *map(F.expr, figures))
+    summaries = _accumulate(summaries, group, blocks[:1], blocks[1:], running, {**overall, siblings: "sum"})
+    # Most groups are a single block, which leaves little to join.
+    corrections = summaries.where(f"{siblings} > 1").selectExpr(*block, f"struct({replaced}) AS _whole")
+    return within_block.join(corrections, block, "left").selectExpr(
+        f"* EXCEPT ({replaced}, _whole)",
+        f"{running} + coalesce(_whole.{running}, 0) AS {running}",
+        *(f"coalesce(_whole.{name}, {name}) AS {name}" for name in overall),
     )
 
 
@@ -132,7 +130,7 @@ def exact_median(rows: DataFrame, group: str, value: str) -> DataFrame:
         .agg(F.count("*").alias("times"))
     )
     blocked = with_range_blocks(counts, "key", "value").selectExpr("*", "times AS below", "times AS total")
-    ranked = accumulate(blocked, ["key"], ["value"], [F.col("range_block")], "below", {"total": F.sum})
+    ranked = accumulate(blocked, ["key"], ["value"], [F.col("range_block")], "below", {"total": "sum"})
     middle = ranked.where("total BETWEEN 2 * below AND 2 * (below + times)")
     return middle.groupBy(F.col("key")[group].alias(group)).agg(F.avg("value").alias("median"))
 
@@ -146,7 +144,7 @@ def collect_in_order(
     of positions are gathered and sorted apart, which leaves the last task only their
     concatenation. The array must still fit in a Spark row, so prefer flat results where possible.
     """
-    totals = [F.sum(column).alias(column) for column in sums]
+    totals = [F.expr(steady_sum(column)).alias(column) for column in sums]
 
     def in_order(key: str, element: Column) -> Column:
         return F.sort_array(F.collect_list(F.struct(key, element.alias("element"))))["element"]

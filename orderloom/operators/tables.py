@@ -29,10 +29,10 @@ def _in_document_order(raw_rows: DataFrame, with_title: bool) -> DataFrame:
     """Add ``row_pos``, the document's ``width`` and, if asked, its first non-blank row as ``first``."""
     rows = raw_rows.selectExpr("doc_id", *_PLACE, "coalesce(cells, array()) AS cells", "1 AS rows_before")
     rows = rows.withColumn("width", F.size("cells"))
-    overall = {"width": F.max}
+    overall = {"width": "max"}
     if with_title:
         rows = rows.withColumn("first", F.when(has_any_cell(), F.struct(*_PLACE, "cells")))
-        overall["first"] = F.min
+        overall["first"] = "min"
     blocks = [F.struct("page_no", "table_no", block_of("row_no")), block_of("page_no")]
     ordered = accumulate(rows, ["doc_id"], ["row_no"], blocks, "rows_before", overall)
     return ordered.withColumn("row_pos", F.expr("int(rows_before + 1)"))

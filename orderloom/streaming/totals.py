@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.functions.numbers import steady_sum
 from orderloom.operators.lines import type_cells
 from orderloom.operators.matching import DEFAULT_THRESHOLDS, Thresholds, match_lines, route_items
 from orderloom.operators.orders import order_totals
@@ -23,8 +24,9 @@ def stream_order_totals(
         catalogs = attach(inputs.read("catalog_rows"), lines.select("catalog_id").distinct(), ["catalog_id"], "left_semi")
         added = order_totals(route_items(match_lines(lines, catalogs, thresholds), thresholds))
         earlier = totals.read().join(lines.select("doc_id").distinct(), "doc_id", "left_semi")
-        sums = [F.sum(column).alias(column) for column in totals.columns if column != "doc_id"]
-        totals.upsert(added.unionByName(earlier).groupBy("doc_id").agg(*sums), batch_id)
+        counts = [F.sum(column).alias(column) for column in totals.columns if column.endswith("_count")]
+        prices = F.expr(steady_sum("prices")).alias("prices")
+        totals.upsert(added.unionByName(earlier).groupBy("doc_id").agg(prices, *counts), batch_id)
 
     lines = type_cells(landing.read("raw_lines")).select("doc_id", "catalog_id", "name", "price")
     return landing.start("order_totals", lines, add_lines, outputs)

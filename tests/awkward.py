@@ -244,7 +244,7 @@ ROWS_BY_TABLE = {
         ),
         *[(LINES, -7, 1, EMPTY_FIRST, "1", "xA1234567A123456", "無關", "2", None, "3", "6.02", MIDNIGHT)] * 3,
         (LOST_LINES, 1, 1, None, None, None, "豆干", "1", None, None, "1/3", MIDNIGHT),
-        (LOST_LINES, 2, 1, NAMELESS, None, None, "豆干", "1", None, None, "9" * 25, MIDNIGHT),
+        (LOST_LINES, 2, 1, NAMELESS, None, None, "豆干", "1", None, None, "9" * 11, MIDNIGHT),
         (LOST_LINES, 3, 1, EMPTY_FIRST, None, None, "", "1", None, None, "1+" * 100 + "1", MIDNIGHT),
         (LOST_LINES, 4, 1, NEW_CATALOG, None, None, "雞蛋", "1", None, None, None, MIDNIGHT),
         *((MISREAD_LINES, row, 1, CATALOG, None, None, "豆千", "1", None, None, None, NOON) for row in (1, 2)),

@@ -1,5 +1,7 @@
 """Comparing results regardless of row order and of the last digits of sums."""
 
+import contextlib
+import io
 import math
 
 
@@ -7,6 +9,13 @@ def rows_of(frame):
     return [row.asDict(recursive=True) for row in frame.collect()]
 
 
+def plan_of(frame):
+    """The physical plan, as it finally ran if the frame has been collected."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def _same(a, b):
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-11, abs_tol=1e-9)

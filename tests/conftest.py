@@ -3,8 +3,11 @@
 import os
 from pathlib import Path
 
+import duckdb
 import pytest
 
+from orderloom.plans import sql
+from orderloom.schemas import INPUTS
 from orderloom.session import build_session
 from tests import awkward
 from tests.plain.jobs import Jobs
@@ -57,3 +60,12 @@ def input_dir(data_dir, tmp_path_factory):
 @pytest.fixture(scope="session")
 def expected(input_dir):
     return Jobs(input_dir)
+
+
+@pytest.fixture(scope="session")
+def sql_rows(input_dir):
+    """The rows that one of the library's SQL statements gives for ``input_dir``."""
+    database = duckdb.connect()
+    for name in INPUTS:
+        database.read_parquet(f"{input_dir}/{name}.parquet").create_view(name)
+    return lambda name: database.sql(sql.statement(name)).to_arrow_table().to_pylist()

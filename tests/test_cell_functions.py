@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import parse_date
 from orderloom.functions.html import table_grid
 from orderloom.functions.json_text import between_outer_brackets, decode_json
-from orderloom.functions.numbers import cell_kind, cell_number, evaluate
+from orderloom.functions.numbers import cell_kind, cell_number, evaluate, steady_sum
 from orderloom.functions.text import replace_characters, tokens, trim_space
 from tests.plain import values
 
@@ -44,6 +44,13 @@ def test_random_cells_read_as_plain_python_reads_them(spark, configure, ansi):
     assert found == {cell: (values.value_of(cell), *values.coerce(cell)) for cell in cells}
 
 
+def test_sums_are_those_of_the_written_decimals_at_any_size(spark):
+    groups = {"cents": [0.1] * 30 + [0.2], "huge": [1e25, 1e200, 3.0], "mixed": [1e12, -0.25, None]}
+    rows = spark.createDataFrame([(key, amount) for key, some in groups.items() for amount in some], ["key", "amount"])
+    sums = rows.groupBy("key").agg(F.expr(steady_sum("amount")))
+    assert dict(sums.collect()) == {"cents": 3.2, "huge": 1e200, "mixed": 1e12 - 0.25}
+
+
 def test_dates(spark):
     styles = ["2025-3-5", "2025/03/05 10:30", "2025.3.5", "2025年3月5日", "20250305"]
     others = [None, "", "2025-3/5", "2025-2-30", "2025-0-1", "1899-12-31", "114-3-5", "2025-3-5\n", "2025-3-5T1", "2025"]

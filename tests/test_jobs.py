@@ -1,27 +1,51 @@
-"""Every batch job with an exact result, against the same result worked out in plain Python."""
+"""Every batch job with an exact result, against the same result in plain Python and in SQL."""
 
+import functools
 import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from orderloom.cli import BATCH_JOBS
+from orderloom.plans import sql
 from orderloom.schemas import INPUTS
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.plain.jobs import Jobs
 
 FREE_TEXT = ("order_json", "message")
+EXACT_JOBS = sorted(name for name in BATCH_JOBS if hasattr(Jobs, name))
 
 
-@pytest.mark.parametrize("name", sorted(name for name in BATCH_JOBS if hasattr(Jobs, name)))
-def test_job_returns_the_plainly_computed_rows(spark, input_dir, expected, name, capsys):
-    result = BATCH_JOBS[name](spark, input_dir)
-    rows = rows_of(result)
+@pytest.fixture(scope="module")
+def run(spark, input_dir):
+    """Run a job once, giving its rows and the plan that produced them."""
+
+    @functools.cache
+    def rows_and_plan(name):
+        result = BATCH_JOBS[name](spark, input_dir)
+        return rows_of(result), plan_of(result)
+
+    return rows_and_plan
+
+
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_job_returns_the_plainly_computed_rows(run, expected, name):
+    rows, plan = run(name)
     assert rows, "the inputs should give this job something to return"
     assert_same_rows(rows, getattr(expected, name), ignoring=FREE_TEXT)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", plan)
+
+
+@pytest.mark.parametrize("name", [name for name in sql.NAMES if name in BATCH_JOBS])
+def test_job_returns_the_rows_of_its_sql(run, sql_rows, name):
+    rows, stated = run(name)[0], sql_rows(name)
+    assert list(rows[0]) == list(stated[0])
+    assert_same_rows(rows, stated)
+
 
-    result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", capsys.readouterr().out)
+def test_scans_read_only_the_columns_that_a_job_needs(run):
+    assert not re.search(r"\b(line_no|unit|unit_price|saved_at)#", run("order_totals")[1])
+    assert not re.search(r"\bcontent#", run("repair_load_daily")[1])
 
 
 @pytest.fixture(scope="module")
