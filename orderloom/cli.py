@@ -5,6 +5,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from types import ModuleType
 
 from pyspark.sql import SparkSession
@@ -23,7 +24,8 @@ _PLUGINS = ("model", "text_recognizer", "table_recognizer")
 
 def _functions_taking(package: ModuleType, parameter: str) -> dict[str, Callable]:
     """The package's public functions that have a parameter of that name."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")]
+    listed = pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    modules = [importlib.import_module(entry.name) for entry in listed]
     return {
         name: function
         for module in modules
@@ -51,6 +53,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument("--review-at-most", type=float, default=DEFAULT_THRESHOLDS.review_at_most)
         elif name in _PLUGINS:
             command.add_argument(flag, type=pkgutil.resolve_name, required=True, metavar="MODULE:FUNCTION")
+        elif name == "cutoffs":
+            command.add_argument(flag, nargs="*", type=datetime.fromisoformat, default=parameter.default)
         elif name == "concurrency":
             command.add_argument(flag, type=int, help="the most calls in flight")
         elif parameter.annotation in (int, float, str):

@@ -31,11 +31,6 @@ def has_content(text: Column | str) -> Column:
     return F.coalesce(F.regexp_like(text, F.lit(TOKEN)), F.lit(False))
 
 
-def blank_to_null(text: Column) -> Column:
-    """Null for a blank cell; any other cell unchanged."""
-    return F.when(has_content(text), text)
-
-
 def empty_to_null(text: Column | str) -> Column:
     """Null for empty text; any other text unchanged."""
     return F.nullif(text, F.lit(""))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.catalog import names_by_code
 from orderloom.operators.skew import attach
+from orderloom.operators.variants import of_kind
 
 
 def name_votes(assigned: DataFrame) -> DataFrame:
@@ -50,5 +51,5 @@ def character_confusions(votes: DataFrame, least_items: int = 2) -> DataFrame:
 
 def mark_known(confusions: DataFrame, variants: DataFrame) -> DataFrame:
     """Add ``known``: whether ``text_variants`` already lists the confusion as a typo or a script variant."""
-    listed = variants.where("kind IN ('typo', 'script')").selectExpr("variant AS seen", "standard AS meant", "true AS known")
-    return confusions.join(listed.distinct(), ["seen", "meant"], "left").fillna({"known": False})
+    listed = of_kind(variants, "typo").union(of_kind(variants, "script")).distinct().toDF("seen", "meant")
+    return confusions.join(listed.withColumn("known", F.lit(True)), ["seen", "meant"], "left").fillna({"known": False})

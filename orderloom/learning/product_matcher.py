@@ -60,5 +60,7 @@ class ProductMatcher:
         # One row per misread character, so at most as many as there are code points.
         folded = replace_characters(trim_space("name"), dict(sorted(self.confusions.collect())))
         again = quick_match_names(matches.withColumn("name", folded), catalog.withColumn("name", folded), FAIR_SCORE)
-        again = again.selectExpr("catalog_id", "name AS folded", "product_id AS respelled_id", "score AS respelled_score")
+        again = again.selectExpr(
+            "catalog_id", "name AS folded", "product_id AS respelled_id", "score AS respelled_score"
+        )
         return attach(matches.withColumn("folded", folded), again, ["catalog_id", "folded"])

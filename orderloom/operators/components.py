@@ -45,7 +45,8 @@ def _merge_nearby(links: DataFrame, scope: list[str], nodes_per_merge: int) -> D
 def _shortcut(links: DataFrame, scope: list[str]) -> DataFrame:
     """Point every node's larger neighbours at its least neighbour: the large-star step."""
     least = links.groupBy(*scope, F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
-    return attach(links, least, [*scope, "parent"]).selectExpr(*scope, "node", "coalesce(grandparent, parent) AS parent")
+    lifted = attach(links, least, [*scope, "parent"])
+    return lifted.selectExpr(*scope, "node", "coalesce(grandparent, parent) AS parent")
 
 
 def _unite_parents(links: DataFrame, scope: list[str]) -> DataFrame:

@@ -22,7 +22,7 @@ _ITEM = rf"(?s)\A({PRODUCT_CODE})?((?:\([^)]*+\)|[^0-9])*+)([0-9.,×xX*/+＋－-
 
 def collect_text(text_lines: DataFrame) -> DataFrame:
     """Each document's non-null ``fragments`` in reading order, with their ``fragment_count``."""
-    collected = collect_in_order(text_lines, "doc_id", "line_pos", F.col("raw"), "fragments")
+    collected = collect_in_order(text_lines, ["doc_id"], "line_pos", F.col("raw"), "fragments")
     kept = collected.withColumn("fragments", F.array_compact("fragments"))
     return kept.withColumn("fragment_count", F.size("fragments"))
 

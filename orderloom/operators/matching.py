@@ -43,7 +43,7 @@ def _with_product(found: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _winners(best: DataFrame) -> DataFrame:
-    return best.selectExpr(*_NAME, "get(best, 0).catalog_pos AS catalog_pos", "coalesce(get(best, 0).score, 0D) AS score")
+    return best.selectExpr(*_NAME, "inline_outer(best)").fillna({"score": 0.0})
 
 
 def match_names(names: DataFrame, catalog: DataFrame, compared: DataFrame | None = None) -> DataFrame:
@@ -55,8 +55,8 @@ def match_names(names: DataFrame, catalog: DataFrame, compared: DataFrame | None
     """
     winners = _winners(SimilarityJoin(names, catalog if compared is None else compared).best())
     firsts = catalog.where("name IS NOT NULL").groupBy("catalog_id").agg(F.expr("min(catalog_pos) AS first_pos"))
-    settled = attach(winners, firsts, ["catalog_id"])
-    return _with_product(settled.selectExpr(*_NAME, "coalesce(catalog_pos, first_pos) AS catalog_pos", "score"), catalog)
+    settled = attach(winners, firsts, ["catalog_id"]).withColumn("catalog_pos", F.coalesce("catalog_pos", "first_pos"))
+    return _with_product(settled.drop("first_pos"), catalog)
 
 
 def attach_name_matches(lines: DataFrame, matches: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -73,7 +73,8 @@ def match_lines(lines: DataFrame, catalog: DataFrame, thresholds: Thresholds = D
 
 def route_items(items: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Add ``route``: ``review`` for a low ``match_score``, otherwise ``matched``."""
-    return items.withColumn("route", F.when(F.col("match_score") <= thresholds.review_at_most, REVIEW).otherwise(MATCHED))
+    is_doubtful = F.col("match_score") <= thresholds.review_at_most
+    return items.withColumn("route", F.when(is_doubtful, REVIEW).otherwise(MATCHED))
 
 
 def score_pairs(names: DataFrame, catalog: DataFrame, cutoff: float = 60.0) -> DataFrame:

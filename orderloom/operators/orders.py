@@ -39,20 +39,26 @@ def order_totals(items: DataFrame) -> DataFrame:
     )
 
 
-def _nest(items: DataFrame) -> DataFrame:
-    nested = collect_in_order(items, "doc_id", "idx", F.struct(*ITEM_FIELDS), "items", sums=["price"])
-    return nested.withColumnRenamed("price", "prices")
+def _nest(items: DataFrame, *group: str) -> DataFrame:
+    return collect_in_order(items, group, "idx", F.struct(*ITEM_FIELDS), "items", sums=["price"])
 
 
 def assemble_orders(items: DataFrame, headers: DataFrame) -> DataFrame:
     """One nested order per document of ``items``: its total, its header and its ``items`` in line order."""
-    return attach_header(_nest(items), headers).select("doc_id", "prices", *HEADER_FIELDS, "items")
+    orders = attach_header(_nest(items, "doc_id"), headers)
+    return orders.selectExpr("doc_id", "price AS prices", *HEADER_FIELDS, "items")
 
 
-def with_items(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Add ``prices`` and nested ``items`` to each of ``documents``; 0 and none for a blank order."""
-    orders = documents.join(_nest(items), "doc_id", "left")
-    return orders.selectExpr(*documents.columns, "coalesce(prices, 0D) AS prices", "coalesce(items, array()) AS items")
+def assemble_in_parts(items: DataFrame, items_per_part: int) -> DataFrame:
+    """Nested ``items`` with a bound on their number: a longer order runs on in further rows.
+
+    Every ``part`` of an order, counted from 1 to ``parts``, carries the whole order's ``prices``.
+    """
+    parts = _nest(items.withColumn("part", F.expr(f"int(idx div {items_per_part} + 1)")), "doc_id", "part")
+    totals = items.groupBy("doc_id").agg(
+        F.expr(steady_sum("price")).alias("prices"), F.expr(f"int(max(idx) div {items_per_part} + 1) AS parts")
+    )
+    return attach(parts.drop("price"), totals, ["doc_id"])
 
 
 def split_items(orders: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -16,7 +16,9 @@ from orderloom.operators.validation import MISALIGNED, VALID
 from orderloom.operators.variants import flag_listed
 
 _LABEL, _CODE, _NAME, _QUANTITY, _UNIT, _UNIT_PRICE, _PRICE = _COLUMNS = range(len(STANDARD.names))
-_is_label, _holds_code, _is_name = re.compile("[0-9 -]+").fullmatch, re.compile(PRODUCT_CODE).search, re.compile(CHINESE).search
+_is_label = re.compile("[0-9 -]+").fullmatch
+_holds_code = re.compile(PRODUCT_CODE).search
+_is_name = re.compile(CHINESE).search
 
 
 def _realign(cells: list[str | None], amounts: list[float | None], is_unit: list[bool | None]) -> list[str | None]:
@@ -62,8 +64,8 @@ def realign_rows(triaged: DataFrame, variants: DataFrame) -> DataFrame:
     return (
         flag_listed(triaged, unit_flags, variants, "unit")
         .withColumn("cells", cells)
-        .withColumn("moved", moved)
-        .withColumns({name: F.expr(f"if(cells IS NULL, {name}, moved[{at}])") for at, name in enumerate(STANDARD.names)})
+        .withColumn("cells", F.coalesce(moved, F.array(*STANDARD.names)))
+        .withColumns({name: F.get("cells", at) for at, name in enumerate(STANDARD.names)})
         .select(*triaged.columns)
     )
 

@@ -7,7 +7,7 @@ from orderloom.functions.dates import utc_day
 from orderloom.functions.json_text import between_outer_brackets, decode_json, has_fence, inside_fence
 from orderloom.operators.headers import HEADER_KEYS, STATUS_WORDS
 from orderloom.operators.line_schema import STANDARD
-from orderloom.operators.validation import MISALIGNED, MISSING, VALID
+from orderloom.operators.validation import MISALIGNED, MISSING
 from orderloom.schemas import LINE_KEY
 
 REALIGN, FILL, GOODS, HEADER = "realign", "fill", "goods", "header"
@@ -20,7 +20,8 @@ def repair_task() -> Column:
 
 def _with_json(replies: DataFrame, candidate: Column, keys: list[str]) -> DataFrame:
     found = replies.withColumn("candidate", candidate).withColumn("json", decode_json("candidate", keys))
-    return found.selectExpr("* EXCEPT (candidate, json)", "json.*", "if(json.kind IS NULL, NULL, candidate) AS json_text")
+    json_text = "if(json.kind IS NULL, NULL, candidate) AS json_text"
+    return found.selectExpr("* EXCEPT (candidate, json)", "json.*", json_text)
 
 
 def extract_json(replies: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -71,7 +72,7 @@ def repair_rows(triaged: DataFrame, replies: DataFrame) -> DataFrame:
             *LINE_KEY,
             *(f"if(winner IS NULL, {name}, winner.{name}) AS {name}" for name in STANDARD.names),
             "row_class",
-            f"CASE WHEN row_class = '{VALID}' THEN 'kept' WHEN winner IS NULL THEN 'unrepaired' ELSE 'model' END AS source",
+            "CASE WHEN task IS NULL THEN 'kept' WHEN winner IS NULL THEN 'unrepaired' ELSE 'model' END AS source",
             "winner.reply_id",
         )
     )

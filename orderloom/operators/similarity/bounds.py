@@ -67,8 +67,8 @@ _SHARED_NEEDED = f"""a.floor * least(
          ELSE (a.core + b.core) / {POINTS.tokens}D END)"""
 
 # Whether a probe has as many characters left as any name in the band could need.
-WORTH_PROBING = f"""
-    reach >= least(core, band) * floor / greatest(if(size(words) > 0, {POINTS.tokens}, {POINTS.partial}) - floor, 100)"""
+_MOST_POINTS = f"if(size(words) > 0, {POINTS.tokens}, {POINTS.partial})"
+WORTH_PROBING = f"reach >= least(core, band) * floor / greatest({_MOST_POINTS} - floor, 100)"
 
 # A shared word gives names of unlike length a fixed score, however short the word is. Word lists
 # exist for that rule alone. Character lists cover all others, and a pair is taken only from the

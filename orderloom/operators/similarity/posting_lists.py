@@ -116,7 +116,7 @@ class PostingListSearch:
         )
 
     def _probes(self, names: DataFrame, floor: Column) -> DataFrame:
-        """The lists that each name must look into, with its characters ``rarer`` than the key and ``onward`` from it."""
+        """The lists that each name must look into, with its ``rarer`` characters and those from the key ``onward``."""
         rare_first = "array_join(sort_array(transform(split(folded, ''), c -> struct(instr(common, c), c))).c, '')"
         # The margin keeps the bounds on the safe side of rounding errors.
         settings = {"floor": floor - SCORE_GAP / 10, "common": F.lit(self._common_characters)}
@@ -148,7 +148,8 @@ class PostingListSearch:
 
     def _in_shards(self, keyed: DataFrame, shard: str) -> DataFrame:
         sized = keyed.join(F.broadcast(self._shards), F.expr(f"{_UNSHARDED_ID} = unsharded_id"), "left")
-        return sized.selectExpr("*", f"{shard} AS shard").selectExpr("*", f"xxhash64({_UNSHARDED_ID}, shard) AS list_id")
+        sharded = sized.selectExpr("*", f"{shard} AS shard")
+        return sharded.selectExpr("*", f"xxhash64({_UNSHARDED_ID}, shard) AS list_id")
 
 
 def _by_key(profiles: DataFrame) -> DataFrame:

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderloom.functions import similarity
-from orderloom.functions.similarity import POINTS, best_scored, split_words, weighted_ratio
+from orderloom.functions.similarity import PARTIAL_FROM, POINTS, REMOTE_BEYOND, best_scored, split_words, weighted_ratio
 from orderloom.functions.text import WHITE_SPACE
 from orderloom.operators.skew import task_count
 
@@ -75,7 +74,8 @@ class _Candidates:
 
     def __init__(self, asked: _Names, listed: _Names):
         self.asked, self.listed, self._stride = asked, listed, len(listed.names) or 1
-        self._pairs, self.shared = np.unique(asked.characters.meetings(listed.characters, self._stride), return_counts=True)
+        meetings = asked.characters.meetings(listed.characters, self._stride)
+        self._pairs, self.shared = np.unique(meetings, return_counts=True)
         self.a, self.b = np.divmod(self._pairs, self._stride)
 
     def _share_a_word(self, holders: _Postings) -> np.ndarray:
@@ -92,12 +92,12 @@ class _Candidates:
         alike = POINTS.tokens * shared / np.where(share_a_word, with_shorter_core, np.add(*cores))
         if spanning:
             share_a_word = self._share_a_word(self.listed.first_word_holders())
-        remote = longer > similarity.REMOTE_BEYOND * shorter
+        remote = longer > REMOTE_BEYOND * shorter
         by_stretch = np.where(remote, POINTS.remote, POINTS.partial) * shared / (shared + shorter)
         by_words = np.where(remote, POINTS.remote_tokens, POINTS.partial_tokens) * shared
         unlike = np.maximum(by_stretch, by_words / np.where(share_a_word, 2 * shared, with_shorter_core))
         whole = POINTS.whole * shared / (shorter + longer)
-        return np.maximum(whole, np.where(longer < similarity.PARTIAL_FROM * shorter, alike, unlike))
+        return np.maximum(whole, np.where(longer < PARTIAL_FROM * shorter, alike, unlike))
 
     def where(self, chosen: np.ndarray) -> Iterator[tuple[str, str, int]]:
         """The asked name, listed name and position of the chosen pairs."""
@@ -157,20 +157,20 @@ class WholeCatalogSearch:
         schema = StructType.fromDDL(f"catalog_id bigint, name string, {columns}")
         row_type = pa.struct(to_arrow_schema(schema))
 
-        def search_slice(rows: pa.Table) -> pa.Table:
+        def search_slice(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = pa.Table.from_batches(group)
             catalog = rows.filter(rows["catalog_pos"].is_valid()).sort_by("catalog_pos")
             listed = _Names(catalog["name"].to_pylist(), catalog["catalog_pos"].to_pylist())
             catalog_id, names = rows["catalog_id"][0].as_py(), rows["name"].filter(rows["searched"]).to_pylist()
-            batches = batched(names, _PAIRS_PER_BATCH // (len(catalog) + 1) + 1)
-            found = [(catalog_id, *row) for batch in batches for row in pick(_Candidates(_Names(batch), listed))]
-            return pa.Table.from_struct_array(pa.array(found, row_type))
-
-        sliced = (
-            self._vocabulary.selectExpr("*", "pmod(hash(name), slices) AS own_slice")
-            .selectExpr("*", "explode(if(catalog_pos IS NULL, array(own_slice), sequence(0, slices - 1))) AS slice")
-            .selectExpr(
-                "catalog_id", "slice", "name", "catalog_pos", f"asked AND slice = own_slice AND {wanted} AS searched"
-            )
+            for batch in batched(names, _PAIRS_PER_BATCH // (len(catalog) + 1) + 1):
+                found = [(catalog_id, *row) for row in pick(_Candidates(_Names(batch), listed))]
+                yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
+
+        return (
+            self._vocabulary.selectExpr("*", "pmod(hash(name), slices) AS own")
+            .selectExpr("*", "explode(if(catalog_pos IS NULL, array(own), sequence(0, slices - 1))) AS slice")
+            .selectExpr("catalog_id", "slice", "name", "catalog_pos", f"asked AND slice = own AND {wanted} AS searched")
+            .repartition(task_count(self._vocabulary.sparkSession), "catalog_id", "slice")
+            .groupBy("catalog_id", "slice")
+            .applyInArrow(search_slice, schema)
         )
-        group = "catalog_id", "slice"
-        return sliced.repartition(task_count(sliced.sparkSession), *group).groupBy(*group).applyInArrow(search_slice, schema)

@@ -136,7 +136,7 @@ def exact_median(rows: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def collect_in_order(
-    rows: DataFrame, group: str, position: str, value: Column, into: str, sums: Sequence[str] = ()
+    rows: DataFrame, group: Sequence[str], position: str, value: Column, into: str, sums: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group with its values as the array ``into``, and the total of each column in ``sums``.
 
@@ -149,5 +149,5 @@ def collect_in_order(
     def in_order(key: str, element: Column) -> Column:
         return F.sort_array(F.collect_list(F.struct(key, element.alias("element"))))["element"]
 
-    blocks = rows.groupBy(group, block_of(position).alias("block")).agg(in_order(position, value).alias(into), *totals)
-    return blocks.groupBy(group).agg(F.flatten(in_order("block", F.col(into))).alias(into), *totals)
+    blocks = rows.groupBy(*group, block_of(position).alias("block")).agg(in_order(position, value).alias(into), *totals)
+    return blocks.groupBy(*group).agg(F.flatten(in_order("block", F.col(into))).alias(into), *totals)

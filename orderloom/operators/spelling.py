@@ -64,14 +64,14 @@ def match_by_sound(names: DataFrame, catalog: DataFrame, readings: Mapping[str,
     products = materialize(catalog.withColumn("sound", sound))
     by_sound = SimilarityJoin(spelled.withColumn("name", F.col("heard")), products.withColumn("name", F.col("sound")))
 
-    closest = by_sound.best().selectExpr("catalog_id", "name AS heard", "get(best, 0).catalog_pos AS sound_pos")
-    expanded = by_sound.expansions().toDF("catalog_id", "heard", "abbreviation_pos")
-    candidates = attach(spelled, closest.join(expanded, ["catalog_id", "heard"], "left"), ["catalog_id", "heard"])
-    candidates = candidates.selectExpr(
-        *_NAME,
-        "heard",
-        "stack(3, 'spelling', catalog_pos, 'sound', sound_pos, 'abbreviation', abbreviation_pos) AS (matched_by, catalog_pos)",
-    ).where("catalog_pos IS NOT NULL OR matched_by = 'spelling'")
+    heard = ["catalog_id", "heard"]
+    closest = by_sound.best().selectExpr(*_NAME, "get(best, 0).catalog_pos").toDF(*heard, "sound")
+    proposals = closest.join(by_sound.expansions().toDF(*heard, "abbreviation"), heard, "left")
+    candidates = (
+        attach(spelled.withColumnRenamed("catalog_pos", "spelling"), proposals, heard)
+        .unpivot([*_NAME, "heard"], ["spelling", "sound", "abbreviation"], "matched_by", "catalog_pos")
+        .where("catalog_pos IS NOT NULL OR matched_by = 'spelling'")
+    )
 
     named = attach(candidates, products.withColumnRenamed("name", "matched_name"), ["catalog_id", "catalog_pos"])
     scored = spread(named, *_NAME).withColumns(

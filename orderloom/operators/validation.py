@@ -27,7 +27,7 @@ def triage_rows(rows: DataFrame, schema: LineSchema = STANDARD) -> DataFrame:
         f"* EXCEPT ({', '.join(flags.values())})",
         f"{' + '.join(f'int(NOT {flag})' for flag in flags.values())} AS failed_rules",
         f"concat_ws(',', {failed_names}) AS failed_columns",
-        f"CASE WHEN NOT ({all_pass}) THEN '{MISALIGNED}' WHEN {any_null} THEN '{MISSING}' ELSE '{VALID}' END AS row_class",
+        f"if({all_pass}, if({any_null}, '{MISSING}', '{VALID}'), '{MISALIGNED}') AS row_class",
     )
 
 

@@ -39,9 +39,10 @@ def upsert_catalog(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs.at(spark, output_dir)
     table, files = outputs["catalog/rows"], inputs.read("catalog_files")
+    initial = inputs.read("catalog_rows").withColumn("change", F.lit("kept"))
     stored, file_rows = side_by_side(
         spark,
-        lambda: table.insert_missing(inputs.read("catalog_rows").withColumn("change", F.lit("kept"))),
+        lambda: table.read() if table.folders() else table.replace(initial),
         lambda: materialize(scan_catalog_files(files)),
     )
     unreadable = files.join(file_rows.where("error IS NOT NULL").selectExpr("file_id", "error AS reason"), "file_id")
@@ -65,13 +66,14 @@ def _labelled(matches: DataFrame, side: str) -> DataFrame:
 def rematch_after_catalog_update(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge catalog updates, refresh the stored matches and list the names whose match moved.
 
-    Only the catalogs that changed are matched again.
+    A name without a stored match first gets one from ``catalog_rows``. Only the catalogs that
+    changed are matched again.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs.at(spark, output_dir)
     stored = outputs["match/names"]
     old, catalog = side_by_side(
         spark,
-        lambda: stored.replace(match_names(ordered_names(inputs), inputs.read("catalog_rows"))),
+        lambda: stored.insert_missing(match_names(stored.missing(ordered_names(inputs)), inputs.read("catalog_rows"))),
         lambda: materialize(upsert_catalog(spark, input_dir, outputs.folder)),
     )
     changed = catalog.where("change != 'kept'").select("catalog_id").distinct()

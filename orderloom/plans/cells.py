@@ -43,7 +43,8 @@ def eval_quantities(spark: SparkSession, input_dir: str) -> DataFrame:
 def coerce_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each distinct cell of any column is an integer, a decimal, empty or text."""
     cells = lines.cell_uses(_saved_lines(spark, input_dir), STANDARD.names)
-    return cells.select("cell", numbers.cell_kind("cell").alias("kind"), numbers.cell_number("cell").alias("number"), "uses")
+    kind, number = numbers.cell_kind("cell"), numbers.cell_number("cell")
+    return cells.select("cell", kind.alias("kind"), number.alias("number"), "uses")
 
 
 def index_items(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -77,8 +77,7 @@ def _classified_uploads(inputs: Inputs) -> DataFrame:
 
 def _export_orders(processed: Documents, uploads: DataFrame, outputs: Outputs) -> None:
     documents = processed.headers.join(uploads.select("doc_id", file_stem("path").alias("file_stem")), "doc_id")
-    nested = orders.with_items(documents, processed.lines)
-    OrdersJson(outputs.spark, outputs.path("exports/orders_json")).write(nested)
+    OrdersJson(outputs.spark, outputs.path("exports/orders_json")).write(documents, processed.lines)
 
 
 def run_workflow(inputs: Inputs, outputs: Outputs, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -66,7 +66,8 @@ def save_extract_stage(ocr_pages: DataFrame, outputs: Outputs) -> list[DataFrame
 
 def extract_pdf_stage(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each PDF's raw table and header; return the table's rows with the number of header fields."""
-    raw_rows, raw_headers = save_extract_stage(Inputs(spark, input_dir).read("ocr_pages"), Outputs.at(spark, output_dir))
+    ocr_pages = Inputs(spark, input_dir).read("ocr_pages")
+    raw_rows, raw_headers = save_extract_stage(ocr_pages, Outputs.at(spark, output_dir))
     fields = raw_headers.selectExpr("doc_id", "explode_outer(header.field) AS field")
     documents = fields.groupBy("doc_id").agg(F.expr("int(count(DISTINCT field)) AS header_fields"))
     rows = repeat_per_row(documents, tables.concat_tables(raw_rows), having_rows=raw_rows)

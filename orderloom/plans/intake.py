@@ -22,7 +22,8 @@ def upload_intake(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Store each admitted upload once and each refused one with its reason; return every upload's outcome."""
     outputs = Outputs.at(spark, output_dir)
     deliveries = intake.classify_uploads(Inputs(spark, input_dir).deliveries("uploads"))
-    admitted, refused = (drop_repeats(deliveries.where(f"reason IS {test}"), ["doc_id"]) for test in ("NULL", "NOT NULL"))
+    admitted = drop_repeats(deliveries.where("reason IS NULL"), ["doc_id"])
+    refused = drop_repeats(deliveries.where("reason IS NOT NULL"), ["doc_id"])
     side_by_side(
         spark,
         lambda: outputs["intake/documents"].insert_missing(admitted),

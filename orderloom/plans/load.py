@@ -19,13 +19,10 @@ from orderloom.sinks.outputs import Outputs
 from orderloom.sources.inputs import Inputs
 from orderloom.workspace import materialize
 
+# Unless told otherwise, the order tables are filled in two loads that meet at this instant.
 LOAD_CUTOFFS = (datetime(2025, 4, 15, tzinfo=UTC),)
 
 
-def _nested_orders(inputs: Inputs) -> DataFrame:
-    return orders.assemble_orders(routed_items(inputs), order_headers(inputs))
-
-
 def save_orders(lines: DataFrame, matches: DataFrame, headers: DataFrame, outputs: Outputs) -> DataFrame:
     """Assemble and save nested orders from typed lines, line matches and headers that are stored apart."""
     return outputs["orders/nested"].replace(orders.assemble_orders(orders.attach_matches(lines, matches), headers))
@@ -41,7 +38,8 @@ def assemble_orders(spark: SparkSession, input_dir: str, output_dir: str | None
 def attach_matches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the match stage, then pair each saved match with its line's index and quantity."""
     lines = type_lines(Inputs(spark, input_dir).read("raw_lines"))
-    return orders.attach_matches(lines, fuzzy_match(spark, input_dir, output_dir)).select("doc_id", "idx", *orders.ITEM_FIELDS)
+    items = orders.attach_matches(lines, fuzzy_match(spark, input_dir, output_dir))
+    return items.select("doc_id", "idx", *orders.ITEM_FIELDS)
 
 
 def attach_header(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -59,8 +57,9 @@ def explode_items(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Save the nested orders, then list their accepted and low-score items, one row each."""
-    stored = Outputs.at(spark, output_dir)["orders/nested"].replace(_nested_orders(Inputs(spark, input_dir)))
-    return orders.explode_items(stored, thresholds)
+    inputs = Inputs(spark, input_dir)
+    nested = orders.assemble_orders(routed_items(inputs), order_headers(inputs))
+    return orders.explode_items(Outputs.at(spark, output_dir)["orders/nested"].replace(nested), thresholds)
 
 
 def write_orders_json(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,7 +67,9 @@ def write_orders_json(spark: SparkSession, input_dir: str, output_dir: str | Non
     inputs = Inputs(spark, input_dir)
     export = OrdersJson(spark, Outputs.at(spark, output_dir).path("exports/orders_json"))
     stems = inputs.read("uploads").select("doc_id", file_stem("path").alias("file_stem"))
-    export.write(_nested_orders(inputs).join(stems, "doc_id", "left"))
+    items = materialize(routed_items(inputs).select("doc_id", "idx", "price", *orders.ITEM_FIELDS))
+    documents = orders.attach_header(items.select("doc_id").distinct(), order_headers(inputs))
+    export.write(documents.join(stems, "doc_id", "left"), items)
     return export.read().selectExpr("doc_id", "file_stem", "size(items) AS item_count", "prices", "order_json")
 
 

@@ -40,9 +40,8 @@ def fuzzy_match(
 
 def route_by_score(spark: SparkSession, input_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Number each order's items, then send each to acceptance or to review."""
-    return routed_items(Inputs(spark, input_dir), thresholds).select(
-        "doc_id", "idx", "catalog_id", "original_input", "matched_name", "product_id", "quantity", "match_score", "route"
-    )
+    item = "original_input", "matched_name", "product_id", "quantity", "match_score"
+    return routed_items(Inputs(spark, input_dir), thresholds).select("doc_id", "idx", "catalog_id", *item, "route")
 
 
 def flag_low_confidence(spark: SparkSession, input_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

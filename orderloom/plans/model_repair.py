@@ -55,7 +55,12 @@ def _save_text_lines(log: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def repair_with_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, model: TextModel, concurrency: int | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: TextModel,
+    concurrency: int | None = None,
 ) -> DataFrame:
     """Have ``model`` realign and fill rows, structure photo text and normalise headers.
 
@@ -65,7 +70,8 @@ def repair_with_model(
     inputs, outputs = Inputs(spark, input_dir), Outputs.at(spark, output_dir)
     triaged = materialize(triaged_rows(inputs))
     answers = ask_model(_all_prompts(triaged, inputs), model, outputs, concurrency)
-    log = outputs["model/replies"].replace(answers.withColumn("reply_id", F.xxhash64("doc_id", "task", "row_pos", "sub_pos")))
+    reply_id = F.xxhash64("doc_id", "task", "row_pos", "sub_pos")
+    log = outputs["model/replies"].replace(answers.withColumn("reply_id", reply_id))
     table_lines, text_lines, headers = side_by_side(
         spark,
         lambda: _save_table_lines(triaged, log, outputs),

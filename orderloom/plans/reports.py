@@ -20,10 +20,13 @@ from orderloom.workspace import materialize
 def product_demand(spark: SparkSession, input_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Weekly quantity and amount ordered per product, after review."""
     inputs = Inputs(spark, input_dir)
-    return reports.product_demand(reviewed_items(inputs, thresholds), order_headers(inputs), inputs.read("text_variants"))
+    items = reviewed_items(inputs, thresholds)
+    return reports.product_demand(items, order_headers(inputs), inputs.read("text_variants"))
 
 
-def customer_order_summary(spark: SparkSession, input_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def customer_order_summary(
+    spark: SparkSession, input_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Monthly statement per customer: orders, amount ordered and amount still pending."""
     totals = order_totals(spark, input_dir, thresholds)
     return reports.customer_summary(settle_status(totals, order_headers(Inputs(spark, input_dir))))

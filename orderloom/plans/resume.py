@@ -82,7 +82,8 @@ def resume_stage(
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs.at(spark, output_dir)
     finished = outputs["orders/finished"]
-    pending = _with_furthest_stage(finished.missing(admitted_uploads(inputs).select("doc_id", "catalog_id", "mode")), inputs)
+    uploads = admitted_uploads(inputs).select("doc_id", "catalog_id", "mode")
+    pending = _with_furthest_stage(finished.missing(uploads), inputs)
     for instalment in range(instalments):
         documents = pending.where(F.pmod(F.xxhash64("doc_id"), F.lit(instalments)) == instalment)
         if not documents.isEmpty():

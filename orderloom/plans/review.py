@@ -35,9 +35,8 @@ def merge_decisions(decisions: DataFrame, outputs: Outputs) -> DataFrame:
     become rejects.
     """
     states = outputs["review/item_states"]
-    items = states.read().selectExpr(
-        "doc_id", "idx", "route", "matched_id AS product_id", "ordered_quantity AS quantity", "decision_id AS applied_id"
-    )
+    as_matched = "route", "matched_id AS product_id", "ordered_quantity AS quantity"
+    items = states.read().selectExpr("doc_id", "idx", *as_matched, "decision_id AS applied_id")
     side_by_side(
         outputs.spark,
         lambda: states.upsert(apply_decisions(items, decisions).where("NOT (decision_id <=> applied_id)")),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.text import empty_to_null
+from orderloom.operators.orders import assemble_in_parts, repeat_per_row
 from orderloom.operators.skew import block_of
 from orderloom.schemas import ORDER
 from orderloom.sinks.table import Table
@@ -26,22 +27,32 @@ _CSV_DIALECT = {
 
 @dataclass(frozen=True)
 class OrdersJson:
-    """UTF-8 JSON Lines, one object per order. Null fields are written as null, never left out."""
+    """UTF-8 JSON Lines, one object per order. Null fields are written as null, never left out.
+
+    No task or reader could hold an order of any length, so one with more than ``items_per_object``
+    items is written as several objects that differ only in ``part`` and ``items``.
+    """
 
     spark: SparkSession
     path: str
+    items_per_object: int = 2_000_000
 
-    SCHEMA = f"doc_id bigint, file_stem string, {ORDER}"
+    SCHEMA = f"doc_id bigint, file_stem string, part int, parts int, {ORDER}"
 
     @property
     def table(self) -> Table:
         """The stored lines."""
         return Table(self.spark, self.path, "order_json string", format="text")
 
-    def write(self, orders: DataFrame) -> None:
-        """Replace the export by nested orders that carry the ``file_stem`` of their upload."""
-        order = F.struct(*StructType.fromDDL(self.SCHEMA).names)
-        self.table.replace(orders.select(F.to_json(order, {"ignoreNullFields": "false"}).alias("order_json")))
+    def write(self, documents: DataFrame, items: DataFrame) -> None:
+        """Replace the export by one order for each of ``documents``, which carry a header and a ``file_stem``.
+
+        A document without ``items`` is an order with a total of 0. The items are read twice.
+        """
+        orders = repeat_per_row(documents, assemble_in_parts(items, self.items_per_object), having_rows=items)
+        orders = orders.fillna({"part": 1, "parts": 1, "prices": 0.0})
+        text = F.to_json(F.struct(*StructType.fromDDL(self.SCHEMA).names), {"ignoreNullFields": "false"})
+        self.table.replace(orders.withColumn("items", F.coalesce("items", F.array())).select(text.alias("order_json")))
 
     def read(self) -> DataFrame:
         """The exported orders, each with the ``order_json`` that it was read from."""

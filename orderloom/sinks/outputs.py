@@ -32,10 +32,8 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "extract/raw_rows": INPUTS["raw_rows"],
     "extract/raw_headers": INPUTS["raw_headers"],
     "extract/header_fields": ("doc_id bigint, field string, field_value string, save_no int", ("doc_id", "field")),
-    "extract/held_pages": (
-        "doc_id bigint, page_no int, page_count int, row_count int, grids array<array<array<string>>>",
-        ("doc_id", "page_no"),
-    ),
+    "extract/seen_pages": ("doc_id bigint, page_no int, page_count int, row_count int", ("doc_id", "page_no")),
+    "extract/waiting_rows": INPUTS["raw_rows"],
     "extract/page_status": (
         "doc_id bigint, pages_seen int, pages_expected int, complete boolean, row_count bigint",
         _DOCUMENT,

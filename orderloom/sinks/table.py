@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators.skew import attach
 from orderloom.sinks.files import glob
-from orderloom.workspace import materialize
 
 # Reading pays for every upsert since the last full version, so they are folded in now and then.
 UPSERTS_BEFORE_COMPACTION = 50
@@ -66,14 +65,15 @@ class Table:
             rows = attach(rows, newest, self.key).where("newest IS NULL OR version >= newest")
         return rows.drop("version", "newest")
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content and return it as stored. Equal content is not stored again."""
-        rows = rows.select(*self.columns)
-        if self._current():
-            rows = materialize(rows) if self.format == "parquet" else rows
-            if _fingerprint(rows) == _fingerprint(self.read()):
-                return self.read()
-        return self._write(rows, _FULL)
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Make ``rows`` the whole content and return it as stored.
+
+        Outside a stream, a rerun first compares checksums and stores nothing if nothing has changed.
+        """
+        is_rerun = batch_id is None and self._current()
+        if is_rerun and _fingerprint(rows.select(*self.columns)) == _fingerprint(self.read()):
+            return self.read()
+        return self._write(rows, _FULL, batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows, and return them as stored."""

@@ -16,19 +16,21 @@ class Landing:
     """A folder in which Parquet files of one input table appear, at any depth.
 
     Without an ``interval`` such as ``"1 minute"``, a job takes what has arrived and then stops.
+    A backlog is worked off in batches of bounded size, counted in files if ``files_per_batch`` is set.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
     files_per_batch: int | None = None
+    bytes_per_batch: int = 16 * 2**30
 
     def deliveries(self, table: str) -> DataFrame:
         """The arriving rows, with the table's declared schema, repeats included."""
         reader = self.spark.readStream.schema(INPUTS[table].schema).option("recursiveFileLookup", "true")
         if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder)
+            return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+        return reader.option("maxBytesPerTrigger", self.bytes_per_batch).parquet(self.folder)
 
     def read(self, table: str) -> DataFrame:
         """The arriving rows, each once.

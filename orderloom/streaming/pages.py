@@ -29,17 +29,20 @@ def page_status(pages: DataFrame) -> DataFrame:
 def stream_page_assembly(landing: Landing, outputs: Outputs) -> StreamingQuery:
     """Release a document's rows to ``extract/raw_rows`` once all its pages are in.
 
-    Pages wait in a table rather than in per-document state, so a document of any size is spread
+    Rows wait in a table rather than in per-document state, so a document of any size is spread
     over tasks and can wait for any time. ``extract/page_status`` shows where each one stands.
     """
-    held, status, released = (outputs[f"extract/{name}"] for name in ("held_pages", "page_status", "raw_rows"))
+    seen, status = outputs["extract/seen_pages"], outputs["extract/page_status"]
+    waiting, released = outputs["extract/waiting_rows"], outputs["extract/raw_rows"]
 
     def assemble(pages: DataFrame, batch_id: int) -> None:
-        parsed = with_grids(pages).withColumn("row_count", F.size(F.flatten("grids")))
-        touched = held.append(parsed, batch_id).select("doc_id").distinct()
-        all_pages = held.read()
-        changed = status.upsert(page_status(attach(all_pages, touched, ["doc_id"], "left_semi")), batch_id)
-        complete = changed.where("complete").select("doc_id")
-        released.append(released.missing(grid_rows(attach(all_pages, complete, ["doc_id"], "left_semi"))), batch_id)
-
-    return landing.start("page_assembly", landing.read("ocr_pages").drop("texts"), assemble, outputs)
+        touched = seen.append(pages, batch_id).select("doc_id").distinct()
+        changed = status.upsert(page_status(attach(seen.read(), touched, ["doc_id"], "left_semi")), batch_id)
+        complete, rows = changed.where("complete").select("doc_id"), waiting.read().union(grid_rows(pages))
+        # Rows leave the waiting table last, so a batch that is repeated still finds them there.
+        released.append(attach(rows, complete, ["doc_id"], "left_semi"), batch_id)
+        waiting.replace(attach(rows, complete, ["doc_id"], "left_anti"), batch_id)
+
+    parsed = with_grids(landing.read("ocr_pages"))
+    pages = parsed.selectExpr("doc_id", "page_no", "page_count", "size(flatten(grids)) AS row_count", "grids")
+    return landing.start("page_assembly", pages, assemble, outputs)

@@ -21,7 +21,8 @@ def stream_order_totals(
     totals = outputs["orders/totals"]
 
     def add_lines(lines: DataFrame, batch_id: int) -> None:
-        catalogs = attach(inputs.read("catalog_rows"), lines.select("catalog_id").distinct(), ["catalog_id"], "left_semi")
+        in_use = lines.select("catalog_id").distinct()
+        catalogs = attach(inputs.read("catalog_rows"), in_use, ["catalog_id"], "left_semi")
         added = order_totals(route_items(match_lines(lines, catalogs, thresholds), thresholds))
         earlier = totals.read().join(lines.select("doc_id").distinct(), "doc_id", "left_semi")
         counts = [F.sum(column).alias(column) for column in totals.columns if column.endswith("_count")]

@@ -20,6 +20,12 @@ def _new_uploads(landing: Landing) -> DataFrame:
     return classify_uploads(without_content(landing.deliveries("uploads")).dropDuplicates(["doc_id"]))
 
 
+def _near(uploads: DataFrame, inputs: Inputs) -> Inputs:
+    """The inputs with recognised text narrowed to the uploads' range of ids, which lets scans skip old files."""
+    in_range = F.col("doc_id").between(*uploads.select(F.min("doc_id"), F.max("doc_id")).first())
+    return inputs.using(**{name: inputs.deliveries(name).where(in_range) for name in ("ocr_pages", "text_lines")})
+
+
 def stream_orders(
     landing: Landing, inputs: Inputs, outputs: Outputs, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> StreamingQuery:
@@ -31,7 +37,7 @@ def stream_orders(
 
     def process(uploads: DataFrame, batch_id: int) -> None:
         stages = Outputs.at(outputs.spark, None)
-        items = run_stages(uploads, inputs, stages, thresholds).lines
+        items = run_stages(uploads, _near(uploads, inputs), stages, thresholds).lines
         results = {
             "orders/accepted_items": items.where(F.col("route") == MATCHED),
             "review/items": items.where(F.col("route") == REVIEW),

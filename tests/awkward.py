@@ -67,7 +67,24 @@ HTML = (
 FIRST_PAGE = ["狀態:待處理", None, "備註:冷藏", "電話：1", ":", "簽名:甲"]
 SECOND_PAGE = ["狀態: 處理中 ", "狀態:x", "狀態: 處理中 ", "下單日期:2025-03-25 10:30"]
 
-CELLS = [None, "", " ", "nan", "NaN", "None", "007", "1,200", "１２", "３．５", "（2＋3）x4", "1/0", "3-5", "1e3", "-.5", "5."]
+CELLS = [
+    None,
+    "",
+    " ",
+    "nan",
+    "NaN",
+    "None",
+    "007",
+    "1,200",
+    "１２",
+    "３．５",
+    "（2＋3）x4",
+    "1/0",
+    "3-5",
+    "1e3",
+    "-.5",
+    "5.",
+]
 
 ORDERED_NAMES = [
     None,
@@ -89,7 +106,11 @@ ORDERED_NAMES = [
 ]
 
 REPLIES = [
-    ("realign", 5, '好的：\n```json\n[{"\\u54c1名": "光鴨", "數量": 1.50, "數量": 3e0, "單價": true, "小計": null}]\n```'),
+    (
+        "realign",
+        5,
+        '好的：\n```json\n[{"\\u54c1名": "光鴨", "數量": 1.50, "數量": 3e0, "單價": true, "小計": null}]\n```',
+    ),
     ("realign", 5, '[1, {"品名": "光鴨"}]'),
     ("fill", 6, '[{"品名": "光鴨"}]'),
     ("fill", 6, '{"品名": "光鴨", "單位": ["斤"], "小計": -0}'),
@@ -108,7 +129,9 @@ REPLIES = [
     ("header", None, None),
 ]
 
-DATES = ["2025-3-5 10:30", "2025年12月31日", "20240229", "2025/02/29", "2025-3/5", "1899.1.1", "２０２５-3-5", "2025-13-1"]
+DATES = [
+    "2025-3-5 10:30", "2025年12月31日", "20240229", "2025/02/29", "2025-3/5", "1899.1.1", "２０２５-3-5", "2025-13-1"
+]
 
 
 def workbook(rows: str, shared: str = "") -> bytes:
@@ -117,7 +140,9 @@ def workbook(rows: str, shared: str = "") -> bytes:
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(**targets):
-        entries = [f'<Relationship Id="{key}" Type="{kinds}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items()]
+        entries = [
+            f'<Relationship Id="{key}" Type="{kinds}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items()
+        ]
         return f"<Relationships>{''.join(entries)}</Relationships>"
 
     parts = {
@@ -151,7 +176,11 @@ FILES = [
     (CATALOG, "cut.xlsx", WORKBOOK[:300]),
     (CATALOG, "untitled.xlsx", workbook('<row><c r="A1"><v>1</v></c></row>')),
     (CATALOG, "none.xlsx", None),
-    (CATALOG, "update.csv", '品名,品號,品名\r\n"老""豆"",干\r\n\\",G005010,x\r\n\r\n,\r\n鴨\r\n全鴨,N001020'.encode("utf-8-sig")),
+    (
+        CATALOG,
+        "update.csv",
+        '品名,品號,品名\r\n"老""豆"",干\r\n\\",G005010,x\r\n\r\n,\r\n鴨\r\n全鴨,N001020'.encode("utf-8-sig"),
+    ),
     (CATALOG, "later.Csv", "品號,品名\nZ000002,無關物\nB000001,甲\nB000001,乙\n".encode()),
     (CATALOG, "wide.csv", "品號,品名\nA,B\n".encode("utf-16")),
     (CATALOG, "untitled.csv", "品號, 品名\nA,B\n".encode()),
@@ -212,7 +241,20 @@ ROWS_BY_TABLE = {
         *(
             (PHOTO, position * 1500, text)
             for position, text in enumerate(
-                [None, "3斤", "G005010豆干", " ", "3×12", "斥", "40 600 7", "苦爪(5入) (2", "包", "G0050109", "鴨\n1,2 5 x"], 1
+                [
+                    None,
+                    "3斤",
+                    "G005010豆干",
+                    " ",
+                    "3×12",
+                    "斥",
+                    "40 600 7",
+                    "苦爪(5入) (2",
+                    "包",
+                    "G0050109",
+                    "鴨\n1,2 5 x",
+                ],
+                1,
             )
         ),
         *[(PHOTO, 2**31 - 1, "𩵚魠魚片2尾")] * 2,
@@ -230,7 +272,15 @@ ROWS_BY_TABLE = {
         (-1, 1, 1, 1, []),
     ],
     "raw_headers": [
-        *[(LINES, 1, _header(請款對象="甲", 客戶名稱=f"{WIDE_SPACE}乙 ", 狀態="其他", 訂單狀態="已完成", 訂單日期="2025.3.30"))] * 2,
+        *[
+            (
+                LINES,
+                1,
+                _header(
+                    請款對象="甲", 客戶名稱=f"{WIDE_SPACE}乙 ", 狀態="其他", 訂單狀態="已完成", 訂單日期="2025.3.30"
+                ),
+            )
+        ] * 2,
         (LINES, 3, [None, {"field": None, "field_value": "x"}, *_header(請款對象="丙"), *_header(請款對象=None)]),
         (LINES, 4, None),
         (LOST_LINES, 0, _header(狀態="已結清")),
@@ -239,7 +289,20 @@ ROWS_BY_TABLE = {
     ],
     "raw_lines": [
         *(
-            (LINES, at // 2 * 3000, 1 + at % 2, CATALOG, cell, "G005010", name, cell, "kg", CELLS[-at], CELLS[at - 3], NIGHT)
+            (
+                LINES,
+                at // 2 * 3000,
+                1 + at % 2,
+                CATALOG,
+                cell,
+                "G005010",
+                name,
+                cell,
+                "kg",
+                CELLS[-at],
+                CELLS[at - 3],
+                NIGHT,
+            )
             for at, (name, cell) in enumerate(zip(ORDERED_NAMES, CELLS))
         ),
         *[(LINES, -7, 1, EMPTY_FIRST, "1", "xA1234567A123456", "無關", "2", None, "3", "6.02", MIDNIGHT)] * 3,
@@ -258,7 +321,10 @@ ROWS_BY_TABLE = {
     ],
     "catalog_files": [(9000 + at, *file, NOON) for at, file in enumerate(FILES)],
     "model_replies": [
-        *((90_000 + at, ROWS, task, row, row and 1, reply, None, NIGHT) for at, (task, row, reply) in enumerate(REPLIES)),
+        *(
+            (90_000 + at, ROWS, task, row, row and 1, reply, None, NIGHT)
+            for at, (task, row, reply) in enumerate(REPLIES)
+        ),
         *[(91_000, PHOTO, "goods", None, None, "[", "timeout", MIDNIGHT)] * 2,
         (91_001, PHOTO, "header", None, None, "[{}]", "timeout", MIDNIGHT),
     ],
@@ -274,7 +340,9 @@ ROWS_BY_TABLE = {
         (90_009, LOST_LINES, 0, "drop", None, None, None, NOON),
         *((90_010 + idx, MISREAD_LINES, idx, "assign", "G005010", None, None, NIGHT) for idx in (0, 1)),
     ],
-    "text_variants": [("typo", "𩵚", "土"), ("synonym", "無關", "豆千"), ("synonym", "豆千", "豆干"), ("synonym", "空", " ")],
+    "text_variants": [
+        ("typo", "𩵚", "土"), ("synonym", "無關", "豆千"), ("synonym", "豆千", "豆干"), ("synonym", "空", " ")
+    ],
 }
 
 

@@ -34,6 +34,9 @@ def assert_same_rows(actual, expected, ignoring=()):
     """The lists hold the same rows, looking only at the columns of ``actual``."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     columns = [column for row in actual[:1] for column in row if column not in ignoring]
-    sides = (sorted(({column: row[column] for column in columns} for row in rows), key=_sort_key) for rows in (actual, expected))
+    sides = (
+        sorted(({column: row[column] for column in columns} for row in rows), key=_sort_key)
+        for rows in (actual, expected)
+    )
     different = [pair for pair in zip(*sides) if not _same(*pair)]
     assert not different, f"{len(different)} rows differ, first:\n{different[0][0]}\ninstead of\n{different[0][1]}"

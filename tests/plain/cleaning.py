@@ -6,7 +6,9 @@ from tests.plain.rows import grouped, ordered
 from tests.plain.values import COLUMNS, SPACE, TITLES, codes, html_rows, is_blank, passes, typed, value_of, words
 
 DIGITS = "0123456789"
-STATUSES = dict.fromkeys(["已完成", "處理中", "已結清"], "completed") | dict.fromkeys(["進行中", "待處理", "未結清"], "pending")
+STATUSES = dict.fromkeys(
+    ["已完成", "處理中", "已結清"], "completed"
+) | dict.fromkeys(["進行中", "待處理", "未結清"], "pending")
 
 
 def cells_of(row):
@@ -78,7 +80,9 @@ def unfolded(row):
     products = list(itertools.zip_longest(*parts.values(), fillvalue="")) or [[""] * 6]
     numbered = len(products) > 1 and row["line_no"] is not None
     return [
-        row | dict(zip(parts, cells), sub_pos=i, is_multi=True, line_no=f"{row['line_no']}-{i}" if numbered else row["line_no"])
+        row | dict(
+            zip(parts, cells), sub_pos=i, is_multi=True, line_no=f"{row['line_no']}-{i}" if numbered else row["line_no"]
+        )
         for i, cells in enumerate(products, 1)
     ]
 
@@ -86,7 +90,10 @@ def unfolded(row):
 def classified(row, failed, cells):
     row_class = "misaligned" if failed else "missing" if None in cells else "valid"
     return row | dict(
-        failed_rules=len(failed), failed_columns=",".join(failed), blank_cells=sum(map(is_blank, cells)), row_class=row_class
+        failed_rules=len(failed),
+        failed_columns=",".join(failed),
+        blank_cells=sum(map(is_blank, cells)),
+        row_class=row_class,
     )
 
 
@@ -155,7 +162,9 @@ def table_lines(raw_rows, products_of, units):
 
 def corrected(row, typos):
     raw = row["raw"]
-    return row | dict(corrected=raw and "".join(typos.get(c, c) for c in raw), replaced=sum(c in typos for c in raw or ""))
+    return row | dict(
+        corrected=raw and "".join(typos.get(c, c) for c in raw), replaced=sum(c in typos for c in raw or "")
+    )
 
 
 def goods_items(text_lines, typos, units):

@@ -181,7 +181,9 @@ class Jobs(Stages):
         items = grouped(map(self.matcher.match, self._uploaded(lines, mode)), "doc_id")
         fields = grouped(self.header_map if mode == "pdf" else [], "doc_id")
         for doc_id in grouped(self._uploaded(recognised, mode), "doc_id"):
-            order = dict(cleaning.header_of(fields.get(doc_id, [])), doc_id=doc_id, prices=total(items.get(doc_id, []), "price"))
+            order = dict(
+                cleaning.header_of(fields.get(doc_id, [])), doc_id=doc_id, prices=total(items.get(doc_id, []), "price")
+            )
             yield from (item | order for item in items.get(doc_id, [NO_ITEM]))
 
     @result
@@ -211,7 +213,10 @@ class Jobs(Stages):
             stage = next(stage for stage in stages if upload["doc_id"] in stages[stage])
             items = [item for item in stages[stage][upload["doc_id"]] if item["idx"] is not None]
             yield upload | dict(
-                resumed_from=stage, item_count=len(items), review_count=count(items, route="review"), prices=total(items, "price")
+                resumed_from=stage,
+                item_count=len(items),
+                review_count=count(items, route="review"),
+                prices=total(items, "price"),
             )
 
     @result
@@ -223,14 +228,23 @@ class Jobs(Stages):
 
     @result
     def stream_review_decisions(self):
-        counting = [d for d in self.decisions if d["verdict"] == "drop" or (d["verdict"] == "assign" and d["product_id"] is not None)]
+        counting = [
+            d
+            for d in self.decisions
+            if d["verdict"] == "drop" or (d["verdict"] == "assign" and d["product_id"] is not None)
+        ]
         by_item = grouped(ordered(counting, "decided_at", "decision_id"), "doc_id", "idx")
         return (rows[-1] | dict(decision_count=len(rows)) for rows in by_item.values())
 
     @result
     def stream_intake_counts(self):
         dated = [
-            dict(u, upload_day=u["received_at"].date(), upload_hour=u["received_at"].hour, outcome=u["mode"] or u["reason"])
+            dict(
+                u,
+                upload_day=u["received_at"].date(),
+                upload_hour=u["received_at"].hour,
+                outcome=u["mode"] or u["reason"],
+            )
             for u in self.upload_intake
         ]
         for rows in grouped(dated, "upload_day", "upload_hour", "outcome").values():
@@ -270,7 +284,9 @@ class Jobs(Stages):
 
     @result
     def learn_name_aliases(self):
-        for key, items in grouped([item for item in self.assigned if item["needs_review"]], "catalog_id", "name").items():
+        for key, items in grouped(
+            [item for item in self.assigned if item["needs_review"]], "catalog_id", "name"
+        ).items():
             [(product_id, votes)] = Counter(item["product_id"] for item in items).most_common(1)
             if None not in key and votes >= 2 and votes > len(items) / 2:
                 yield items[0] | dict(product_id=product_id, votes=votes, total_votes=len(items))
@@ -329,7 +345,9 @@ class Jobs(Stages):
     def confusable_name_clusters(self):
         for names in self.matcher.names.values():
             close = [pair for pair in itertools.combinations(names, 2) if score(pair[0]["name"], pair[1]["name"]) >= 80]
-            clusters = components(grouped(names, "catalog_pos"), [(a["catalog_pos"], b["catalog_pos"]) for a, b in close])
+            clusters = components(
+                grouped(names, "catalog_pos"), [(a["catalog_pos"], b["catalog_pos"]) for a, b in close]
+            )
             for row in names:
                 cluster = clusters[row["catalog_pos"]]
                 yield row | dict(cluster_pos=min(cluster), cluster_size=len(cluster))
@@ -341,7 +359,9 @@ class Jobs(Stages):
         for (_, product_id), rows in grouped(self.catalog_rows, "catalog_id", "product_id").items():
             if product_id is not None:
                 links += itertools.combinations({row["name"] for row in rows}, 2)
-        groups = components(itertools.filterfalse(is_blank, names), [link for link in links if not any(map(is_blank, link))])
+        groups = components(
+            itertools.filterfalse(is_blank, names), [link for link in links if not any(map(is_blank, link))]
+        )
         return (dict(name=name, group_name=min(group), group_size=len(group)) for name, group in groups.items())
 
     @result
@@ -352,7 +372,9 @@ class Jobs(Stages):
             item["week_start"] = day and day - datetime.timedelta(day.weekday())
             item["unit"] = self.variants["unit"].get(item["unit"], item["unit"])
         for rows in grouped(items, "catalog_id", "product_id", "unit", "week_start").values():
-            yield rows[0] | dict(quantity=total(rows, "quantity"), amount=total(rows, "price"), order_count=documents(rows))
+            yield rows[0] | dict(
+                quantity=total(rows, "quantity"), amount=total(rows, "price"), order_count=documents(rows)
+            )
 
     @result
     def customer_order_summary(self):
@@ -396,7 +418,9 @@ class Jobs(Stages):
 
     @result
     def top_unmatched_names(self):
-        items = [item for item in self.write_review_queue if item["catalog_id"] is not None and not is_blank(item["name"])]
+        items = [
+            item for item in self.write_review_queue if item["catalog_id"] is not None and not is_blank(item["name"])
+        ]
         by_name = grouped(items, "catalog_id", "name").values()
         names = [rows[0] | dict(order_count=documents(rows), line_count=len(rows)) for rows in by_name]
         names.sort(key=lambda row: (-row["order_count"], -row["line_count"], row["name"]))
@@ -418,7 +442,13 @@ class Jobs(Stages):
             differences = [abs(row[2] - row[0] * row[1]) for row in amounts if None not in row]
             if gaps := [difference for difference in differences if difference > 0.01]:
                 prices = total(map(typed, lines), "price")
-                yield dict(doc_id=doc_id, checked_lines=len(differences), mismatch_lines=len(gaps), gap=sum(gaps), prices=prices)
+                yield dict(
+                    doc_id=doc_id,
+                    checked_lines=len(differences),
+                    mismatch_lines=len(gaps),
+                    gap=sum(gaps),
+                    prices=prices,
+                )
 
     @result
     def repair_load_daily(self):

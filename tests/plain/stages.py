@@ -131,7 +131,9 @@ class Stages:
                     x0, y0, x2, y2 = ((box[corner] or {}).get(axis) or 0 for corner in (0, 2) for axis in "xy")
                     numbers = x0, y0, x2, y2, (x0 + x2) // 2, (y0 + y2) // 2
                 text = "".join(filter(None, _children([word], "symbols")))
-                yield page | dict(zip(("x0", "y0", "x2", "y2", "center_x", "center_y"), numbers), word_pos=position, word=text)
+                yield page | dict(
+                    zip(("x0", "y0", "x2", "y2", "center_x", "center_y"), numbers), word_pos=position, word=text
+                )
 
     @result
     def layout_text_lines(self):
@@ -251,7 +253,9 @@ class Stages:
     @result
     def clean_layout_lines(self):
         lines = [row | dict(line_pos=(row["page_no"], row["line_pos"])) for row in self.layout_text_lines]
-        return map(typed, map(cleaning.parsed, cleaning.goods_items(lines, self.variants["typo"], self.variants["unit"])))
+        return map(
+            typed, map(cleaning.parsed, cleaning.goods_items(lines, self.variants["typo"], self.variants["unit"]))
+        )
 
     @result
     def validate_cells(self):
@@ -293,13 +297,17 @@ class Stages:
 
     @result
     def write_stage_with_header(self):
-        entries = [save | entry for save in ordered(self.raw_headers, "save_no") for entry in save["header"] or [] if entry]
+        entries = [
+            save | entry for save in ordered(self.raw_headers, "save_no") for entry in save["header"] or [] if entry
+        ]
         return indexed([entry for entry in entries if entry["field"] is not None], "doc_id", "field").values()
 
     @result
     def normalize_header(self):
         fields = grouped(self.write_stage_with_header, "doc_id")
-        return (dict(cleaning.header_of(fields.get(doc, [])), doc_id=doc) for doc in grouped(self.raw_headers, "doc_id"))
+        return (
+            dict(cleaning.header_of(fields.get(doc, [])), doc_id=doc) for doc in grouped(self.raw_headers, "doc_id")
+        )
 
     def with_header(self, rows):
         headers = indexed(self.normalize_header, "doc_id")
@@ -324,7 +332,9 @@ class Stages:
             text = bracketed(row["reply"])
             value = strict_json(text)
             kind = json_kind(value)
-            yield row | dict(value=value, kind=kind, json_text=kind and text, element_count=len(value) if kind == "array" else None)
+            yield row | dict(
+                value=value, kind=kind, json_text=kind and text, element_count=len(value) if kind == "array" else None
+            )
 
     @result
     def extract_fenced_json(self):

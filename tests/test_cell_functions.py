@@ -21,9 +21,13 @@ def applied(spark, texts, *columns):
 
 
 def test_quantities(spark):
-    cases = {"1,200": 1200, "007": 7, "１2": 12, "12×1242": 14904, "（2＋3）x4": 20, "3-5": -2, "1/2": 0.5, "-(-.5) * 4.": 2}
+    cases = {
+        "1,200": 1200, "007": 7, "１2": 12, "12×1242": 14904, "（2＋3）x4": 20, "3-5": -2, "1/2": 0.5, "-(-.5) * 4.": 2
+    }
     cases |= {"1+" * 99 + "11": 110, "(" * 99 + "1" + ")" * 99: 1}
-    cases |= dict.fromkeys([None, "", "nan", "inf", "12斤", "12d", "1e3", "2**3", "1/0", "1 2", "１+1", "1+" * 100 + "1"])
+    cases |= dict.fromkeys(
+        [None, "", "nan", "inf", "12斤", "12d", "1e3", "2**3", "1/0", "1 2", "１+1", "1+" * 100 + "1"]
+    )
     assert applied(spark, cases, evaluate("text")) == cases
 
 
@@ -53,7 +57,9 @@ def test_sums_are_those_of_the_written_decimals_at_any_size(spark):
 
 def test_dates(spark):
     styles = ["2025-3-5", "2025/03/05 10:30", "2025.3.5", "2025年3月5日", "20250305"]
-    others = [None, "", "2025-3/5", "2025-2-30", "2025-0-1", "1899-12-31", "114-3-5", "2025-3-5\n", "2025-3-5T1", "2025"]
+    others = [
+        None, "", "2025-3/5", "2025-2-30", "2025-0-1", "1899-12-31", "114-3-5", "2025-3-5\n", "2025-3-5T1", "2025"
+    ]
     cases = dict.fromkeys(styles, datetime.date(2025, 3, 5)) | dict.fromkeys(others)
     assert applied(spark, cases, parse_date("text")) == cases
 

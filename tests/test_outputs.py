@@ -13,6 +13,7 @@ import pytest
 from orderloom import cli
 from orderloom.plans import catalogs, cells, documents, headers, load, model_repair, resume, review, table_lines
 from orderloom.plans.intake import upload_intake
+from orderloom.sinks.exports import OrdersJson
 from orderloom.sinks.outputs import Outputs
 from orderloom.sinks.table import Table
 from orderloom.sources.inputs import Inputs
@@ -38,33 +39,43 @@ def files_in(outputs, name):
 
 
 def exported_orders(outputs):
-    return [json.loads(line) for path in files_in(outputs, "exports/orders_json") for line in path.read_bytes().splitlines()]
+    return [
+        json.loads(line) for path in files_in(outputs, "exports/orders_json") for line in path.read_bytes().splitlines()
+    ]
 
 
 def test_the_workflow_writes_everything_once(spark, input_dir, expected, outputs):
     for _ in range(2):
-        assert_same_rows(rows_of(documents.process_documents(spark, input_dir, outputs.folder)), expected.process_documents)
+        assert_same_rows(
+            rows_of(documents.process_documents(spark, input_dir, outputs.folder)), expected.process_documents
+        )
 
     orders = [
         rows[0] | {"items": [{field: row[field] for field in ITEM_FIELDS} for row in rows if row["idx"] is not None]}
         for rows in grouped(expected.pdf_to_orders + expected.image_to_orders, "doc_id").values()
     ]
-    assert_same_rows(exported_orders(outputs), orders, ignoring=["file_stem"])
+    assert_same_rows(exported_orders(outputs), orders, ignoring=["file_stem", "part", "parts"])
     assert_same_rows(stored(outputs, "rejects/uploads"), [row for row in expected.upload_intake if row["reason"]])
 
     pdfs = grouped(expected.pdf_to_orders, "doc_id")
-    rejected = [row for row in cleaning.standardized(expected.html_table_rows) if row["reason"] and row["doc_id"] in pdfs]
+    rejected = [
+        row for row in cleaning.standardized(expected.html_table_rows) if row["reason"] and row["doc_id"] in pdfs
+    ]
     assert_same_rows(stored(outputs, "rejects/rows"), rejected, ignoring=["stage", "sub_pos"])
 
     routes = grouped(expected.process_documents, "route")
     notices = stored(outputs, "review/item_notices")
     assert_same_rows(notices, routes["review"], ignoring=["message"])
     for notice in notices:
-        assert all(str(notice[c]) in notice["message"] for c in ("doc_id", "idx", "original_input") if notice[c] is not None)
+        assert all(
+            str(notice[c]) in notice["message"] for c in ("doc_id", "idx", "original_input") if notice[c] is not None
+        )
 
     accepted = []
     for path in files_in(outputs, "exports/matched_csv"):
-        assert path.read_bytes().startswith(b"\xef\xbb\xbfproduct_id,matched_name,original_input,quantity,match_score,idx,")
+        assert path.read_bytes().startswith(
+            b"\xef\xbb\xbfproduct_id,matched_name,original_input,quantity,match_score,idx,"
+        )
         accepted += csv.DictReader(io.StringIO(path.read_bytes().decode("utf-8-sig"), newline=""))
     assert [(int(row["doc_id"]), int(row["idx"]), row["original_input"]) for row in accepted] == [
         (item["doc_id"], item["idx"], item["original_input"]) for item in ordered(routes["matched"], "doc_id", "idx")
@@ -79,14 +90,30 @@ def test_csv_values_survive_another_reader(spark, input_dir, outputs):
 
 def test_exported_json_holds_every_field(spark, input_dir, expected, outputs):
     rows = load.write_orders_json(spark, input_dir, outputs.folder).collect()
-    fields = ["doc_id", "file_stem", "prices", "customer_name", "order_date", "status", "items"]
+    fields = ["doc_id", "file_stem", "part", "parts", "prices", "customer_name", "order_date", "status", "items"]
     assert all(list(order) == fields for order in exported_orders(outputs))
-    assert_same_rows([json.loads(row.order_json) for row in rows], expected.write_orders_json)
+    whole = [order | {"part": 1, "parts": 1} for order in expected.write_orders_json]
+    assert_same_rows([json.loads(row.order_json) for row in rows], whole)
+
+
+def test_an_order_too_long_for_one_object_runs_on_in_parts(spark, outputs):
+    item = "string(id) AS product_id", "'' AS matched_name", "'' AS original_input", "1D AS quantity", "1D AS match_score"
+    items = spark.range(5).selectExpr("0L AS doc_id", "int(id) AS idx", "0.1D AS price", *item)
+    fields = (f"string(NULL) AS {field}" for field in ("file_stem", "customer_name", "order_date", "status"))
+    export = OrdersJson(spark, outputs.path("exports/orders_json"), items_per_object=3)
+    export.write(spark.range(2).selectExpr("id AS doc_id", *fields), items)
+    assert sorted(export.read().select("doc_id", "part", "parts", "prices", "items.product_id").collect()) == [
+        (0, 1, 2, 0.5, ["0", "1", "2"]),
+        (0, 2, 2, 0.5, ["3", "4"]),
+        (1, 1, 1, 0.0, []),
+    ]
 
 
 def test_a_text_stage_has_only_text_columns(spark, input_dir, outputs):
     cells.write_stage(spark, input_dir, outputs.folder)
-    assert {kind for path in files_in(outputs, "exports/lines_as_text") for kind in pq.read_schema(path).types} == {pa.string()}
+    assert {
+        kind for path in files_in(outputs, "exports/lines_as_text") for kind in pq.read_schema(path).types
+    } == {pa.string()}
 
 
 def test_admitted_uploads_are_stored_with_their_content(spark, input_dir, expected, outputs):
@@ -131,7 +158,9 @@ def test_blank_and_unmatched_orders_are_queued_once(spark, input_dir, expected,
 )
 def test_running_again_changes_nothing(spark, input_dir, expected, outputs, job):
     job(spark, input_dir, outputs.folder)
-    assert_same_rows(rows_of(job(spark, input_dir, outputs.folder)), getattr(expected, job.__name__), ignoring=["message"])
+    assert_same_rows(
+        rows_of(job(spark, input_dir, outputs.folder)), getattr(expected, job.__name__), ignoring=["message"]
+    )
 
 
 def test_decisions_about_unknown_items_are_recorded(spark, input_dir, expected, outputs):
@@ -145,7 +174,9 @@ def test_rematching_refreshes_the_stored_matches_and_records_bad_files(spark, in
     catalogs.rematch_after_catalog_update(spark, input_dir, outputs.folder)
     updated = type(expected.matcher)(expected.upsert_catalog)
     assert_same_rows(stored(outputs, "match/names"), [updated.match(row) for row in expected.best_candidate])
-    bad = [row | {"reason": row["error"]} for row in expected.scan_catalog_csv + expected.scan_catalog_xlsx if row["error"]]
+    bad = [
+        row | {"reason": row["error"]} for row in expected.scan_catalog_csv + expected.scan_catalog_xlsx if row["error"]
+    ]
     assert_same_rows(stored(outputs, "rejects/catalog_files"), bad)
 
 
@@ -165,13 +196,17 @@ def test_every_line_passes_or_is_quarantined(spark, input_dir, expected, outputs
 
 def test_a_custom_schema_rejects_other_widths(spark, input_dir, expected, outputs):
     table_lines.custom_line_schema(spark, input_dir, outputs.folder)
-    assert len(stored(outputs, "rejects/other_widths")) == sum(len(row["cells"]) != 8 for row in expected.standardize_header)
+    assert len(stored(outputs, "rejects/other_widths")) == sum(
+        len(row["cells"]) != 8 for row in expected.standardize_header
+    )
 
 
 def test_what_the_model_left_undone_is_recorded(spark, input_dir, expected, outputs):
     model_repair.clean_table_lines_by_model(spark, input_dir, outputs.folder)
     model_repair.clean_text_lines_by_model(spark, input_dir, outputs.folder)
-    assert len(stored(outputs, "rejects/unrepaired_rows")) == count(expected.clean_table_lines_by_model, source="unrepaired")
+    assert len(stored(outputs, "rejects/unrepaired_rows")) == count(
+        expected.clean_table_lines_by_model, source="unrepaired"
+    )
     assert {"doc_id": awkward.PHOTO, "reply_count": 1} in stored(outputs, "rejects/unparsed_documents")
 
 
