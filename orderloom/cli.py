@@ -58,7 +58,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif name == "concurrency":
             command.add_argument(flag, type=int, help="the most calls in flight")
         elif parameter.annotation in (int, float, str):
-            command.add_argument(flag, type=parameter.annotation, default=parameter.default)
+            required = parameter.default is parameter.empty
+            command.add_argument(flag, type=parameter.annotation, default=parameter.default, required=required)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -18,14 +18,24 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import WHITE_SPACE
 
-# A measure is worth its points times common characters over summed lengths. Comparing by words
-# costs 5%, and comparing with a stretch of a longer name 10%, or 40% if the lengths are remote.
-POINTS = SimpleNamespace(whole=200, tokens=190, partial=180, partial_tokens=171, remote=120, remote_tokens=114)
-
-# The length ratios from which stretches are compared, and beyond which lengths are remote.
+# The weights for comparing by words, with a stretch of a longer name, and with a stretch of a far
+# longer one, and the length ratios at which the last two take over.
+TOKEN_WEIGHT = 0.95
+PARTIAL_WEIGHT = 0.9
+REMOTE_WEIGHT = 0.6
 PARTIAL_FROM = 1.5
 REMOTE_BEYOND = 8
 
+# A weighted measure is worth its points times common characters over summed lengths.
+POINTS = SimpleNamespace(
+    whole=200,
+    tokens=round(200 * TOKEN_WEIGHT),
+    partial=round(200 * PARTIAL_WEIGHT),
+    partial_tokens=round(200 * PARTIAL_WEIGHT * TOKEN_WEIGHT),
+    remote=round(200 * REMOTE_WEIGHT),
+    remote_tokens=round(200 * REMOTE_WEIGHT * TOKEN_WEIGHT),
+)
+
 # Less than lies between a score and a cutoff that it does not equal.
 SCORE_GAP = 1e-9
 

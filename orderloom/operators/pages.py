@@ -26,6 +26,19 @@ def html_table_rows(pages: DataFrame) -> DataFrame:
     return grid_rows(with_grids(pages))
 
 
+def summarize_tables(recognized: DataFrame) -> DataFrame:
+    """A recogniser's pages with their tables reduced to markup and a count of texts; null after an ``error``."""
+    text_count = "aggregate(tables.texts, 0, (total, texts) -> total + coalesce(array_size(texts), 0))"
+    return recognized.selectExpr(
+        "doc_id",
+        "page_no",
+        "texts",
+        "if(error IS NULL, coalesce(tables.html, array()), NULL) AS table_html",
+        f"if(error IS NULL, coalesce({text_count}, 0), NULL) AS table_text_count",
+        "error",
+    )
+
+
 def _outside_tables(every_table: bool) -> Column:
     """The page's distinct texts outside its tables, in the order of their last ``text_pos``."""
     inside = "flatten(array_compact(tables.texts))" if every_table else "get(tables.texts, 0)"

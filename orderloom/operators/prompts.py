@@ -1,6 +1,7 @@
 """The questions put to a language model: one per faulty row, photo and header."""
 
 import json
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,14 @@ INSTRUCTIONS = {
 }
 
 
+def fill_template(template: str) -> Column:
+    """A caller's own prompt: each ``{column}`` stands for that column's value, and null for empty text."""
+    pieces = []
+    for text, column, _, _ in string.Formatter().parse(template):
+        pieces += [F.lit(text), F.col(column) if column else F.lit("")]
+    return F.concat_ws("", *pieces)
+
+
 def _prompt(subject: Column, instructions: Mapping[str, str]) -> Column:
     instruction = F.create_map(*(F.lit(text) for entry in instructions.items() for text in entry))[F.col("task")]
     return F.concat_ws("\n", instruction, F.to_json(subject, {"ignoreNullFields": "false"})).alias("prompt")

@@ -35,7 +35,8 @@ def upload_intake(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def ingest_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the document files that lie in ``input_dir`` as a table; return their sizes and checksums."""
-    stored = Outputs.at(spark, output_dir)["intake/files"].replace(scan_documents(spark, input_dir))
+    # A task reads only a few dozen files, so without rebalancing the table would be as splintered as the folder.
+    stored = Outputs.at(spark, output_dir)["intake/files"].replace(scan_documents(spark, input_dir).hint("rebalance"))
     return stored.select("doc_id", "extension", "size_bytes", "checksum")
 
 

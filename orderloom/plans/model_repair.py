@@ -8,7 +8,9 @@ from orderloom.operators.inference import TextModel, complete_prompts
 from orderloom.operators.line_schema import STANDARD
 from orderloom.operators.lines import type_cells
 from orderloom.operators.skew import attach
+from orderloom.operators.validation import VALID
 from orderloom.plans.table_lines import triaged_rows
+from orderloom.schemas import LINE_KEY
 from orderloom.sinks.outputs import Outputs
 from orderloom.sources.inputs import Inputs
 from orderloom.workspace import materialize, side_by_side
@@ -27,6 +29,29 @@ def ask_model(questions: DataFrame, model: TextModel, outputs: Outputs, concurre
     return attach(questions, completions.read(), ["prompt"])
 
 
+def complete_faulty_rows(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: TextModel,
+    template: str,
+    concurrency: int | None = None,
+) -> DataFrame:
+    """Send the caller's own prompt for every faulty table row to ``model``, and keep replies and failures.
+
+    ``template`` may name ``{row_class}`` and any of the seven cells, such as ``{quantity}``.
+    """
+    faulty = triaged_rows(Inputs(spark, input_dir)).where(F.col("row_class") != VALID)
+    questions = faulty.select(*LINE_KEY, prompts.fill_template(template).alias("prompt"))
+    answers = ask_model(questions, model, Outputs.at(spark, output_dir), concurrency)
+    return answers.select(*LINE_KEY, "prompt", "reply", "error")
+
+
+def _logged(spark: SparkSession, input_dir: str) -> DataFrame:
+    return Inputs(spark, input_dir).read("model_replies")
+
+
 def _all_prompts(triaged: DataFrame, inputs: Inputs) -> DataFrame:
     documents = prompts.goods_prompts(inputs.read("text_lines"))
     documents = documents.union(prompts.header_prompts(inputs.deliveries("raw_headers")))
@@ -124,7 +149,3 @@ def reply_to_row(spark: SparkSession, input_dir: str) -> DataFrame:
 def model_reply_health(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per task and day, how often model calls failed or returned unusable text."""
     return replies.reply_health(_logged(spark, input_dir))
-
-
-def _logged(spark: SparkSession, input_dir: str) -> DataFrame:
-    return Inputs(spark, input_dir).read("model_replies")

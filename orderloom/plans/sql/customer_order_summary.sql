@@ -1,5 +1,7 @@
 WITH amounts AS (
-    SELECT doc_id, sum(amount) AS total, count(*) FILTER (route = 'review') AS to_review FROM routed_items GROUP BY doc_id
+    SELECT doc_id, sum(amount) AS total, count(*) FILTER (route = 'review') AS to_review
+    FROM routed_items
+    GROUP BY doc_id
 )
 SELECT customer_name, date_trunc('month', day.order_date)::DATE AS month_start, count(*) AS order_count,
        sum(total)::VARCHAR::DOUBLE AS amount,

@@ -145,6 +145,7 @@ def workbook(rows: str, shared: str = "") -> bytes:
         ]
         return f"<Relationships>{''.join(entries)}</Relationships>"
 
+    sheets = '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets>'
     parts = {
         "_rels/.rels": links(a=("officeDocument", "xl/workbook.xml")),
         "xl/_rels/workbook.xml.rels": links(
@@ -152,7 +153,7 @@ def workbook(rows: str, shared: str = "") -> bytes:
             b=("worksheet", "/xl/worksheets/sheet2.xml"),
             c=("sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
+        "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}">{sheets}</workbook>',
         "xl/sharedStrings.xml": f"<sst {main}>{shared}</sst>",
         "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData/></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>",

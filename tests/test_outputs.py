@@ -97,8 +97,8 @@ def test_exported_json_holds_every_field(spark, input_dir, expected, outputs):
 
 
 def test_an_order_too_long_for_one_object_runs_on_in_parts(spark, outputs):
-    item = "string(id) AS product_id", "'' AS matched_name", "'' AS original_input", "1D AS quantity", "1D AS match_score"
-    items = spark.range(5).selectExpr("0L AS doc_id", "int(id) AS idx", "0.1D AS price", *item)
+    item = "string(id) AS product_id", "'' AS matched_name", "'' AS original_input", "1D AS quantity"
+    items = spark.range(5).selectExpr("0L AS doc_id", "int(id) AS idx", "0.1D AS price", "1D AS match_score", *item)
     fields = (f"string(NULL) AS {field}" for field in ("file_stem", "customer_name", "order_date", "status"))
     export = OrdersJson(spark, outputs.path("exports/orders_json"), items_per_object=3)
     export.write(spark.range(2).selectExpr("id AS doc_id", *fields), items)
