@@ -47,17 +47,26 @@ def customer_summary(orders: DataFrame) -> DataFrame:
     )
 
 
-def match_quality(items: DataFrame) -> DataFrame:
-    """Per catalog, how well the names of routed lines match it."""
+def name_uses(lines: DataFrame) -> DataFrame:
+    """Each ``catalog_id, name`` of the lines, with its ``line_count`` and ``order_count``."""
+    return _summarize(lines, ["catalog_id", "name"], order_count="count(DISTINCT doc_id)", line_count="count(*)")
+
+
+def match_quality(names: DataFrame) -> DataFrame:
+    """Per catalog, how well its lines match it, from ``name_uses`` that have been matched and routed."""
+
+    def lines_where(condition: str) -> str:
+        return f"sum(if({condition}, line_count, 0))"
+
     return _summarize(
-        items,
+        names,
         ["catalog_id"],
-        line_count="count(*)",
-        exact_lines="count_if(original_input != '' AND original_input = matched_name)",
-        review_lines=f"count_if(route = '{REVIEW}')",
-        doubtful_accepted=f"count_if(route = '{MATCHED}' AND needs_review)",
-        accepted_without_id=f"count_if(route = '{MATCHED}' AND product_id IS NULL)",
-        mean_score="sum(round(match_score * 100)) / (100 * count(*))",
+        line_count="sum(line_count)",
+        exact_lines=lines_where("name != '' AND name = matched_name"),
+        review_lines=lines_where(f"route = '{REVIEW}'"),
+        doubtful_accepted=lines_where(f"route = '{MATCHED}' AND needs_review"),
+        accepted_without_id=lines_where(f"route = '{MATCHED}' AND product_id IS NULL"),
+        mean_score="sum(round(match_score * 100) * line_count) / (100 * sum(line_count))",
     )
 
 
@@ -82,18 +91,12 @@ def threshold_sweep(reviewed: DataFrame, step: int = 5) -> DataFrame:
     )
 
 
-def top_unmatched_names(items: DataFrame, count: int = 10) -> DataFrame:
-    """Per catalog, the names that send the most orders to review: candidates to add to it."""
-    doubtful = items.where(f"route = '{REVIEW}' AND catalog_id IS NOT NULL").where(has_content("original_input"))
-    names = _summarize(
-        doubtful,
-        ["catalog_id", F.col("original_input").alias("name")],
-        order_count="count(DISTINCT doc_id)",
-        line_count="count(*)",
-    )
+def top_unmatched_names(names: DataFrame, count: int = 10) -> DataFrame:
+    """Per catalog, those of the routed ``name_uses`` that send the most orders to review: candidates to add to it."""
+    doubtful = names.where(f"route = '{REVIEW}' AND catalog_id IS NOT NULL").where(has_content("name"))
     # Spark applies a limit on a rank before the shuffle too, so a large catalog sends few rows.
     ranking = Window.partitionBy("catalog_id").orderBy(F.desc("order_count"), F.desc("line_count"), "name")
-    ranked = names.withColumn("name_rank", F.row_number().over(ranking)).where(F.col("name_rank") <= count)
+    ranked = doubtful.withColumn("name_rank", F.row_number().over(ranking)).where(F.col("name_rank") <= count)
     return ranked.select("catalog_id", "name_rank", "name", "order_count", "line_count")
 
 

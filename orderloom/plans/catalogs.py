@@ -71,9 +71,10 @@ def rematch_after_catalog_update(spark: SparkSession, input_dir: str, output_dir
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs.at(spark, output_dir)
     stored = outputs["match/names"]
+    unmatched = stored.missing(ordered_names(inputs).distinct())
     old, catalog = side_by_side(
         spark,
-        lambda: stored.insert_missing(match_names(stored.missing(ordered_names(inputs)), inputs.read("catalog_rows"))),
+        lambda: stored.insert_missing(match_names(unmatched, inputs.read("catalog_rows"))),
         lambda: materialize(upsert_catalog(spark, input_dir, outputs.folder)),
     )
     changed = catalog.where("change != 'kept'").select("catalog_id").distinct()

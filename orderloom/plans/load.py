@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,15 +86,12 @@ def load_orders(lines: DataFrame, matches: DataFrame, headers: DataFrame, output
     """Insert or replace, whole, the orders that ``lines`` make up, given the ``matches`` of their names.
 
     Items are written before their order, so a load that stops halfway can simply be run again.
-    An order that a later load has written is left alone.
     """
     heads = outputs["orders/heads"]
-    stored = heads.read()
-    current = attach(lines, stored.where(F.col("last_load") > load_no).select("doc_id"), ["doc_id"], "left_anti")
-    items = outputs["orders/items"].upsert(attach_name_matches(type_lines(current), matches))
+    items = outputs["orders/items"].upsert(attach_name_matches(type_lines(lines), matches))
     rebuilt = orders.attach_header(orders.order_amounts(items), headers)
     heads.upsert(
-        rebuilt.join(stored.select("doc_id", "first_load"), "doc_id", "left").withColumns(
+        rebuilt.join(heads.read().select("doc_id", "first_load"), "doc_id", "left").withColumns(
             {"first_load": F.coalesce("first_load", F.lit(load_no)), "last_load": F.lit(load_no)}
         )
     )
@@ -106,15 +102,17 @@ def write_orders_table(
 ) -> DataFrame:
     """Load orders and items into two tables, one load for the lines saved between each two ``cutoffs``.
 
-    A load rebuilds every order that it brings lines for, from all its lines so far.
+    A load rebuilds every order that it brings lines for, from all its lines so far. It leaves
+    alone an order that a later load has written already.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs.at(spark, output_dir)
     matches, headers = materialize(name_matches(inputs)), order_headers(inputs)
-    saved_at = F.col("saved_at")
-    for load_no, (start, end) in enumerate(pairwise([None, *cutoffs, None]), 1):
-        touched = inputs.deliveries("raw_lines").where(saved_at >= start).select("doc_id").distinct() if start else None
-        lines = inputs.read("raw_lines", touched)
-        load_orders(lines.where(saved_at < end) if end else lines, matches, headers, outputs, load_no)
+    load_of_line = sum((F.col("saved_at") >= cutoff).cast("int") for cutoff in cutoffs) + F.lit(1)
+    for load_no in range(1, len(cutoffs) + 2):
+        touched = inputs.deliveries("raw_lines").where(load_of_line == load_no).select("doc_id").distinct()
+        newer = outputs["orders/heads"].read().where(F.col("last_load") > load_no)
+        lines = inputs.read("raw_lines", materialize(touched.join(newer, "doc_id", "left_anti")))
+        load_orders(lines.where(load_of_line <= load_no), matches, headers, outputs, load_no)
     counts = outputs["orders/items"].read().groupBy("doc_id").agg(F.count("*").alias("item_count"))
     return (
         outputs["orders/heads"]

@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import reports
 from orderloom.operators.lines import type_cells
-from orderloom.operators.matching import DEFAULT_THRESHOLDS, Thresholds
+from orderloom.operators.matching import DEFAULT_THRESHOLDS, Thresholds, attach_name_matches, route_items
 from orderloom.operators.orders import settle_status
 from orderloom.operators.tables import unfold_rows
 from orderloom.operators.validation import triage_rows
 from orderloom.plans.headers import order_headers
 from orderloom.plans.load import order_totals
-from orderloom.plans.match import routed_items
+from orderloom.plans.match import name_matches, routed_items
 from orderloom.plans.review import reviewed_items
 from orderloom.plans.table_lines import named_rows
 from orderloom.sources.inputs import Inputs
 from orderloom.workspace import materialize
 
 
+def _routed_names(inputs: Inputs, thresholds: Thresholds) -> DataFrame:
+    uses = reports.name_uses(inputs.read("raw_lines"))
+    return route_items(attach_name_matches(uses, name_matches(inputs), thresholds), thresholds)
+
+
 def product_demand(spark: SparkSession, input_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Weekly quantity and amount ordered per product, after review."""
     inputs = Inputs(spark, input_dir)
@@ -34,7 +39,7 @@ def customer_order_summary(
 
 def match_quality_report(spark: SparkSession, input_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Per catalog, how well ordered names match it."""
-    return reports.match_quality(routed_items(Inputs(spark, input_dir), thresholds, indexed=False))
+    return reports.match_quality(_routed_names(Inputs(spark, input_dir), thresholds))
 
 
 def threshold_sweep(spark: SparkSession, input_dir: str, step: int = 5) -> DataFrame:
@@ -47,7 +52,7 @@ def top_unmatched_names(
     spark: SparkSession, input_dir: str, count: int = 10, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Per catalog, the names that most often go to review."""
-    return reports.top_unmatched_names(routed_items(Inputs(spark, input_dir), thresholds, indexed=False), count)
+    return reports.top_unmatched_names(_routed_names(Inputs(spark, input_dir), thresholds), count)
 
 
 def code_name_conflicts(spark: SparkSession, input_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -30,7 +30,8 @@ class Inputs:
 
     def read(self, name: str, documents: DataFrame | None = None) -> DataFrame:
         """Each row once; only those of ``documents`` (one row per ``doc_id``) if that is given."""
-        rows = self.deliveries(name)
-        if documents is not None:
-            rows = attach(rows, documents.select("doc_id"), ["doc_id"], "left_semi")
-        return rows if name in MAINTAINED_INPUTS else drop_repeats(rows, INPUTS[name].key)
+        rows, key = self.deliveries(name), INPUTS[name].key
+        if documents is None:
+            return rows if name in MAINTAINED_INPUTS else drop_repeats(rows, key)
+        # Spark moves the join ahead of ``dropDuplicates`` just when it can broadcast, so copies are never shuffled.
+        return attach(rows.dropDuplicates(key), documents.select("doc_id"), ["doc_id"], "left_semi")

@@ -4,10 +4,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.review import current_decisions
 from orderloom.sinks.outputs import Outputs
-from orderloom.streaming.landing import Landing
+from orderloom.streaming.landing import Landing, first_deliveries
 
 
 def stream_review_decisions(landing: Landing, outputs: Outputs) -> StreamingQuery:
     """Keep ``review/current_decisions`` current. An older decision that arrives late never wins."""
-    current = current_decisions(landing.read("review_decisions"))
+    current = current_decisions(first_deliveries(landing.deliveries("review_decisions"), ["decision_id"]))
     return landing.start("review_decisions", current, outputs["review/current_decisions"].upsert, outputs)

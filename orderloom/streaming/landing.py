@@ -1,8 +1,9 @@
 """Reading a landing folder as a stream, and handing its batches to ordinary batch code."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +12,21 @@ from orderloom.sinks.outputs import Outputs
 from orderloom.workspace import materialize
 
 
+def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row of a stream once, where rows with equal keys are copies.
+
+    There is no watermark, since a repeat or a late row may come weeks on. The state is one key per
+    row seen, so use the RocksDB state store on a cluster. Spark would shuffle every copy of a row
+    to the task that holds its key, so copies within an Arrow batch are dropped beforehand.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~batch.select(list(key)).to_pandas().duplicated()))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+
+
 @dataclass(frozen=True)
 class Landing:
     """A folder in which Parquet files of one input table appear, at any depth.
@@ -32,14 +48,6 @@ class Landing:
             return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
         return reader.option("maxBytesPerTrigger", self.bytes_per_batch).parquet(self.folder)
 
-    def read(self, table: str) -> DataFrame:
-        """The arriving rows, each once.
-
-        There is no watermark, since a repeat or a late row may come weeks on. The state is one
-        key per row seen, so use the RocksDB state store on a cluster.
-        """
-        return self.deliveries(table).dropDuplicates(INPUTS[table].key)
-
     def start(
         self, name: str, changes: DataFrame, handle: Callable[[DataFrame, int], object], outputs: Outputs
     ) -> StreamingQuery:

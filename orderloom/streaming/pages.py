@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.operators.pages import grid_rows, with_grids
 from orderloom.operators.skew import attach
 from orderloom.sinks.outputs import Outputs
-from orderloom.streaming.landing import Landing
+from orderloom.streaming.landing import Landing, first_deliveries
 
 
 def page_status(pages: DataFrame) -> DataFrame:
@@ -43,6 +43,6 @@ def stream_page_assembly(landing: Landing, outputs: Outputs) -> StreamingQuery:
         released.append(attach(rows, complete, ["doc_id"], "left_semi"), batch_id)
         waiting.replace(attach(rows, complete, ["doc_id"], "left_anti"), batch_id)
 
-    parsed = with_grids(landing.read("ocr_pages"))
+    parsed = with_grids(first_deliveries(landing.deliveries("ocr_pages").drop("texts"), ["doc_id", "page_no"]))
     pages = parsed.selectExpr("doc_id", "page_no", "page_count", "size(flatten(grids)) AS row_count", "grids")
     return landing.start("page_assembly", pages, assemble, outputs)

@@ -9,9 +9,10 @@ from orderloom.operators.lines import type_cells
 from orderloom.operators.matching import DEFAULT_THRESHOLDS, Thresholds, match_lines, route_items
 from orderloom.operators.orders import order_totals
 from orderloom.operators.skew import attach
+from orderloom.schemas import LINE_KEY
 from orderloom.sinks.outputs import Outputs
 from orderloom.sources.inputs import Inputs
-from orderloom.streaming.landing import Landing
+from orderloom.streaming.landing import Landing, first_deliveries
 
 
 def stream_order_totals(
@@ -29,5 +30,5 @@ def stream_order_totals(
         prices = F.expr(steady_sum("prices")).alias("prices")
         totals.upsert(added.unionByName(earlier).groupBy("doc_id").agg(prices, *counts), batch_id)
 
-    lines = type_cells(landing.read("raw_lines")).select("doc_id", "catalog_id", "name", "price")
-    return landing.start("order_totals", lines, add_lines, outputs)
+    lines = type_cells(landing.deliveries("raw_lines")).select(*LINE_KEY, "catalog_id", "name", "price")
+    return landing.start("order_totals", first_deliveries(lines, LINE_KEY), add_lines, outputs)

@@ -12,12 +12,12 @@ from orderloom.operators.matching import DEFAULT_THRESHOLDS, MATCHED, REVIEW, Th
 from orderloom.plans.documents import run_stages
 from orderloom.sinks.outputs import Outputs
 from orderloom.sources.inputs import Inputs
-from orderloom.streaming.landing import Landing
+from orderloom.streaming.landing import Landing, first_deliveries
 from orderloom.workspace import side_by_side
 
 
 def _new_uploads(landing: Landing) -> DataFrame:
-    return classify_uploads(without_content(landing.deliveries("uploads")).dropDuplicates(["doc_id"]))
+    return classify_uploads(first_deliveries(without_content(landing.deliveries("uploads")), ["doc_id"]))
 
 
 def _near(uploads: DataFrame, inputs: Inputs) -> Inputs:

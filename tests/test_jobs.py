@@ -17,15 +17,24 @@ EXACT_JOBS = sorted(name for name in BATCH_JOBS if hasattr(Jobs, name))
 
 
 @pytest.fixture(scope="module")
-def run(spark, input_dir):
-    """Run a job once, giving its rows and the plan that produced them."""
+def run(request, spark, input_dir):
+    """A job's rows and the plan that produced them. The selected jobs run once each, a few at a time."""
 
-    @functools.cache
-    def rows_and_plan(name):
+    def collected(name):
         result = BATCH_JOBS[name](spark, input_dir)
-        return rows_of(result), plan_of(result)
-
-    return rows_and_plan
+        return rows_of(result), result
+
+    def finished(name):
+        rows, result = start(name).result()
+        return rows, plan_of(result)
+
+    pool = ThreadPoolExecutor(4)
+    start = functools.cache(functools.partial(pool.submit, collected))
+    for test in request.session.items:
+        if "run" in test.fixturenames and hasattr(test, "callspec"):
+            start(test.callspec.params["name"])
+    yield finished
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
