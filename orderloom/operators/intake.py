@@ -11,6 +11,23 @@ PDF, PHOTO = "pdf", "img"
 CONTENT_TYPES = ("application/pdf", "image/png", "image/jpeg", "image/jpg")
 EXTENSIONS = {PDF: ("pdf",), PHOTO: ("png", "jpg", "jpeg")}
 
+# The first bytes of each kind of file.
+SIGNATURES = {"application/pdf": b"%PDF", "image/png": b"\x89PNG", "image/jpeg": b"\xff\xd8\xff"}
+
+
+def files_as_uploads(files: DataFrame, catalog_id: int) -> DataFrame:
+    """Files from a folder as ``uploads`` for one catalog, received now, with the type that their bytes show."""
+    content = F.col("content")
+    kinds = [F.when(F.startswith(content, F.lit(signature)), kind) for kind, signature in SIGNATURES.items()]
+    return files.select(
+        "doc_id",
+        F.lit(catalog_id).cast("bigint").alias("catalog_id"),
+        "path",
+        F.coalesce(*kinds).alias("content_type"),
+        content,
+        F.current_timestamp().alias("received_at"),
+    )
+
 
 def has_path() -> Column:
     """Whether ``path`` is neither null nor empty."""

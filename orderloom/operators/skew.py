@@ -11,9 +11,9 @@ from orderloom.workspace import materialize
 BLOCK_BITS = 12
 
 
-def block_of(position: str, level: int = 1) -> Column:
-    """The run of 4,096 consecutive positions that a position lies in; at level 2, the run of runs."""
-    return F.shiftright(position, BLOCK_BITS * level)
+def block_of(position: str) -> Column:
+    """The run of 4,096 consecutive positions that a position lies in. An ``int`` has about a million runs."""
+    return F.shiftright(position, BLOCK_BITS)
 
 
 def task_count(spark: SparkSession) -> int:

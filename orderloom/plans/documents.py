@@ -37,11 +37,8 @@ class Documents:
 def _read_pdfs(uploads: DataFrame, inputs: Inputs, outputs: Outputs) -> Documents:
     raw_rows, raw_headers = save_extract_stage(inputs.read("ocr_pages", uploads), outputs)
     named = materialize(named_rows(raw_rows))
-    lines, _ = side_by_side(
-        inputs.spark,
-        lambda: clean_table_rows(named, uploads, inputs.read("catalog_rows"), inputs.read("text_variants")),
-        lambda: outputs["rejects/rows"].replace(rejected_rows(named)),
-    )
+    outputs["rejects/rows"].replace(rejected_rows(named))
+    lines = clean_table_rows(named, uploads, inputs.read("catalog_rows"), inputs.read("text_variants"))
     return Documents(normalize_header(raw_headers), lines.withColumn("mode", F.lit(PDF)))
 
 

@@ -7,24 +7,22 @@ from orderloom.operators.cleaning import clean_fragments
 from orderloom.operators.variants import character_map
 from orderloom.sinks.outputs import Outputs
 from orderloom.sources.inputs import Inputs
-
-
-def _save_lines(text_lines: DataFrame, inputs: Inputs, outputs: Outputs) -> DataFrame:
-    return outputs["transform/text_lines"].replace(clean_fragments(text_lines, inputs.read("text_variants")))
+from orderloom.workspace import materialize
 
 
 def clean_text_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the fragments of photos into typed order lines, and save them."""
     inputs = Inputs(spark, input_dir)
-    return _save_lines(inputs.read("text_lines"), inputs, Outputs.at(spark, output_dir))
+    lines = clean_fragments(inputs.read("text_lines"), inputs.read("text_variants"))
+    return Outputs.at(spark, output_dir)["transform/text_lines"].replace(lines)
 
 
 def clean_layout_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """As ``clean_text_lines``, for pages whose recogniser gave word positions instead of fragments."""
     inputs = Inputs(spark, input_dir)
     printed = layout.printed_lines(layout.word_boxes(inputs.read("ocr_layout")))
-    outputs = Outputs.at(spark, output_dir)
-    return _save_lines(outputs["extract/text_lines"].replace(layout.as_text_lines(printed)), inputs, outputs)
+    lines = clean_fragments(materialize(layout.as_text_lines(printed)), inputs.read("text_variants"))
+    return Outputs.at(spark, output_dir)["transform/layout_lines"].replace(lines)
 
 
 def collect_text(spark: SparkSession, input_dir: str) -> DataFrame:

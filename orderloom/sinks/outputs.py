@@ -12,6 +12,10 @@ _DOCUMENT = ("doc_id",)
 _LINE = "doc_id bigint, row_pos int, sub_pos int"
 _ITEM = "doc_id bigint, idx int"
 _FAILURE = "error string, failure string"
+_TEXT_LINE = (
+    f"{_ITEM}, code string, name string, quantity double, unit string, unit_price double, price double, "
+    "parse_failed boolean"
+)
 _ROUTED_ITEM = f"{_ITEM}, mode string, quantity double, {MATCH}, route string"
 _REJECTED_ROW = f"{_LINE}, stage string, reason string, name string, cells array<string>"
 _COUNTS = "line_count bigint, matched_count bigint, review_count bigint, flagged_count bigint"
@@ -41,11 +45,8 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "transform/lines": (f"{_ITEM}, mode string, catalog_id bigint, {TYPED_CELLS}", ITEM_KEY),
     "transform/table_lines": (f"{LINES}, row_class string", LINE_KEY),
     "transform/passed_lines": (f"{LINES}, row_class string", LINE_KEY),
-    "transform/text_lines": (
-        f"{_ITEM}, code string, name string, quantity double, unit string, unit_price double, price double, "
-        "parse_failed boolean",
-        ITEM_KEY,
-    ),
+    "transform/text_lines": (_TEXT_LINE, ITEM_KEY),
+    "transform/layout_lines": (_TEXT_LINE, ITEM_KEY),
     "transform/table_lines_by_model": (f"{_LINE}, {TYPED_CELLS}, source string, reply_id bigint", LINE_KEY),
     "transform/text_lines_by_model": (f"{_ITEM}, {TYPED_CELLS}, reply_id bigint", ITEM_KEY),
     "transform/headers_by_model": (f"doc_id bigint, {HEADER}, reply_id bigint", _DOCUMENT),

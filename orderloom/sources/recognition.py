@@ -28,13 +28,12 @@ def _recognized(documents: DataFrame, recognizer: Callable, element_type: str, c
         f"array<{element_type}>",
         concurrency,
     )
-    return results.selectExpr(
-        "doc_id",
-        f"if(failure IS NULL, NULL, '{RECOGNITION_FAILED}') AS error",
-        "failure",
-        "array_size(result) AS element_count",
-        "posexplode_outer(result) AS (position, element)",
-    ).where("position IS NOT NULL OR error IS NOT NULL")
+    error = f"if(failure IS NULL, NULL, '{RECOGNITION_FAILED}') AS error"
+    return (
+        results.selectExpr("*", error, "array_size(result) AS element_count")
+        .selectExpr("* EXCEPT (result)", "posexplode_outer(result) AS (position, element)")
+        .where("position IS NOT NULL OR error IS NOT NULL")
+    )
 
 
 def recognize_text(photos: DataFrame, recognizer: TextRecognizer, concurrency: int | None = None) -> DataFrame:
