@@ -100,21 +100,25 @@ def explain_matches(matches: DataFrame) -> DataFrame:
     return measured.select("original_input", "matched_name", "measures.*")
 
 
-def quick_match_names(names: DataFrame, catalog: DataFrame, floor: float = 80.0) -> DataFrame:
+def quick_match_names(names: DataFrame, catalog: DataFrame, floor: float = 80.0, exact: bool = True) -> DataFrame:
     """``match_names`` without the costly search for weak matches.
 
     A name whose best score is at least ``floor`` gets its best match. Any other gets none, at score 0.
+    Unless ``exact``, a few best matches in very large catalogs may be missed.
     """
-    return _with_product(_winners(SimilarityJoin(names, catalog).best(floor=floor)), catalog)
+    return _with_product(_winners(SimilarityJoin(names, catalog, exact=exact).best(floor=floor)), catalog)
 
 
 def suggest_from_all_catalogs(names: DataFrame, catalog: DataFrame, floor: float = 80.0) -> DataFrame:
-    """For each distinct ``name``, the best name of any catalog if that scores at least ``floor``."""
+    """For each distinct ``name``, the best name of any catalog if that scores at least ``floor``.
+
+    The pool grows with the number of catalogs, so a large one is searched approximately.
+    """
     listed = catalog.where("name IS NOT NULL")
     # A hash of the name is a position in the pool that needs no global numbering.
     pool = listed.selectExpr("0L AS catalog_id", "xxhash64(name) AS catalog_pos", "name")
-    winners = _winners(SimilarityJoin(names.selectExpr("0L AS catalog_id", "name"), pool).best(floor=floor))
-    winners = winners.selectExpr("name", "catalog_pos", "nullif(score, 0D) AS score")
+    join = SimilarityJoin(names.selectExpr("0L AS catalog_id", "name"), pool, exact=False)
+    winners = _winners(join.best(floor=floor)).selectExpr("name", "catalog_pos", "nullif(score, 0D) AS score")
     suggestions = (
         listed.groupBy(F.col("name").alias("suggestion"))
         .agg(F.count_distinct("catalog_id").alias("catalog_count"))

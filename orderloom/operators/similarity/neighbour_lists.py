@@ -1,0 +1,31 @@
+"""An approximate search of large catalogs, by neighbouring characters instead of single ones.
+
+Names that score 80 or more nearly always share two characters in a row, or their first and last.
+Lists of such pairs are far shorter than lists of characters. Scores are still true scores, but a
+match that shares no such pair is missed.
+"""
+
+from pyspark.sql import DataFrame
+
+from orderloom.functions.text import WHITE_SPACE
+from orderloom.operators.similarity import bounds
+from orderloom.operators.similarity.posting_lists import PostingListSearch
+
+_PAIRS = "transform(split(folded, ''), (c, at) -> if(at = 0, concat(c, right(folded, 1)), substr(folded, at, 2)))"
+_RARITY_RANK = "least(instr(rare_first, left(key, 1)), instr(rare_first, right(key, 1)))"
+
+
+class NeighbourListSearch(PostingListSearch):
+    """``PostingListSearch`` with shorter lists, for floors of about 80 and above."""
+
+    KEYS = f"array_union({PostingListSearch.KEYS}, {_PAIRS})"
+
+    def _worth_probing(self, keys: DataFrame) -> DataFrame:
+        """A pair is probed where its rarer character would be. Single characters serve only one-character names."""
+        return (
+            keys.where("is_word OR length(key) = 2 OR core = 1 OR band = 1")
+            .selectExpr("*", f"length - {_RARITY_RANK} + 1 AS reach")
+            .where(bounds.WORTH_PROBING)
+            .selectExpr("* EXCEPT (reach)", "length AS reach")
+            .selectExpr("*", "'' AS rarer", f"replace(folded, ' ', '{WHITE_SPACE}') AS onward")
+        )

@@ -54,11 +54,13 @@ _SCORED = pa.struct({"catalog_id": pa.int64(), "name": pa.string(), "catalog_pos
 class PostingListSearch:
     """The searches of ``SimilarityJoin`` over rows of ``catalog_id, name, catalog_pos, asked``."""
 
+    KEYS = "array_distinct(split(folded, ''))"
+
     def __init__(self, vocabulary: DataFrame, names_per_shard: int):
         profiles = materialize(bounds.with_profile(spread(vocabulary, *_NAME)))
         self._asked = profiles.where("asked")
         own_band = " ".join(f"WHEN core >= {low} THEN {low}" for low in reversed(_LENGTH_BANDS))
-        self._postings = _by_key(profiles.where("catalog_pos IS NOT NULL")).selectExpr(
+        self._postings = self._by_key(profiles.where("catalog_pos IS NOT NULL")).selectExpr(
             "*", f"CASE WHEN is_word THEN {WORD_BAND} {own_band} END AS band"
         )
         self._common_characters, self._shards = _measure_lists(self._postings, names_per_shard)
@@ -116,19 +118,28 @@ class PostingListSearch:
         )
 
     def _probes(self, names: DataFrame, floor: Column) -> DataFrame:
-        """The lists that each name must look into, with its ``rarer`` characters and those from the key ``onward``."""
+        """The lists that each name must look into."""
         rare_first = "array_join(sort_array(transform(split(folded, ''), c -> struct(instr(common, c), c))).c, '')"
         # The margin keeps the bounds on the safe side of rounding errors.
         settings = {"floor": floor - SCORE_GAP / 10, "common": F.lit(self._common_characters)}
-        keys = _by_key(names.withColumns(settings).selectExpr("*", f"{rare_first} AS rare_first"))
+        keys = self._by_key(names.withColumns(settings).selectExpr("*", f"{rare_first} AS rare_first"))
+        bands = f"explode(if(is_word, array({WORD_BAND}), array{_LENGTH_BANDS})) AS band"
+        return self._worth_probing(keys.selectExpr("*", bands))
+
+    def _worth_probing(self, keys: DataFrame) -> DataFrame:
+        """Split a name's characters into those ``rarer`` than the key and the ``reach`` from it ``onward``."""
         return keys.selectExpr(
             "*",
             "length - instr(rare_first, key) + 1 AS reach",
             f"replace(substring_index(rare_first, key, 1), ' ', '{WHITE_SPACE}') AS rarer",
             f"replace(substr(rare_first, instr(rare_first, key)), ' ', '{WHITE_SPACE}') AS onward",
-            f"explode(if(is_word, array({WORD_BAND}), array{_LENGTH_BANDS})) AS band",
         ).where(bounds.WORTH_PROBING)
 
+    def _by_key(self, profiles: DataFrame) -> DataFrame:
+        """One row for each of a name's words and ``KEYS``."""
+        keys = profiles.selectExpr("*", f"posexplode(concat(words, {self.KEYS})) AS (key_no, key)")
+        return keys.selectExpr("*", "key_no < size(words) AS is_word")
+
     def _meet(self, probes: DataFrame, condition: str, per_word: int | None) -> DataFrame:
         """Join probes, as ``a``, with the postings of their lists, as ``b``.
 
@@ -152,15 +163,9 @@ class PostingListSearch:
         return sharded.selectExpr("*", f"xxhash64({_UNSHARDED_ID}, shard) AS list_id")
 
 
-def _by_key(profiles: DataFrame) -> DataFrame:
-    """One row for each of a name's words and distinct characters."""
-    keys = profiles.selectExpr("*", "posexplode(concat(words, array_distinct(split(folded, '')))) AS (key_no, key)")
-    return keys.selectExpr("*", "key_no < size(words) AS is_word")
-
-
 def _measure_lists(postings: DataFrame, names_per_shard: int) -> tuple[str, DataFrame]:
     """The common characters, commonest last, and the number of shards for each list that needs several."""
-    lists = postings.groupBy(F.expr(f"{_UNSHARDED_ID} AS unsharded_id"), F.expr("if(is_word, '', key)")).count()
+    lists = postings.groupBy(F.expr(f"{_UNSHARDED_ID} AS unsharded_id"), F.expr("if(length(key) > 1, '', key)")).count()
     longest = lists.orderBy(F.desc("count"), "unsharded_id").take(_LISTS_MEASURED)
     uses: Counter[str] = Counter()
     for _, character, size in longest:

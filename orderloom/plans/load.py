@@ -10,7 +10,6 @@ from orderloom.functions.paths import file_stem
 from orderloom.operators import orders
 from orderloom.operators.lines import type_cells, type_lines
 from orderloom.operators.matching import DEFAULT_THRESHOLDS, Thresholds, attach_name_matches
-from orderloom.operators.skew import attach
 from orderloom.plans.headers import order_headers
 from orderloom.plans.match import fuzzy_match, name_matches, routed_items
 from orderloom.sinks.exports import MatchedCsv, OrdersJson

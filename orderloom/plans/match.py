@@ -110,9 +110,9 @@ def match_homophones(spark: SparkSession, input_dir: str, thresholds: Thresholds
 
 
 def approx_fuzzy_match(spark: SparkSession, input_dir: str, floor: float = 80.0) -> DataFrame:
-    """Match distinct names faster, by not looking for matches that score below ``floor``."""
+    """Match distinct names faster, giving up matches below ``floor`` and a few in very large catalogs."""
     inputs = Inputs(spark, input_dir)
-    matches = matching.quick_match_names(ordered_names(inputs), inputs.read("catalog_rows"), floor)
+    matches = matching.quick_match_names(ordered_names(inputs), inputs.read("catalog_rows"), floor, exact=False)
     return matches.select("catalog_id", "name", "matched_name", "product_id", "score")
 
 
