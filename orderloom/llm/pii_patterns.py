@@ -15,7 +15,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9]++)+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_SPELLED_EMAIL = re.compile(r"\w(?>.*?(?:@|\bat\b))(?>.*?\w.*?(?:\.(?=\w)|\bdot\b)).*\w", re.IGNORECASE)
+_SPELLED_AT = re.compile(r" ?(?:@|[\[(]?\bat\b[\])]?) ?", re.IGNORECASE)
+_SPELLED_DOT = re.compile(r" ?[\[(]?\bdot\b[\])]? ?", re.IGNORECASE)
+# The digit sum of each digit's double, for the Luhn check.
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 
@@ -24,7 +26,7 @@ def _digits(value: str) -> list[int]:
 
 
 def _is_email(value: str) -> bool:
-    return bool(_EMAIL.fullmatch(value) or _SPELLED_EMAIL.fullmatch(value))
+    return bool(_EMAIL.fullmatch(value) or _EMAIL.fullmatch(_SPELLED_DOT.sub(".", _SPELLED_AT.sub("@", value))))
 
 
 def _is_ip(value: str) -> bool:
