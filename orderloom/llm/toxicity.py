@@ -3,7 +3,7 @@
 The field tags each token of a sentence as toxic or not, from the word, its beginnings and its endings.
 It learns from labelled tokens. Where only a document is labelled, its toxic tokens are taken to be
 those whose word or stem is far more common in toxic documents than chance allows. Forward-backward
-marginals then give the offending offsets, and their sum gives the document's score.
+marginals then give the offending offsets, and their sum over the worst passage gives the score.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import GOLDEN, distinct
+from orderloom.llm.arrays import GOLDEN, distinct, mix
 from orderloom.llm.crf import CRF, Chains, minimize
 from orderloom.llm.frames import over_texts, per_worker, text_of, with_fields
 from orderloom.llm.lexing import Tokens, labelled_spans, span_lists
@@ -24,10 +24,15 @@ DEFAULT_THRESHOLD = 0.7
 
 _PREFIXES, _SUFFIXES = (3, 4, 5, 6, 7, 8), (3, 4)
 _SENTENCE_ENDS = ".!?。！？"
+# A sentence that runs on goes on in a new chain after this many tokens.
+_CHAIN_TOKENS = 256
 # A cue counts at most this often per document, and needs this many toxic documents.
 _CUE_REPEATS, _CUE_DOCUMENTS = 3, 3
 # A cue must be this many times as frequent in toxic text, with this log-likelihood ratio against chance.
 _CUE_LIFT, _CUE_EVIDENCE = 12, 12
+# A text is as toxic as its worst passage of this many tokens, so stray hits do not add up over a book.
+# Marginals are summed in whole millionths, which is exact in any batch, and only above the background.
+_PASSAGE_TOKENS, _BACKGROUND = 1000, 0.1
 _SPANS = "array<struct<start:bigint, end:bigint>>"
 
 
@@ -43,18 +48,30 @@ def _chains(tokens: Tokens) -> Chains:
             affix = affix * GOLDEN + tokens.chars.take(origin + direction * step, mode="clip") * (step < ends - starts)
             if step + 1 in sizes:
                 templates.append(affix)
-    return Chains.of([*templates, np.zeros(len(places), np.uint64)], kinds, tokens.follow(_SENTENCE_ENDS))
+    positions = np.arange(len(kinds))
+    positions -= np.maximum.accumulate(positions * tokens.follow(_SENTENCE_ENDS))
+    return Chains.of([*templates, np.zeros(len(places), np.uint64)], kinds, positions % _CHAIN_TOKENS == 0)
+
+
+def _copy_groups(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
+    """For each text, one with the same label and least hash of three tokens in a row: likely a near copy."""
+    words, least = tokens.hashes(), np.full(len(toxic), np.iinfo(np.uint64).max)
+    within = tokens.owners[:-2] == tokens.owners[2:]
+    np.minimum.at(least, tokens.owners[2:][within], mix(mix(mix(words[:-2]) + words[1:-1]) + words[2:])[within])
+    places, which = distinct(least << 1 | toxic)
+    return places[which]
 
 
 def _cue_tokens(tokens: Tokens, chains: Chains, toxic: np.ndarray) -> np.ndarray:
-    """Whether each token's word, or one of its prefixes, is a cue of toxic documents."""
+    """Whether each token's word, or one of its prefixes, is a cue of toxic documents. Copies count as one."""
     is_cue = np.zeros(len(chains.kinds), bool)
     if toxic.all() or not toxic.any():
         return is_cue
+    owners = _copy_groups(tokens, toxic)[tokens.owners]
     for template in chains.features[: 1 + len(_PREFIXES)]:
         places, which = distinct(template)
         cues = which[chains.kinds].astype(np.int64)
-        uses, times = np.unique(tokens.owners * len(places) + cues, return_counts=True)
+        uses, times = np.unique(owners * len(places) + cues, return_counts=True)
         documents, used = np.divmod(uses, max(1, len(places)))
         counted, in_toxic = np.minimum(times, _CUE_REPEATS), toxic[documents]
         hits, misses = (np.bincount(used[side], counted[side], len(places)) for side in (in_toxic, ~in_toxic))
@@ -70,9 +87,12 @@ def _cue_tokens(tokens: Tokens, chains: Chains, toxic: np.ndarray) -> np.ndarray
 
 
 def _summarise(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
-    """Per text: a constant, and the logarithms of its expected toxic tokens and of its length in hundreds."""
-    expected = np.bincount(tokens.owners, marginals, len(tokens.counts))
-    return np.stack([np.ones(len(expected)), np.log1p(expected), np.log1p(tokens.counts / 100)], axis=1)
+    """Per text: a constant, and for its worst passage the logarithms of expected toxic tokens and of length."""
+    running = np.concatenate([[0], np.cumsum(np.rint(1e6 * marginals * (marginals > _BACKGROUND)))])
+    stops = np.minimum(np.arange(len(marginals)) + _PASSAGE_TOKENS, np.cumsum(tokens.counts)[tokens.owners])
+    expected, lengths = np.zeros(len(tokens.counts)), np.minimum(tokens.counts, _PASSAGE_TOKENS)
+    np.maximum.at(expected, tokens.owners, (running[stops] - running[:-1]) / 1e6)
+    return np.stack([np.ones(len(expected)), np.log1p(expected), np.log1p(lengths / 100)], axis=1)
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
