@@ -57,7 +57,7 @@ class _Steps:
         return scores
 
 
-def _forward_backward(scores: np.ndarray, transitions: np.ndarray, steps: _Steps) -> tuple[np.ndarray, np.ndarray, float]:
+def _forward_backward(scores: np.ndarray, transitions: np.ndarray, steps: _Steps) -> tuple[np.ndarray, ...]:
     """Each token's tag probabilities, the expected count of each transition within chains, and log Z."""
     scores = steps.arrange(scores, transitions)
     peaks, moves = scores.max(axis=0), np.exp(transitions)
@@ -139,7 +139,7 @@ class CRF:
             expected[:, OUTSIDE] += excess[:, steps.lasts].sum(axis=1)
             excess[tags, tokens] -= 1
             by_kind = (np.bincount(chains.kinds, row, columns.shape[1]) for row in excess)
-            by_feature = [np.bincount(columns.reshape(-1), np.tile(row, len(columns)), len(features)) for row in by_kind]
+            by_feature = [np.bincount(columns.ravel(), np.tile(row, len(columns)), len(features)) for row in by_kind]
             loss = log_z - scores[tags, tokens].sum() - (observed * transitions).sum() + penalty * (point @ point) / 2
             return loss, np.hstack([by_feature, expected - observed]).reshape(-1) + penalty * point
 

@@ -70,7 +70,8 @@ class Tokens:
 
 def labelled_spans(spans_by_text: Iterable[Sequence | None]) -> Iterable[tuple]:
     """Each text's place with each of its labelled spans, leaving out spans that are null or hold a null."""
-    return ((at, span) for at, spans in enumerate(spans_by_text) for span in spans or () if span and None not in tuple(span))
+    spans = ((at, span) for at, own in enumerate(spans_by_text) for span in own or ())
+    return ((at, span) for at, span in spans if span and None not in tuple(span))
 
 
 def span_lists(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, texts: int) -> pa.Array:

@@ -182,7 +182,8 @@ class MinHash:
                 partners = partners[roots[groups[partners]] != roots[groups[row]]]
                 if not len(partners):
                     continue
-                own, theirs = shingles[bounds[row] : bounds[row + 1]], shingles[ranges(bounds[partners], sizes[partners])]
+                own = shingles[bounds[row] : bounds[row + 1]]
+                theirs = shingles[ranges(bounds[partners], sizes[partners])]
                 found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
                 shared = np.add.reduceat(found, bounds_of(sizes[partners])[:-1], dtype=np.int64)
                 linked = partners[100 * shared >= self.percent * (sizes[row] + sizes[partners] - shared)]

@@ -127,7 +127,9 @@ def _label_nodes(sets: DataFrame, texts: DataFrame, method: MinHash, block_units
     return label(further_links.union(labels.where("node != label")))
 
 
-def find_near_duplicates(docs: DataFrame, method: MinHash = DEFAULT_METHOD, block_units: int = BLOCK_UNITS) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, method: MinHash = DEFAULT_METHOD, block_units: int = BLOCK_UNITS
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``row_key``.
 
     ``component_id`` is the smallest ``doc_id`` that a chain of links leads to, and ``kept`` marks the

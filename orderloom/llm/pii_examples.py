@@ -31,7 +31,13 @@ FORMS = {
         "<w> (at) <w> (dot) <t>",
     ],
     "ip": ["<b>.<b>.<b>.<b>", "<h>:<h>:<h>:<h>:<h>:<h>:<h>:<h>", "<h>:<h>::<h>:<h>", "<h>:<h>:<h>::<h>"],
-    "card": ["################", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####"],
+    "card": [
+        "################",
+        "#### #### #### ####",
+        "####-####-####-####",
+        "####.####.####.####",
+        "#### ###### #####",
+    ],
     "phone": [
         "+# (###) ###-####",
         "+## ## #### ####",

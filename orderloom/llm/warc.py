@@ -111,8 +111,10 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .drop("copies")
     )
     revisits = F.expr("original_id IS NOT NULL AND page_id IS DISTINCT FROM original_id")
-    return attach(digested, originals, ["payload_digest"]).withColumns(
-        {"record_type": F.when(revisits, "revisit").otherwise("response"), "payload": F.when(~revisits, F.col("payload"))}
+    return (
+        attach(digested, originals, ["payload_digest"])
+        .withColumn("record_type", F.when(revisits, "revisit").otherwise("response"))
+        .withColumn("payload", F.when(~revisits, F.col("payload")))
     )
 
 
@@ -217,7 +219,7 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     """
     records = materialize(records)
     responses = records.where("record_type = 'response'")
-    originals = responses.select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *columns)
+    originals = responses.select(F.expr("record_id AS refers_to_record"), F.expr("page_id AS refers_to"), *columns)
     revisits = records.where("record_type = 'revisit'").drop(*columns)
     resolved = attach(revisits, drop_repeats(originals, ["refers_to_record"]), ["refers_to_record"])
     return responses.unionByName(resolved, allowMissingColumns=True)
