@@ -95,8 +95,11 @@ class MinHash:
             ways = math.log(math.comb(trials, successes))
             return math.exp(ways + successes * math.log(rate) + (trials - successes) * math.log1p(-rate))
 
-        posteriors = {stop: accumulate(chance(matches, stop + 1) for matches in range(stop)) for stop in stops}
-        return {stop: sum(p < self.miss_probability / len(stops) for p in posteriors[stop]) for stop in stops}
+        def least(compared: int) -> int:
+            posteriors = accumulate(chance(matches, compared + 1) for matches in range(compared))
+            return sum(posterior < self.miss_probability / len(stops) for posterior in posteriors)
+
+        return {stop: least(stop) for stop in stops}
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted distinct shingle hashes of each text in one array, and the bounds of each text in it."""
