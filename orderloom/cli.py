@@ -57,6 +57,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, nargs="*", type=datetime.fromisoformat, default=parameter.default)
         elif name == "concurrency":
             command.add_argument(flag, type=int, help="the most calls in flight")
+        elif name != "output_dir" and parameter.annotation == str | None:
+            command.add_argument(flag)
         elif parameter.annotation in (int, float, str):
             required = parameter.default is parameter.empty
             command.add_argument(flag, type=parameter.annotation, default=parameter.default, required=required)

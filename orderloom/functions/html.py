@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import WHITE_SPACE
 
-# The largest spans that the HTML standard honours.
-MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
+# A few bytes of markup can claim billions of slots. A table is broken markup if its spans cover more
+# than this many slots in all and per written cell, which takes a span that ``LARGE_SPAN`` matches.
+MAX_SLOTS, MAX_SLOTS_PER_CELL = 1_000_000, 10_000
+LARGE_SPAN = r"""(?iU)span\s*=\s*["']?\s*[0-9]{3}"""
 
 _COMMENT = re.compile(r"<!--.*?(?:-->|\Z)", re.S)
 _STRUCTURE = re.compile(r"<(/?(?:td|th|tr|thead|tbody|tfoot|table))(?=[\s/>])([^<>]*)>", re.I)
 _LINE_BREAK = re.compile(r"</?br(?=[\s/>])[^<>]*>", re.I)
 _OTHER_TAG = re.compile(r"</?[A-Za-z][^<>]*>")
-_SPAN = re.compile(r"""\s(colspan|rowspan)\s*=\s*["']?\s*0*([1-9][0-9]{0,8})""", re.I)
+_SPAN = re.compile(r"""\s(colspan|rowspan)\s*=\s*["']?\s*0*([1-9][0-9]{0,17})""", re.I)
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
 _GROUPED_NUMBER = re.compile(r"[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?")
 
@@ -33,7 +35,7 @@ def _value(markup: str) -> str | None:
 
 def _spans(attributes: str) -> tuple[int, int]:
     """The numbers of columns and rows that a cell covers."""
-    spans = {name: min(int(size), MAX_SPAN[name]) for name, size in _SPAN.findall(attributes.lower())}
+    spans = {name: int(size) for name, size in _SPAN.findall(attributes.lower())}
     return spans.get("colspan", 1), spans.get("rowspan", 1)
 
 
@@ -49,11 +51,22 @@ def _written_rows(markup: str) -> list[list[tuple[str | None, str]]]:
     return rows
 
 
-def table_grid(markup: str) -> list[list[str | None]]:
-    """One list of values per ``tr``, with a spanning cell repeated in every slot that it covers."""
+def _is_oversized(rows: list[list[tuple[str | None, str]]]) -> bool:
+    spans = [(*_spans(attributes), len(rows) - at) for at, cells in enumerate(rows) for _, attributes in cells]
+    slots = sum(width * min(height, rows_left) for width, height, rows_left in spans)
+    return slots > max(MAX_SLOTS, MAX_SLOTS_PER_CELL * len(spans))
+
+
+def table_grid(markup: str) -> list[list[str | None]] | None:
+    """One list of values per ``tr``, with a spanning cell repeated in every slot that it covers.
+
+    Spans are never shortened. A table with impossibly large ones gives None.
+    """
     rows = _written_rows(markup)
     if "span" not in markup.lower():
         return [[value for value, _ in cells] for cells in rows]
+    if _is_oversized(rows):
+        return None
     grid: list[dict[int, str | None]] = [{} for _ in rows]
     for row_no, cells in enumerate(rows):
         free_columns = (column for column in itertools.count() if column not in grid[row_no])

@@ -33,11 +33,15 @@ def names_by_code(catalog: DataFrame) -> DataFrame:
     return coded.agg(F.expr("min_by(name, if(name IS NULL, NULL, catalog_pos)) AS name"))
 
 
+def complete_rows(file_rows: DataFrame) -> DataFrame:
+    """The rows of uploaded files that are updates: those with both a product id and a name."""
+    return file_rows.where("product_id IS NOT NULL AND name IS NOT NULL")
+
+
 def winning_updates(file_rows: DataFrame, files: DataFrame) -> DataFrame:
     """The newest ``name`` for each ``catalog_id, product_id`` among the complete rows of uploaded files."""
-    complete = file_rows.where("product_id IS NOT NULL AND name IS NOT NULL")
     return (
-        attach(complete, files.select("file_id", "uploaded_at"), ["file_id"])
+        attach(complete_rows(file_rows), files.select("file_id", "uploaded_at"), ["file_id"])
         .groupBy("catalog_id", "product_id")
         .agg(F.expr("max_by(name, struct(uploaded_at, file_id, catalog_pos)) AS name"))
     )

@@ -53,7 +53,8 @@ def match_names(names: DataFrame, catalog: DataFrame, compared: DataFrame | None
     the catalog's first name at score 0. Only a missing or nameless catalog gives no match. If
     ``compared`` is given, its names are scored in place of those at the same catalog positions.
     """
-    winners = _winners(SimilarityJoin(names, catalog if compared is None else compared).best())
+    join = SimilarityJoin(names, catalog if compared is None else compared)
+    winners, catalog = _winners(join.best()), join.in_use(catalog)
     firsts = catalog.where("name IS NOT NULL").groupBy("catalog_id").agg(F.expr("min(catalog_pos) AS first_pos"))
     settled = attach(winners, firsts, ["catalog_id"]).withColumn("catalog_pos", F.coalesce("catalog_pos", "first_pos"))
     return _with_product(settled.drop("first_pos"), catalog)
@@ -84,13 +85,14 @@ def score_pairs(names: DataFrame, catalog: DataFrame, cutoff: float = 60.0) -> D
 
 def top_candidates(names: DataFrame, catalog: DataFrame, count: int = 3, below: float = 100.0) -> DataFrame:
     """Up to ``count`` products, by ``candidate_rank``, for each name whose best score is ``below`` a limit."""
-    best = SimilarityJoin(names, catalog).best(count)
+    join = SimilarityJoin(names, catalog)
     ranked = (
-        best.where(F.expr("get(best, 0).score") < below)
+        join.best(count)
+        .where(F.expr("get(best, 0).score") < below)
         .selectExpr(*_NAME, "posexplode(best) AS (position, entry)")
         .selectExpr(*_NAME, "position + 1 AS candidate_rank", "entry.*")
     )
-    return _with_product(ranked, catalog).withColumnRenamed("matched_name", "candidate")
+    return _with_product(ranked, join.in_use(catalog)).withColumnRenamed("matched_name", "candidate")
 
 
 def explain_matches(matches: DataFrame) -> DataFrame:
@@ -100,24 +102,21 @@ def explain_matches(matches: DataFrame) -> DataFrame:
     return measured.select("original_input", "matched_name", "measures.*")
 
 
-def quick_match_names(names: DataFrame, catalog: DataFrame, floor: float = 80.0, exact: bool = True) -> DataFrame:
+def quick_match_names(names: DataFrame, catalog: DataFrame, floor: float = 80.0) -> DataFrame:
     """``match_names`` without the costly search for weak matches.
 
     A name whose best score is at least ``floor`` gets its best match. Any other gets none, at score 0.
-    Unless ``exact``, a few best matches in very large catalogs may be missed.
     """
-    return _with_product(_winners(SimilarityJoin(names, catalog, exact=exact).best(floor=floor)), catalog)
+    join = SimilarityJoin(names, catalog)
+    return _with_product(_winners(join.best(floor=floor)), join.in_use(catalog))
 
 
 def suggest_from_all_catalogs(names: DataFrame, catalog: DataFrame, floor: float = 80.0) -> DataFrame:
-    """For each distinct ``name``, the best name of any catalog if that scores at least ``floor``.
-
-    The pool grows with the number of catalogs, so a large one is searched approximately.
-    """
+    """For each distinct ``name``, the best name of any catalog if that scores at least ``floor``."""
     listed = catalog.where("name IS NOT NULL")
     # A hash of the name is a position in the pool that needs no global numbering.
     pool = listed.selectExpr("0L AS catalog_id", "xxhash64(name) AS catalog_pos", "name")
-    join = SimilarityJoin(names.selectExpr("0L AS catalog_id", "name"), pool, exact=False)
+    join = SimilarityJoin(names.selectExpr("0L AS catalog_id", "name"), pool)
     winners = _winners(join.best(floor=floor)).selectExpr("name", "catalog_pos", "nullif(score, 0D) AS score")
     suggestions = (
         listed.groupBy(F.col("name").alias("suggestion"))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import steady_sum
+from orderloom.functions.paths import file_stem
 from orderloom.operators.headers import PENDING
 from orderloom.operators.matching import DEFAULT_THRESHOLDS, MATCHED, REVIEW, Thresholds
-from orderloom.operators.skew import attach, collect_in_order
+from orderloom.operators.skew import attach, block_of, collect_in_order, number_rows
 from orderloom.schemas import LINE_KEY
 
 ITEM_FIELDS = ("product_id", "matched_name", "original_input", "quantity", "match_score")
@@ -23,6 +24,11 @@ def attach_header(orders: DataFrame, headers: DataFrame) -> DataFrame:
     return orders.join(headers, "doc_id", "left")
 
 
+def without_header(documents: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` with null header fields, as for a photo."""
+    return documents.selectExpr("doc_id", *(f"string(NULL) AS {field}" for field in HEADER_FIELDS))
+
+
 def order_amounts(lines: DataFrame) -> DataFrame:
     """Per order, the sum of its subtotals as ``prices``. Quantity is never multiplied by unit price."""
     return lines.groupBy("doc_id").agg(F.expr(steady_sum("price")).alias("prices"))
@@ -39,26 +45,26 @@ def order_totals(items: DataFrame) -> DataFrame:
     )
 
 
-def _nest(items: DataFrame, *group: str) -> DataFrame:
-    return collect_in_order(items, group, "idx", F.struct(*ITEM_FIELDS), "items", sums=["price"])
+def _nest(items: DataFrame) -> DataFrame:
+    nested = collect_in_order(items, ["doc_id"], "idx", F.struct(*ITEM_FIELDS), "items", sums=["price"])
+    return nested.withColumnRenamed("price", "prices")
 
 
 def assemble_orders(items: DataFrame, headers: DataFrame) -> DataFrame:
     """One nested order per document of ``items``: its total, its header and its ``items`` in line order."""
-    orders = attach_header(_nest(items, "doc_id"), headers)
-    return orders.selectExpr("doc_id", "price AS prices", *HEADER_FIELDS, "items")
+    return attach_header(_nest(items), headers).select("doc_id", "prices", *HEADER_FIELDS, "items")
 
 
-def assemble_in_parts(items: DataFrame, items_per_part: int) -> DataFrame:
-    """Nested ``items`` with a bound on their number: a longer order runs on in further rows.
+def fill_orders(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """Add ``prices`` and nested ``items`` to each of ``documents``; 0 and an empty list without any."""
+    orders = documents.join(_nest(items), "doc_id", "left")
+    return orders.withColumns({"prices": F.expr("coalesce(prices, 0D)"), "items": F.coalesce("items", F.array())})
 
-    Every ``part`` of an order, counted from 1 to ``parts``, carries the whole order's ``prices``.
-    """
-    parts = _nest(items.withColumn("part", F.expr(f"int(idx div {items_per_part} + 1)")), "doc_id", "part")
-    totals = items.groupBy("doc_id").agg(
-        F.expr(steady_sum("price")).alias("prices"), F.expr(f"int(max(idx) div {items_per_part} + 1) AS parts")
-    )
-    return attach(parts.drop("price"), totals, ["doc_id"])
+
+def with_origin(orders: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Give each order the ``file_stem`` and ``mode`` of its classified upload; null without one."""
+    origins = uploads.select("doc_id", file_stem("path").alias("file_stem"), "mode")
+    return orders.drop("mode").join(origins, "doc_id", "left")
 
 
 def split_items(orders: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -82,6 +88,14 @@ def explode_items(orders: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
     return entries.select("doc_id", "list_name", "list_pos", "item.idx", "customer_name", *fields)
 
 
+def list_items(items: DataFrame, headers: DataFrame) -> DataFrame:
+    """What ``explode_items`` gives, straight from routed ``items``, which are read twice and never nested."""
+    named = items.withColumn("list_name", F.expr(f"if(route = '{REVIEW}', 'low_score_items', 'matched_items')"))
+    placed = number_rows(named, ["doc_id", "list_name"], ["idx"], [block_of("idx")], "list_pos")
+    entries = attach(placed, headers.select("doc_id", "customer_name"), ["doc_id"])
+    return entries.selectExpr("doc_id", "list_name", "int(list_pos) AS list_pos", "idx", "customer_name", *ITEM_FIELDS)
+
+
 def settle_status(totals: DataFrame, headers: DataFrame) -> DataFrame:
     """``order_totals`` with their headers. An order with no accepted item is ``unmatched`` and pending."""
     return attach_header(totals, headers).withColumns(

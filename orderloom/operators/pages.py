@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.html import table_grids
+from orderloom.functions.html import LARGE_SPAN, table_grids
 from orderloom.functions.text import split_key_value
 
 
@@ -22,10 +22,22 @@ def grid_rows(pages: DataFrame) -> DataFrame:
 
 
 def html_table_rows(pages: DataFrame) -> DataFrame:
-    """One row of ``raw_rows`` for each ``tr`` of each table, title rows included."""
+    """One row of ``raw_rows`` for each ``tr`` of each table, title rows included; see also ``broken_tables``."""
     return grid_rows(with_grids(pages))
 
 
+def broken_tables(pages: DataFrame) -> DataFrame:
+    """The tables that give no rows because of impossibly large spans, each once, with that ``reason``."""
+    suspects = with_grids(pages.where(F.exists("tables.html", lambda markup: markup.rlike(LARGE_SPAN))))
+    return broken_grids(suspects).distinct()
+
+
+def broken_grids(pages: DataFrame) -> DataFrame:
+    """``broken_tables`` for pages that have their ``grids``."""
+    tables = pages.selectExpr("doc_id", "page_no", "posexplode(grids) AS (table_index, grid)").where("grid IS NULL")
+    return tables.selectExpr("doc_id", "page_no", "table_index + 1 AS table_no", "'oversized_span' AS reason")
+
+
 def summarize_tables(recognized: DataFrame) -> DataFrame:
     """A recogniser's pages with their tables reduced to markup and a count of texts; null after an ``error``."""
     text_count = "aggregate(tables.texts, 0, (total, texts) -> total + coalesce(array_size(texts), 0))"

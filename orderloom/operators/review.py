@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.catalog import names_by_code
 from orderloom.operators.matching import REVIEW
-from orderloom.operators.skew import attach
+from orderloom.operators.skew import attach, collect_in_order
 from orderloom.schemas import ITEM_KEY
 
 # The states of an item whose match proved wrong.
@@ -63,3 +64,34 @@ def apply_decisions(items: DataFrame, decisions: DataFrame) -> DataFrame:
 def stray_decisions(decisions: DataFrame, items: DataFrame) -> DataFrame:
     """The decisions about items that do not exist, with a ``reason``."""
     return attach(decisions, items.select(*ITEM_KEY), ITEM_KEY, "left_anti").withColumn("reason", F.lit("unknown_item"))
+
+
+def rebuild_orders(reviewed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The items of ``apply_decisions`` as nested orders, each with its ``outcome``.
+
+    An order is ``held`` while an item is open, ``cancelled`` if all are dropped, and otherwise
+    ``released``. Its ``items`` are the settled ones, and ``prices`` leaves out only the dropped.
+    A corrected item takes the name of the product that was assigned.
+    """
+    product = ["catalog_id", "product_id"]
+    named = attach(reviewed, names_by_code(catalog).withColumnRenamed("name", "assigned_name"), product)
+    items = named.withColumns(
+        {
+            "matched_name": F.expr("if(state = 'corrected', assigned_name, matched_name)"),
+            "prices": F.expr("if(state = 'dropped', 0D, price)"),
+            "open_count": F.expr("double(state = 'open')"),
+            "dropped_count": F.expr("double(state = 'dropped')"),
+        }
+    )
+    entry = F.struct("idx", "product_id", "matched_name", "original_input", "quantity")
+    settled = F.when(~F.col("state").isin("open", "dropped"), entry)
+    orders = collect_in_order(items, ["doc_id"], "idx", settled, "items", ["prices", "open_count", "dropped_count"])
+    return orders.selectExpr(
+        "doc_id",
+        """CASE WHEN open_count > 0 THEN 'held' WHEN dropped_count = size(items) THEN 'cancelled'
+                ELSE 'released' END AS outcome""",
+        "prices",
+        "bigint(open_count) AS open_count",
+        "bigint(dropped_count) AS dropped_count",
+        "array_compact(items) AS items",
+    )

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.similarity import SCORE_GAP
-from orderloom.operators.similarity.neighbour_lists import NeighbourListSearch
 from orderloom.operators.similarity.posting_lists import PostingListSearch
 from orderloom.operators.similarity.whole_catalogs import WholeCatalogSearch
-from orderloom.operators.skew import attach
+from orderloom.operators.skew import attach, restrict_to
 from orderloom.workspace import materialize
 
 
@@ -36,14 +35,17 @@ class SimilarityJoin:
 
     A catalog that fits a task is searched there, with its ordered names cut into as many slices as
     they need. A larger one is spread over the cluster as posting lists. Both ways give the result
-    of scoring all pairs. Unless ``exact``, large catalogs are searched faster, with a few misses.
+    of scoring all pairs.
 
     Both inputs may repeat names. A catalog name stands at its lowest position, and among equal
-    scores the lowest position wins. Building the join reads both inputs once.
+    scores the lowest position wins. Catalogs that no name asks for are left out at their scan, and
+    ``in_use`` does the same for any other table with a ``catalog_id``.
     """
 
-    def __init__(self, names: DataFrame, catalog: DataFrame, limits: Limits | None = None, exact: bool = True):
+    def __init__(self, names: DataFrame, catalog: DataFrame, limits: Limits | None = None):
         limits = limits or Limits()
+        self.in_use = restrict_to(names, "catalog_id")
+        catalog = self.in_use(catalog)
         asked = names.selectExpr("catalog_id", "name", "bigint(NULL) AS catalog_pos", "true AS asked")
         listed = catalog.where("name != ''").selectExpr("catalog_id", "name", "catalog_pos", "false AS asked")
         self._vocabulary = materialize(
@@ -54,8 +56,7 @@ class SimilarityJoin:
         sized, any_large = _with_sizes(self._vocabulary.where("name != ''"), limits)
         self._searches = [WholeCatalogSearch(sized.where("NOT is_large"))]
         if any_large:
-            search = PostingListSearch if exact else NeighbourListSearch
-            self._searches.append(search(sized.where("is_large"), limits.shard))
+            self._searches.append(PostingListSearch(sized.where("is_large"), limits.shard))
 
     def pairs(self, cutoff: float, inclusive: bool = False, spanning: bool = False) -> DataFrame:
         """Every ``catalog_id, name, candidate, catalog_pos, score`` with a positive score above ``cutoff``.

@@ -1,6 +1,7 @@
 """Joins, numbering and medians that hold up when one key owns a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ from orderloom.workspace import materialize
 
 BLOCK_BITS = 12
 
+# A restriction lists up to this many ids in the plan, and tells scans about this many ranges of them.
+LISTED_IDS, SCANNED_RANGES = 2_000, 16
+
+Restriction = Callable[[DataFrame], DataFrame]
+
 
 def block_of(position: str) -> Column:
     """The run of 4,096 consecutive positions that a position lies in. An ``int`` has about a million runs."""
@@ -29,6 +35,12 @@ def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     return rows.repartition(tasks or task_count(rows.sparkSession), F.xxhash64(*keys))
 
 
+def sort_evenly(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Sort across tasks. Ties are told apart by the partition they came from, so a hot key is split."""
+    salted = rows.withColumn("_origin", F.spark_partition_id())
+    return salted.repartitionByRange(*order, "_origin").sortWithinPartitions(*order).drop("_origin")
+
+
 def drop_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, where rows with equal keys are copies.
 
@@ -52,6 +64,31 @@ def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     return rows.join(details.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def restrict_to(wanted: DataFrame, key: str) -> Restriction:
+    """A function that keeps the rows whose integer ``key`` occurs, not as null, in ``wanted``.
+
+    It also names a few ranges that cover those ids, cut at their widest gaps, so that a scan can skip
+    the files in between. A stray old id then costs one more range rather than a scan of all since.
+    """
+    ids = wanted.select(key).dropna().distinct()
+    listed = sorted(ids.limit(LISTED_IDS + 1).toArrow()[key].to_pylist())
+    if not listed:
+        return lambda rows: rows.where("false")
+    spans = list(zip(listed, listed))
+    if len(listed) > LISTED_IDS:
+        low, high = ids.select(F.min(key), F.max(key)).first()
+        stretch = F.expr(f"{key} DIV {(high - low) // LISTED_IDS + 1}")
+        spans = sorted(span[1:] for span in ids.groupBy(stretch).agg(F.min(key), F.max(key)).collect())
+    gaps = sorted((spans[at][0] - spans[at - 1][1], at) for at in range(1, len(spans)))
+    cuts = [0, *sorted(at for width, at in gaps[1 - SCANNED_RANGES :] if width > 1), len(spans)]
+    near = " OR ".join(f"{key} >= {spans[a][0]}L AND {key} <= {spans[b - 1][1]}L" for a, b in pairwise(cuts))
+    if len(listed) > LISTED_IDS:
+        return lambda rows: attach(rows.where(near), ids, [key], "left_semi")
+    if all(width == 1 for width, _ in gaps[: 1 - SCANNED_RANGES]):
+        return lambda rows: rows.where(near)
+    return lambda rows: rows.where(near).where(f"{key} IN ({', '.join(f'{value}L' for value in listed)})")
+
+
 def accumulate(
     rows: DataFrame,
     group: Sequence[str],

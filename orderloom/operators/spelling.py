@@ -1,10 +1,9 @@
 """Matching that sees through spelling: synonyms, scripts, letter case, homophones and abbreviations."""
 
-import functools
 import string
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.similarity import pair_score
@@ -15,8 +14,6 @@ from orderloom.operators.skew import attach, spread
 from orderloom.operators.variants import character_map, standardize
 from orderloom.workspace import materialize
 
-CHINESE_CHARACTERS = [chr(code) for code in range(0x4E00, 0xA000)]
-
 # How much sound counts beside spelling, and the least that an abbreviation scores by sound.
 SOUND_WEIGHT = 0.8
 ABBREVIATION_SCORE = 75
@@ -39,21 +36,20 @@ def match_with_variants(names: DataFrame, catalog: DataFrame, variants: DataFram
     return attach(forms, matches, _NAME).withColumn("name", F.col("written")).drop("written")
 
 
-@functools.lru_cache(maxsize=1)
-def mandarin_readings(spark: SparkSession) -> dict[str, str]:
-    """The toneless pinyin of each common Chinese character, from the ICU library that ships with Spark."""
-    romanizer = spark._jvm.com.ibm.icu.text.Transliterator.getInstance("Han-Latin; Latin-ASCII")
-    return dict(zip(CHINESE_CHARACTERS, romanizer.transliterate("|".join(CHINESE_CHARACTERS)).split("|"), strict=True))
-
+def _sound_alike(readings: DataFrame) -> dict[str, str]:
+    """Map every character to the first one that sounds the same. There are no more of them than code points.
 
-def _sound_alike(readings: Mapping[str, str]) -> dict[str, str]:
-    """Map every character to the first one with the same reading."""
+    A character with several readings takes the one that most characters have.
+    """
+    single = readings.where("length(symbol) = 1")
+    counted = attach(single, single.groupBy("reading").count(), ["reading"])
+    usual = counted.groupBy("symbol").agg(F.max_by("reading", F.struct("count", "reading")))
     first: dict[str, str] = {}
-    return {character: first.setdefault(reading, character) for character, reading in readings.items()}
+    return {symbol: first.setdefault(reading, symbol) for symbol, reading in sorted(usual.collect())}
 
 
-def match_by_sound(names: DataFrame, catalog: DataFrame, readings: Mapping[str, str]) -> DataFrame:
-    """``match_names`` that also listens: ``readings`` gives the pronunciation of characters.
+def match_by_sound(names: DataFrame, catalog: DataFrame, readings: DataFrame) -> DataFrame:
+    """``match_names`` that also listens: ``readings`` gives each ``symbol`` its ``reading``.
 
     Three candidates compete for each name: the best by spelling, the best once both sides are
     rewritten with one character per syllable, and the shortest that the name abbreviates in that

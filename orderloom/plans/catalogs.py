@@ -6,8 +6,19 @@ from pyspark.sql import functions as F
 from orderloom.functions.similarity import scale_score
 from orderloom.operators import name_groups
 from orderloom.operators.catalog import catalog_changes, describe_names, winning_updates
-from orderloom.operators.matching import match_names
+from orderloom.operators.catalog_history import editions_in_force
+from orderloom.operators.lines import type_lines
+from orderloom.operators.matching import (
+    DEFAULT_THRESHOLDS,
+    MATCH_COLUMNS,
+    Thresholds,
+    attach_name_matches,
+    match_names,
+    route_items,
+)
+from orderloom.operators.orders import order_amounts, without_header
 from orderloom.operators.skew import attach
+from orderloom.plans.documents import Documents, classified_uploads, export_orders
 from orderloom.plans.match import ordered_names
 from orderloom.sinks.outputs import Outputs
 from orderloom.sources.catalog_files import scan_catalog_files
@@ -32,6 +43,11 @@ def catalog_names(spark: SparkSession, input_dir: str) -> DataFrame:
     return describe_names(Inputs(spark, input_dir).read("catalog_rows"))
 
 
+def _record_unreadable(files: DataFrame, file_rows: DataFrame, outputs: Outputs) -> None:
+    errors = file_rows.where("error IS NOT NULL").selectExpr("file_id", "error AS reason")
+    outputs["rejects/catalog_files"].replace(files.join(errors, "file_id"))
+
+
 def upsert_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the uploaded files into the stored catalogs, which start as ``catalog_rows``, and return them.
 
@@ -45,15 +61,49 @@ def upsert_catalog(spark: SparkSession, input_dir: str, output_dir: str | None =
         lambda: table.read() if table.folders() else table.replace(initial),
         lambda: materialize(scan_catalog_files(files)),
     )
-    unreadable = files.join(file_rows.where("error IS NOT NULL").selectExpr("file_id", "error AS reason"), "file_id")
     side_by_side(
         spark,
         lambda: table.upsert(catalog_changes(stored, winning_updates(file_rows, files))),
-        lambda: outputs["rejects/catalog_files"].replace(unreadable),
+        lambda: _record_unreadable(files, file_rows, outputs),
     )
     return table.read()
 
 
+def orders_from_catalog_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Match each admitted upload's saved lines against its catalog as it stood when the upload came.
+
+    Catalog files that were uploaded later never change an order. ``file_id`` names the last file that
+    counted. The matches are saved, the orders are exported as JSON, and refused uploads and unreadable
+    files are recorded.
+    """
+    inputs, outputs = Inputs(spark, input_dir), Outputs.at(spark, output_dir)
+    files = inputs.read("catalog_files")
+    uploads, file_rows = side_by_side(
+        spark, lambda: classified_uploads(inputs), lambda: materialize(scan_catalog_files(files))
+    )
+    sent = uploads.where("reason IS NULL").join(inputs.deliveries("raw_lines").select("doc_id").distinct(), "doc_id")
+    editions = editions_in_force(sent, inputs.read("catalog_rows"), files, file_rows)
+    documents = materialize(editions.documents)
+
+    def in_edition(lines: DataFrame) -> DataFrame:
+        return attach(lines.drop("catalog_id"), documents, ["doc_id"], "inner")
+
+    matches = match_names(in_edition(inputs.deliveries("raw_lines")), editions.catalog)
+    matched = attach_name_matches(in_edition(type_lines(inputs.read("raw_lines"))), matches, thresholds)
+    items = outputs["match/items_by_edition"].replace(route_items(matched, thresholds))
+    processed = Documents(without_header(documents), items)
+    side_by_side(
+        spark,
+        lambda: export_orders(processed, uploads, outputs),
+        lambda: outputs["rejects/uploads"].replace(uploads.where("reason IS NOT NULL")),
+        lambda: _record_unreadable(files, file_rows, outputs),
+    )
+    totalled = attach(items, order_amounts(items), ["doc_id"])
+    return totalled.select("doc_id", "idx", "file_id", "prices", "quantity", *MATCH_COLUMNS, "route")
+
+
 def _labelled(matches: DataFrame, side: str) -> DataFrame:
     return matches.select(
         *_NAME,

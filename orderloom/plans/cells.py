@@ -59,6 +59,6 @@ def type_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def write_stage(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the typed lines with every column as text, and read them back in their types."""
-    stage = TextStage(spark, Outputs.at(spark, output_dir).path("exports/lines_as_text"), LINES)
+    stage = TextStage.under(Outputs.at(spark, output_dir), schema=LINES)
     stage.write(type_lines(spark, input_dir))
     return stage.read()

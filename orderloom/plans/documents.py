@@ -1,27 +1,37 @@
 """The whole workflow: uploads become orders, accepted items and items for review."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.paths import file_stem
 from orderloom.operators import orders
 from orderloom.operators.cleaning import clean_fragments, clean_table_rows, with_catalog
-from orderloom.operators.headers import normalize_header
-from orderloom.operators.intake import PDF, PHOTO, classify_uploads
-from orderloom.operators.matching import DEFAULT_THRESHOLDS, MATCH_COLUMNS, Thresholds, match_lines, route_items
+from orderloom.operators.headers import PENDING, normalize_header
+from orderloom.operators.intake import PDF, PHOTO, classify_uploads, without_content
+from orderloom.operators.matching import (
+    DEFAULT_THRESHOLDS,
+    MATCH_COLUMNS,
+    MATCHED,
+    Thresholds,
+    match_lines,
+    route_items,
+)
+from orderloom.operators.skew import drop_repeats
 from orderloom.operators.tables import rejected_rows
 from orderloom.plans.extract import save_extract_stage
 from orderloom.plans.table_lines import named_rows
 from orderloom.sinks.exports import MatchedCsv, OrdersJson
-from orderloom.sinks.notices import queue_item_notices
+from orderloom.sinks.notices import queue_item_notices, queue_order_notices
 from orderloom.sinks.outputs import Outputs
 from orderloom.sources.inputs import Inputs
 from orderloom.workspace import materialize, side_by_side
 
+# The outcomes that make a whole order pending.
+_DOUBTFUL = ("blank", "unmatched")
+
 
 @dataclass(frozen=True)
 class Documents:
@@ -34,61 +44,93 @@ class Documents:
     lines: DataFrame
 
 
+# A branch turns the uploads of one mode into headers, and into typed lines that name their ``source``.
+Branches = Mapping[str, Callable[[DataFrame, Inputs, Outputs], Documents]]
+
+
 def _read_pdfs(uploads: DataFrame, inputs: Inputs, outputs: Outputs) -> Documents:
     raw_rows, raw_headers = save_extract_stage(inputs.read("ocr_pages", uploads), outputs)
     named = materialize(named_rows(raw_rows))
     outputs["rejects/rows"].replace(rejected_rows(named))
     lines = clean_table_rows(named, uploads, inputs.read("catalog_rows"), inputs.read("text_variants"))
-    return Documents(normalize_header(raw_headers), lines.withColumn("mode", F.lit(PDF)))
+    return Documents(normalize_header(raw_headers), lines.withColumn("source", F.lit("rules")))
 
 
 def _read_photos(uploads: DataFrame, inputs: Inputs, outputs: Outputs) -> Documents:
     text_lines = outputs["extract/text_lines"].replace(inputs.read("text_lines", uploads))
     lines = with_catalog(clean_fragments(text_lines, inputs.read("text_variants")), uploads)
-    headers = text_lines.selectExpr("doc_id", *(f"string(NULL) AS {field}" for field in orders.HEADER_FIELDS))
-    return Documents(headers.distinct(), lines.withColumn("mode", F.lit(PHOTO)))
+    return Documents(orders.without_header(text_lines).distinct(), lines.withColumn("source", F.lit("rules")))
 
 
-_BRANCHES = {PDF: _read_pdfs, PHOTO: _read_photos}
+_BY_RULE: Branches = {PDF: _read_pdfs, PHOTO: _read_photos}
+
+
+def classified_uploads(inputs: Inputs) -> DataFrame:
+    """Each upload once, with its ``mode`` or the ``reason`` for refusing it. Their content is not read."""
+    return materialize(classify_uploads(inputs.read("uploads").drop("content")))
 
 
 def run_stages(
-    uploads: DataFrame, inputs: Inputs, outputs: Outputs, thresholds: Thresholds, modes: Sequence[str] = (PDF, PHOTO)
+    uploads: DataFrame, inputs: Inputs, outputs: Outputs, thresholds: Thresholds, branches: Branches = _BY_RULE
 ) -> Documents:
     """Extract, transform and match classified ``uploads``, saving each stage. The lines come back routed.
 
     The branches join before matching, so that a name is matched once wherever it occurs.
     """
-    steps = [partial(_BRANCHES[mode], uploads.where(F.col("mode") == mode), inputs, outputs) for mode in modes]
-    branches = side_by_side(inputs.spark, *steps)
     stage = outputs["transform/lines"]
-    lines = stage.replace(reduce(DataFrame.union, (branch.lines.select(*stage.columns) for branch in branches)))
-    items = route_items(match_lines(lines, inputs.read("catalog_rows"), thresholds), thresholds)
-    headers = reduce(DataFrame.union, (branch.headers for branch in branches))
+
+    def run_branch(mode: str) -> list[DataFrame]:
+        read = branches[mode](uploads.where(F.col("mode") == mode), inputs, outputs)
+        headers, lines = (rows.withColumn("mode", F.lit(mode)) for rows in (read.headers, read.lines))
+        return [headers, lines.select(*stage.columns)]
+
+    results = side_by_side(inputs.spark, *(partial(run_branch, mode) for mode in branches))
+    headers, lines = (reduce(DataFrame.union, parts) for parts in zip(*results))
+    items = route_items(match_lines(stage.replace(lines), inputs.read("catalog_rows"), thresholds), thresholds)
     return Documents(headers, outputs["match/items"].replace(items))
 
 
-def _classified_uploads(inputs: Inputs) -> DataFrame:
-    return materialize(classify_uploads(inputs.read("uploads").drop("content")))
+def export_orders(processed: Documents, uploads: DataFrame, outputs: Outputs, batch_id: int | None = None) -> None:
+    """Export each document as one JSON object."""
+    whole = orders.with_origin(orders.fill_orders(processed.headers, processed.lines), uploads)
+    OrdersJson.under(outputs).write(whole, batch_id)
 
 
-def _export_orders(processed: Documents, uploads: DataFrame, outputs: Outputs) -> None:
-    documents = processed.headers.join(uploads.select("doc_id", file_stem("path").alias("file_stem")), "doc_id")
-    OrdersJson(outputs.spark, outputs.path("exports/orders_json")).write(documents, processed.lines)
+def export_accepted(processed: Documents, outputs: Outputs, batch_id: int | None = None) -> None:
+    """Export the accepted items as CSV."""
+    MatchedCsv.under(outputs).write(processed.lines.where(F.col("route") == MATCHED), batch_id)
 
 
-def run_workflow(inputs: Inputs, outputs: Outputs, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """``process_documents`` for inputs that need not all lie in one folder."""
-    uploads = _classified_uploads(inputs)
-    processed = run_stages(uploads, inputs, outputs, thresholds)
+def unrecognised_uploads(processed: Documents, uploads: DataFrame) -> DataFrame:
+    """The admitted uploads that have become no order, with a ``reason``."""
+    missing = uploads.where("reason IS NULL").join(processed.headers, "doc_id", "left_anti")
+    return missing.withColumn("reason", F.lit("nothing_recognised"))
+
+
+def deliver(processed: Documents, uploads: DataFrame, outputs: Outputs) -> None:
+    """Replace the exports, the item notices and the records of uploads that have become no order."""
     side_by_side(
         outputs.spark,
-        lambda: _export_orders(processed, uploads, outputs),
-        lambda: MatchedCsv(outputs.spark, outputs.path("exports/matched_csv")).write(processed.lines),
+        lambda: export_orders(processed, uploads, outputs),
+        lambda: export_accepted(processed, outputs),
         lambda: queue_item_notices(processed.lines, processed.headers, outputs),
         lambda: outputs["rejects/uploads"].replace(uploads.where("reason IS NOT NULL")),
+        lambda: outputs["rejects/unrecognised_uploads"].replace(unrecognised_uploads(processed, uploads)),
     )
-    return processed.lines.drop("price")
+
+
+def order_lines(processed: Documents) -> DataFrame:
+    """Each line beside its order's header and total, or those alone for an order without lines."""
+    heads = processed.headers.join(orders.order_amounts(processed.lines), "doc_id", "left").fillna({"prices": 0.0})
+    return orders.repeat_per_row(heads, processed.lines.drop("mode"))
+
+
+def run_workflow(inputs: Inputs, outputs: Outputs, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """``process_documents`` for inputs that need not all lie in one folder."""
+    uploads = classified_uploads(inputs)
+    processed = run_stages(uploads, inputs, outputs, thresholds)
+    deliver(processed, uploads, outputs)
+    return processed.lines.drop("price", "source")
 
 
 def process_documents(
@@ -96,32 +138,77 @@ def process_documents(
 ) -> DataFrame:
     """Turn uploaded PDFs and photos into orders, and return their routed items.
 
-    Saves every stage, records refused uploads and rejected rows, exports the orders as JSON and
-    the accepted items as CSV, and queues the other items for review. A rerun duplicates nothing.
+    Saves every stage, records refused and unrecognised uploads and rejected rows, exports the orders as
+    JSON and the accepted items as CSV, and queues the other items for review. A rerun replaces all these.
     """
     return run_workflow(Inputs(spark, input_dir), Outputs.at(spark, output_dir), thresholds)
 
 
-def _order_lines(mode: str, inputs: Inputs, outputs: Outputs, thresholds: Thresholds) -> DataFrame:
-    """Run one branch and export its orders; return each line beside its order's header and total."""
-    uploads = _classified_uploads(inputs)
-    processed = run_stages(uploads, inputs, outputs, thresholds, [mode])
-    _export_orders(processed, uploads, outputs)
-    heads = processed.headers.join(orders.order_amounts(processed.lines), "doc_id", "left").fillna({"prices": 0.0})
-    rows = orders.repeat_per_row(heads, processed.lines)
-    return rows.select("doc_id", "idx", *orders.HEADER_FIELDS, "prices", "quantity", *MATCH_COLUMNS)
+def _account_for(uploads: DataFrame, processed: Documents) -> DataFrame:
+    """Each upload's ``outcome`` and counts, and its header with the final status."""
+    counts = orders.order_totals(processed.lines).selectExpr("doc_id", "line_count AS item_count", "review_count")
+    outcome = """CASE WHEN reason IS NOT NULL THEN 'refused'
+                      WHEN size_bytes > 0 AND read_as IS NULL THEN 'unrecognised'
+                      WHEN item_count = 0 THEN 'blank'
+                      WHEN review_count = item_count THEN 'unmatched'
+                      WHEN review_count > 0 THEN 'partial' ELSE 'accepted' END"""
+    return (
+        uploads.join(processed.headers.withColumnRenamed("mode", "read_as"), "doc_id", "left")
+        .join(counts, "doc_id", "left")
+        .fillna(0, ["item_count", "review_count"])
+        .withColumn("outcome", F.expr(outcome))
+        .withColumn("status", F.when(F.col("outcome").isin(*_DOUBTFUL), PENDING).otherwise(F.col("status")))
+    )
+
+
+def order_outcomes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Run the workflow and tell what became of every upload.
+
+    It is ``refused``, ``unrecognised`` (it has bytes, but nothing was read in it yet), or an order that is
+    ``blank``, ``unmatched`` (every item needs review), ``partial`` or ``accepted``. Blank and unmatched
+    orders are exported as pending and get a notice of their own. Status and total are read back from
+    the export, and the notices are counted in the queues.
+    """
+    inputs, outputs = Inputs(spark, input_dir), Outputs.at(spark, output_dir)
+    uploads = materialize(classify_uploads(drop_repeats(without_content(inputs.deliveries("uploads")), ["doc_id"])))
+    processed = run_stages(uploads, inputs, outputs, thresholds)
+    outcomes = outputs["orders/outcomes"].replace(_account_for(uploads, processed))
+    placed = Documents(outcomes.where("outcome NOT IN ('refused', 'unrecognised')"), processed.lines)
+    doubtful = outcomes.where(F.col("outcome").isin(*_DOUBTFUL)).withColumnRenamed("outcome", "cause")
+    side_by_side(
+        spark, lambda: deliver(placed, uploads, outputs), lambda: queue_order_notices(doubtful, _DOUBTFUL, outputs)
+    )
+    queues = (outputs[f"review/{name}"].read().select("doc_id") for name in ("item_notices", "order_notices"))
+    notices = reduce(DataFrame.union, queues).groupBy("doc_id").agg(F.count("*").alias("notice_count"))
+    return (
+        outcomes.drop("status")
+        .join(OrdersJson.under(outputs).read().select("doc_id", "status", "prices"), "doc_id", "left")
+        .join(notices, "doc_id", "left")
+        .fillna(0, ["notice_count"])
+        .select("doc_id", "outcome", "status", "prices", "item_count", "review_count", "notice_count")
+    )
+
+
+def _orders_of_mode(mode: str, inputs: Inputs, outputs: Outputs, thresholds: Thresholds) -> DataFrame:
+    """Run one branch and export its orders; return its ``order_lines``."""
+    uploads = classified_uploads(inputs)
+    processed = run_stages(uploads, inputs, outputs, thresholds, {mode: _BY_RULE[mode]})
+    export_orders(processed, uploads, outputs)
+    return order_lines(processed).select("doc_id", "idx", *orders.HEADER_FIELDS, "prices", "quantity", *MATCH_COLUMNS)
 
 
 def pdf_to_orders(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """The workflow for PDFs alone: one row per line, or a single row for an order without lines."""
-    return _order_lines(PDF, Inputs(spark, input_dir), Outputs.at(spark, output_dir), thresholds)
+    return _orders_of_mode(PDF, Inputs(spark, input_dir), Outputs.at(spark, output_dir), thresholds)
 
 
 def image_to_orders(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """The workflow for photos alone, which have no header."""
-    rows = _order_lines(PHOTO, Inputs(spark, input_dir), Outputs.at(spark, output_dir), thresholds)
+    rows = _orders_of_mode(PHOTO, Inputs(spark, input_dir), Outputs.at(spark, output_dir), thresholds)
     return rows.drop(*orders.HEADER_FIELDS)

@@ -10,27 +10,35 @@ from orderloom.operators.intake import PDF, PHOTO, classify_uploads
 from orderloom.operators.orders import repeat_per_row
 from orderloom.operators.skew import drop_repeats
 from orderloom.sinks.outputs import Outputs
+from orderloom.sinks.table import Table
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.recognition import TableRecognizer, TextRecognizer, recognize_tables, recognize_text
-from orderloom.workspace import side_by_side
+from orderloom.workspace import materialize, side_by_side
+
+
+def _keep_recognized(recognized: DataFrame, stage: Table, rejects: Table) -> DataFrame:
+    """Failures stay out of the stage, so the workflow does not see them and the next run tries again."""
+    recognized = materialize(recognized)
+    stage.append(recognized.where("error IS NULL"))
+    return stage.read().unionByName(rejects.replace(recognized.where("error IS NOT NULL")), allowMissingColumns=True)
 
 
 def recognize_photos(
     photos: DataFrame, recognizer: TextRecognizer, outputs: Outputs, concurrency: int | None = None
 ) -> DataFrame:
-    """Run a text recogniser over the photos that have no saved fragments yet; return all saved fragments."""
+    """Run a text recogniser over the photos without saved fragments; return all fragments and this run's failures."""
     stage = outputs["extract/fragments"]
-    stage.append(recognize_text(stage.missing(photos), recognizer, concurrency))
-    return stage.read()
+    fragments = recognize_text(stage.missing(photos), recognizer, concurrency)
+    return _keep_recognized(fragments, stage, outputs["rejects/unreadable_photos"])
 
 
 def recognize_pdfs(
     pdfs: DataFrame, recognizer: TableRecognizer, outputs: Outputs, concurrency: int | None = None
 ) -> DataFrame:
-    """Run a table recogniser over the PDFs that have no saved pages yet; return all saved pages."""
+    """Run a table recogniser over the PDFs without saved pages; return all pages and this run's failures."""
     stage = outputs["extract/pages"]
-    stage.append(recognize_tables(stage.missing(pdfs), recognizer, concurrency))
-    return stage.read()
+    recognized = recognize_tables(stage.missing(pdfs), recognizer, concurrency)
+    return _keep_recognized(recognized, stage, outputs["rejects/unreadable_pdfs"])
 
 
 def recognize_uploads(
@@ -44,8 +52,8 @@ def recognize_uploads(
 ) -> DataFrame:
     """Send each admitted upload to the recogniser for its kind and save what comes back.
 
-    Returns the uploads that could not be recognised. To go on from the saved results, name them
-    in ``Inputs.using``.
+    Returns the uploads that could not be recognised, which are recorded as rejects and tried again by
+    the next run. To go on from the saved results, name them in ``Inputs.using``.
     """
     outputs = Outputs.at(spark, output_dir)
     uploads = classify_uploads(Inputs(spark, input_dir).deliveries("uploads"))
@@ -56,12 +64,13 @@ def recognize_uploads(
 
 
 def save_extract_stage(ocr_pages: DataFrame, outputs: Outputs) -> list[DataFrame]:
-    """Save the pages' ``raw_rows`` and ``raw_headers``, and return both as stored."""
+    """Save the pages' ``raw_rows`` and ``raw_headers``, and return both as stored. Broken tables become rejects."""
     return side_by_side(
         outputs.spark,
         lambda: outputs["extract/raw_rows"].replace(pages.html_table_rows(ocr_pages)),
         lambda: outputs["extract/raw_headers"].replace(pages.page_headers(ocr_pages)),
-    )
+        lambda: outputs["rejects/tables"].replace(pages.broken_tables(ocr_pages)),
+    )[:2]
 
 
 def extract_pdf_stage(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,10 +6,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.paths import file_stem
 from orderloom.operators import orders
+from orderloom.operators.intake import classify_uploads
 from orderloom.operators.lines import type_cells, type_lines
-from orderloom.operators.matching import DEFAULT_THRESHOLDS, Thresholds, attach_name_matches
+from orderloom.operators.matching import DEFAULT_THRESHOLDS, MATCHED, Thresholds, attach_name_matches
 from orderloom.plans.headers import order_headers
 from orderloom.plans.match import fuzzy_match, name_matches, routed_items
 from orderloom.sinks.exports import MatchedCsv, OrdersJson
@@ -27,10 +27,13 @@ def save_orders(lines: DataFrame, matches: DataFrame, headers: DataFrame, output
 
 
 def assemble_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the match stage, then join lines, matches and header into one saved, nested order per document."""
-    inputs, outputs = Inputs(spark, input_dir), Outputs.at(spark, output_dir)
-    matches = fuzzy_match(spark, input_dir, outputs.folder)
-    return save_orders(type_lines(inputs.read("raw_lines")), matches, order_headers(inputs), outputs)
+    """Match the lines, and save them with their header as one nested order per document.
+
+    Use ``save_orders`` where the matches are stored already.
+    """
+    inputs = Inputs(spark, input_dir)
+    nested = orders.assemble_orders(routed_items(inputs), order_headers(inputs))
+    return Outputs.at(spark, output_dir)["orders/nested"].replace(nested)
 
 
 def attach_matches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,22 +55,25 @@ def order_totals(spark: SparkSession, input_dir: str, thresholds: Thresholds = D
 
 
 def explode_items(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, input_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, orders_dir: str | None = None
 ) -> DataFrame:
-    """Save the nested orders, then list their accepted and low-score items, one row each."""
+    """List each order's accepted and low-score items, one row each.
+
+    Given ``orders_dir``, the output folder of ``assemble_orders``, this splits the orders stored there.
+    Otherwise it numbers the matched lines, and no order is ever held in one row.
+    """
+    if orders_dir:
+        return orders.explode_items(Outputs(spark, orders_dir)["orders/nested"].read(), thresholds)
     inputs = Inputs(spark, input_dir)
-    nested = orders.assemble_orders(routed_items(inputs), order_headers(inputs))
-    return orders.explode_items(Outputs.at(spark, output_dir)["orders/nested"].replace(nested), thresholds)
+    items = routed_items(inputs, thresholds).select("doc_id", "idx", "route", *orders.ITEM_FIELDS)
+    return orders.list_items(materialize(items), order_headers(inputs))
 
 
 def write_orders_json(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each order as one JSON object, and read the export back."""
-    inputs = Inputs(spark, input_dir)
-    export = OrdersJson(spark, Outputs.at(spark, output_dir).path("exports/orders_json"))
-    stems = inputs.read("uploads").select("doc_id", file_stem("path").alias("file_stem"))
-    items = materialize(routed_items(inputs).select("doc_id", "idx", "price", *orders.ITEM_FIELDS))
-    documents = orders.attach_header(items.select("doc_id").distinct(), order_headers(inputs))
-    export.write(documents.join(stems, "doc_id", "left"), items)
+    inputs, export = Inputs(spark, input_dir), OrdersJson.under(Outputs.at(spark, output_dir))
+    nested = orders.assemble_orders(routed_items(inputs), order_headers(inputs))
+    export.write(orders.with_origin(nested, classify_uploads(inputs.read("uploads"))))
     return export.read().selectExpr("doc_id", "file_stem", "size(items) AS item_count", "prices", "order_json")
 
 
@@ -75,19 +81,28 @@ def write_matched_csv(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Export the accepted items as CSV, and read the export back."""
-    export = MatchedCsv(spark, Outputs.at(spark, output_dir).path("exports/matched_csv"))
-    columns = "doc_id", *orders.ITEM_FIELDS, "idx"
-    export.write(materialize(routed_items(Inputs(spark, input_dir), thresholds).select(*columns, "route")))
+    export, columns = MatchedCsv.under(Outputs.at(spark, output_dir)), ("doc_id", *orders.ITEM_FIELDS, "idx")
+    accepted = routed_items(Inputs(spark, input_dir), thresholds).where(F.col("route") == MATCHED)
+    export.write(materialize(accepted.select(*columns)))
     return export.read().select(*columns)
 
 
+def _item_counts(items: DataFrame) -> DataFrame:
+    return items.groupBy("doc_id").agg(F.count("*").alias("item_count"))
+
+
 def load_orders(lines: DataFrame, matches: DataFrame, headers: DataFrame, outputs: Outputs, load_no: int) -> None:
     """Insert or replace, whole, the orders that ``lines`` make up, given the ``matches`` of their names.
 
-    Items are written before their order, so a load that stops halfway can simply be run again.
+    Items are replaced by ``doc_id`` and ``idx``, so a huge order is no hot key, and those beyond an
+    order's new end are removed. They are written before their order, so a load that stops halfway can
+    simply be run again.
     """
-    heads = outputs["orders/heads"]
-    items = outputs["orders/items"].upsert(attach_name_matches(type_lines(lines), matches))
+    heads, stored = outputs["orders/heads"], outputs["orders/items"]
+    before = _item_counts(stored.read()).withColumnRenamed("item_count", "stored_count")
+    shrunk = _item_counts(lines).join(before, "doc_id").where("item_count < stored_count")
+    surplus = shrunk.selectExpr("doc_id", "explode(sequence(int(item_count), int(stored_count) - 1)) AS idx")
+    items = stored.upsert(attach_name_matches(type_lines(lines), matches), removed=surplus)
     rebuilt = orders.attach_header(orders.order_amounts(items), headers)
     heads.upsert(
         rebuilt.join(heads.read().select("doc_id", "first_load"), "doc_id", "left").withColumns(
@@ -112,7 +127,7 @@ def write_orders_table(
         newer = outputs["orders/heads"].read().where(F.col("last_load") > load_no)
         lines = inputs.read("raw_lines", materialize(touched.join(newer, "doc_id", "left_anti")))
         load_orders(lines.where(load_of_line <= load_no), matches, headers, outputs, load_no)
-    counts = outputs["orders/items"].read().groupBy("doc_id").agg(F.count("*").alias("item_count"))
+    counts = _item_counts(outputs["orders/items"].read())
     return (
         outputs["orders/heads"]
         .read()

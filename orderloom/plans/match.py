@@ -99,20 +99,26 @@ def match_with_variants(spark: SparkSession, input_dir: str, thresholds: Thresho
     return matching.attach_name_matches(inputs.read("raw_lines"), matches, thresholds).select(*LINE_KEY, *MATCH_COLUMNS)
 
 
-def match_homophones(spark: SparkSession, input_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Match every line despite characters that sound alike in Mandarin, and despite free abbreviations."""
-    inputs = Inputs(spark, input_dir)
-    matches = spelling.match_by_sound(
-        inputs.deliveries("raw_lines"), inputs.read("catalog_rows"), spelling.mandarin_readings(spark)
-    )
-    lines = matching.attach_name_matches(inputs.read("raw_lines"), matches, thresholds)
+def _match_by_sound(inputs: Inputs, table: str, thresholds: Thresholds) -> DataFrame:
+    matches = spelling.match_by_sound(inputs.deliveries(table), inputs.read("catalog_rows"), inputs.read("char_readings"))
+    lines = matching.attach_name_matches(inputs.read(table), matches, thresholds)
     return lines.select(*LINE_KEY, *MATCH_COLUMNS, "matched_by")
 
 
+def match_homophones(spark: SparkSession, input_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Match every line despite characters that sound alike by ``char_readings``, and despite free abbreviations."""
+    return _match_by_sound(Inputs(spark, input_dir), "raw_lines", thresholds)
+
+
+def match_dictated_names(spark: SparkSession, input_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """``match_homophones`` for the names in ``dictated_lines``, which were taken down by ear."""
+    return _match_by_sound(Inputs(spark, input_dir), "dictated_lines", thresholds)
+
+
 def approx_fuzzy_match(spark: SparkSession, input_dir: str, floor: float = 80.0) -> DataFrame:
-    """Match distinct names faster, giving up matches below ``floor`` and a few in very large catalogs."""
+    """Match distinct names faster, by giving up the matches that score less than ``floor``."""
     inputs = Inputs(spark, input_dir)
-    matches = matching.quick_match_names(ordered_names(inputs), inputs.read("catalog_rows"), floor, exact=False)
+    matches = matching.quick_match_names(ordered_names(inputs), inputs.read("catalog_rows"), floor)
     return matches.select("catalog_id", "name", "matched_name", "product_id", "score")
 
 

@@ -58,7 +58,8 @@ def _all_prompts(triaged: DataFrame, inputs: Inputs) -> DataFrame:
     return prompts.row_prompts(triaged).unionByName(documents, allowMissingColumns=True)
 
 
-def _save_table_lines(triaged: DataFrame, log: DataFrame, outputs: Outputs) -> DataFrame:
+def save_table_lines(triaged: DataFrame, log: DataFrame, outputs: Outputs) -> DataFrame:
+    """Repair triaged rows by the logged replies and save them as typed lines; record those left unrepaired."""
     repaired = materialize(replies.repair_rows(triaged, log))
     unrepaired = repaired.where("source = 'unrepaired'").withColumn("cells", F.array(*STANDARD.names))
     saved, _ = side_by_side(
@@ -99,7 +100,7 @@ def repair_with_model(
     log = outputs["model/replies"].replace(answers.withColumn("reply_id", reply_id))
     table_lines, text_lines, headers = side_by_side(
         spark,
-        lambda: _save_table_lines(triaged, log, outputs),
+        lambda: save_table_lines(triaged, log, outputs),
         lambda: _save_text_lines(log, outputs),
         lambda: outputs["transform/headers_by_model"].replace(replies.reply_headers(log)),
     )
@@ -118,7 +119,7 @@ def model_prompts(spark: SparkSession, input_dir: str) -> DataFrame:
 def clean_table_lines_by_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace faulty table rows by the model's logged replies and save them; record the rest for another try."""
     inputs = Inputs(spark, input_dir)
-    return _save_table_lines(triaged_rows(inputs), inputs.read("model_replies"), Outputs.at(spark, output_dir))
+    return save_table_lines(triaged_rows(inputs), inputs.read("model_replies"), Outputs.at(spark, output_dir))
 
 
 def clean_text_lines_by_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -111,5 +111,5 @@ def blank_orders(spark: SparkSession, input_dir: str, output_dir: str | None = N
         f"CAST(array() AS array<struct<{ORDER_ITEM}>>) AS items",
     )
     stored = outputs["orders/blank"].replace(blank)
-    queue_order_notices(stored, outputs)
+    queue_order_notices(stored, ("empty_file", "nothing_recognised", "no_lines"), outputs)
     return stored.select("doc_id", "mode", "cause")

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.matching import DEFAULT_THRESHOLDS, Thresholds
-from orderloom.operators.orders import settle_status
-from orderloom.operators.review import apply_decisions, stray_decisions
+from orderloom.operators.orders import attach_header, settle_status
+from orderloom.operators.review import apply_decisions, rebuild_orders, stray_decisions
 from orderloom.plans.headers import order_headers
 from orderloom.plans.load import order_totals
 from orderloom.plans.match import routed_items
+from orderloom.schemas import REVIEWED_ORDER
+from orderloom.sinks.exports import OrdersJson
 from orderloom.sinks.notices import queue_item_notices, queue_order_notices
 from orderloom.sinks.outputs import Outputs
 from orderloom.sources.inputs import Inputs
@@ -23,7 +25,7 @@ def reviewed_items(inputs: Inputs, thresholds: Thresholds = DEFAULT_THRESHOLDS)
 def write_review_queue(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Queue one notice for each low-score item that has none yet, and return the queue."""
+    """Queue a notice for each low-score item that has none yet, withdraw outdated ones, and return the queue."""
     inputs = Inputs(spark, input_dir)
     return queue_item_notices(routed_items(inputs, thresholds), order_headers(inputs), Outputs.at(spark, output_dir))
 
@@ -48,11 +50,35 @@ def merge_decisions(decisions: DataFrame, outputs: Outputs) -> DataFrame:
 def apply_review_decisions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Store new items as undecided, merge the review decisions into them and return every item's state."""
+    """Bring the stored items in line with the current lines, matches and decisions; return every item's state.
+
+    Only items that differ are written. Decisions about unknown items become rejects. Where nothing but
+    the decisions has changed, ``merge_decisions`` does the same without matching again.
+    """
     inputs, outputs = Inputs(spark, input_dir), Outputs.at(spark, output_dir)
-    decisions = inputs.read("review_decisions")
-    outputs["review/item_states"].insert_missing(apply_decisions(routed_items(inputs, thresholds), decisions.limit(0)))
-    return merge_decisions(decisions, outputs).select("doc_id", "idx", "state", "product_id", "quantity", "decision_id")
+    states = outputs["review/item_states"].sync(reviewed_items(inputs, thresholds))
+    outputs["rejects/decisions"].replace(stray_decisions(inputs.read("review_decisions"), states))
+    return states.select("doc_id", "idx", "state", "product_id", "quantity", "decision_id")
+
+
+def release_reviewed_orders(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Rebuild each order with the review decisions, export the settled ones and record those held back.
+
+    An order is ``held`` while an item awaits review, ``cancelled`` if every item was dropped, and
+    otherwise ``released``. A rerun replaces the export, so later lines or decisions can withdraw an order.
+    """
+    inputs, outputs = Inputs(spark, input_dir), Outputs.at(spark, output_dir)
+    rebuilt = rebuild_orders(reviewed_items(inputs, thresholds), inputs.read("catalog_rows"))
+    orders = outputs["orders/reviewed"].replace(attach_header(rebuilt, order_headers(inputs)))
+    export = OrdersJson(spark, outputs.path("exports/released_orders"), f"doc_id bigint, {REVIEWED_ORDER}")
+    side_by_side(
+        spark,
+        lambda: export.write(orders.where("outcome = 'released'")),
+        lambda: outputs["review/withheld_orders"].replace(orders.where("outcome != 'released'")),
+    )
+    return orders
 
 
 def pending_if_unmatched(
@@ -62,5 +88,6 @@ def pending_if_unmatched(
     outputs = Outputs.at(spark, output_dir)
     settled = settle_status(order_totals(spark, input_dir, thresholds), order_headers(Inputs(spark, input_dir)))
     statuses = outputs["orders/status"].replace(settled)
-    queue_order_notices(statuses.where("unmatched").withColumn("cause", F.lit("nothing_matched")), outputs)
+    cause = "nothing_matched"
+    queue_order_notices(statuses.where("unmatched").withColumn("cause", F.lit(cause)), [cause], outputs)
     return statuses

@@ -65,13 +65,17 @@ INPUTS = {
         ("decision_id",),
     ),
     "text_variants": InputTable("kind string, variant string, standard string", ("kind", "variant")),
+    "dictated_lines": InputTable("doc_id bigint, row_pos int, sub_pos int, catalog_id bigint, name string", LINE_KEY),
+    "char_readings": InputTable("symbol string, reading string", ("symbol", "reading")),
 }
 
 # These are maintained rather than delivered, and never repeat a row.
-MAINTAINED_INPUTS = frozenset({"catalog_rows", "catalog_files", "text_variants"})
+MAINTAINED_INPUTS = frozenset({"catalog_rows", "catalog_files", "text_variants", "char_readings"})
 
 LINES = f"doc_id bigint, row_pos int, sub_pos int, idx int, {TYPED_CELLS}"
 MATCH = "original_input string, matched_name string, product_id string, match_score double, needs_review boolean"
 HEADER = "customer_name string, order_date string, status string"
 ORDER_ITEM = "product_id string, matched_name string, original_input string, quantity double, match_score double"
 ORDER = f"prices double, {HEADER}, items array<struct<{ORDER_ITEM}>>"
+REVIEWED_ITEM = "idx int, product_id string, matched_name string, original_input string, quantity double"
+REVIEWED_ORDER = f"prices double, {HEADER}, items array<struct<{REVIEWED_ITEM}>>"

@@ -1,16 +1,19 @@
 """Files for other systems: orders as JSON, accepted items as CSV, and any stage as plain text columns."""
 
+import uuid
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.text import empty_to_null
-from orderloom.operators.orders import assemble_in_parts, repeat_per_row
 from orderloom.operators.skew import block_of
 from orderloom.schemas import ORDER
-from orderloom.sinks.table import Table
+from orderloom.sinks.files import exists, history_of, move
+from orderloom.sinks.outputs import Outputs
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -26,96 +29,104 @@ _CSV_DIALECT = {
 
 
 @dataclass(frozen=True)
-class OrdersJson:
-    """UTF-8 JSON Lines, one object per order. Null fields are written as null, never left out.
+class _Export:
+    """A folder that holds each row once, so that anyone can simply read all of it.
 
-    No task or reader could hold an order of any length, so one with more than ``items_per_object``
-    items is written as several objects that differ only in ``part`` and ``items``.
+    Files are written elsewhere and moved in when they are complete. An earlier export moves to the
+    folder's history. A stream instead adds one subfolder per batch, once.
     """
 
+    FOLDER: ClassVar[str]
+
     spark: SparkSession
     path: str
-    items_per_object: int = 2_000_000
 
-    SCHEMA = f"doc_id bigint, file_stem string, part int, parts int, {ORDER}"
+    @classmethod
+    def under(cls, outputs: Outputs, **settings: str) -> Self:
+        """The export in its usual place within an output folder."""
+        return cls(outputs.spark, outputs.path(f"exports/{cls.FOLDER}"), **settings)
 
-    @property
-    def table(self) -> Table:
-        """The stored lines."""
-        return Table(self.spark, self.path, "order_json string", format="text")
+    def _publish(self, writer: DataFrameWriter, batch_id: int | None = None) -> None:
+        target = self.path if batch_id is None else f"{self.path}/batch={batch_id}"
+        is_taken = exists(self.spark, target)
+        if is_taken and batch_id is not None:
+            return
+        aside = f"{history_of(self.path)}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        writer.save(f"{aside}-unfinished")
+        if is_taken:
+            move(self.spark, target, f"{aside}-replaced")
+        move(self.spark, f"{aside}-unfinished", target)
 
-    def write(self, documents: DataFrame, items: DataFrame) -> None:
-        """Replace the export by one order for each of ``documents``, which carry a header and a ``file_stem``.
 
-        A document without ``items`` is an order with a total of 0. The items are read twice.
-        """
-        orders = repeat_per_row(documents, assemble_in_parts(items, self.items_per_object), having_rows=items)
-        orders = orders.fillna({"part": 1, "parts": 1, "prices": 0.0})
-        text = F.to_json(F.struct(*StructType.fromDDL(self.SCHEMA).names), {"ignoreNullFields": "false"})
-        self.table.replace(orders.withColumn("items", F.coalesce("items", F.array())).select(text.alias("order_json")))
+@dataclass(frozen=True)
+class OrdersJson(_Export):
+    """UTF-8 JSON Lines, one object per order. Null fields are written as null, never left out.
+
+    An order is never cut up. One that does not fit a Spark row, at most 2 GB, fails the export.
+    """
+
+    FOLDER = "orders_json"
+
+    schema: str = f"doc_id bigint, file_stem string, mode string, {ORDER}"
+
+    def write(self, orders: DataFrame, batch_id: int | None = None) -> None:
+        """Replace the export by these nested orders, or add them as a stream's batch."""
+        text = F.to_json(F.struct(*StructType.fromDDL(self.schema).names), {"ignoreNullFields": "false"})
+        self._publish(orders.select(text).write.format("text"), batch_id)
 
     def read(self) -> DataFrame:
         """The exported orders, each with the ``order_json`` that it was read from."""
-        parsed = self.table.read().select(F.from_json("order_json", self.SCHEMA).alias("order"), "order_json")
-        return parsed.select("order.*", "order_json")
+        lines = self.spark.read.text(self.path).select(F.col("value").alias("order_json"))
+        return lines.withColumn("order", F.from_json("order_json", self.schema)).select("order.*", "order_json")
 
 
 @dataclass(frozen=True)
-class MatchedCsv:
+class MatchedCsv(_Export):
     """Accepted items as CSV with a title line and the byte-order mark that spreadsheets expect."""
 
-    spark: SparkSession
-    path: str
-
+    FOLDER = "matched_csv"
     TEXT_COLUMNS = ("product_id", "matched_name", "original_input")
+    SCHEMA = (
+        "product_id string, matched_name string, original_input string, "
+        "quantity double, match_score double, idx int, doc_id bigint"
+    )
 
-    @property
-    def table(self) -> Table:
-        """The stored files. Spark cannot write a byte-order mark, so the first title carries it."""
-        schema = (
-            f"`{BYTE_ORDER_MARK}product_id` string, matched_name string, original_input string, "
-            "quantity double, match_score double, idx int, doc_id bigint"
-        )
-        return Table(self.spark, self.path, schema, format="csv", options=_CSV_DIALECT)
-
-    def write(self, items: DataFrame) -> None:
-        """Replace the export by the accepted ones of the routed ``items``, which are read twice.
+    def write(self, accepted: DataFrame, batch_id: int | None = None) -> None:
+        """Replace the export by these items, which are read twice, or add them as a stream's batch.
 
         A document's items stand together in ``idx`` order. Files are cut by range, so a very long
         document runs on into the next files instead of filling one task.
         """
-        self.table.replace(
-            items.where("route = 'matched'")
+        rows = (
+            accepted.select(*StructType.fromDDL(self.SCHEMA).names)
             .withColumns({column: empty_to_null(column) for column in self.TEXT_COLUMNS})
+            # Spark cannot write a byte-order mark, so the first title carries it.
             .withColumnRenamed("product_id", f"{BYTE_ORDER_MARK}product_id")
             .repartitionByRange("doc_id", block_of("idx"))
             .sortWithinPartitions("doc_id", "idx")
         )
+        self._publish(rows.write.format("csv").options(**_CSV_DIALECT), batch_id)
 
     def read(self) -> DataFrame:
         """The exported items. Empty text comes back as null."""
-        return self.table.read().withColumnRenamed(f"{BYTE_ORDER_MARK}product_id", "product_id")
+        return self.spark.read.schema(self.SCHEMA).options(**_CSV_DIALECT).csv(self.path).drop("batch")
 
 
 @dataclass(frozen=True)
-class TextStage:
+class TextStage(_Export):
     """A flat stage kept as Parquet with every column as text, for consumers that take no types."""
 
-    spark: SparkSession
-    path: str
-    schema: str
+    FOLDER = "lines_as_text"
 
-    @property
-    def table(self) -> Table:
-        """The stored text columns."""
-        names = StructType.fromDDL(self.schema).names
-        return Table(self.spark, self.path, ", ".join(f"`{name}` string" for name in names))
+    schema: str
 
     def write(self, rows: DataFrame) -> None:
         """Replace the stage. Null stays null, and a double is written so that it reads back the same."""
-        self.table.replace(rows.select(*(F.col(name).cast("string") for name in self.table.columns)))
+        texts = rows.select(*(F.col(name).cast("string") for name in StructType.fromDDL(self.schema).names))
+        self._publish(texts.write.format("parquet"))
 
     def read(self) -> DataFrame:
         """The stage in its declared types."""
         fields = StructType.fromDDL(self.schema)
-        return self.table.read().select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        texts = self.spark.read.schema(", ".join(f"`{name}` string" for name in fields.names)).parquet(self.path)
+        return texts.select(*(F.col(field.name).cast(field.dataType) for field in fields))

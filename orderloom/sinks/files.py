@@ -1,4 +1,6 @@
-"""Looking at paths through the file systems that Spark itself is configured with."""
+"""Working with paths through the file systems that Spark itself is configured with."""
+
+import posixpath
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +20,29 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in order."""
     file_system, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def history_of(path: str) -> str:
+    """Where the earlier contents of a table or export are kept: beside it, in a folder that Spark does not read."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, "_history", name)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is free, on the same file system."""
+    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

@@ -1,4 +1,9 @@
-"""Notices for the people who review doubtful items and orders. Queueing one twice leaves one."""
+"""Notices for the people who review doubtful items and orders.
+
+Queueing a notice twice leaves one, and a notice that no longer applies is withdrawn.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +13,7 @@ from orderloom.sinks.outputs import Outputs
 
 
 def queue_item_notices(items: DataFrame, headers: DataFrame, outputs: Outputs) -> DataFrame:
-    """Queue a notice for each routed item that goes to review, and return the whole queue."""
+    """Have the queue hold a notice for each routed item that goes to review, and return it."""
     message = F.concat_ws(
         " ",
         F.format_string("Order %s, item %s needs review.", "doc_id", "idx"),
@@ -16,10 +21,10 @@ def queue_item_notices(items: DataFrame, headers: DataFrame, outputs: Outputs) -
         F.concat(F.lit("Closest product: "), "matched_name", F.format_string(" (score %.2f).", "match_score")),
     )
     doubtful = attach(items.where("route = 'review'"), headers.select("doc_id", "customer_name"), ["doc_id"])
-    return outputs["review/item_notices"].insert_missing(doubtful.withColumn("message", message))
+    return outputs["review/item_notices"].sync(doubtful.withColumn("message", message))
 
 
-def queue_order_notices(orders: DataFrame, outputs: Outputs) -> DataFrame:
-    """Queue a notice for each ``doc_id, cause``, and return the whole queue."""
+def queue_order_notices(orders: DataFrame, causes: Sequence[str], outputs: Outputs) -> DataFrame:
+    """Make these rows of ``doc_id, cause`` the queue's notices for ``causes``, and return the whole queue."""
     message = F.format_string("Order %s needs review: %s.", "doc_id", F.translate("cause", "_", " "))
-    return outputs["review/order_notices"].insert_missing(orders.withColumn("message", message))
+    return outputs["review/order_notices"].sync(orders.withColumn("message", message), F.col("cause").isin(*causes))

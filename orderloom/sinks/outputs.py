@@ -4,7 +4,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from orderloom.schemas import HEADER, INPUTS, ITEM_KEY, LINE_KEY, LINES, MATCH, ORDER, ORDER_ITEM, TYPED_CELLS
+from orderloom.schemas import (
+    HEADER,
+    INPUTS,
+    ITEM_KEY,
+    LINE_KEY,
+    LINES,
+    MATCH,
+    ORDER,
+    ORDER_ITEM,
+    REVIEWED_ITEM,
+    TYPED_CELLS,
+)
 from orderloom.sinks.table import Table
 from orderloom.workspace import new_folder
 
@@ -30,19 +41,19 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
         "upload_day date, upload_hour int, outcome string, doc_count bigint, total_bytes bigint",
         ("upload_day", "upload_hour", "outcome"),
     ),
-    "extract/pages": (f"{INPUTS['ocr_pages'].schema}, {_FAILURE}", _DOCUMENT),
-    "extract/fragments": (f"{INPUTS['text_lines'].schema}, {_FAILURE}", _DOCUMENT),
+    "extract/pages": (INPUTS["ocr_pages"].schema, _DOCUMENT),
+    "extract/fragments": (INPUTS["text_lines"].schema, _DOCUMENT),
     "extract/text_lines": INPUTS["text_lines"],
-    "extract/raw_rows": INPUTS["raw_rows"],
+    "extract/raw_rows": (INPUTS["raw_rows"].schema, _DOCUMENT),
     "extract/raw_headers": INPUTS["raw_headers"],
     "extract/header_fields": ("doc_id bigint, field string, field_value string, save_no int", ("doc_id", "field")),
     "extract/seen_pages": ("doc_id bigint, page_no int, page_count int, row_count int", ("doc_id", "page_no")),
-    "extract/waiting_rows": INPUTS["raw_rows"],
+    "extract/seen_rows": INPUTS["raw_rows"],
     "extract/page_status": (
         "doc_id bigint, pages_seen int, pages_expected int, complete boolean, row_count bigint",
         _DOCUMENT,
     ),
-    "transform/lines": (f"{_ITEM}, mode string, catalog_id bigint, {TYPED_CELLS}", ITEM_KEY),
+    "transform/lines": (f"{_ITEM}, mode string, source string, catalog_id bigint, {TYPED_CELLS}", ITEM_KEY),
     "transform/table_lines": (f"{LINES}, row_class string", LINE_KEY),
     "transform/passed_lines": (f"{LINES}, row_class string", LINE_KEY),
     "transform/text_lines": (_TEXT_LINE, ITEM_KEY),
@@ -53,7 +64,8 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "model/completions": (f"prompt string, reply string, {_FAILURE}, replied_at timestamp", ("prompt",)),
     "model/replies": INPUTS["model_replies"],
     "match/lines": (f"{_LINE}, {MATCH}", LINE_KEY),
-    "match/items": (f"{_ROUTED_ITEM}, price double", ITEM_KEY),
+    "match/items": (f"{_ROUTED_ITEM}, price double, source string", ITEM_KEY),
+    "match/items_by_edition": (f"{_ITEM}, file_id bigint, price double, quantity double, {MATCH}, route string", ITEM_KEY),
     "match/names": (
         "catalog_id bigint, name string, matched_name string, product_id string, catalog_pos bigint, score double",
         ("catalog_id", "name"),
@@ -64,8 +76,13 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
         _DOCUMENT,
     ),
     "orders/heads": (f"doc_id bigint, {HEADER}, prices double, first_load int, last_load int", _DOCUMENT),
-    # An item is identified by doc_id and idx, but an order's items are always replaced together.
-    "orders/items": (f"{_ITEM}, {ORDER_ITEM}, price double", _DOCUMENT),
+    "orders/items": (f"{_ITEM}, {ORDER_ITEM}, price double", ITEM_KEY),
+    "orders/outcomes": (f"doc_id bigint, outcome string, {HEADER}, item_count bigint, review_count bigint", _DOCUMENT),
+    "orders/reviewed": (
+        f"doc_id bigint, outcome string, {HEADER}, prices double, open_count bigint, dropped_count bigint, "
+        f"items array<struct<{REVIEWED_ITEM}>>",
+        _DOCUMENT,
+    ),
     "orders/accepted_items": (_ROUTED_ITEM, ITEM_KEY),
     "orders/totals": (f"doc_id bigint, prices double, {_COUNTS}", _DOCUMENT),
     "orders/status": ("doc_id bigint, header_status string, unmatched boolean, status string", _DOCUMENT),
@@ -81,6 +98,7 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
         ITEM_KEY,
     ),
     "review/order_notices": ("doc_id bigint, cause string, message string", ("doc_id", "cause")),
+    "review/withheld_orders": ("doc_id bigint, outcome string, open_count bigint, dropped_count bigint", _DOCUMENT),
     "review/item_states": (
         f"{_ITEM}, state string, product_id string, quantity double, decision_id bigint, "
         "route string, matched_id string, ordered_quantity double",
@@ -99,12 +117,17 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "learned/confusions": ("seen string, meant string", ()),
     "learned/unit_prices": ("clue bigint, log_price double, weight double", ()),
     "rejects/uploads": ("doc_id bigint, path string, content_type string, reason string", _DOCUMENT),
+    "rejects/unrecognised_uploads": ("doc_id bigint, path string, reason string", _DOCUMENT),
+    "rejects/unreadable_photos": (f"doc_id bigint, line_pos int, {_FAILURE}", _DOCUMENT),
+    "rejects/unreadable_pdfs": (f"doc_id bigint, page_no int, {_FAILURE}", _DOCUMENT),
+    "rejects/tables": ("doc_id bigint, page_no int, table_no int, reason string", ("doc_id", "page_no", "table_no")),
     "rejects/rows": (_REJECTED_ROW, LINE_KEY),
     "rejects/table_rows": (_REJECTED_ROW, LINE_KEY),
     "rejects/quarantine": (_REJECTED_ROW, LINE_KEY),
     "rejects/other_widths": ("doc_id bigint, row_pos int, reason string, cells array<string>", ("doc_id", "row_pos")),
     "rejects/unrepaired_rows": (f"{_LINE}, row_class string, cells array<string>", LINE_KEY),
     "rejects/unparsed_documents": ("doc_id bigint, reply_count bigint", _DOCUMENT),
+    "rejects/unanswered_headers": ("doc_id bigint", _DOCUMENT),
     "rejects/decisions": (f"{INPUTS['review_decisions'].schema}, reason string", ("decision_id",)),
     "rejects/catalog_files": ("file_id bigint, catalog_id bigint, file_name string, reason string", ("file_id",)),
 }

@@ -1,49 +1,55 @@
-"""A folder of files that can be replaced, appended to and upserted with plain Spark writes.
+"""A folder of Parquet files that can be replaced, appended to and upserted with plain Spark writes.
 
-Each write goes to a new subfolder, ``version=000007-upsert``, that counts once Spark has marked it
+Each write goes to a new subfolder, ``version=00000007-upsert``, that counts once Spark has marked it
 with ``_SUCCESS``. Nothing is rewritten or removed: a job that dies leaves the table as it was, a
 table can be rebuilt from itself, and an upsert costs only the rows it brings.
 """
 
-import posixpath
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import re
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.operators.skew import attach
-from orderloom.sinks.files import glob
+from orderloom.operators.skew import Restriction, attach, sort_evenly
+from orderloom.sinks.files import glob, history_of, move
+from orderloom.workspace import materialize
 
-# Reading pays for every upsert since the last full version, so they are folded in now and then.
-UPSERTS_BEFORE_COMPACTION = 50
+# This many versions of one tier are merged into one of the next, so a row is rewritten only a few times.
+VERSIONS_PER_MERGE = 16
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 
 
-def _kind(version: str) -> str:
-    return version.split("-")[1]
+class _Version(NamedTuple):
+    """A subfolder, which stands for all writes from number ``since`` up to its own."""
 
+    name: str
+    number: int
+    kind: str
+    tier: int
+    since: int
 
-def _fingerprint(rows: DataFrame) -> tuple:
-    return tuple(rows.selectExpr("count(*)", "sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(38)))").first())
+    @classmethod
+    def named(cls, name: str) -> "_Version":
+        number, kind, tier, since = re.match(r"version=(\d+)-([a-z]+)(?:-tier(\d+)since(\d+))?", name).groups()
+        return cls(name, int(number), kind, int(tier or 0), 0 if kind == _FULL else int(since or number))
 
 
 @dataclass(frozen=True)
 class Table:
     """A table with a declared ``schema`` and one writer at a time. Writes keep only its columns.
 
-    ``key`` names the columns by which ``upsert`` and ``insert_missing`` recognise rows. A write
-    with a ``batch_id`` happens once, however often a restarted stream repeats it.
+    ``key`` names the columns by which rows are recognised. A write with a ``batch_id`` happens once,
+    however often a restarted stream repeats it.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: tuple[str, ...] = ()
-    format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -52,32 +58,26 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the current content. Any others may be cleared away."""
-        return [f"{self.path}/{version}" for version in self._current()]
+        return [f"{self.path}/{version.name}" for version in self._current()]
 
-    def read(self) -> DataFrame:
-        """The current content, unaffected by later writes; empty before the first."""
+    def read(self, only: Restriction | None = None) -> DataFrame:
+        """The current content, or ``only`` that of some keys; empty before the first write.
+
+        The result is unaffected by later writes, until the table is replaced or merged a second time.
+        """
         versions = self._current()
         if not versions:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self._scan(versions)
-        if upserts := [version for version in versions[1:] if _kind(version) == _UPSERT]:
-            newest = self._scan(upserts).groupBy(*self.key).agg(F.max("version").alias("newest"))
-            rows = attach(rows, newest, self.key).where("newest IS NULL OR version >= newest")
-        return rows.drop("version", "newest")
-
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Make ``rows`` the whole content and return it as stored.
+        return self._present(self._resolve(versions, only))
 
-        Outside a stream, a rerun first compares checksums and stores nothing if nothing has changed.
-        """
-        is_rerun = batch_id is None and self._current()
-        if is_rerun and _fingerprint(rows.select(*self.columns)) == _fingerprint(self.read()):
-            return self.read()
-        return self._write(rows, _FULL, batch_id)
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content and return it as stored."""
+        self._retire_superseded()
+        return self._write(rows.select(*self.columns), _FULL)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows, and return them as stored."""
-        return self._write(rows, _APPEND, batch_id)
+        return self._write(rows.select(*self.columns), _APPEND, batch_id)
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not there yet, and return the whole content."""
@@ -88,37 +88,76 @@ class Table:
         """Those of ``rows`` whose key is not in the table."""
         return attach(rows, self.read().select(*self.key), self.key, "left_anti") if self._current() else rows
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Let ``rows`` take the place of all stored rows with one of their keys, and return them as stored."""
-        written = self._write(rows, _UPSERT, batch_id)
-        if sum(_kind(version) == _UPSERT for version in self._current()) >= UPSERTS_BEFORE_COMPACTION:
-            self.compact()
-        return written
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, removed: DataFrame | None = None) -> DataFrame:
+        """Let ``rows`` take the place of all stored rows with their keys or those of ``removed``; return them."""
+        changes = rows.select(*self.columns)
+        if removed is not None:
+            changes = changes.unionByName(removed.selectExpr(*self.key, "true AS _removed"), allowMissingColumns=True)
+        return self._write(changes, _UPSERT, batch_id)
+
+    def sync(self, rows: DataFrame, scope: Column | str = "true") -> DataFrame:
+        """Make ``rows``, one per key, the stored rows within ``scope`` by writing what differs; return all rows."""
+        if not self._current():
+            return self.replace(rows)
+        rows, stored = materialize(rows.select(*self.columns)), self.read().where(scope)
+        stale = attach(stored, rows.select(*self.key), self.key, "left_anti")
+        self.upsert(attach(rows, stored, self.columns, "left_anti"), removed=stale)
+        return self.read()
+
+    def _versions(self, marker: str = "") -> list[_Version]:
+        paths = glob(self.spark, f"{self.path}/version=*{marker}")
+        return [_Version.named(path.removesuffix(marker).rpartition("/")[2]) for path in paths]
+
+    def _current(self) -> list[_Version]:
+        current = []
+        for version in reversed(self._versions("/_SUCCESS")):
+            if not current or version.number < current[0].since:
+                current.insert(0, version)
+        return current
 
-    def compact(self) -> None:
-        """Store the current content as one version."""
-        self._write(self.read(), _FULL)
+    def _resolve(self, versions: list[_Version], only: Restriction | None = None) -> DataFrame:
+        """The rows of these versions that no later upsert among them overrides, marks of removal included."""
 
-    def _committed(self) -> list[str]:
-        return [marker.split("/")[-2] for marker in glob(self.spark, f"{self.path}/version=*/_SUCCESS")]
+        def scan(some: list[_Version]) -> DataFrame:
+            reader = self.spark.read.schema(f"{self.schema}, _removed boolean, version string")
+            rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{version.name}" for version in some))
+            return only(rows) if only else rows
 
-    def _current(self) -> list[str]:
-        committed = self._committed()
-        return committed[max((at for at, version in enumerate(committed) if _kind(version) == _FULL), default=0) :]
+        rows = scan(versions)
+        if upserts := [version for version in versions[1:] if version.kind == _UPSERT]:
+            newest = scan(upserts).groupBy(*self.key).agg(F.max("version").alias("newest"))
+            rows = attach(rows, newest, self.key).where("newest IS NULL OR version >= newest")
+        return rows.drop("version", "newest")
 
-    def _scan(self, versions: list[str]) -> DataFrame:
-        reader = self.spark.read.format(self.format).options(basePath=self.path, **self.options)
-        return reader.schema(f"{self.schema}, version string").load([f"{self.path}/{name}" for name in versions])
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where("_removed IS NULL").drop("_removed")
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int | None = None) -> DataFrame:
-        label = kind if batch_id is None else f"{kind}-batch{batch_id}"
-        if batch_id is not None and (done := [version for version in self._committed() if version.endswith(label)]):
-            return self._scan(done).drop("version")
+    def _write(self, rows: DataFrame, label: str, batch_id: int | None = None) -> DataFrame:
+        if batch_id is not None:
+            label = f"{label}-batch{batch_id}"
+            if done := [version for version in self._versions("/_SUCCESS") if version.name.endswith(label)]:
+                return self._present(self._resolve(done))
         # Abandoned attempts keep their numbers, so they are never written into again.
-        taken = [posixpath.basename(folder) for folder in glob(self.spark, f"{self.path}/version=*")]
-        number = int(taken[-1].removeprefix("version=").split("-")[0]) + 1 if taken else 1
-        writer = rows.select(*self.columns).write.format(self.format).options(**self.options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        version = f"version={number:08d}-{label}"
-        writer.save(f"{self.path}/{version}")
-        return self._scan([version]).drop("version")
+        number = max((version.number for version in self._versions()), default=0) + 1
+        version = _Version.named(f"version={number:08d}-{label}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{version.name}")
+        self._merge_newest()
+        return self._present(self._resolve([version]))
+
+    def _merge_newest(self) -> None:
+        """Merged rows are sorted by key, so that a read of a few keys can skip most of them."""
+        newest = self._current()[-VERSIONS_PER_MERGE:]
+        if len(newest) == VERSIONS_PER_MERGE and len({(version.kind, version.tier) for version in newest}) == 1:
+            first, rows = newest[0], self._resolve(newest)
+            if not first.tier:
+                self._retire_superseded()
+            in_order = sort_evenly(rows, *(self.key or self.columns[:1]))
+            self._write(in_order, f"{first.kind}-tier{first.tier + 1}since{first.since}")
+
+    def _retire_superseded(self) -> None:
+        """Move the versions that no longer count to the table's history, which keeps its listing short."""
+        current = self._current()
+        for version in self._versions():
+            if current and version not in current and version.number < current[-1].number:
+                move(self.spark, f"{self.path}/{version.name}", f"{history_of(self.path)}/{version.name}")

@@ -1,15 +1,26 @@
-"""A folder of document files as a table."""
+"""A folder of document files as a table.
+
+Spark's own file source passes over files of zero bytes, and over names that start with a dot or an
+underscore, as those of many cameras do. Every upload must be reported, so tasks list and read the files.
+"""
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from itertools import batched
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.paths import file_extension, file_name, file_stem
+from orderloom.functions.paths import file_extension, file_stem
+from orderloom.operators.skew import spread
 from orderloom.sinks.files import qualified
+from orderloom.workspace import materialize
+
+NAMES_PER_BATCH = 10_000
+FILES_PER_BATCH = 8
 
 
 def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
@@ -17,32 +28,63 @@ def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path.removeprefix("file:")))
 
 
-def _empty_files(folders: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in folders:
-        for folder in batch["folder"]:
-            storage, path = arrow_location(folder)
-            entries = storage.get_file_info(fs.FileSelector(path))
-            names = [entry.base_name for entry in entries if entry.is_file and entry.size == 0]
-            yield pd.DataFrame({"path": [f"{folder}/{name}" for name in names if name[0] not in "._"]}, dtype=object)
+def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    return (name for batch in batches for name in batch["name"].to_pylist())
 
 
-def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file in ``folder``: ``doc_id, path, extension, size_bytes, checksum, content``.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``name``, relative to ``folder``, of every file in it at any depth.
+
+    Subfolders are listed in parallel, but each of them by one task. Keep many millions of files in
+    subfolders, or give ``read_documents`` a manifest such as a bucket's inventory.
+    """
+    root = qualified(spark, folder)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, path = arrow_location(root)
+        for prefix in _names(batches):
+            for entries in batched(storage.get_file_info(fs.FileSelector(f"{path}/{prefix}")), NAMES_PER_BATCH):
+                names = [prefix + entry.base_name + "/" * (entry.type == fs.FileType.Directory) for entry in entries]
+                yield pa.record_batch({"name": names})
+
+    is_folder = F.col("name").endswith("/")
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("name")), []
+    while True:
+        levels.append(materialize(folders.mapInArrow(list_folders, "name string")))
+        if levels[-1].where(is_folder).isEmpty():
+            return reduce(DataFrame.union, levels).where(~is_folder)
+        folders = spread(levels[-1].where(is_folder), "name")
+
 
-    A file named by a number has that ``doc_id``; any other gets a hash of its name. Spark's file
-    source passes over files of zero bytes, but a blank upload must still be reported, so an
-    executor lists those separately.
+def read_documents(manifest: DataFrame, folder: str) -> DataFrame:
+    """For each ``name`` under ``folder``: ``doc_id, path, extension, size_bytes, checksum, content``.
+
+    A file named by a number has that ``doc_id``; any other gets a hash of its name.
     """
-    filled = spark.read.format("binaryFile").load(folder).select("path", "content")
-    listing = spark.range(1, numPartitions=1).select(F.lit(qualified(spark, folder)).alias("folder"))
-    empty = listing.mapInPandas(_empty_files, "path string").withColumn("content", F.lit(b""))
-    stem = file_stem("path")
-    number = F.when(stem.rlike(r"\A-?\d+\z"), stem.try_cast("bigint"))
-    return filled.union(empty).select(
-        F.coalesce(number, F.xxhash64(file_name("path"))).alias("doc_id"),
-        "path",
-        file_extension("path").alias("extension"),
+    root = qualified(manifest.sparkSession, folder)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, path = arrow_location(root)
+
+        def content_of(name: str) -> bytes:
+            with storage.open_input_file(f"{path}/{name}") as file:
+                return file.read()
+
+        for names in batched(_names(batches), FILES_PER_BATCH):
+            yield pa.record_batch({"name": names, "content": [content_of(name) for name in names]})
+
+    files = spread(manifest.select("name"), "name").mapInArrow(read_files, "name string, content binary")
+    stem = file_stem("name")
+    return files.select(
+        F.coalesce(F.when(stem.rlike(r"\A-?\d+\z"), stem.try_cast("bigint")), F.xxhash64("name")).alias("doc_id"),
+        F.concat(F.lit(f"{root}/"), "name").alias("path"),
+        file_extension("name").alias("extension"),
         F.length("content").cast("bigint").alias("size_bytes"),
         F.sha2("content", 256).alias("checksum"),
         "content",
     )
+
+
+def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_documents`` for every file in ``folder`` and its subfolders."""
+    return read_documents(list_files(spark, folder), folder)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.schemas import INPUTS
 from orderloom.sinks.outputs import Outputs
-from orderloom.workspace import materialize
+from orderloom.workspace import materialize, short_lived_scratch
 
 
 def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -53,13 +53,15 @@ class Landing:
     ) -> StreamingQuery:
         """Call ``handle(rows, batch_id)`` on each batch of ``changes``, keeping progress in ``outputs``.
 
-        After a stop the last batch may be handled again, with the same ``batch_id``.
+        After a stop the last batch may be handled again, with the same ``batch_id``. The scratch
+        tables that a batch makes are deleted when it ends.
         """
 
         def handle_saved(batch: DataFrame, batch_id: int) -> None:
             # Saving the batch updates the stream's state exactly once, however often ``handle``
             # reads it. It also moves the rows to a session in which adaptive execution is on.
-            handle(materialize(batch, self.spark), batch_id)
+            with short_lived_scratch(self.spark):
+                handle(materialize(batch, self.spark), batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.pages import grid_rows, with_grids
-from orderloom.operators.skew import attach
+from orderloom.operators.pages import broken_grids, grid_rows, with_grids
+from orderloom.operators.skew import attach, restrict_to
 from orderloom.sinks.outputs import Outputs
 from orderloom.streaming.landing import Landing, first_deliveries
+from orderloom.workspace import side_by_side
 
 
 def page_status(pages: DataFrame) -> DataFrame:
@@ -30,18 +31,24 @@ def stream_page_assembly(landing: Landing, outputs: Outputs) -> StreamingQuery:
     """Release a document's rows to ``extract/raw_rows`` once all its pages are in.
 
     Rows wait in a table rather than in per-document state, so a document of any size is spread
-    over tasks and can wait for any time. ``extract/page_status`` shows where each one stands.
+    over tasks and can wait for any time. ``extract/page_status`` shows where each one stands. If a
+    later page shows that a document is longer after all, its rows are taken back. A batch reads and
+    writes only the rows of the documents that it brings pages for.
     """
-    seen, status = outputs["extract/seen_pages"], outputs["extract/page_status"]
-    waiting, released = outputs["extract/waiting_rows"], outputs["extract/raw_rows"]
+    seen_pages, seen_rows = outputs["extract/seen_pages"], outputs["extract/seen_rows"]
+    status, released = outputs["extract/page_status"], outputs["extract/raw_rows"]
 
     def assemble(pages: DataFrame, batch_id: int) -> None:
-        touched = seen.append(pages, batch_id).select("doc_id").distinct()
-        changed = status.upsert(page_status(attach(seen.read(), touched, ["doc_id"], "left_semi")), batch_id)
-        complete, rows = changed.where("complete").select("doc_id"), waiting.read().union(grid_rows(pages))
-        # Rows leave the waiting table last, so a batch that is repeated still finds them there.
-        released.append(attach(rows, complete, ["doc_id"], "left_semi"), batch_id)
-        waiting.replace(attach(rows, complete, ["doc_id"], "left_anti"), batch_id)
+        touched, *_ = side_by_side(
+            outputs.spark,
+            lambda: restrict_to(pages, "doc_id"),
+            lambda: seen_pages.append(pages, batch_id),
+            lambda: seen_rows.append(grid_rows(pages), batch_id),
+            lambda: outputs["rejects/tables"].append(broken_grids(pages), batch_id),
+        )
+        changed = status.upsert(page_status(seen_pages.read(only=touched)), batch_id)
+        rows = attach(seen_rows.read(only=touched), changed.where("complete").select("doc_id"), ["doc_id"], "left_semi")
+        released.upsert(rows, batch_id, removed=changed.where("NOT complete"))
 
     parsed = with_grids(first_deliveries(landing.deliveries("ocr_pages").drop("texts"), ["doc_id", "page_no"]))
     pages = parsed.selectExpr("doc_id", "page_no", "page_count", "size(flatten(grids)) AS row_count", "grids")

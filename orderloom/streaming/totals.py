@@ -8,7 +8,7 @@ from orderloom.functions.numbers import steady_sum
 from orderloom.operators.lines import type_cells
 from orderloom.operators.matching import DEFAULT_THRESHOLDS, Thresholds, match_lines, route_items
 from orderloom.operators.orders import order_totals
-from orderloom.operators.skew import attach
+from orderloom.operators.skew import restrict_to
 from orderloom.schemas import LINE_KEY
 from orderloom.sinks.outputs import Outputs
 from orderloom.sources.inputs import Inputs
@@ -22,10 +22,8 @@ def stream_order_totals(
     totals = outputs["orders/totals"]
 
     def add_lines(lines: DataFrame, batch_id: int) -> None:
-        in_use = lines.select("catalog_id").distinct()
-        catalogs = attach(inputs.read("catalog_rows"), in_use, ["catalog_id"], "left_semi")
-        added = order_totals(route_items(match_lines(lines, catalogs, thresholds), thresholds))
-        earlier = totals.read().join(lines.select("doc_id").distinct(), "doc_id", "left_semi")
+        added = order_totals(route_items(match_lines(lines, inputs.read("catalog_rows"), thresholds), thresholds))
+        earlier = totals.read(only=restrict_to(lines, "doc_id"))
         counts = [F.sum(column).alias(column) for column in totals.columns if column.endswith("_count")]
         prices = F.expr(steady_sum("prices")).alias("prices")
         totals.upsert(added.unionByName(earlier).groupBy("doc_id").agg(prices, *counts), batch_id)

@@ -9,7 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.dates import utc_day, utc_hour
 from orderloom.operators.intake import classify_uploads, without_content
 from orderloom.operators.matching import DEFAULT_THRESHOLDS, MATCHED, REVIEW, Thresholds
-from orderloom.plans.documents import run_stages
+from orderloom.operators.orders import HEADER_FIELDS
+from orderloom.operators.skew import restrict_to
+from orderloom.plans.documents import export_accepted, export_orders, run_stages, unrecognised_uploads
+from orderloom.sinks.exports import MatchedCsv, OrdersJson
 from orderloom.sinks.outputs import Outputs
 from orderloom.sources.inputs import Inputs
 from orderloom.streaming.landing import Landing, first_deliveries
@@ -20,10 +23,11 @@ def _new_uploads(landing: Landing) -> DataFrame:
     return classify_uploads(first_deliveries(without_content(landing.deliveries("uploads")), ["doc_id"]))
 
 
-def _near(uploads: DataFrame, inputs: Inputs) -> Inputs:
-    """The inputs with recognised text narrowed to the uploads' range of ids, which lets scans skip old files."""
-    in_range = F.col("doc_id").between(*uploads.select(F.min("doc_id"), F.max("doc_id")).first())
-    return inputs.using(**{name: inputs.deliveries(name).where(in_range) for name in ("ocr_pages", "text_lines")})
+def _needed_for(uploads: DataFrame, inputs: Inputs) -> Inputs:
+    """The inputs narrowed to the uploads' documents and catalogs, which lets scans skip other files."""
+    documents, catalogs = restrict_to(uploads, "doc_id"), restrict_to(uploads, "catalog_id")
+    restrictions = {"ocr_pages": documents, "text_lines": documents, "catalog_rows": catalogs}
+    return inputs.using(**{name: only(inputs.deliveries(name)) for name, only in restrictions.items()})
 
 
 def stream_orders(
@@ -31,20 +35,27 @@ def stream_orders(
 ) -> StreamingQuery:
     """Run the workflow on each new upload, whose recognised text must already be in ``inputs``.
 
-    Appends to ``orders/accepted_items``, ``review/items`` and the tables of refused uploads and
-    rejected rows.
+    Each batch adds its orders to the JSON export and its accepted items to the CSV export, and appends
+    to ``orders/accepted_items``, ``review/items`` and the tables of rejects.
     """
 
     def process(uploads: DataFrame, batch_id: int) -> None:
         stages = Outputs.at(outputs.spark, None)
-        items = run_stages(uploads, _near(uploads, inputs), stages, thresholds).lines
+        processed = run_stages(uploads, _needed_for(uploads, inputs), stages, thresholds)
         results = {
-            "orders/accepted_items": items.where(F.col("route") == MATCHED),
-            "review/items": items.where(F.col("route") == REVIEW),
+            "orders/accepted_items": processed.lines.where(F.col("route") == MATCHED),
+            "review/items": processed.lines.where(F.col("route") == REVIEW),
             "rejects/uploads": uploads.where("reason IS NOT NULL"),
+            "rejects/unrecognised_uploads": unrecognised_uploads(processed, uploads),
+            "rejects/tables": stages["rejects/tables"].read(),
             "rejects/rows": stages["rejects/rows"].read(),
         }
-        side_by_side(outputs.spark, *(partial(outputs[name].append, rows, batch_id) for name, rows in results.items()))
+        side_by_side(
+            outputs.spark,
+            lambda: export_orders(processed, uploads, outputs, batch_id),
+            lambda: export_accepted(processed, outputs, batch_id),
+            *(partial(outputs[name].append, rows, batch_id) for name, rows in results.items()),
+        )
 
     return landing.start("orders", _new_uploads(landing), process, outputs)
 
@@ -54,6 +65,13 @@ def streamed_items(outputs: Outputs) -> DataFrame:
     return outputs["orders/accepted_items"].read().union(outputs["review/items"].read())
 
 
+def exported_orders(outputs: Outputs) -> DataFrame:
+    """The orders in the JSON export, each with its number of ``csv_rows`` in the export of accepted items."""
+    counts = MatchedCsv.under(outputs).read().groupBy("doc_id").agg(F.count("*").alias("csv_rows"))
+    orders = OrdersJson.under(outputs).read().select("doc_id", "mode", "prices", *HEADER_FIELDS, "items")
+    return orders.join(counts, "doc_id", "left").fillna(0, ["csv_rows"])
+
+
 def stream_intake_counts(landing: Landing, outputs: Outputs) -> StreamingQuery:
     """Keep ``intake/hourly_counts`` current: uploads and bytes per UTC hour, by branch or reason for refusal."""
     counts = (

@@ -3,15 +3,21 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.sinks.files import remove
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 @functools.cache
 def _folder_of_this_process() -> tempfile.TemporaryDirectory:
@@ -30,7 +36,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    _short_lived.get([]).append(path)
+    return path
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, delete the folders that ``new_folder`` handed out within it, and no others."""
+    token = _short_lived.set(made := [])
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in made:
+            remove(spark, path)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -48,5 +68,5 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

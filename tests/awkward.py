@@ -341,6 +341,8 @@ ROWS_BY_TABLE = {
         (90_009, LOST_LINES, 0, "drop", None, None, None, NOON),
         *((90_010 + idx, MISREAD_LINES, idx, "assign", "G005010", None, None, NIGHT) for idx in (0, 1)),
     ],
+    "dictated_lines": [*[(LINES, 1, 1, CATALOG, "豆甘")] * 2, (LINES, 2, 1, None, "豆甘"), (LINES, 3, 1, CATALOG, None)],
+    "char_readings": [("豆干", "dougan")],
     "text_variants": [
         ("typo", "𩵚", "土"), ("synonym", "無關", "豆千"), ("synonym", "豆千", "豆干"), ("synonym", "空", " ")
     ],

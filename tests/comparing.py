@@ -16,6 +16,20 @@ def plan_of(frame):
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(frame):
+    """The number of rows that came out of files when the frame was collected."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(node.plan() if "Stage" in kind else node.executedPlan())
+        return sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def _same(a, b):
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-11, abs_tol=1e-9)

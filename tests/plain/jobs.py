@@ -13,7 +13,7 @@ from tests.plain.stages import Stages, result
 from tests.plain.values import date_of, is_blank, measures, score, typed, value_of
 
 ITEM_FIELDS = ("product_id", "matched_name", "original_input", "quantity", "match_score")
-NO_ITEM = dict.fromkeys([*ITEM_FIELDS, "idx", "needs_review"])
+NO_ITEM = dict.fromkeys([*ITEM_FIELDS, "idx", "needs_review", "source", "route"])
 SECOND_LOAD = datetime.datetime(2025, 4, 15, tzinfo=datetime.UTC)
 
 
@@ -149,8 +149,9 @@ class Jobs(Stages):
     @result
     def write_orders_json(self):
         for order in self.assemble_orders:
-            path = self.upload_of.get(order["doc_id"], {}).get("path")
-            yield order | dict(file_stem=path and path.split("/")[-1].split(".")[0])
+            upload = self.upload_of.get(order["doc_id"], {})
+            path = upload.get("path")
+            yield order | dict(file_stem=path and path.split("/")[-1].split(".")[0], mode=upload.get("mode"))
 
     @result
     def write_matched_csv(self):
@@ -184,7 +185,7 @@ class Jobs(Stages):
             order = dict(
                 cleaning.header_of(fields.get(doc_id, [])), doc_id=doc_id, prices=total(items.get(doc_id, []), "price")
             )
-            yield from (item | order for item in items.get(doc_id, [NO_ITEM]))
+            yield from (item | order | dict(mode=mode) for item in items.get(doc_id, [NO_ITEM]))
 
     @result
     def pdf_to_orders(self):
@@ -199,6 +200,37 @@ class Jobs(Stages):
     def process_documents(self):
         return (row for row in self.pdf_to_orders + self.image_to_orders if row["idx"] is not None)
 
+    @result
+    def stream_order_exports(self):
+        for rows in grouped(self.pdf_to_orders + self.image_to_orders, "doc_id").values():
+            items = [{field: row[field] for field in ITEM_FIELDS} for row in rows if row["idx"] is not None]
+            yield rows[0] | dict(items=items, csv_rows=count(rows, route="matched"))
+
+    @result
+    def order_outcomes(self):
+        orders = indexed(self.stream_order_exports, "doc_id")
+        for upload in self.upload_intake:
+            order = orders.get(upload["doc_id"], dict(items=[], csv_rows=0, prices=0.0))
+            items, doubtful = len(order["items"]), len(order["items"]) - order["csv_rows"]
+            row = upload | order | dict(item_count=items, review_count=doubtful, notice_count=doubtful)
+            if upload["reason"] or (upload["content"] and upload["doc_id"] not in orders):
+                yield row | dict(outcome="refused" if upload["reason"] else "unrecognised", status=None, prices=None)
+            elif doubtful == items:
+                yield row | dict(outcome="unmatched" if items else "blank", status="pending", notice_count=doubtful + 1)
+            else:
+                yield row | dict(outcome="partial" if doubtful else "accepted")
+
+    @result
+    def process_documents_by_model(self):
+        headers = indexed(self.normalize_header, "doc_id")
+        headers |= {row["doc_id"]: row for row in self.normalize_header_by_model if row["reply_id"] is not None}
+        for row in self._order_rows(self.raw_rows, cleaning.with_idx(self.clean_table_lines_by_model), "pdf"):
+            yield row | headers.get(row["doc_id"], cleaning.header_of([]))
+        answered = {row["doc_id"] for row in self.extract_json if row["task"] == "goods" and row["kind"] == "array"}
+        lines = [line | dict(source="model") for line in self.clean_text_lines_by_model]
+        lines += [line | dict(source="unrepaired") for line in self.clean_text_lines if line["doc_id"] not in answered]
+        yield from self._order_rows(self.text_lines, lines, "img")
+
     @result
     def resume_stage(self):
         from_rows = grouped(map(self.matcher.match, self._uploaded(self.clean_table_lines, "pdf", "img")), "doc_id")
@@ -278,6 +310,24 @@ class Jobs(Stages):
                 state = "confirmed" if winner["product_id"] == item["product_id"] else "corrected"
                 yield item | {key: value for key, value in winner.items() if value is not None} | dict(state=state)
 
+    @result
+    def release_reviewed_orders(self):
+        for doc_id, items in grouped(self.with_header(self.apply_review_decisions), "doc_id").items():
+            waiting, dropped = count(items, state="open"), count(items, state="dropped")
+            entries = []
+            for item in (item for item in items if item["state"] not in ("open", "dropped")):
+                entries.append({key: item[key] for key in ("idx", *ITEM_FIELDS) if key != "match_score"})
+                if item["state"] == "corrected":
+                    entries[-1]["matched_name"] = self.matcher.name_of.get((item["catalog_id"], item["product_id"]))
+            yield items[0] | dict(
+                doc_id=doc_id,
+                outcome="held" if waiting else "cancelled" if dropped == len(items) else "released",
+                prices=total([item for item in items if item["state"] != "dropped"], "price"),
+                open_count=waiting,
+                dropped_count=dropped,
+                items=entries,
+            )
+
     @result
     def assigned(self):
         return (item for item in self.apply_review_decisions if item["state"] in ("confirmed", "corrected"))
@@ -320,9 +370,26 @@ class Jobs(Stages):
                 yield rows[0] | dict(row_count=len(rows), id_count=len({row["product_id"] for row in rows} - {None}))
 
     @result
-    def upsert_catalog(self):
+    def catalog_updates(self):
         updates = [row for row in self.scan_catalog_xlsx + self.scan_catalog_csv if row["product_id"] and row["name"]]
-        winners = indexed(ordered(updates, "uploaded_at", "file_id", "catalog_pos"), "catalog_id", "product_id")
+        return ordered(updates, "uploaded_at", "file_id", "catalog_pos")
+
+    @result
+    def orders_from_catalog_files(self):
+        updates_of = grouped(self.catalog_updates, "catalog_id")
+        for doc_id, lines in grouped(self._uploaded(self.type_lines, "pdf", "img"), "doc_id").items():
+            upload = self.upload_of[doc_id]
+            known = [u for u in updates_of.get(upload["catalog_id"], []) if u["uploaded_at"] <= upload["received_at"]]
+            matcher = Matcher(list(self._merged(known))) if known else self.matcher
+            order = dict(file_id=known[-1]["file_id"] if known else None, prices=total(lines, "price"))
+            yield from (matcher.match(line) | order for line in lines)
+
+    @result
+    def upsert_catalog(self):
+        return self._merged(self.catalog_updates)
+
+    def _merged(self, updates):
+        winners = indexed(updates, "catalog_id", "product_id")
         for row in self.catalog_rows:
             name = winners.get((row["catalog_id"], row["product_id"]), row)["name"]
             yield row | dict(name=name, change="kept" if name == row["name"] else "renamed")

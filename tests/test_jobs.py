@@ -2,7 +2,9 @@
 
 import functools
 import re
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,11 +17,12 @@ from tests.plain.jobs import Jobs
 
 FREE_TEXT = ("order_json", "message")
 EXACT_JOBS = sorted(name for name in BATCH_JOBS if hasattr(Jobs, name))
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
 
 
 @pytest.fixture(scope="module")
 def run(request, spark, input_dir):
-    """A job's rows and the plan that produced them. The selected jobs run once each, a few at a time."""
+    """A job's rows, the plan that produced them and their columns. The selected jobs run once each, a few at a time."""
 
     def collected(name):
         result = BATCH_JOBS[name](spark, input_dir)
@@ -27,7 +30,7 @@ def run(request, spark, input_dir):
 
     def finished(name):
         rows, result = start(name).result()
-        return rows, plan_of(result)
+        return rows, plan_of(result), ", ".join(map(" ".join, result.dtypes))
 
     pool = ThreadPoolExecutor(4)
     start = functools.cache(functools.partial(pool.submit, collected))
@@ -40,12 +43,17 @@ def run(request, spark, input_dir):
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_job_returns_the_plainly_computed_rows(run, expected, name):
-    rows, plan = run(name)
+    rows, plan, _ = run(name)
     assert rows, "the inputs should give this job something to return"
     assert_same_rows(rows, getattr(expected, name), ignoring=FREE_TEXT)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", sorted({*EXACT_JOBS, *RESULT_COLUMNS}))
+def test_job_returns_its_declared_columns(run, name):
+    assert run(name)[2] == RESULT_COLUMNS[name]
+
+
 @pytest.mark.parametrize("name", [name for name in sql.NAMES if name in BATCH_JOBS])
 def test_job_returns_the_rows_of_its_sql(run, sql_rows, name):
     rows, stated = run(name)[0], sql_rows(name)
@@ -70,6 +78,10 @@ def empty_dir(data_dir, tmp_path_factory):
     "name",
     [
         "process_documents",
+        "process_documents_by_model",
+        "order_outcomes",
+        "orders_from_catalog_files",
+        "release_reviewed_orders",
         "resume_stage",
         "rematch_after_catalog_update",
         "review_backlog",

@@ -2,10 +2,10 @@
 
 import pytest
 
-from orderloom.operators.spelling import mandarin_readings, match_by_sound
+from orderloom.operators.spelling import match_by_sound
 from orderloom.plans import match
 from tests.comparing import assert_same_rows, rows_of
-from tests.plain.rows import grouped, indexed
+from tests.plain.rows import count, grouped, indexed
 from tests.plain.values import score
 
 
@@ -44,7 +44,9 @@ def test_homophones_and_abbreviations(spark):
         [(1, at, f"P{at}", name) for at, name in enumerate(listed)], ["catalog_id", "catalog_pos", "product_id", "name"]
     )
     names = spark.createDataFrame([(1, name) for name in answers] + [(2, "豆")], ["catalog_id", "name"])
-    found = {row.name: row for row in match_by_sound(names, catalog, mandarin_readings(spark)).collect()}
+    sounds = {"li": "立麗丽", "jiang": "江薑姜", "qing": "青清", "jing": "青"}
+    readings = spark.createDataFrame([(c, sound) for sound in sounds for c in sounds[sound]], ["symbol", "reading"])
+    found = {row.name: row for row in match_by_sound(names, catalog, readings).collect()}
     assert {name: (found[name].matched_name, found[name].matched_by) for name in answers} == answers
     assert found["青江菜"].score == 100 > found["高立菜"].score > 90
     assert (found["豆"].matched_name, found["豆"].score, found[None].score) == (None, 0, 0)
@@ -59,3 +61,12 @@ def test_listening_never_lowers_a_score(spark, input_dir, expected):
         assert row["match_score"] >= plain[line]["match_score"]
         if plain[line]["score"] == pytest.approx(100):
             assert row["matched_name"] == row["original_input"]
+
+
+def test_listening_settles_many_more_dictated_names(spark, input_dir, expected):
+    key = "doc_id", "row_pos", "sub_pos"
+    plain = indexed(map(expected.matcher.match, expected.delivered("dictated_lines")), *key)
+    heard = rows_of(match.match_dictated_names(spark, input_dir))
+    assert len(heard) == len(plain)
+    assert all(row["match_score"] >= plain[line]["match_score"] for line, row in indexed(heard, *key).items())
+    assert count(heard, needs_review=True) < 0.6 * count(plain.values(), needs_review=True)

@@ -11,8 +11,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderloom import cli
-from orderloom.plans import catalogs, cells, documents, headers, load, model_repair, resume, review, table_lines
+from orderloom.operators.orders import fill_orders
+from orderloom.plans import (
+    catalogs,
+    cells,
+    documents,
+    extract,
+    headers,
+    load,
+    match,
+    model_repair,
+    resume,
+    review,
+    table_lines,
+)
 from orderloom.plans.intake import upload_intake
+from orderloom.schemas import INPUTS
 from orderloom.sinks.exports import OrdersJson
 from orderloom.sinks.outputs import Outputs
 from orderloom.sinks.table import Table
@@ -20,7 +34,6 @@ from orderloom.sources.inputs import Inputs
 from tests import awkward
 from tests.comparing import assert_same_rows, rows_of
 from tests.plain import cleaning
-from tests.plain.jobs import ITEM_FIELDS
 from tests.plain.rows import count, grouped, ordered
 
 
@@ -50,11 +63,7 @@ def test_the_workflow_writes_everything_once(spark, input_dir, expected, outputs
             rows_of(documents.process_documents(spark, input_dir, outputs.folder)), expected.process_documents
         )
 
-    orders = [
-        rows[0] | {"items": [{field: row[field] for field in ITEM_FIELDS} for row in rows if row["idx"] is not None]}
-        for rows in grouped(expected.pdf_to_orders + expected.image_to_orders, "doc_id").values()
-    ]
-    assert_same_rows(exported_orders(outputs), orders, ignoring=["file_stem", "part", "parts"])
+    assert_same_rows(exported_orders(outputs), expected.stream_order_exports, ignoring=["file_stem"])
     assert_same_rows(stored(outputs, "rejects/uploads"), [row for row in expected.upload_intake if row["reason"]])
 
     pdfs = grouped(expected.pdf_to_orders, "doc_id")
@@ -90,25 +99,38 @@ def test_csv_values_survive_another_reader(spark, input_dir, outputs):
 
 def test_exported_json_holds_every_field(spark, input_dir, expected, outputs):
     rows = load.write_orders_json(spark, input_dir, outputs.folder).collect()
-    fields = ["doc_id", "file_stem", "part", "parts", "prices", "customer_name", "order_date", "status", "items"]
+    fields = ["doc_id", "file_stem", "mode", "prices", "customer_name", "order_date", "status", "items"]
     assert all(list(order) == fields for order in exported_orders(outputs))
-    whole = [order | {"part": 1, "parts": 1} for order in expected.write_orders_json]
-    assert_same_rows([json.loads(row.order_json) for row in rows], whole)
+    assert_same_rows([json.loads(row.order_json) for row in rows], expected.write_orders_json)
 
 
-def test_an_order_too_long_for_one_object_runs_on_in_parts(spark, outputs):
+def test_an_order_of_millions_of_items_is_one_object(spark, outputs):
     item = "string(id) AS product_id", "'' AS matched_name", "'' AS original_input", "1D AS quantity"
-    items = spark.range(5).selectExpr("0L AS doc_id", "int(id) AS idx", "0.1D AS price", "1D AS match_score", *item)
-    fields = (f"string(NULL) AS {field}" for field in ("file_stem", "customer_name", "order_date", "status"))
-    export = OrdersJson(spark, outputs.path("exports/orders_json"), items_per_object=3)
-    export.write(spark.range(2).selectExpr("id AS doc_id", *fields), items)
-    assert sorted(export.read().select("doc_id", "part", "parts", "prices", "items.product_id").collect()) == [
-        (0, 1, 2, 0.5, ["0", "1", "2"]),
-        (0, 2, 2, 0.5, ["3", "4"]),
-        (1, 1, 1, 0.0, []),
+    items = spark.range(2_000_001).selectExpr("0L AS doc_id", "int(id) AS idx", "1D AS price", "1D AS match_score", *item)
+    export = OrdersJson.under(outputs, schema="doc_id bigint, prices double, items array<string>")
+    orders = fill_orders(spark.range(2).toDF("doc_id"), items)
+    export.write(orders.withColumn("items", orders["items.product_id"]))
+    assert sorted(exported_orders(outputs), key=lambda order: order["doc_id"]) == [
+        {"doc_id": 0, "prices": 2_000_001.0, "items": [str(number) for number in range(2_000_001)]},
+        {"doc_id": 1, "prices": 0.0, "items": []},
     ]
 
 
+def test_stored_stages_give_the_same_orders_and_lists(spark, input_dir, expected, outputs):
+    inputs, matches = Inputs(spark, input_dir), match.fuzzy_match(spark, input_dir, outputs.folder)
+    saved = load.save_orders(cells.type_lines(spark, input_dir), matches, headers.order_headers(inputs), outputs)
+    assert_same_rows(rows_of(saved), expected.assemble_orders)
+    assert_same_rows(rows_of(load.explode_items(spark, input_dir, orders_dir=outputs.folder)), expected.explode_items)
+
+
+def test_a_table_with_an_impossible_span_is_recorded(spark, outputs):
+    tables = [("<tr><td colspan=1500>a<td>b", []), ("<tr><td colspan=999999999999>a", [])]
+    pages = spark.createDataFrame([(1, 1, 1, [], tables, awkward.NOON)], INPUTS["ocr_pages"].schema)
+    rows, _ = extract.save_extract_stage(pages, outputs)
+    assert [row.cells for row in rows.collect()] == [["a"] * 1500 + ["b"]]
+    assert stored(outputs, "rejects/tables") == [dict(doc_id=1, page_no=1, table_no=2, reason="oversized_span")]
+
+
 def test_a_text_stage_has_only_text_columns(spark, input_dir, outputs):
     cells.write_stage(spark, input_dir, outputs.folder)
     assert {

@@ -2,14 +2,17 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from orderloom import workspace
+from orderloom.operators import skew
 from orderloom.sinks import table as table_module
 from orderloom.sinks.table import Table
+from tests.comparing import rows_scanned
 
 SCHEMA = "key int, value string"
 
@@ -42,16 +45,23 @@ def test_an_upsert_replaces_all_rows_of_a_key(table, frame):
     assert before.count() == 4
 
 
-def test_replacing_stores_only_what_differs_and_removes_nothing(table, frame):
+def test_replacing_removes_nothing(table, frame, tmp_path):
     bystander = Path(table.path) / "notes.txt"
     bystander.parent.mkdir()
     bystander.write_text("keep me")
-    table.replace(frame((1, "a"), (2, None)))
+    table.replace(frame((3, "b")))
     table.replace(frame((2, None), (1, "a")))
-    assert len(list(Path(table.path).glob("version=*"))) == 1
     table.replace(table.read().where("key = 2"))
     assert content(table) == [(2, None)]
     assert bystander.exists() and len(list(Path(table.path).glob("version=*"))) == 2
+    assert len(list(tmp_path.glob("_history/table/version=*/_SUCCESS"))) == 1
+
+
+def test_syncing_writes_only_what_differs(spark, table, frame):
+    table.sync(frame((1, "a"), (2, None), (3, "c"), (None, "d"), (9, "out of scope")))
+    table.sync(frame((1, "b"), (2, None), (4, "e")), "key IS NULL OR key < 9")
+    assert content(table) == [(1, "b"), (2, None), (4, "e"), (9, "out of scope")]
+    assert {row.key for row in spark.read.parquet(table.folders()[-1]).collect()} == {1, 3, 4, None}
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, frame):
@@ -63,8 +73,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, frame):
     assert content(table) == [(1, "c")]
 
 
-def test_a_batch_is_written_once_even_after_compaction(table, frame, monkeypatch):
-    monkeypatch.setattr(table_module, "UPSERTS_BEFORE_COMPACTION", 2)
+def test_a_batch_is_written_once_even_after_a_merge(table, frame, monkeypatch):
+    monkeypatch.setattr(table_module, "VERSIONS_PER_MERGE", 2)
     table.upsert(frame((1, "a"), (2, "a")), batch_id=11)
     table.upsert(frame((1, "b")), batch_id=1)
     assert len(table.folders()) == 1
@@ -72,6 +82,46 @@ def test_a_batch_is_written_once_even_after_compaction(table, frame, monkeypatch
     assert content(table) == [(1, "b"), (2, "a")]
 
 
+def test_merges_keep_few_versions_and_do_not_bring_back_removed_rows(table, frame, monkeypatch):
+    monkeypatch.setattr(table_module, "VERSIONS_PER_MERGE", 3)
+    table.replace(frame(*((key, "old") for key in range(15))))
+    [oldest] = table.folders()
+    for batch_id in range(13):
+        written = table.upsert(frame((100 + batch_id % 2, str(batch_id))), batch_id, removed=frame((batch_id, None)))
+        assert written.count() == 1
+    assert content(table) == [(100, "12"), (101, "11"), (13, "old"), (14, "old")]
+    assert table.folders()[0] == oldest and len(table.folders()) == 4 and len(list(Path(table.path).iterdir())) <= 7
+
+
+def test_appends_are_merged_too(table, frame, monkeypatch):
+    monkeypatch.setattr(table_module, "VERSIONS_PER_MERGE", 2)
+    for batch_id in (0, 1, 1, 2, 3, 3):
+        table.append(frame((1, str(batch_id))), batch_id)
+    assert content(table) == [(1, "0"), (1, "1"), (1, "2"), (1, "3")] and len(table.folders()) == 1
+
+
+@pytest.mark.parametrize("listed_ids", [2, 2000])
+def test_reading_some_keys_skips_the_files_between_them(spark, table, monkeypatch, listed_ids):
+    monkeypatch.setattr(skew, "LISTED_IDS", listed_ids)
+    table.replace(spark.range(10_000, numPartitions=10).selectExpr("int(id) AS key", "'a' AS value"))
+    keys = [3, *range(9900, 9999, 2)]
+    wanted = spark.createDataFrame([(key,) for key in [*keys, *keys, None]], "key int")
+    rows = table.read(only=skew.restrict_to(wanted, "key"))
+    assert sorted(row.key for row in rows.collect()) == keys
+    assert rows_scanned(rows) <= 2000
+
+
+def test_short_lived_scratch_removes_only_its_own_tables(spark):
+    def scratch_folder():
+        return Path(urlparse(workspace.materialize(spark.range(3)).inputFiles()[0]).path).parent
+
+    earlier = scratch_folder()
+    with workspace.short_lived_scratch(spark):
+        made = [scratch_folder(), *workspace.side_by_side(spark, scratch_folder)]
+        assert all(folder.exists() for folder in made)
+    assert earlier.exists() and not any(folder.exists() for folder in made)
+
+
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     files = workspace.materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
