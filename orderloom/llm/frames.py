@@ -63,12 +63,6 @@ def count_below(value: Column, ascending: Sequence[int]) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
-def sort_evenly(rows: DataFrame, *order: str | Column) -> DataFrame:
-    """Sort across tasks. Ties are told apart by the partition they came from, so a hot key is split."""
-    salted = rows.withColumn("_origin", F.spark_partition_id())
-    return salted.repartitionByRange(*order, "_origin").sortWithinPartitions(*order).drop("_origin")
-
-
 def total_before(rows: DataFrame, group: Column, order: Sequence[str], amount: Column, into: str) -> DataFrame:
     """Add the column ``into``: the sum of ``amount`` over the earlier rows of the same non-null group."""
     blocked = with_range_blocks(rows.withColumns({"_group": group, into: amount}), "_group", *order)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import mixing, near_duplicates, packing, pii, quality, sharding, token_files, toxicity, warc
+from orderloom.llm.fingerprints import add_fingerprints
 from orderloom.llm.minhash import MinHash
 from orderloom.llm.pii_examples import starter_examples
 from orderloom.llm.pii_patterns import KINDS
@@ -59,6 +60,11 @@ def check_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     return judged.selectExpr("doc_id", *measures, "n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed", "kept")
 
 
+def fingerprint_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's fingerprint, to keep for comparing later versions with."""
+    return add_fingerprints(read_table(spark, input_dir, "documents")).select("doc_id", "n_paragraphs", "fingerprint")
+
+
 def pack_sequences(spark: SparkSession, input_dir: str, capacity: int = 2048) -> DataFrame:
     """Where each piece of each document lies in sequences of ``capacity`` tokens."""
     pieces = packing.pack_documents(read_table(spark, input_dir, "documents"), capacity, end_id=0)

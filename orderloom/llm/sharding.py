@@ -12,7 +12,8 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import constant, count_below, other_columns, sort_evenly
+from orderloom.llm.frames import constant, count_below, other_columns
+from orderloom.operators.skew import sort_evenly
 from orderloom.workspace import materialize
 
 _RUNS = "array<struct<stretch:int, arc:int, first:bigint, last:bigint, shard:int, slot:bigint, home_shard:int>>"

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import patched_blocks, shared_files
 from orderloom.llm.arrays import bounds_of, cut, portions
-from orderloom.llm.frames import arrow_schema, per_worker, record_batch, sort_evenly, text_of
+from orderloom.llm.frames import arrow_schema, per_worker, record_batch, text_of
 from orderloom.llm.patched_blocks import BLOCK
 from orderloom.llm.tokenizing import Encoder
-from orderloom.operators.skew import attach, task_count
+from orderloom.operators.skew import attach, sort_evenly, task_count
 from orderloom.sinks.files import qualified
 
 MAGIC = b"PFORIDS1"

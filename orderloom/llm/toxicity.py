@@ -139,7 +139,8 @@ def fit_toxicity(examples: list[Row], penalty: float = 1.0, iterations: int = 60
 
 def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_chars: int) -> list[Row]:
     """Whole labelled documents in the order of a hash of their ids, with half of each bound for each class."""
-    spans = F.col("spans") if "spans" in labels.columns else F.lit(None).cast(_SPANS)
+    has_spans = dict(labels.dtypes).get("spans", "").startswith("array<struct<")
+    spans = F.col("spans") if has_spans else F.lit(None).cast(_SPANS)
     verdicts = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id")

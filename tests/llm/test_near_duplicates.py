@@ -14,6 +14,8 @@ from orderloom.llm.minhash import MinHash
 from orderloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, bag, random_words, words_of
 
+FRAGMENTS = ["a", "A", "b", "É", "é" * 9, "\0", " ", "\n", "\x1c"]
+
 
 def plain_set(text, width):
     words = words_of((text or "").encode().lower().decode())
@@ -52,7 +54,7 @@ def families():
     return [(doc_id, " ".join(words), None) for doc_id, words in zip(ids, texts)]
 
 
-@given(st.lists(st.lists(st.sampled_from(["a", "A", "b", "É", "é" * 9, "\0", " ", "\n", "\x1c"])).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_hashed_sets_overlap_like_the_sets_of_words(texts):
     hashes, bounds = MinHash(3).shingle_sets(pa.array(texts))
     hashed, plain = [set(own) for own in np.split(hashes, bounds[1:-1])], [plain_set(text, 3) for text in texts]

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import defaultdict
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
 from zlib import crc32
 
 import numpy as np
@@ -42,7 +42,8 @@ def test_search_ends_where_no_exchange_fills_the_fuller_bin(lengths):
     assert all(0 < sum(held) <= 30 for held in contents)
     for fuller, emptier in permutations(contents, 2):
         for gives, takes in ((0, 1), (1, 1), (2, 1), (1, 2)) if sum(fuller) >= sum(emptier) else ():
-            gains = [sum(got) - sum(lost) for lost in combinations(fuller, gives) for got in combinations(emptier, takes)]
+            exchanges = product(combinations(fuller, gives), combinations(emptier, takes))
+            gains = [sum(got) - sum(lost) for lost, got in exchanges]
             assert not any(0 < gain <= 30 - sum(fuller) for gain in gains)
 
 

@@ -30,7 +30,8 @@ def results(spark, corpus_dir):
 
 def test_toxic_documents_go_and_clean_ones_stay(spark, corpus_dir, results):
     kept = {row.doc_id for row in results["toxicity"]}
-    outcomes = bag((row.toxic, row.doc_id in kept) for row in spark.read.parquet(f"{corpus_dir}/labels.parquet").collect())
+    labels = spark.read.parquet(f"{corpus_dir}/labels.parquet").collect()
+    outcomes = bag((row.toxic, row.doc_id in kept) for row in labels)
     assert outcomes[1, False] > 0 == outcomes[0, False]
 
 
@@ -55,8 +56,9 @@ def test_sources_reach_their_targets(results):
 
 
 def test_every_token_of_the_mix_is_packed(spark, corpus_dir, results):
-    assert sum(row.length for row in results["packing"]) == sum(len(plain_ids(row.text)) + 1 for row in results["mixing"])
-    assert bag(row[:5] for row in corpus_pipeline.run(spark, corpus_dir).collect()) == bag(row[:5] for row in results["packing"])
+    pieces = results["packing"]
+    assert sum(row.length for row in pieces) == sum(len(plain_ids(row.text)) + 1 for row in results["mixing"])
+    assert bag(row[:5] for row in corpus_pipeline.run(spark, corpus_dir).collect()) == bag(row[:5] for row in pieces)
 
 
 def test_odd_rows(spark, odd_docs, corpus_dir):

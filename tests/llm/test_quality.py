@@ -50,10 +50,10 @@ def test_a_rejected_document_meets_no_later_rule(spark):
 
 def test_odd_rows_get_the_verdict_of_all_rules(odd_docs, capsys):
     judged = apply_rules(odd_docs, report=MEASURES)
-    expected = [
-        (doc_id, not any(rule(Measures((text or "").encode())) for rule in DEFAULT_RULES.values()), *plain_measures(text))
-        for doc_id, text, _ in ODD_ROWS
-    ]
+    expected = []
+    for doc_id, text, _ in ODD_ROWS:
+        rejected = any(rule(Measures((text or "").encode())) for rule in DEFAULT_RULES.values())
+        expected.append((doc_id, not rejected, *plain_measures(text)))
     assert bag(judged.select("doc_id", "kept", *MEASURES).collect()) == bag(expected)
     plan = plan_of(judged.where("kept"), capsys)
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1

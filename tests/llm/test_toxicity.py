@@ -22,7 +22,8 @@ def model(spark):
     labels = [(at, int(at % 4 == 0)) for at in range(100, 260)]
     odd_labels = [(100, 0), (101, None), (None, 1), (999, 1), (2, 0), (3, 0), (6, 0), (6, 0), (7, 0)]
     odd_docs = [row for row in ODD_ROWS if row[0] in (None, 2, 3, 6, 7)]
-    return train_toxicity(spark.createDataFrame(docs + odd_docs, DOCUMENTS), spark.createDataFrame(labels + odd_labels, LABELS))
+    tables = spark.createDataFrame(docs + odd_docs, DOCUMENTS), spark.createDataFrame(labels + odd_labels, LABELS)
+    return train_toxicity(*tables)
 
 
 def test_document_labels_lead_to_the_offending_words(spark, model):
@@ -60,12 +61,15 @@ def test_empty_tables(spark, no_docs, odd_docs):
 def test_held_out_labels_change_no_score(spark, corpus_dir, tmp_path):
     jobs.read_table(spark, corpus_dir, "documents").write.parquet(str(tmp_path / "documents.parquet"))
     flipped = F.when(jobs.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    jobs.read_table(spark, corpus_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    assert bag(jobs.rate_toxicity(spark, str(tmp_path)).collect()) == bag(jobs.rate_toxicity(spark, corpus_dir).collect())
+    labels = jobs.read_table(spark, corpus_dir, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    before, after = (bag(jobs.rate_toxicity(spark, folder).collect()) for folder in (corpus_dir, str(tmp_path)))
+    assert before == after
 
 
 def test_held_out_accuracy(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    judged = jobs.rate_toxicity(spark, folder).where("held_out").join(jobs.read_table(spark, folder, "labels"), "doc_id")
+    labels = jobs.read_table(spark, folder, "labels")
+    judged = jobs.rate_toxicity(spark, folder).where("held_out").join(labels, "doc_id")
     outcomes = bag(judged.select("toxic", "predicted").collect())
     assert outcomes[1, 1] >= 4 * outcomes[1, 0] and outcomes[0, 0] >= 40 * outcomes[0, 1] and outcomes[1, 1] > 10

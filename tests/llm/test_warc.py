@@ -45,7 +45,8 @@ def written(spark, tmp_path_factory):
 
 def test_odd_pages_come_back_whole(written):
     records = resolve_revisits(read_records(*written))
-    assert bag(records.select("page_id", "payload", "record_type", "refers_to").collect()) == bag(plain_records(ODD_PAGES))
+    rows = records.select("page_id", "payload", "record_type", "refers_to").collect()
+    assert bag(rows) == bag(plain_records(ODD_PAGES))
     urls = dict(records.select("page_id", "url").collect())
     assert urls[2] == urls[3] == NO_URL and urls[4].endswith("%20%E5%96%AE%0D%0AWARC-Type:%20revisit")
 
@@ -89,5 +90,6 @@ def test_empty_table(spark, tmp_path):
 
 def test_job_reports_the_full_payload_of_revisits(spark, tmp_path):
     spark.createDataFrame(ODD_PAGES, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
-    expected = [(key, len(data), hashlib.sha1(data).hexdigest(), *rest) for key, data, *rest in plain_records(ODD_PAGES)]
+    records = plain_records(ODD_PAGES)
+    expected = [(page_id, len(data), hashlib.sha1(data).hexdigest(), *rest) for page_id, data, *rest in records]
     assert bag(jobs.archive_pages(spark, str(tmp_path)).collect()) == bag(expected)
