@@ -17,7 +17,7 @@ _EDITION = ["catalog_id", "edition"]
 
 
 class Editions(NamedTuple):
-    """``documents`` has each ``doc_id``, its edition's last ``file_id``, and as ``catalog_id`` its id in ``catalog``."""
+    """``documents`` has each ``doc_id``, its edition's last ``file_id`` and its ``catalog_id`` in ``catalog``."""
 
     documents: DataFrame
     catalog: DataFrame

@@ -9,7 +9,7 @@ from orderloom.operators.lines import index_lines, type_cells, type_filled_cells
 from orderloom.operators.repair import fill_missing, realign_rows
 from orderloom.operators.skew import attach
 from orderloom.operators.tables import unfold_rows
-from orderloom.operators.validation import triage_rows
+from orderloom.operators.validation import VALID, triage_rows
 
 
 def with_catalog(rows: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -21,11 +21,12 @@ def clean_table_rows(named: DataFrame, uploads: DataFrame, catalog: DataFrame, v
     """Split, triage, realign, fill and type the usable rows of ``name_by_position``, which are read twice.
 
     No line is dropped for staying faulty. Each keeps its ``row_class``, its ``catalog_id`` and the
-    repaired text of its ``cells``.
+    repaired text of its ``cells``. Valid rows meet neither Python nor the catalog.
     """
-    realigned = realign_rows(triage_rows(index_lines(unfold_rows(named))), variants)
-    filled = fill_missing(with_catalog(realigned, uploads), catalog)
-    return type_filled_cells(filled.withColumn("cells", F.array(*STANDARD.names)))
+    triaged, is_valid = with_catalog(index_lines(triage_rows(unfold_rows(named))), uploads), F.col("row_class") == VALID
+    repaired = fill_missing(realign_rows(triaged.where(~is_valid), variants), catalog)
+    lines = triaged.where(is_valid).unionByName(repaired, allowMissingColumns=True)
+    return type_filled_cells(lines.withColumn("cells", F.array(*STANDARD.names)))
 
 
 def clean_fragments(text_lines: DataFrame, variants: DataFrame) -> DataFrame:

@@ -64,29 +64,36 @@ def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     return rows.join(details.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def _covering(spans: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """At most ``SCANNED_RANGES`` ranges that cover some sorted, disjoint ones, cut at their widest gaps."""
+    gaps = sorted((spans[at][0] - spans[at - 1][1], at) for at in range(1, len(spans)))
+    cuts = sorted(at for width, at in gaps[1 - SCANNED_RANGES :] if width > 1)
+    return [(spans[first][0], spans[stop - 1][1]) for first, stop in pairwise([0, *cuts, len(spans)]) if spans]
+
+
 def restrict_to(wanted: DataFrame, key: str) -> Restriction:
     """A function that keeps the rows whose integer ``key`` occurs, not as null, in ``wanted``.
 
-    It also names a few ranges that cover those ids, cut at their widest gaps, so that a scan can skip
-    the files in between. A stray old id then costs one more range rather than a scan of all since.
+    It also names a few ranges that cover those ids, so that a scan can skip the files in between.
+    A stray old id then costs one more range rather than a scan of everything since.
     """
+
+    def within(ranges: Sequence[tuple[int, int]]) -> str:
+        return " OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for low, high in ranges) or "false"
+
     ids = wanted.select(key).dropna().distinct()
     listed = sorted(ids.limit(LISTED_IDS + 1).toArrow()[key].to_pylist())
-    if not listed:
-        return lambda rows: rows.where("false")
-    spans = list(zip(listed, listed))
-    if len(listed) > LISTED_IDS:
-        low, high = ids.select(F.min(key), F.max(key)).first()
-        stretch = F.expr(f"{key} DIV {(high - low) // LISTED_IDS + 1}")
-        spans = sorted(span[1:] for span in ids.groupBy(stretch).agg(F.min(key), F.max(key)).collect())
-    gaps = sorted((spans[at][0] - spans[at - 1][1], at) for at in range(1, len(spans)))
-    cuts = [0, *sorted(at for width, at in gaps[1 - SCANNED_RANGES :] if width > 1), len(spans)]
-    near = " OR ".join(f"{key} >= {spans[a][0]}L AND {key} <= {spans[b - 1][1]}L" for a, b in pairwise(cuts))
-    if len(listed) > LISTED_IDS:
-        return lambda rows: attach(rows.where(near), ids, [key], "left_semi")
-    if all(width == 1 for width, _ in gaps[: 1 - SCANNED_RANGES]):
-        return lambda rows: rows.where(near)
-    return lambda rows: rows.where(near).where(f"{key} IN ({', '.join(f'{value}L' for value in listed)})")
+    if len(listed) <= LISTED_IDS:
+        ranges = _covering(list(zip(listed, listed)))
+        is_exact = sum(high - low + 1 for low, high in ranges) == len(listed)
+        among = "true" if is_exact else f"{key} IN ({', '.join(f'{value}L' for value in listed)})"
+        return lambda rows: rows.where(f"({within(ranges)}) AND {among}")
+
+    ids = materialize(ids)
+    low, high = ids.select(F.min(key), F.max(key)).first()
+    stretches = ids.groupBy(F.expr(f"{key} DIV {(high - low) // LISTED_IDS + 1}")).agg(F.min(key), F.max(key))
+    ranges = _covering(sorted(stretch[1:] for stretch in stretches.collect()))
+    return lambda rows: attach(rows.where(within(ranges)), ids, [key], "left_semi")
 
 
 def accumulate(

@@ -100,7 +100,8 @@ def match_with_variants(spark: SparkSession, input_dir: str, thresholds: Thresho
 
 
 def _match_by_sound(inputs: Inputs, table: str, thresholds: Thresholds) -> DataFrame:
-    matches = spelling.match_by_sound(inputs.deliveries(table), inputs.read("catalog_rows"), inputs.read("char_readings"))
+    catalog, readings = inputs.read("catalog_rows"), inputs.read("char_readings")
+    matches = spelling.match_by_sound(inputs.deliveries(table), catalog, readings)
     lines = matching.attach_name_matches(inputs.read(table), matches, thresholds)
     return lines.select(*LINE_KEY, *MATCH_COLUMNS, "matched_by")
 

@@ -65,7 +65,10 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "model/replies": INPUTS["model_replies"],
     "match/lines": (f"{_LINE}, {MATCH}", LINE_KEY),
     "match/items": (f"{_ROUTED_ITEM}, price double, source string", ITEM_KEY),
-    "match/items_by_edition": (f"{_ITEM}, file_id bigint, price double, quantity double, {MATCH}, route string", ITEM_KEY),
+    "match/items_by_edition": (
+        f"{_ITEM}, file_id bigint, price double, quantity double, {MATCH}, route string",
+        ITEM_KEY,
+    ),
     "match/names": (
         "catalog_id bigint, name string, matched_name string, product_id string, catalog_pos bigint, score double",
         ("catalog_id", "name"),

@@ -43,7 +43,8 @@ class Table:
     """A table with a declared ``schema`` and one writer at a time. Writes keep only its columns.
 
     ``key`` names the columns by which rows are recognised. A write with a ``batch_id`` happens once,
-    however often a restarted stream repeats it.
+    however often a restarted stream repeats it. Batches and merged versions are sorted by key, so
+    that a read of a few keys can skip most of them.
     """
 
     spark: SparkSession
@@ -137,6 +138,7 @@ class Table:
             label = f"{label}-batch{batch_id}"
             if done := [version for version in self._versions("/_SUCCESS") if version.name.endswith(label)]:
                 return self._present(self._resolve(done))
+            rows = rows.sortWithinPartitions(*self.key)
         # Abandoned attempts keep their numbers, so they are never written into again.
         number = max((version.number for version in self._versions()), default=0) + 1
         version = _Version.named(f"version={number:08d}-{label}")
@@ -146,13 +148,12 @@ class Table:
         return self._present(self._resolve([version]))
 
     def _merge_newest(self) -> None:
-        """Merged rows are sorted by key, so that a read of a few keys can skip most of them."""
         newest = self._current()[-VERSIONS_PER_MERGE:]
         if len(newest) == VERSIONS_PER_MERGE and len({(version.kind, version.tier) for version in newest}) == 1:
             first, rows = newest[0], self._resolve(newest)
             if not first.tier:
                 self._retire_superseded()
-            in_order = sort_evenly(rows, *(self.key or self.columns[:1]))
+            in_order = sort_evenly(rows, *self.key)
             self._write(in_order, f"{first.kind}-tier{first.tier + 1}since{first.since}")
 
     def _retire_superseded(self) -> None:

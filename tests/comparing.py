@@ -16,18 +16,18 @@ def plan_of(frame):
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
-def rows_scanned(frame):
-    """The number of rows that came out of files when the frame was collected."""
-
-    def below(node):
-        kind = node.getClass().getSimpleName()
-        if kind == "FileSourceScanExec":
-            return node.metrics().apply("numOutputRows").value()
-        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
-            return below(node.plan() if "Stage" in kind else node.executedPlan())
-        return sum(below(node.children().apply(at)) for at in range(node.children().size()))
-
-    return below(frame._jdf.queryExecution().executedPlan())
+def rows_moved(spark, action):
+    """The numbers of rows that Spark reads from and writes to files while ``action`` runs."""
+    context = spark._jsc.sc()
+
+    def next_stage():
+        return context.dagScheduler().nextStageId()
+
+    first = int(str(next_stage()))
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in range(first, int(str(next_stage())))]
+    return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
 
 
 def _same(a, b):

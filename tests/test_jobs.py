@@ -10,8 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderloom.cli import BATCH_JOBS
+from orderloom.operators import cleaning
 from orderloom.plans import sql
+from orderloom.plans.table_lines import named_rows
 from orderloom.schemas import INPUTS
+from orderloom.sources.inputs import Inputs
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.plain.jobs import Jobs
 
@@ -66,6 +69,18 @@ def test_scans_read_only_the_columns_that_a_job_needs(run):
     assert not re.search(r"\bcontent#", run("repair_load_daily")[1])
 
 
+def test_valid_rows_never_reach_the_repair_steps(spark, input_dir, expected, monkeypatch):
+    inputs, seen = Inputs(spark, input_dir), []
+    monkeypatch.setattr(cleaning, "realign_rows", lambda rows, variants: seen.append(rows) or rows)
+    tables = (inputs.read(name) for name in ("uploads", "catalog_rows", "text_variants"))
+    cleaning.clean_table_rows(named_rows(inputs.read("raw_rows")), *tables)
+    assert seen[0].count() == len(expected.triage_rows) - len(expected.rows_valid)
+
+
+def test_flat_lists_of_items_gather_no_order_in_one_row(run):
+    assert "collect_list" not in run("explode_items")[1] and "Window" in run("explode_items")[1]
+
+
 @pytest.fixture(scope="module")
 def empty_dir(data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")

@@ -106,7 +106,8 @@ def test_exported_json_holds_every_field(spark, input_dir, expected, outputs):
 
 def test_an_order_of_millions_of_items_is_one_object(spark, outputs):
     item = "string(id) AS product_id", "'' AS matched_name", "'' AS original_input", "1D AS quantity"
-    items = spark.range(2_000_001).selectExpr("0L AS doc_id", "int(id) AS idx", "1D AS price", "1D AS match_score", *item)
+    line = "0L AS doc_id", "int(id) AS idx", "1D AS price", "1D AS match_score"
+    items = spark.range(2_000_001).selectExpr(*line, *item)
     export = OrdersJson.under(outputs, schema="doc_id bigint, prices double, items array<string>")
     orders = fill_orders(spark.range(2).toDF("doc_id"), items)
     export.write(orders.withColumn("items", orders["items.product_id"]))

@@ -12,7 +12,7 @@ from orderloom import workspace
 from orderloom.operators import skew
 from orderloom.sinks import table as table_module
 from orderloom.sinks.table import Table
-from tests.comparing import rows_scanned
+from tests.comparing import rows_moved
 
 SCHEMA = "key int, value string"
 
@@ -108,7 +108,7 @@ def test_reading_some_keys_skips_the_files_between_them(spark, table, monkeypatc
     wanted = spark.createDataFrame([(key,) for key in [*keys, *keys, None]], "key int")
     rows = table.read(only=skew.restrict_to(wanted, "key"))
     assert sorted(row.key for row in rows.collect()) == keys
-    assert rows_scanned(rows) <= 2000
+    assert 0 < rows_moved(spark, rows.select("key").collect)[0] <= 2000 + len(keys)
 
 
 def test_short_lived_scratch_removes_only_its_own_tables(spark):
