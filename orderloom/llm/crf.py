@@ -9,14 +9,16 @@ from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from orderloom.llm.arrays import GOLDEN, bounds_of, mix, ranges
+from orderloom.llm.arrays import GOLDEN, bounds_of, mix, portions, ranges
 
 OUTSIDE = 0
 FEATURE_BITS = 22
+_TOKENS_AT_ONCE = 1 << 17
 
 
 class Chains(NamedTuple):
@@ -58,7 +60,7 @@ class _Steps:
 
 
 def _forward_backward(scores: np.ndarray, transitions: np.ndarray, steps: _Steps) -> tuple[np.ndarray, ...]:
-    """Each token's tag probabilities, the expected count of each transition within chains, and log Z."""
+    """Each token's tag probabilities, the expected count of each transition, and log Z."""
     scores = steps.arrange(scores, transitions)
     peaks, moves = scores.max(axis=0), np.exp(transitions)
     potentials = np.exp(scores - peaks)
@@ -72,7 +74,16 @@ def _forward_backward(scores: np.ndarray, transitions: np.ndarray, steps: _Steps
         ahead = potentials[:, now] * backward[:, now] / scales[now]
         backward[:, before] = moves @ ahead
         expected += forward[:, before] @ ahead.T
-    return (forward * backward).take(steps.places, axis=1), expected * moves, np.log(scales).sum() + peaks.sum()
+    marginals, expected = (forward * backward).take(steps.places, axis=1), expected * moves
+    expected[OUTSIDE] += marginals[:, steps.firsts].sum(axis=1)
+    expected[:, OUTSIDE] += marginals[:, steps.lasts].sum(axis=1)
+    return marginals, expected, np.log(scales).sum() + peaks.sum()
+
+
+def _count_transitions(tags: np.ndarray, bounds: np.ndarray, n_tags: int) -> np.ndarray:
+    path, counts = np.insert(tags, bounds, OUTSIDE), np.zeros((n_tags, n_tags))
+    np.add.at(counts, (path[:-1], path[1:]), 1)
+    return counts
 
 
 def _viterbi(scores: np.ndarray, transitions: np.ndarray, steps: _Steps) -> np.ndarray:
@@ -102,9 +113,9 @@ def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
             direction += (share - turned @ direction / (moved @ turned)) * moved
         while not (trial := objective(point + direction))[0] <= value + 1e-4 * (gradient @ direction):
             direction /= 2
-        if direction @ (trial[1] - gradient) <= 0:
+        if direction @ (trial[1] - gradient) <= 1e-20:
             break
-        history.append((direction, trial[1] - gradient))
+        history.append((direction.astype(np.float32), (trial[1] - gradient).astype(np.float32)))
         point, (value, gradient) = point + direction, trial
     return point
 
@@ -120,28 +131,34 @@ class CRF:
     @classmethod
     def train(cls, chains: Chains, tags: np.ndarray, n_tags: int, penalty: float, iterations: int) -> Self:
         """Maximise the likelihood of each token's tag, less ``penalty`` times half the squared weights."""
-        features, columns = np.unique(chains.features, return_inverse=True)
-        steps, tokens = _Steps(chains.lengths), np.arange(len(tags))
-        earlier = np.roll(tags, 1)
-        earlier[steps.firsts] = OUTSIDE
-        observed = np.zeros((n_tags, n_tags))
-        np.add.at(observed, (earlier, tags), 1)
-        np.add.at(observed, (tags[steps.lasts], OUTSIDE), 1)
+        features = np.unique(chains.features)
+        columns, bounds = np.searchsorted(features, chains.features).astype(np.int32), bounds_of(chains.lengths)
+        parts = [
+            (_Steps(chains.lengths[part]), slice(bounds[part.start], bounds[part.stop]))
+            for part in portions(chains.lengths, _TOKENS_AT_ONCE)
+        ]
+        observed = _count_transitions(tags, bounds, n_tags)
 
         def unpack(point: np.ndarray) -> list[np.ndarray]:
             return np.split(point.reshape(n_tags, -1), [len(features)], axis=1)
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             weights, transitions = unpack(point)
-            scores = weights.take(columns, axis=1).sum(axis=1).take(chains.kinds, axis=1)
-            excess, expected, log_z = _forward_backward(scores, transitions, steps)
-            expected[OUTSIDE] += excess[:, steps.firsts].sum(axis=1)
-            expected[:, OUTSIDE] += excess[:, steps.lasts].sum(axis=1)
-            excess[tags, tokens] -= 1
-            by_kind = (np.bincount(chains.kinds, row, columns.shape[1]) for row in excess)
-            by_feature = [np.bincount(columns.ravel(), np.tile(row, len(columns)), len(features)) for row in by_kind]
-            loss = log_z - scores[tags, tokens].sum() - (observed * transitions).sum() + penalty * (point @ point) / 2
-            return loss, np.hstack([by_feature, expected - observed]).reshape(-1) + penalty * point
+            loss, gradient = penalty * (point @ point) / 2 - (observed * transitions).sum(), penalty * point
+            by_feature, by_transition = unpack(gradient)
+            by_transition -= observed
+            scores = sum(weights.take(template, axis=1) for template in columns)
+            by_kind = np.zeros_like(scores)
+            for steps, tokens in parts:
+                kinds, truth = chains.kinds[tokens], tags[tokens]
+                marginals, expected, log_z = _forward_backward(scores.take(kinds, axis=1), transitions, steps)
+                loss += log_z - scores[truth, kinds].sum()
+                by_transition += expected
+                for tag in range(n_tags):
+                    np.add.at(by_kind[tag], kinds, marginals[tag] - (truth == tag))
+            for tag, template in product(range(n_tags), columns):
+                np.add.at(by_feature[tag], template, by_kind[tag])
+            return loss, gradient
 
         return cls(features, *unpack(minimize(objective, n_tags * (len(features) + n_tags), iterations)))
 

@@ -33,8 +33,8 @@ class Tokens:
     """The tokens of some texts, which are laid end to end with a line feed after each."""
 
     def __init__(self, texts: Sequence[str]):
-        points = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4").astype(np.intp)
-        self.chars, self.classes = _LOWER_CASE.take(points, mode="clip"), _CLASSES.take(points, mode="clip")
+        points = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4").clip(max=0xFFFF).astype(np.uint16)
+        self.chars, self.classes = _LOWER_CASE[points], _CLASSES[points]
         in_word, visible = self.classes & (LOWER | UPPER | DIGIT) > 0, self.classes != SPACE
         goes_on = np.zeros(len(points) + 1, bool)
         goes_on[1:-1] = in_word[1:] & in_word[:-1]
