@@ -54,6 +54,8 @@ class Encoder:
         for batch in batches:
             for part in portions(pc.binary_length(batch["text"]).to_numpy(), PORTION_BYTES):
                 yield batch["doc_id"][part], *self.encode(batch["text"][part])
+        # The worker outlives its task, and would keep the buffers that Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
