@@ -1,5 +1,6 @@
 """Connected components of a graph that is given as a DataFrame of links."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -63,24 +64,31 @@ def _is_settled(links: DataFrame, scope: list[str]) -> bool:
     return degrees.where("parents > 0 AND links > 1").isEmpty()
 
 
-def label_components(
-    nodes: DataFrame, links: DataFrame, scope: Sequence[str] = (), nodes_per_merge: int = NODES_PER_MERGE
-) -> DataFrame:
-    """Add to each distinct ``node`` its ``component``, the least node it is connected to, and its ``size``.
+def reduce_to_stars(links: DataFrame, scope: Sequence[str] = (), nodes_per_merge: int = NODES_PER_MERGE) -> DataFrame:
+    """Each linked ``node`` with the least node that it is connected to as ``parent``, unless it is that node.
 
     ``links`` has the columns ``node`` and ``other``. With ``scope``, each value of those columns
     has a graph of its own. Large-star and small-star steps (Kiveris et al., 2014) shorten chains
-    geometrically and are only minimums and joins, so no component is ever gathered in one place.
+    geometrically and are only minimums and joins, so a component need not fit in one task.
     """
     scope = list(scope)
-    links = links.withColumnRenamed("other", "parent")
+    links = materialize(links.withColumnRenamed("other", "parent"))
+    # The fuller the merging tasks are, the fewer steps remain.
+    tasks = max(1, math.ceil(links.count() / nodes_per_merge))
     while True:
         # Rebalancing brings neighbours together, and splits any key that is too large for one task.
-        neighbours = links.hint("rebalance", *(scope or ["parent"]))
+        neighbours = links.hint("rebalance", *(scope or ["parent"])).coalesce(tasks)
         links = materialize(_merge_nearby(neighbours, scope, nodes_per_merge))
         if _is_settled(links, scope):
-            break
+            return links
         links = _unite_parents(_shortcut(links, scope), scope)
+
+
+def label_components(
+    nodes: DataFrame, links: DataFrame, scope: Sequence[str] = (), nodes_per_merge: int = NODES_PER_MERGE
+) -> DataFrame:
+    """Add to each distinct ``node`` its ``component``, as ``reduce_to_stars`` finds it, and that one's ``size``."""
+    links = reduce_to_stars(links, scope, nodes_per_merge)
     sizes = links.groupBy(*scope, F.col("parent").alias("component")).agg(F.count("*").alias("members"))
     labelled = nodes.join(links, [*scope, "node"], "left").withColumn("component", F.coalesce("parent", "node"))
     sized = attach(labelled, sizes, [*scope, "component"])
