@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.frames import arrow_schema, over_texts, record_batch, row_key, text_of, with_fields
 from orderloom.llm.minhash import BAND_BITS, TILE, MinHash, whole_tiles
-from orderloom.operators.components import label_components
+from orderloom.operators.components import reduce_to_stars
 from orderloom.operators.skew import attach, drop_repeats, spread
 from orderloom.workspace import materialize
 
@@ -60,9 +60,14 @@ def _around_first_nodes(members: DataFrame) -> DataFrame:
     return members.selectExpr("*", "node AS label", "node = first_node AS leads", "1L AS lead_units")
 
 
-def _around_strays(members: DataFrame, labels: DataFrame) -> DataFrame:
+def _with_labels(nodes: DataFrame, stars: DataFrame) -> DataFrame:
+    """Add ``label``, the least node of each node's group."""
+    return nodes.join(stars, "node", "left").withColumn("label", F.coalesce("parent", "node")).drop("parent")
+
+
+def _around_strays(members: DataFrame, stars: DataFrame) -> DataFrame:
     """The members of buckets that span several groups; those outside a bucket's largest group lead."""
-    labelled = materialize(members.where("members > 2").join(labels, "node"))
+    labelled = materialize(_with_labels(members.where("members > 2"), stars))
     groups = labelled.groupBy("bucket", "label").agg(F.sum("units").alias("units"))
     largest = groups.groupBy("bucket").agg(F.max(F.struct("units", "label")).alias("largest"))
     return (
@@ -113,18 +118,14 @@ def _find_links(tiles: DataFrame, candidates: DataFrame, method: MinHash) -> Dat
     return in_tile_order(surviving.join(candidates.select("node", "text"), "node")).mapInArrow(verify, _LINKS)
 
 
-def _label_nodes(sets: DataFrame, texts: DataFrame, method: MinHash, block_units: int) -> DataFrame:
-    """For each ``node`` that shares a bucket, the least node of its group as ``label``."""
+def _connect(sets: DataFrame, texts: DataFrame, method: MinHash, block_units: int) -> DataFrame:
+    """Each ``node`` of a group with the least one as ``parent``, unless it is that one."""
     members = materialize(_shared_buckets(sets, method))
     sharing = sets.select("node", "row_key", "n_shingles", "signature").join(members, "node", "left_semi")
     candidates = materialize(sharing.join(drop_repeats(texts, ["row_key"]), "row_key").drop("row_key"))
-
-    def label(links: DataFrame) -> DataFrame:
-        return materialize(label_components(candidates.select("node"), links).selectExpr("node", "component AS label"))
-
-    labels = label(_find_links(_tiles(_around_first_nodes(members), block_units), candidates, method))
-    further_links = _find_links(_tiles(_around_strays(members, labels), block_units), candidates, method)
-    return label(further_links.union(labels.where("node != label")))
+    stars = reduce_to_stars(_find_links(_tiles(_around_first_nodes(members), block_units), candidates, method))
+    further_links = _find_links(_tiles(_around_strays(members, stars), block_units), candidates, method)
+    return reduce_to_stars(further_links.union(stars))
 
 
 def find_near_duplicates(
@@ -144,8 +145,7 @@ def find_near_duplicates(
     signed = materialize(signatures.withColumn("node", F.monotonically_increasing_id()))
     sets = materialize(_distinct_sets(signed))
 
-    labels = _label_nodes(sets, texts.drop("doc_id"), method, block_units)
-    labelled = sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    labelled = _with_labels(sets, _connect(sets, texts.drop("doc_id"), method, block_units))
     heads = labelled.groupBy("label").agg(F.min(_precedence()).alias("head"))
     head_of_set = attach(labelled.select("digest", "label"), heads, ["label"])
     return (
