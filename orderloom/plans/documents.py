@@ -75,7 +75,8 @@ def run_stages(
 ) -> Documents:
     """Extract, transform and match classified ``uploads``, saving each stage. The lines come back routed.
 
-    The branches join before matching, so that a name is matched once wherever it occurs.
+    The branches join before matching, so that a name is matched once wherever it occurs. The headers
+    are worked out once too, however many exports and notices read them.
     """
     stage = outputs["transform/lines"]
 
@@ -86,7 +87,8 @@ def run_stages(
 
     results = side_by_side(inputs.spark, *(partial(run_branch, mode) for mode in branches))
     headers, lines = (reduce(DataFrame.union, parts) for parts in zip(*results))
-    items = route_items(match_lines(stage.replace(lines), inputs.read("catalog_rows"), thresholds), thresholds)
+    lines, headers = side_by_side(inputs.spark, lambda: stage.replace(lines), lambda: materialize(headers))
+    items = route_items(match_lines(lines, inputs.read("catalog_rows"), thresholds), thresholds)
     return Documents(headers, outputs["match/items"].replace(items))
 
 
