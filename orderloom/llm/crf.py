@@ -32,8 +32,8 @@ class Chains(NamedTuple):
     def of(cls, templates: list[np.ndarray], kinds: np.ndarray, begins: np.ndarray) -> Self:
         """From each template's 64-bit value per kind, each token's kind, and whether it begins a chain."""
         salts = GOLDEN * np.arange(1, len(templates) + 1, dtype=np.uint64)
-        features = (mix(np.stack(templates) + salts[:, None]) >> 64 - FEATURE_BITS).astype(np.int32)
-        return cls(features, kinds, np.diff(np.flatnonzero(np.append(begins, True))))
+        features = [(mix(keys + salt) >> 64 - FEATURE_BITS).astype(np.int32) for keys, salt in zip(templates, salts)]
+        return cls(np.stack(features), kinds, np.diff(np.flatnonzero(np.append(begins, True))))
 
 
 class _Steps:
@@ -86,6 +86,19 @@ def _count_transitions(tags: np.ndarray, bounds: np.ndarray, n_tags: int) -> np.
     return counts
 
 
+def _tie_features(columns: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's parameter, and the factor that turns each parameter into the weight of its features.
+
+    The features that only one kind of token has get equal weights anyway, so they share a parameter.
+    The factor leaves the penalty as it is: the fit is the same, with far fewer numbers to remember.
+    """
+    owners = np.empty(count, np.int32)
+    owners[columns] = np.arange(columns.shape[1])
+    keys = np.where(np.bincount(columns.reshape(-1)) == 1, count + owners, np.arange(count, dtype=np.int32))
+    _, parameters, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+    return parameters.astype(np.int32), sizes**-0.5
+
+
 def _viterbi(scores: np.ndarray, transitions: np.ndarray, steps: _Steps) -> np.ndarray:
     best = steps.arrange(scores, transitions)
     for before, now in steps.moves:
@@ -133,6 +146,8 @@ class CRF:
         """Maximise the likelihood of each token's tag, less ``penalty`` times half the squared weights."""
         features = np.unique(chains.features)
         columns, bounds = np.searchsorted(features, chains.features).astype(np.int32), bounds_of(chains.lengths)
+        parameters, factors = _tie_features(columns, len(features))
+        columns = parameters[columns]
         parts = [
             (_Steps(chains.lengths[part]), slice(bounds[part.start], bounds[part.stop]))
             for part in portions(chains.lengths, _TOKENS_AT_ONCE)
@@ -140,14 +155,14 @@ class CRF:
         observed = _count_transitions(tags, bounds, n_tags)
 
         def unpack(point: np.ndarray) -> list[np.ndarray]:
-            return np.split(point.reshape(n_tags, -1), [len(features)], axis=1)
+            return np.split(point.reshape(n_tags, -1), [len(factors)], axis=1)
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             weights, transitions = unpack(point)
             loss, gradient = penalty * (point @ point) / 2 - (observed * transitions).sum(), penalty * point
             by_feature, by_transition = unpack(gradient)
             by_transition -= observed
-            scores = sum(weights.take(template, axis=1) for template in columns)
+            scores = np.stack([sum(map((of_tag * factors).take, columns)) for of_tag in weights])
             by_kind = np.zeros_like(scores)
             for steps, tokens in parts:
                 kinds, truth = chains.kinds[tokens], tags[tokens]
@@ -157,10 +172,11 @@ class CRF:
                 for tag in range(n_tags):
                     np.add.at(by_kind[tag], kinds, marginals[tag] - (truth == tag))
             for tag, template in product(range(n_tags), columns):
-                np.add.at(by_feature[tag], template, by_kind[tag])
+                np.add.at(by_feature[tag], template, by_kind[tag] * factors[template])
             return loss, gradient
 
-        return cls(features, *unpack(minimize(objective, n_tags * (len(features) + n_tags), iterations)))
+        weights, transitions = unpack(minimize(objective, n_tags * (len(factors) + n_tags), iterations))
+        return cls(features, (weights * factors).astype(np.float32).take(parameters, axis=1), transitions.copy())
 
     @cached_property
     def _lookup(self) -> tuple[np.ndarray, np.ndarray]:
@@ -175,8 +191,13 @@ class CRF:
 
     def marginals(self, chains: Chains) -> np.ndarray:
         """The probability of each tag at each token, by the forward-backward algorithm."""
-        scores = self.scores_by_kind(chains).take(chains.kinds, axis=1)
-        return _forward_backward(scores, self.transitions, _Steps(chains.lengths))[0]
+        by_kind, bounds = self.scores_by_kind(chains), bounds_of(chains.lengths)
+        marginals = np.empty((len(by_kind), len(chains.kinds)))
+        for part in portions(chains.lengths, _TOKENS_AT_ONCE):
+            tokens = slice(bounds[part.start], bounds[part.stop])
+            scores = by_kind.take(chains.kinds[tokens], axis=1)
+            marginals[:, tokens] = _forward_backward(scores, self.transitions, _Steps(chains.lengths[part]))[0]
+        return marginals
 
     def best_tags(self, chains: Chains) -> np.ndarray:
         """The likeliest tags of each chain, by the Viterbi algorithm.

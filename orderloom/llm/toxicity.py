@@ -6,7 +6,7 @@ those whose word or stem is far more common in toxic documents than chance allow
 marginals then give the offending offsets, and their sum over the worst passage gives the score.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -130,11 +130,13 @@ def fit_toxicity(examples: list[Row], penalty: float = 1.0, iterations: int = 60
     tokens, toxic = Tokens([row.text for row in examples]), np.array([row.toxic for row in examples], bool)
     chains = _chains(tokens)
     to_infer = toxic & np.array([row.spans is None for row in examples], bool)
-    tags = (_cue_tokens(tokens, chains, toxic) & to_infer[tokens.owners]).astype(np.int64)
+    tags = (_cue_tokens(tokens, chains, toxic) & to_infer[tokens.owners]).astype(np.int8)
     for text, span in labelled_spans(row.spans for row in examples):
         tags[tokens.within(text, span.start, span.end)] = TOXIC
     tagger = CRF.train(chains, tags, 2, penalty, iterations)
-    return ToxicityModel(tagger, _calibrate(_summarise(tokens, tagger.marginals(chains)[TOXIC]), toxic))
+    # A copy does the tagging, so that its large lookup table is neither kept nor sent to the executors.
+    marginals = replace(tagger).marginals(chains)[TOXIC]
+    return ToxicityModel(tagger, _calibrate(_summarise(tokens, marginals), toxic))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_chars: int) -> list[Row]:
