@@ -6,10 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.similarity import pair_score
-from orderloom.functions.text import replace_characters, trim_space
+from orderloom.functions.similarity import PARTIAL_FROM, POINTS, REMOTE_BEYOND, SCORE_GAP, pair_score
+from orderloom.functions.sounds import Sounds
+from orderloom.functions.text import TOKEN, has_content, replace_characters, trim_space
 from orderloom.operators.matching import match_names
-from orderloom.operators.similarity import SimilarityJoin
 from orderloom.operators.skew import attach, spread
 from orderloom.operators.variants import character_map, standardize
 from orderloom.workspace import materialize
@@ -19,6 +19,22 @@ SOUND_WEIGHT = 0.8
 ABBREVIATION_SCORE = 75
 
 _NAME = ["catalog_id", "name"]
+_READING = ["catalog_id", "reading"]
+
+_SHORTER, _LONGER = "least(a.length, b.length)", "greatest(a.length, b.length)"
+_REMOTE = f"{_LONGER} > {REMOTE_BEYOND} * {_SHORTER}"
+_MAY_SHARE_A_WORD = "shared >= greatest(a.shortest_word, b.shortest_word)"
+_SHARE_OF_CORE = "shared / (shared + greatest(shared, least(a.core, b.core)))"
+
+# The most that two names can score if ``shared`` characters sound alike. ``core`` is the length of the distinct words.
+_CEILING = f"""greatest(
+    {POINTS.whole}D * shared / (a.length + b.length),
+    CASE WHEN {_LONGER} >= {PARTIAL_FROM}D * {_SHORTER} THEN greatest(
+           if({_REMOTE}, {POINTS.remote}D, {POINTS.partial}D) * shared / (shared + {_SHORTER}),
+           if({_REMOTE}, {POINTS.remote_tokens}D, {POINTS.partial_tokens}D)
+             * if({_MAY_SHARE_A_WORD}, 0.5D, {_SHARE_OF_CORE}))
+         WHEN {_MAY_SHARE_A_WORD} THEN {POINTS.tokens}D * {_SHARE_OF_CORE}
+         ELSE {POINTS.tokens}D * shared / (a.core + b.core) END)"""
 
 
 def normal_forms(names: DataFrame, variants: DataFrame, scripts: Mapping[str, str]) -> DataFrame:
@@ -36,42 +52,75 @@ def match_with_variants(names: DataFrame, catalog: DataFrame, variants: DataFram
     return attach(forms, matches, _NAME).withColumn("name", F.col("written")).drop("written")
 
 
-def _sound_alike(readings: DataFrame) -> dict[str, str]:
-    """Map every character to the first one that sounds the same. There are no more of them than code points.
+def _by_reading(names: DataFrame, readings: DataFrame, side: str) -> DataFrame:
+    """One row per name and ``reading``. The struct ``side`` is the name's row; ``{side}_places`` counts the reading.
+
+    A character without a reading is listed under its own code point, and all white space as a plain space.
+    """
+    words = f"array_distinct(regexp_extract_all(heard, r'{TOKEN}', 0))"
+    profile = f"""struct(*, length(heard) AS length, length(array_join({words}, ' ')) AS core,
+        array_min(transform({words}, word -> length(word))) AS shortest_word)"""
+    symbols = names.where("catalog_id IS NOT NULL AND heard != ''").selectExpr(
+        "catalog_id", f"{profile} AS {side}", r"regexp_replace(heard, r'\p{IsWhite_Space}', ' ') AS folded"
+    )
+    return (
+        symbols.withColumn("symbol", F.explode(F.split("folded", "")))
+        .join(F.broadcast(readings), "symbol", "left")
+        .groupBy("catalog_id", side, F.expr("coalesce(concat('/', reading), string(ascii(symbol)))").alias("reading"))
+        .agg(F.count("*").alias(f"{side}_places"))
+    )
+
+
+def _propose(asked: DataFrame, products: DataFrame, readings: DataFrame, sounds: Sounds) -> DataFrame:
+    """For each name, the position of the product that is closest in ``sound`` and of its ``abbreviation``'s product.
 
-    A character with several readings takes the one that most characters have.
+    Names meet every product that they share a reading with. A pair is compared unless it shares too few
+    to be an abbreviation and to reach the name's ``floor``, a score that some product is known to have.
     """
-    single = readings.where("length(symbol) = 1")
-    counted = attach(single, single.groupBy("reading").count(), ["reading"])
-    usual = counted.groupBy("symbol").agg(F.max_by("reading", F.struct("count", "reading")))
-    first: dict[str, str] = {}
-    return {symbol: first.setdefault(reading, symbol) for symbol, reading in sorted(usual.collect())}
+    listed = products.groupBy("catalog_id", F.col("sound").alias("heard")).agg(F.min("catalog_pos").alias("position"))
+    met = attach(_by_reading(asked, readings, "a"), _by_reading(listed, readings, "b"), _READING, "inner")
+    shared = F.expr("least(sum(least(a_places, b_places)), a.length, b.length) AS shared")
+    pairs = (
+        met.groupBy("a", "b")
+        .agg(shared)
+        .where(f"shared = a.length OR {_CEILING} >= a.floor - {SCORE_GAP}")
+        .selectExpr("a.catalog_id", "a.name", "a.heard", "b.heard AS candidate", "b.length", "b.position")
+    )
+    compared = spread(pairs, *_NAME, "position").withColumn("by_ear", sounds.compare("heard", "candidate"))
+    return compared.groupBy(*_NAME).agg(
+        F.expr("min_by(position, struct(-by_ear.ratio, position)) FILTER (WHERE by_ear.ratio > 0) AS sound"),
+        F.expr("min_by(position, struct(length, position)) FILTER (WHERE by_ear.abbreviates) AS abbreviation"),
+    )
 
 
 def match_by_sound(names: DataFrame, catalog: DataFrame, readings: DataFrame) -> DataFrame:
-    """``match_names`` that also listens: ``readings`` gives each ``symbol`` its ``reading``.
+    """``match_names`` that also listens: ``readings`` has a row for each ``reading`` of a one-character ``symbol``.
 
-    Three candidates compete for each name: the best by spelling, the best once both sides are
-    rewritten with one character per syllable, and the shortest that the name abbreviates in that
-    form. The ``score`` blends sound and spelling, and ``matched_by`` tells which candidate won.
+    Two characters sound alike if they share any reading. Three candidates compete for each name: the
+    best by spelling, the best by sound, and the shortest that the name abbreviates by sound. The
+    ``score`` blends sound and spelling, and ``matched_by`` tells which candidate won.
     """
-    sound = F.lower(replace_characters(trim_space("name"), _sound_alike(readings)))
-    spelled = materialize(match_names(names, catalog).select(*_NAME, "catalog_pos", sound.alias("heard")))
-    products = materialize(catalog.withColumn("sound", sound))
-    by_sound = SimilarityJoin(spelled.withColumn("name", F.col("heard")), products.withColumn("name", F.col("sound")))
+    usable = readings.where((F.length("symbol") == 1) & has_content("symbol") & has_content("reading"))
+    readings = usable.select(F.lower("symbol").alias("symbol"), "reading").distinct()
+    # There are no more symbols than code points.
+    sounds = Sounds(dict(readings.groupBy("symbol").agg(F.collect_list("reading")).collect()))
 
-    heard = ["catalog_id", "heard"]
-    closest = by_sound.best().selectExpr(*_NAME, "get(best, 0).catalog_pos").toDF(*heard, "sound")
-    proposals = closest.join(by_sound.expansions().toDF(*heard, "abbreviation"), heard, "left")
+    sound = F.lower(trim_space("name"))
+    spelled = materialize(match_names(names, catalog).withColumn("heard", sound))
+    products = materialize(catalog.withColumn("sound", sound))
+    floor = sounds.compare("heard", F.lower(trim_space("matched_name")))["ratio"]
+    # Nothing beats a name that stands in its catalog.
+    asked = spelled.where("score < 100").select(*_NAME, "heard", floor.alias("floor"))
+    proposals = _propose(asked, products, readings, sounds)
     candidates = (
-        attach(spelled.withColumnRenamed("catalog_pos", "spelling"), proposals, heard)
+        attach(spelled.selectExpr(*_NAME, "heard", "catalog_pos AS spelling"), proposals, _NAME)
         .unpivot([*_NAME, "heard"], ["spelling", "sound", "abbreviation"], "matched_by", "catalog_pos")
         .where("catalog_pos IS NOT NULL OR matched_by = 'spelling'")
     )
 
     named = attach(candidates, products.withColumnRenamed("name", "matched_name"), ["catalog_id", "catalog_pos"])
     scored = spread(named, *_NAME).withColumns(
-        {"by_spelling": pair_score("name", "matched_name"), "by_sound": pair_score("heard", "sound")}
+        {"by_spelling": pair_score("name", "matched_name"), "by_sound": sounds.compare("heard", "sound")["ratio"]}
     )
     coverage = f"{ABBREVIATION_SCORE} + {100 - ABBREVIATION_SCORE} * length(heard) / length(sound)"
     heard_score = f"if(matched_by = 'abbreviation', greatest(by_sound, {coverage}), by_sound)"

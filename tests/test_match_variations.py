@@ -1,13 +1,32 @@
 """Matching that trades the plain rule for speed, reach or tolerance."""
 
+import random
+
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from orderloom.functions.similarity import weighted_ratio
+from orderloom.functions.sounds import Sounds
 from orderloom.operators.spelling import match_by_sound
 from orderloom.plans import match
 from tests.comparing import assert_same_rows, rows_of
 from tests.plain.rows import count, grouped, indexed
 from tests.plain.values import score
 
+SYLLABLES = dict(gan="乾甘柑", qian="乾前千錢", tiao="調條", diao="調吊掉", jia="茄假", qie="茄切且", da="大", dai="大岱", a="啊")
+READINGS = {c: [sound for sound in SYLLABLES if c in SYLLABLES[sound]] for c in "".join(SYLLABLES.values())}
+
+
+def listen(spark, asked, listed):
+    catalog = spark.createDataFrame(
+        [(1, at, f"P{at}", name) for at, name in enumerate(listed)], ["catalog_id", "catalog_pos", "product_id", "name"]
+    )
+    names = spark.createDataFrame([(1, name) for name in asked], ["catalog_id", "name"])
+    readings = spark.createDataFrame([(c, sound) for c in READINGS for sound in READINGS[c]], ["symbol", "reading"])
+    found = match_by_sound(names, catalog, readings).collect()
+    return {row.name: (row.matched_name, row.matched_by, pytest.approx(row.score)) for row in found}
+
 
 def test_quick_matching_misses_only_weak_matches(spark, input_dir, expected):
     nothing = {"matched_name": None, "product_id": None, "score": 0.0}
@@ -52,6 +71,53 @@ def test_homophones_and_abbreviations(spark):
     assert (found["豆"].matched_name, found["豆"].score, found[None].score) == (None, 0, 0)
 
 
+def test_every_reading_of_a_character_counts(spark):
+    # The products and their misheard names are made up for the test.
+    listed = ["豆皮", "豆乾", "鏡翹麵皮", "鏡翹麵條", "岱茄", "特級乾燥香菇", "甘草"]
+    answers = {
+        "豆甘": ("豆乾", "sound", 90),
+        "豆前": ("豆乾", "sound", 90),
+        "鏡翹麵調": ("鏡翹麵條", "sound", 95),
+        "大假": ("岱茄", "sound", 80),
+        "特柑菇": ("特級乾燥香菇", "abbreviation", 79),
+        # Both 前 and 甘 sound like 乾, but not like each other.
+        "前草": ("甘草", "spelling", 50),
+    }
+    assert listen(spark, answers, listed) == answers
+
+
+@given(st.text("ab甘 \t", max_size=20), st.text("ab甘 \t", max_size=9))
+def test_without_readings_the_ear_scores_as_the_eye(a, b):
+    assert Sounds({}).ratio(a, b) == weighted_ratio(a, b)
+
+
+def test_words_are_heard_in_any_order_and_letters_are_not_readings():
+    assert Sounds(READINGS).ratio("前大 假條", "茄調 乾岱") == 95
+    assert Sounds(READINGS).ratio("a", "啊") == 0
+
+
+def test_listening_finds_what_comparing_all_pairs_finds(spark):
+    draw, sounds = random.Random(0), Sounds(READINGS)
+    # Random strings, made up for the test, stand in for names.
+    drawn = ("".join(draw.choices([*READINGS, *"ab𩸽  \t"], k=draw.choice([1, 2, 3, 4, 6, 9, 20]))) for _ in range(400))
+    names = list(dict.fromkeys(filter(None, map(str.strip, drawn))))
+    listed, asked = names[:60], names[55:]
+
+    def best(name):
+        candidates = {
+            "spelling": max(listed, key=lambda other: weighted_ratio(name, other)),
+            "sound": max(listed, key=lambda other: sounds.ratio(name, other)),
+            "abbreviation": min((other for other in listed if sounds.abbreviates(name, other)), key=len, default=None),
+        }
+        for label, other in candidates.items():
+            if other:
+                seen, heard = weighted_ratio(name, other), sounds.ratio(name, other)
+                heard = max(heard, 75 + 25 * len(name) / len(other)) if label == "abbreviation" else heard
+                yield seen + 0.8 * max(heard - seen, 0), label, other
+
+    assert listen(spark, asked, listed) == {name: max(best(name))[::-1] for name in asked}
+
+
 def test_listening_never_lowers_a_score(spark, input_dir, expected):
     key = "doc_id", "row_pos", "sub_pos"
     heard = rows_of(match.match_homophones(spark, input_dir))
