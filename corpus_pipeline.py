@@ -39,7 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids, as pieces that are placed in sequences of 2,048."""
-    return packing.pack_documents(docs)
+    # The mix has shuffled and interleaved the sources, which dealing the documents out again would undo.
+    return packing.pack_documents(docs, already_mixed=True)
 
 
 STAGES = [

@@ -1,8 +1,8 @@
 """Packing tokenised documents into few training sequences, without cutting a document that fits.
 
-Each task packs the documents that it reads, a bounded pool at a time, by the local search of
-``bin_search``. Only the sequences that stay underfull are shuffled: they meet those of other tasks in
-new pools, where the search goes on.
+Documents are dealt out so that every pool is a sample of the whole table, however that is stored.
+Each task packs its share, a bounded pool at a time, by the local search of ``bin_search``. The
+sequences that stay underfull meet those of other tasks in new pools, where the search goes on.
 """
 
 import math
@@ -18,6 +18,7 @@ from orderloom.llm.arrays import bounds_of, cut, ranges
 from orderloom.llm.bin_search import Bins, best_fit_decreasing, improve
 from orderloom.llm.frames import arrow_schema, per_worker, record_batch, text_of
 from orderloom.llm.tokenizing import Encoder
+from orderloom.operators.skew import task_count
 from orderloom.workspace import materialize
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -33,6 +34,13 @@ def _cut_pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity
     return doc_ids.take(docs), numbers, edges[:-1] - bounds[docs], np.diff(edges), cut(ids, edges)
 
 
+def _deal(texts: DataFrame) -> DataFrame:
+    """Give rows to the tasks in turn and shuffle each task's share, which also parts rows that are copies."""
+    dealt = texts.repartition(task_count(texts.sparkSession))
+    drawn = dealt.withColumn("draw", F.xxhash64("doc_id", F.monotonically_increasing_id()))
+    return drawn.sortWithinPartitions("draw").drop("draw")
+
+
 def _pools(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """The rows of the batches, ``size`` at a time."""
     held = []
@@ -61,7 +69,12 @@ def _place(pool: pa.Table, bins: Bins, sequence_ids: np.ndarray) -> pa.Table:
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int = 2048, end_id: int = 0, tokenizer_path: str | None = None, pool_pieces: int = 4096
+    docs: DataFrame,
+    capacity: int = 2048,
+    end_id: int = 0,
+    tokenizer_path: str | None = None,
+    pool_pieces: int = 4096,
+    already_mixed: bool = False,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``capacity`` tokens.
 
@@ -69,7 +82,8 @@ def pack_documents(
     is cut so that every piece but the first is full. The columns are ``doc_id``, ``piece`` (from 0),
     ``start`` (ids of the document before it), ``length``, ``ids`` (little-endian unsigned 32-bit),
     ``sequence_id``, ``offset`` (gapless from 0) and ``sequence_length``. Which pieces share a sequence
-    depends on how the input is partitioned. A search holds about ``pool_pieces`` pieces at a time.
+    may differ from run to run. A search holds about ``pool_pieces`` pieces at a time. Rows that are
+    ``already_mixed``, as a mix's are, are not dealt out again: the first pools are stretches of their order.
 
     A null text is empty and gives the one id ``end_id``. Every row is a document of its own, also when
     its ``doc_id`` is null or repeats. Other columns are ignored. An empty table gives an empty result.
@@ -96,7 +110,7 @@ def pack_documents(
         return _place(pool.select(schema.names), improve(start, lengths, capacity), sequence_ids)
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().alias("text"))
-    placed = materialize(texts.mapInArrow(pack_in_place, _PLACED))
+    placed = materialize((texts if already_mixed else _deal(texts)).mapInArrow(pack_in_place, _PLACED))
     underfull = placed.where(F.col("sequence_length") < capacity)
     pools = max(1, math.ceil(underfull.count() / pool_pieces))
     pooled = underfull.withColumn("pool", F.pmod(F.xxhash64("sequence_id"), F.lit(pools)))

@@ -7,6 +7,7 @@ from itertools import combinations, permutations, product
 from zlib import crc32
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -63,6 +64,17 @@ def test_underfull_sequences_of_different_tasks_are_packed_together(spark):
     assert len(checked_sequences(pack_documents(docs, capacity=64).collect(), 64)) == 40
 
 
+@pytest.mark.parametrize("numbered", [True, False])
+def test_a_table_sorted_by_length_packs_close_to_the_lower_bound(spark, numbered):
+    # The short texts fill sequences among themselves, but each long one needs seven of them.
+    lengths = [4] * 7000 + [36] * 1000
+    rows = [(at if numbered else None, "the" + " the" * (tokens - 2), None) for at, tokens in enumerate(lengths)]
+    pieces = pack_documents(spark.createDataFrame(rows, DOCUMENTS), capacity=64).collect()
+    assert sorted(row.length for row in pieces) == lengths
+    sequences = len(checked_sequences(pieces, 64))
+    assert sequences <= 1.03 * sum(lengths) / 64
+
+
 def test_odd_rows_are_packed_whole_in_small_pools(odd_docs):
     pieces = pack_documents(odd_docs, capacity=512, pool_pieces=5)
     rows = pieces.collect()
