@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import attach
+from orderloom.operators.skew import attach, task_count
 from orderloom.workspace import materialize
 
 # A task merges the links it happens to hold, up to this many nodes at a time.
@@ -73,11 +73,10 @@ def reduce_to_stars(links: DataFrame, scope: Sequence[str] = (), nodes_per_merge
     """
     scope = list(scope)
     links = materialize(links.withColumnRenamed("other", "parent"))
-    # The fuller the merging tasks are, the fewer steps remain.
-    tasks = max(1, math.ceil(links.count() / nodes_per_merge))
+    tasks = max(task_count(links.sparkSession), math.ceil(links.count() / NODES_PER_MERGE))
     while True:
-        # Rebalancing brings neighbours together, and splits any key that is too large for one task.
-        neighbours = links.hint("rebalance", *(scope or ["parent"])).coalesce(tasks)
+        # Ranges bring neighbours together, and split the links of a hub among tasks.
+        neighbours = links.repartitionByRange(tasks, *scope, "parent", "node")
         links = materialize(_merge_nearby(neighbours, scope, nodes_per_merge))
         if _is_settled(links, scope):
             return links
