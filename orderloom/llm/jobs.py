@@ -90,7 +90,7 @@ def rate_toxicity(spark: SparkSession, input_dir: str, threshold: float = toxici
 
 
 def mix_sources(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many words a mix by ``SOURCE_WEIGHTS`` takes from each document, beside its source's size and target."""
+    """What a mix by ``SOURCE_WEIGHTS`` takes from each document and from which slot on, beside its source's target."""
     docs = read_table(spark, input_dir, "documents")
     return mixing.plan_mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS)).usage()
 

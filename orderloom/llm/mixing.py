@@ -38,21 +38,27 @@ class Mix:
     segments: DataFrame
 
     def usage(self) -> DataFrame:
-        """Each input row's ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken`` and ``source``."""
-        taken = self.segments.groupBy("row_no").agg(F.sum("length").alias("taken"))
+        """Each input row's ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken`` and ``source``.
+
+        ``first_slot`` is where the schedule first takes from the row, and null if it never does.
+        """
+        taken = self.segments.groupBy("row_no").agg(F.sum("length").alias("taken"), F.min("slot").alias("first_slot"))
         rows = attach(self.documents.join(taken, "row_no", "left"), self.sources, ["source"])
-        return rows.selectExpr("doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source")
+        return rows.selectExpr(
+            "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source", "first_slot"
+        )
 
     def whole_documents(self, docs: DataFrame) -> DataFrame:
         """The rows of the planned ``docs``, once for each pass that takes at least half of their words.
 
-        Only the last document of a source is ever taken in part. Rows that agree in ``doc_id``, ``text``
-        and ``source`` stand for one another.
+        They are sorted by where each pass begins in the schedule. Only the last document of a source is
+        ever taken in part. Rows that agree in ``doc_id``, ``text`` and ``source`` stand for one another.
         """
-        passes = self.segments.groupBy("row_no", "epoch").agg(F.sum("length").alias("taken"))
-        copies = passes.join(self.documents, "row_no").where("2 * taken >= size").select("row_key")
+        place = F.min(F.struct("slot", "offset")).alias("place")
+        passes = self.segments.groupBy("row_no", "epoch").agg(F.sum("length").alias("taken"), place)
+        copies = passes.join(self.documents, "row_no").where("2 * taken >= size").select("row_key", "place.*")
         rows = docs.select(F.struct("*").alias("row"), row_key("text", "source").alias("row_key"))
-        return drop_repeats(rows, ["row_key"]).join(copies, "row_key").select("row.*")
+        return drop_repeats(rows, ["row_key"]).join(copies, "row_key").orderBy("slot", "offset").select("row.*")
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

@@ -18,7 +18,8 @@ COLUMNS = {
     "base_sha256 string, spans string",
     jobs.fingerprint_documents: "doc_id bigint, n_paragraphs bigint, fingerprint string",
     jobs.group_near_duplicates: "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean",
-    jobs.mix_sources: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint, source string",
+    jobs.mix_sources: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint, source string, "
+    "first_slot bigint",
     jobs.pack_sequences: "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
     "sequence_id bigint, offset bigint",
     jobs.rate_toxicity: "doc_id bigint, held_out boolean, score double, predicted int, spans string",

@@ -2,7 +2,9 @@
 
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.llm import jobs
 from orderloom.llm.mixing import cycled_weights, plan_mix
@@ -79,6 +81,20 @@ def test_whole_documents_come_within_half_a_document_of_the_targets(docs, mix):
     assert words == pytest.approx({"a": 1500, "b": 4500, "c": 3000}, abs=32) and set(rows) <= set(docs.collect())
 
 
+def test_whole_documents_are_saved_in_the_order_of_the_schedule(docs, mix, tmp_path):
+    sizes, passes = dict(mix.documents.select("doc_id", "size").collect()), Counter()
+    for row in mix.segments.orderBy("slot", "offset").collect():
+        passes[row.doc_id, row.epoch] += row.length
+    mix.whole_documents(docs).write.parquet(str(tmp_path / "mix"))
+    saved = [row["doc_id"] for part in sorted(tmp_path.glob("mix/part-*")) for row in pq.read_table(part).to_pylist()]
+    assert saved == [doc_id for (doc_id, _), taken in passes.items() if 2 * taken >= sizes[doc_id]]
+
+
+def test_usage_tells_the_first_slot_of_each_document(mix):
+    firsts = dict.fromkeys(range(350)) | dict(mix.segments.orderBy(F.desc("slot")).select("doc_id", "slot").collect())
+    assert dict(mix.usage().select("doc_id", "first_slot").collect()) == firsts
+
+
 def test_odd_rows(odd_docs):
     mix = plan_mix(odd_docs, cycled_weights(odd_docs, (1, 2, 3)))
     assert_meets_targets(mix.usage().collect(), [row[1:] for row in ODD_ROWS])
@@ -91,7 +107,7 @@ def test_odd_rows(odd_docs):
 def test_tables_without_words(spark, rows):
     docs = spark.createDataFrame(rows, DOCUMENTS)
     usage = plan_mix(docs, cycled_weights(docs, (1, 2, 3))).usage()
-    assert bag(usage.collect()) == bag((doc_id, 0, 0, 0.0, 0, source) for doc_id, _, source in rows)
+    assert bag(usage.collect()) == bag((doc_id, 0, 0, 0.0, 0, source, None) for doc_id, _, source in rows)
 
 
 def test_job_meets_its_targets(spark, corpus_dir, corpus_rows):
