@@ -13,11 +13,14 @@ JOBS = (
     jobs.export_token_ids,
     jobs.find_personal_data,
     jobs.fingerprint_documents,
+    jobs.group_duplicate_embeddings,
     jobs.group_near_duplicates,
+    jobs.group_spelling_variants,
     jobs.mix_sources,
     jobs.pack_sequences,
     jobs.rate_toxicity,
     jobs.shard_documents,
+    jobs.whiten_embeddings,
 )
 
 

@@ -58,6 +58,18 @@ def lists(values: pa.Array, owners: np.ndarray, count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds_of(np.bincount(owners, minlength=count)), values)
 
 
+def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` rows, the least row that it reaches by the links from ``left`` to ``right``."""
+    roots = np.arange(count)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((further := roots[roots]) != roots).any():
+            roots = further
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, by the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

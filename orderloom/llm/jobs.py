@@ -1,18 +1,34 @@
 """Each corpus operator applied to a whole table of an input folder, reported as one compact row per item.
 
 The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``source``), ``labels.parquet`` (``doc_id``,
-``toxic``) and ``pages.parquet`` (``page_id``, ``url``, ``html``). A job reads only what it needs. The
-reports carry checksums in place of texts and ids, so that two runs are cheap to compare.
+``toxic``), ``pages.parquet`` (``page_id``, ``url``, ``html``) and ``embeddings.parquet`` (``vec_id``,
+``embedding``). A job reads only what it needs. The reports carry checksums in place of texts and ids, so
+that two runs are cheap to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import mixing, near_duplicates, packing, pii, quality, sharding, token_files, toxicity, warc
+from orderloom.llm import (
+    mixing,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    sharding,
+    spelling_variants,
+    token_files,
+    toxicity,
+    vector_duplicates,
+    warc,
+    whitening,
+)
 from orderloom.llm.fingerprints import add_fingerprints
+from orderloom.llm.frames import constant
 from orderloom.llm.minhash import MinHash
 from orderloom.llm.pii_examples import starter_examples
 from orderloom.llm.pii_patterns import KINDS
+from orderloom.llm.projections import CollisionCounting
 from orderloom.workspace import new_folder
 
 # The weights that sources get in turn, in the order of their names.
@@ -128,3 +144,45 @@ def export_token_ids(spark: SparkSession, input_dir: str, output_dir: str | None
     index = token_files.write_token_files(read_table(spark, input_dir, "documents"), folder, end_id)
     stored = token_files.read_token_files(index, folder)
     return stored.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def group_duplicate_embeddings(spark: SparkSession, input_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Each embedding's number of near duplicates by cosine, its group's smallest id, and whether it has that id."""
+    embeddings = read_table(spark, input_dir, "embeddings")
+    return vector_duplicates.find_duplicate_vectors(embeddings, CollisionCounting(threshold))
+
+
+def whiten_embeddings(
+    spark: SparkSession, input_dir: str, components: int = 8, scale: int = 1024, zero_point: int = 100_000
+) -> DataFrame:
+    """One row for each embedding and leading ``component``, with its ``whitened`` value and the quality of the fit.
+
+    Entries are taken in fixed point, as ``floor(scale * entry) + zero_point``, so that the ``n`` vectors have
+    exact sums. ``deviation`` is then an exact checksum: ``n`` squared times a vector's squared distance from
+    the mean, or null where that is too large for a bigint. A vector gives no row if it has an entry without
+    a fixed-point form, or if ``fit_whitening`` leaves it out.
+    """
+    fixed = f"if(abs(double(entry)) < {2**62 / scale}D, floor({scale} * double(entry)) + {zero_point}, NULL)"
+    vectors = read_table(spark, input_dir, "embeddings").selectExpr(
+        "vec_id", f"transform(embedding, entry -> {fixed}) AS embedding"
+    )
+    model = whitening.fit_whitening(vectors, components)
+    count, sums = F.lit(model.count).cast("bigint"), constant(list(map(int, model.sums)), "array<bigint>")
+    gaps = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(count, entry), total))
+    deviation = F.aggregate(gaps, F.expr("0L"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    measured = whitening.whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")
+    return measured.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)").select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(constant(model.explained.tolist(), "array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error(vectors, model)).cast("double").alias("identity_error"),
+    )
+
+
+def group_spelling_variants(spark: SparkSession, input_dir: str, min_length: int = 5) -> DataFrame:
+    """Each recurring word of the documents, with the commoner form that it seems a variant of and that one's root."""
+    words = spelling_variants.letter_runs(read_table(spark, input_dir, "documents"), min_length)
+    return spelling_variants.group_spellings(words, min_length)

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 DOCUMENTS = "doc_id bigint, text string, source string"
+EMBEDDINGS = "vec_id bigint, embedding array<double>"
 
 CLASHING_NAMES = (
     "row row_key row_no Shard slot position place arc node label digest signature n_shingles size weight kept "
-    "rejected_by n_words fingerprint toxicity toxic_spans pii_spans ids start length offset file _origin a.b"
+    "rejected_by n_words fingerprint toxicity toxic_spans pii_spans ids start length offset file _origin a.b "
+    "vector sketch cell cells crowd block copies n_links component_id Whitened word n form root"
 ).split()
 
 

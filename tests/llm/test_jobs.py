@@ -5,7 +5,7 @@ import pytest
 
 from orderloom.llm import jobs, statements
 from orderloom.llm.__main__ import JOBS, main
-from tests.llm.corpora import DOCUMENTS, bag
+from tests.llm.corpora import DOCUMENTS, EMBEDDINGS, bag
 from tests.llm.test_warc import PAGES
 
 COLUMNS = {
@@ -17,7 +17,9 @@ COLUMNS = {
     jobs.find_personal_data: "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, "
     "base_sha256 string, spans string",
     jobs.fingerprint_documents: "doc_id bigint, n_paragraphs bigint, fingerprint string",
+    jobs.group_duplicate_embeddings: "vec_id bigint, n_links bigint, component_id bigint, kept boolean",
     jobs.group_near_duplicates: "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean",
+    jobs.group_spelling_variants: "word string, form string, root string, n bigint, n_near bigint, form_n bigint",
     jobs.mix_sources: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint, source string, "
     "first_slot bigint",
     jobs.pack_sequences: "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
@@ -25,13 +27,16 @@ COLUMNS = {
     jobs.rate_toxicity: "doc_id bigint, held_out boolean, score double, predicted int, spans string",
     jobs.shard_documents: "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint, "
     "grown_shard int, home_shard int",
+    jobs.whiten_embeddings: "vec_id bigint, component int, n bigint, deviation bigint, whitened double, "
+    "explained double, identity_error double",
 }
 
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty corpus")
-    for name, schema in {"documents": DOCUMENTS, "labels": "doc_id bigint, toxic int", "pages": PAGES}.items():
+    schemas = {"documents": DOCUMENTS, "labels": "doc_id bigint, toxic int", "pages": PAGES, "embeddings": EMBEDDINGS}
+    for name, schema in schemas.items():
         spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
@@ -43,13 +48,17 @@ def test_a_job_on_empty_tables_saves_no_row_but_all_columns(spark, empty_dir, tm
     assert ", ".join(map(" ".join, report.dtypes)) == COLUMNS[job] and report.isEmpty()
 
 
-@pytest.mark.parametrize(
-    ("job", "statement"),
-    [(jobs.archive_pages, statements.ARCHIVED_PAGES), (jobs.group_near_duplicates, statements.NEAR_DUPLICATE_GROUPS)],
-    ids=["archive_pages", "group_near_duplicates"],
-)
-def test_job_returns_the_rows_of_its_sql(spark, corpus_dir, job, statement):
+STATEMENTS = {
+    jobs.archive_pages: statements.ARCHIVED_PAGES,
+    jobs.group_duplicate_embeddings: statements.DUPLICATE_EMBEDDING_GROUPS,
+    jobs.group_near_duplicates: statements.NEAR_DUPLICATE_GROUPS,
+    jobs.group_spelling_variants: statements.SPELLING_VARIANTS,
+}
+
+
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_returns_the_rows_of_its_sql(spark, corpus_dir, job):
     database = duckdb.connect()
-    for name in ("documents", "pages"):
+    for name in ("documents", "pages", "embeddings"):
         database.read_parquet(f"{corpus_dir}/{name}.parquet").create_view(name)
-    assert bag(job(spark, corpus_dir).collect()) == bag(database.sql(statement).fetchall())
+    assert bag(job(spark, corpus_dir).collect()) == bag(database.sql(STATEMENTS[job]).fetchall())
