@@ -2,7 +2,11 @@
 
 import contextlib
 import io
+import json
 import math
+import time
+import uuid
+from pathlib import Path
 
 
 def rows_of(frame):
@@ -16,18 +20,33 @@ def plan_of(frame):
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
-def rows_moved(spark, action):
-    """The numbers of rows that Spark reads from and writes to files while ``action`` runs."""
-    context = spark._jsc.sc()
+def _logged_events(spark, log):
+    """The further events in the open ``log``. A job is run to mark their end, since events are logged in order."""
+    mark, text = uuid.uuid4().hex, ""
+    spark.sparkContext.setLocalProperty("tests.mark", mark)
+    spark.range(1, numPartitions=1).collect()
+    spark.sparkContext.setLocalProperty("tests.mark", None)
+    deadline = time.monotonic() + 120
+    while mark not in (text := text + log.read()):
+        assert time.monotonic() < deadline, "the event log has stalled"
+        time.sleep(0.05)
+    return text.partition(mark)[0].split("\n")[:-1]
 
-    def next_stage():
-        return context.dagScheduler().nextStageId()
 
-    first = int(str(next_stage()))
-    action()
-    context.listenerBus().waitUntilEmpty()
-    stages = [context.statusStore().lastStageAttempt(stage) for stage in range(first, int(str(next_stage())))]
-    return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+def rows_moved(spark, action):
+    """The numbers of rows that Spark reads from and writes to files while ``action`` runs, by its event log."""
+    [path] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    with path.open(encoding="latin-1") as log:
+        log.seek(0, io.SEEK_END)
+        _logged_events(spark, log)
+        action()
+        events = _logged_events(spark, log)
+    stages = (json.loads(line) for line in events if line.startswith('{"Event":"SparkListenerStageCompleted"'))
+    metrics = [metric for stage in stages for metric in stage["Stage Info"]["Accumulables"]]
+    return tuple(
+        sum(metric["Value"] for metric in metrics if metric.get("Name") == f"internal.metrics.{name}")
+        for name in ("input.recordsRead", "output.recordsWritten")
+    )
 
 
 def _same(a, b):

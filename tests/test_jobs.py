@@ -38,7 +38,7 @@ def run(request, spark, input_dir):
     pool = ThreadPoolExecutor(4)
     start = functools.cache(functools.partial(pool.submit, collected))
     for test in request.session.items:
-        if "run" in test.fixturenames and hasattr(test, "callspec"):
+        if test.module is request.module and "run" in test.fixturenames and hasattr(test, "callspec"):
             start(test.callspec.params["name"])
     yield finished
     pool.shutdown(cancel_futures=True)
