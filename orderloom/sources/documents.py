@@ -4,6 +4,7 @@ Spark's own file source passes over files of zero bytes, and over names that sta
 underscore, as those of many cameras do. Every upload must be reported, so tasks list and read the files.
 """
 
+import os
 import re
 from collections.abc import Iterator
 from functools import reduce
@@ -32,20 +33,37 @@ def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     return (name for batch in batches for name in batch["name"].to_pylist())
 
 
+def _entries(storage: fs.FileSystem, folder: str) -> Iterator[str]:
+    if isinstance(storage, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (entry.name + "/" * entry.is_dir() for entry in entries)
+    else:
+        listed = storage.get_file_info(fs.FileSelector(folder))
+        yield from (entry.base_name + "/" * (entry.type == fs.FileType.Directory) for entry in listed)
+
+
+def name_batches(root: str, prefix: str = "", size: int = NAMES_PER_BATCH) -> Iterator[pa.RecordBatch]:
+    """The names in the subfolder ``prefix`` of ``root``, ``size`` at a time. Those of folders end in a slash.
+
+    A mounted folder is read as the batches are taken, so memory does not grow with it. For other
+    storage Arrow has no such cursor, and fetches a folder's entries at once.
+    """
+    storage, path = arrow_location(root)
+    for names in batched(_entries(storage, f"{path}/{prefix}"), size):
+        yield pa.record_batch({"name": [prefix + name for name in names]})
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``name``, relative to ``folder``, of every file in it at any depth.
 
-    Subfolders are listed in parallel, but each of them by one task. Keep many millions of files in
-    subfolders, or give ``read_documents`` a manifest such as a bucket's inventory.
+    Subfolders are listed in parallel, each by one task that feeds Spark its ``name_batches``. In an object
+    store, keep many millions of files under several prefixes, or give ``read_documents`` the store's inventory.
     """
     root = qualified(spark, folder)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, path = arrow_location(root)
         for prefix in _names(batches):
-            for entries in batched(storage.get_file_info(fs.FileSelector(f"{path}/{prefix}")), NAMES_PER_BATCH):
-                names = [prefix + entry.base_name + "/" * (entry.type == fs.FileType.Directory) for entry in entries]
-                yield pa.record_batch({"name": names})
+            yield from name_batches(root, prefix)
 
     is_folder = F.col("name").endswith("/")
     folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("name")), []
