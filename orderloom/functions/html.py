@@ -1,20 +1,17 @@
-"""Recognised HTML tables as grids of cell text."""
+"""Recognised HTML tables as rows of cell text.
+
+A few bytes of markup can claim millions of slots. Parsing therefore yields runs, each a value and the
+number of slots in its row that it fills, and takes no longer for a wide span than for a narrow one.
+"""
 
 import html
-import itertools
 import re
-
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections import deque
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from orderloom.functions.text import WHITE_SPACE
 
-# A few bytes of markup can claim billions of slots. A table is broken markup if its spans cover more
-# than this many slots in all and per written cell, which takes a span that ``LARGE_SPAN`` matches.
-MAX_SLOTS, MAX_SLOTS_PER_CELL = 1_000_000, 10_000
-LARGE_SPAN = r"""(?iU)span\s*=\s*["']?\s*[0-9]{3}"""
-
 _COMMENT = re.compile(r"<!--.*?(?:-->|\Z)", re.S)
 _STRUCTURE = re.compile(r"<(/?(?:td|th|tr|thead|tbody|tfoot|table))(?=[\s/>])([^<>]*)>", re.I)
 _LINE_BREAK = re.compile(r"</?br(?=[\s/>])[^<>]*>", re.I)
@@ -24,6 +21,14 @@ _SPACES = re.compile(f"[{WHITE_SPACE}]+")
 _GROUPED_NUMBER = re.compile(r"[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?")
 
 
+class Run(NamedTuple):
+    """A value in ``width`` slots side by side, in ``height`` rows from this one down."""
+
+    value: str | None
+    width: int = 1
+    height: int = 1
+
+
 def _value(markup: str) -> str | None:
     if markup.isalnum():
         return markup
@@ -33,57 +38,45 @@ def _value(markup: str) -> str | None:
     return text.replace(",", "") if "," in text and _GROUPED_NUMBER.fullmatch(text) else text or None
 
 
-def _spans(attributes: str) -> tuple[int, int]:
-    """The numbers of columns and rows that a cell covers."""
+def _cell(content: str, attributes: str) -> Run:
+    if not attributes:
+        return Run(_value(content))
     spans = {name: int(size) for name, size in _SPAN.findall(attributes.lower())}
-    return spans.get("colspan", 1), spans.get("rowspan", 1)
+    return Run(_value(content), spans.get("colspan", 1), spans.get("rowspan", 1))
 
 
-def _written_rows(markup: str) -> list[list[tuple[str | None, str]]]:
-    """Each cell's value and attributes. A cell ends at the next structural tag, so end tags are optional."""
+def _written_rows(markup: str) -> list[list[Run]]:
+    """The cells as written. A cell ends at the next structural tag, so end tags are optional."""
     pieces = _STRUCTURE.split(_COMMENT.sub("", markup))
     rows = []
     for tag, attributes, content in zip(map(str.lower, pieces[1::3]), pieces[2::3], pieces[3::3]):
         if tag == "tr":
             rows.append([])
         elif tag in ("td", "th") and rows:
-            rows[-1].append((_value(content), attributes))
+            rows[-1].append(_cell(content, attributes))
     return rows
 
 
-def _is_oversized(rows: list[list[tuple[str | None, str]]]) -> bool:
-    spans = [(*_spans(attributes), len(rows) - at) for at, cells in enumerate(rows) for _, attributes in cells]
-    slots = sum(width * min(height, rows_left) for width, height, rows_left in spans)
-    return slots > max(MAX_SLOTS, MAX_SLOTS_PER_CELL * len(spans))
-
-
-def table_grid(markup: str) -> list[list[str | None]] | None:
-    """One list of values per ``tr``, with a spanning cell repeated in every slot that it covers.
-
-    Spans are never shortened. A table with impossibly large ones gives None.
-    """
-    rows = _written_rows(markup)
-    if "span" not in markup.lower():
-        return [[value for value, _ in cells] for cells in rows]
-    if _is_oversized(rows):
-        return None
-    grid: list[dict[int, str | None]] = [{} for _ in rows]
-    for row_no, cells in enumerate(rows):
-        free_columns = (column for column in itertools.count() if column not in grid[row_no])
-        for value, attributes in cells:
-            width, height = _spans(attributes) if attributes else (1, 1)
-            for column in itertools.islice(free_columns, width):
-                for covered in grid[row_no : row_no + height]:
-                    covered[column] = value
-    return [[slots.get(column) for column in range(max(slots, default=-1) + 1)] for slots in grid]
-
-
-def table_grids(tables: Column | str) -> Column:
-    """``table_grid`` of each entry in an array of markup; null markup has no rows."""
-
-    @F.arrow_udf("array<array<array<string>>>")
-    def parse(pages: pa.Array) -> pa.Array:
-        grids = [[table_grid(markup or "") for markup in page or ()] for page in pages.to_pylist()]
-        return pa.array(grids, pa.list_(pa.list_(pa.list_(pa.string()))))
-
-    return parse(tables)
+def _placed_under(above: list[Run], cells: list[Run]) -> list[Run]:
+    """The row in which ``cells`` flow around the runs that reach down from ``above``. Gaps before those are null."""
+    reach = max((at for at, run in enumerate(above, 1) if run.height > 1), default=0)
+    row, waiting = [], deque(cells)
+    for value, width, height in above[:reach]:
+        if height > 1:
+            row.append(Run(value, width, height - 1))
+            continue
+        while width:
+            cell = waiting.popleft() if waiting else Run(None, width)
+            if cell.width > width:
+                waiting.appendleft(cell._replace(width=cell.width - width))
+            row.append(cell._replace(width=min(cell.width, width)))
+            width -= row[-1].width
+    return [*row, *waiting]
+
+
+def table_runs(markup: str) -> Iterator[list[Run]]:
+    """The runs of each ``tr``, left to right. A spanning cell is in every row that it covers, and is never cut."""
+    row, has_rowspan = [], "rowspan" in markup.lower()
+    for cells in _written_rows(markup):
+        row = _placed_under(row, cells) if has_rowspan else cells
+        yield row

@@ -37,11 +37,11 @@ def merge_saves(raw_headers: DataFrame) -> DataFrame:
     )
 
 
-def newer_fields(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The merged ``incoming`` fields that are new, or from a later save than the ``stored`` ones."""
-    kept = stored.selectExpr("doc_id", "field", "save_no AS stored_save_no")
-    compared = incoming.join(kept, ["doc_id", "field"], "left")
-    return compared.where("stored_save_no IS NULL OR save_no > stored_save_no").drop("stored_save_no")
+def newest_fields(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Two results of ``merge_saves`` as one: each field of either, from the later save."""
+    key, entry = ["doc_id", "field"], F.struct("save_no", "field_value")
+    both = stored.select(*key, entry.alias("stored")).join(incoming.select(*key, entry.alias("incoming")), key, "full")
+    return both.withColumn("last", F.greatest("stored", "incoming")).select(*key, "last.field_value", "last.save_no")
 
 
 def pick_fields(raw_headers: DataFrame, keys: Mapping[str, Sequence[str]] = HEADER_KEYS) -> DataFrame:

@@ -1,41 +1,69 @@
 """Recognised PDF pages as raw table rows and raw headers. Nothing here shuffles."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from orderloom.functions.html import LARGE_SPAN, table_grids
+from orderloom.functions.html import table_runs
 from orderloom.functions.text import split_key_value
 
+# A task hands its parsed rows to the JVM whenever they hold this many runs.
+RUNS_PER_BATCH = 100_000
+# The largest row that Spark can represent.
+ROW_BYTES = 2**31 - 16
 
-def with_grids(pages: DataFrame) -> DataFrame:
-    """Add ``grids``: for each of the page's tables, its rows of cells."""
-    return pages.withColumn("grids", table_grids("tables.html"))
+_PLACE = ("doc_id", "page_no", "table_no", "row_no")
+_RUNS = "doc_id bigint, page_no int, table_no int, row_no int, texts array<string>, widths array<bigint>"
+# In an array, each slot takes eight bytes and its text is padded to a multiple of eight.
+_EXPANDED_BYTES = """aggregate(
+    zip_with(texts, widths, (text, width) -> 8D * width * (1 + ceil(coalesce(octet_length(text), 0) / 8))),
+    0D, (total, bytes) -> total + bytes)"""
+_EXPANDED = "flatten(zip_with(texts, widths, (text, width) -> array_repeat(text, int(width))))"
 
 
-def grid_rows(pages: DataFrame) -> DataFrame:
-    """Pages with ``grids`` as ``raw_rows``. Tables and rows count from 1."""
-    return (
-        pages.selectExpr("doc_id", "page_no", "posexplode_outer(grids) AS (table_index, grid)")
-        .selectExpr("doc_id", "page_no", "table_index", "posexplode(grid) AS (row_index, cells)")
-        .selectExpr("doc_id", "page_no", "table_index + 1 AS table_no", "row_index + 1 AS row_no", "cells")
-    )
+def _rows_of_runs(pages: pa.RecordBatch) -> Iterator[tuple]:
+    for doc_id, page_no, tables in zip(*(column.to_pylist() for column in pages.columns)):
+        for table_no, markup in enumerate(tables or (), 1):
+            for row_no, runs in enumerate(table_runs(markup or ""), 1):
+                texts, widths, _ = zip(*runs) if runs else ((), (), ())
+                yield doc_id, page_no, table_no, row_no, texts, widths if sum(widths) > len(widths) else None
+
 
+def cell_runs(pages: DataFrame) -> DataFrame:
+    """Each ``tr`` of each table, counted from 1, as ``texts`` and their ``widths``, which is null if all are 1."""
+    schema, limit = StructType.fromDDL(_RUNS), RUNS_PER_BATCH
+    row_type = pa.struct(to_arrow_schema(schema))
 
-def html_table_rows(pages: DataFrame) -> DataFrame:
-    """One row of ``raw_rows`` for each ``tr`` of each table, title rows included; see also ``broken_tables``."""
-    return grid_rows(with_grids(pages))
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in (row for batch in batches for row in _rows_of_runs(batch)):
+            held.append(row)
+            if (size := size + 1 + len(row[4])) >= limit:
+                yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
+                held, size = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
 
+    return pages.select("doc_id", "page_no", "tables.html").mapInArrow(parse, schema)
 
-def broken_tables(pages: DataFrame) -> DataFrame:
-    """The tables that give no rows because of impossibly large spans, each once, with that ``reason``."""
-    suspects = with_grids(pages.where(F.exists("tables.html", lambda markup: markup.rlike(LARGE_SPAN))))
-    return broken_grids(suspects).distinct()
+
+def html_table_rows(pages: DataFrame, strict: bool = True) -> DataFrame:
+    """One row of ``raw_rows`` for each ``tr`` of each table, title rows included. The JVM expands the spans.
+
+    A table may cover any number of slots. A single row beyond Spark's 2 GB cannot exist: it fails the
+    job with a message that says where it is or, unless ``strict``, gets null ``cells``.
+    """
+    message = F.format_string("Document %s, page %s, table %s: row %s spans more than a Spark row holds.", *_PLACE)
+    cells = F.when(F.isnull("widths"), F.col("texts")).when(F.expr(_EXPANDED_BYTES) <= ROW_BYTES, F.expr(_EXPANDED))
+    return cell_runs(pages).select(*_PLACE, cells.otherwise(F.raise_error(message) if strict else None).alias("cells"))
 
 
-def broken_grids(pages: DataFrame) -> DataFrame:
-    """``broken_tables`` for pages that have their ``grids``."""
-    tables = pages.selectExpr("doc_id", "page_no", "posexplode(grids) AS (table_index, grid)").where("grid IS NULL")
-    return tables.selectExpr("doc_id", "page_no", "table_index + 1 AS table_no", "'oversized_span' AS reason")
+def oversized_tables(rows: DataFrame) -> DataFrame:
+    """The tables in which ``html_table_rows`` met a row that cannot exist, each once, with that ``reason``."""
+    return rows.where("cells IS NULL").selectExpr(*_PLACE[:3], "'oversized_span' AS reason").distinct()
 
 
 def summarize_tables(recognized: DataFrame) -> DataFrame:

@@ -64,13 +64,18 @@ def recognize_uploads(
 
 
 def save_extract_stage(ocr_pages: DataFrame, outputs: Outputs) -> list[DataFrame]:
-    """Save the pages' ``raw_rows`` and ``raw_headers``, and return both as stored. Broken tables become rejects."""
-    return side_by_side(
+    """Save the pages' ``raw_rows`` and ``raw_headers``, and return both as stored.
+
+    A row that is too wide to exist does not stop the other documents. Its table is recorded as a reject,
+    and the table's other rows go on.
+    """
+    rows, headers = side_by_side(
         outputs.spark,
-        lambda: outputs["extract/raw_rows"].replace(pages.html_table_rows(ocr_pages)),
+        lambda: outputs["extract/raw_rows"].replace(pages.html_table_rows(ocr_pages, strict=False)),
         lambda: outputs["extract/raw_headers"].replace(pages.page_headers(ocr_pages)),
-        lambda: outputs["rejects/tables"].replace(pages.broken_tables(ocr_pages)),
-    )[:2]
+    )
+    outputs["rejects/tables"].replace(pages.oversized_tables(rows))
+    return [rows.where("cells IS NOT NULL"), headers]
 
 
 def extract_pdf_stage(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

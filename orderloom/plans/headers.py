@@ -16,9 +16,12 @@ def order_headers(inputs: Inputs) -> DataFrame:
 
 
 def save_headers(raw_headers: DataFrame, outputs: Outputs) -> DataFrame:
-    """Merge saves, which may arrive in any order, into the stored header table, and return it."""
+    """Merge saves, which may arrive in any order, into the stored header table, and return it.
+
+    The merge is a join while the touched buckets are copied, so the table holds only current values.
+    """
     table = outputs["extract/header_fields"]
-    table.upsert(headers.newer_fields(headers.merge_saves(raw_headers), table.read()))
+    table.rewrite(raw_headers, lambda stored: headers.newest_fields(stored, headers.merge_saves(raw_headers)))
     return table.read()
 
 

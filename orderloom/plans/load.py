@@ -94,21 +94,19 @@ def _item_counts(items: DataFrame) -> DataFrame:
 def load_orders(lines: DataFrame, matches: DataFrame, headers: DataFrame, outputs: Outputs, load_no: int) -> None:
     """Insert or replace, whole, the orders that ``lines`` make up, given the ``matches`` of their names.
 
-    Items are replaced by ``doc_id`` and ``idx``, so a huge order is no hot key, and those beyond an
-    order's new end are removed. They are written before their order, so a load that stops halfway can
-    simply be run again.
+    Only the buckets of those orders are copied. All of an order's stored items go, so a shorter order
+    leaves none behind. Items are written before their order, so a load that stops halfway can simply
+    be run again.
     """
-    heads, stored = outputs["orders/heads"], outputs["orders/items"]
-    before = _item_counts(stored.read()).withColumnRenamed("item_count", "stored_count")
-    shrunk = _item_counts(lines).join(before, "doc_id").where("item_count < stored_count")
-    surplus = shrunk.selectExpr("doc_id", "explode(sequence(int(item_count), int(stored_count) - 1)) AS idx")
-    items = stored.upsert(attach_name_matches(type_lines(lines), matches), removed=surplus)
-    rebuilt = orders.attach_header(orders.order_amounts(items), headers)
-    heads.upsert(
-        rebuilt.join(heads.read().select("doc_id", "first_load"), "doc_id", "left").withColumns(
-            {"first_load": F.coalesce("first_load", F.lit(load_no)), "last_load": F.lit(load_no)}
-        )
-    )
+    items = attach_name_matches(type_lines(lines), matches)
+    items = outputs["orders/items"].upsert(items, replacing=lines.select("doc_id").distinct())
+    rebuilt = orders.attach_header(orders.order_amounts(items), headers).withColumn("last_load", F.lit(load_no))
+
+    def with_rebuilt(heads: DataFrame) -> DataFrame:
+        dated = rebuilt.join(heads.select("doc_id", "first_load"), "doc_id", "left").fillna(load_no, ["first_load"])
+        return heads.join(items.select("doc_id").distinct(), "doc_id", "left_anti").unionByName(dated)
+
+    outputs["orders/heads"].rewrite(items, with_rebuilt)
 
 
 def write_orders_table(

@@ -20,13 +20,14 @@ def ask_model(questions: DataFrame, model: TextModel, outputs: Outputs, concurre
     """Add the model's ``reply`` or ``error`` to rows that have a ``prompt``, built as the caller likes.
 
     Each distinct prompt is sent once and its reply is saved. A later run with the same outputs
-    sends only the prompts that are new or have failed.
+    sends only the prompts that are new or have failed; those are kept as rejects until then.
     """
     questions, completions = materialize(questions), outputs["model/completions"]
-    answered = completions.read().where("error IS NULL")
-    unanswered = questions.select("prompt").distinct().join(answered, "prompt", "left_anti")
-    completions.upsert(complete_prompts(unanswered, model, concurrency).withColumn("replied_at", F.current_timestamp()))
-    return attach(questions, completions.read(), ["prompt"])
+    asked = complete_prompts(completions.missing(questions.select("prompt").distinct()), model, concurrency)
+    asked = materialize(asked.withColumn("replied_at", F.current_timestamp()))
+    completions.append(asked.where("error IS NULL"))
+    failures = outputs["rejects/prompts"].replace(asked.where("error IS NOT NULL"))
+    return attach(questions, completions.read().union(failures), ["prompt"])
 
 
 def complete_faulty_rows(

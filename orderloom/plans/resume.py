@@ -13,6 +13,8 @@ from orderloom.operators.lines import type_lines
 from orderloom.operators.matching import DEFAULT_THRESHOLDS, Thresholds, match_lines, route_items
 from orderloom.operators.orders import order_totals
 from orderloom.operators.pages import html_table_rows
+from orderloom.operators.skew import attach
+from orderloom.operators.tables import rejected_rows
 from orderloom.plans.intake import admitted_uploads
 from orderloom.plans.table_lines import named_rows
 from orderloom.schemas import ORDER_ITEM
@@ -48,25 +50,30 @@ def _saved(stage: str, documents: DataFrame, inputs: Inputs) -> DataFrame:
 
 def _named_table_rows(documents: DataFrame, inputs: Inputs) -> DataFrame:
     extracted = materialize(html_table_rows(_saved("pages", documents, inputs)))
-    return named_rows(_saved("rows", documents, inputs).unionByName(extracted))
+    return materialize(named_rows(_saved("rows", documents, inputs).unionByName(extracted)))
 
 
-def _finish(documents: DataFrame, inputs: Inputs, outputs: Outputs, thresholds: Thresholds) -> None:
+def _finish(documents: DataFrame, inputs: Inputs, outputs: Outputs, thresholds: Thresholds, batch: str) -> None:
+    """Write the documents' orders, items and rejected rows to an open batch of ``finished``."""
     catalog, variants = inputs.read("catalog_rows"), inputs.read("text_variants")
 
     def kept(lines: DataFrame) -> DataFrame:
         return materialize(lines.select("doc_id", "idx", "catalog_id", "name", "quantity", "price"))
 
+    def table_lines() -> DataFrame:
+        named = _named_table_rows(documents, inputs)
+        outputs["finished/rejected_rows"].write(rejected_rows(named), batch)
+        return kept(clean_table_rows(named, documents, catalog, variants))
+
     sources = side_by_side(
         inputs.spark,
-        lambda: kept(clean_table_rows(materialize(_named_table_rows(documents, inputs)), documents, catalog, variants)),
+        table_lines,
         lambda: kept(with_catalog(clean_fragments(_saved("text", documents, inputs), variants), documents)),
         lambda: kept(type_lines(_saved("lines", documents, inputs))),
     )
     items = route_items(match_lines(reduce(DataFrame.union, sources), catalog, thresholds), thresholds)
-    # Items go first and replace any from an attempt that stopped; the order's row marks it finished.
-    totals = order_totals(outputs["orders/finished_items"].upsert(items)).withColumnRenamed("line_count", "item_count")
-    outputs["orders/finished"].append(documents.join(totals, "doc_id", "left").fillna(0))
+    totals = order_totals(outputs["finished/items"].write(items, batch)).withColumnRenamed("line_count", "item_count")
+    outputs["finished/orders"].write(documents.join(totals, "doc_id", "left").fillna(0), batch)
 
 
 def resume_stage(
@@ -78,26 +85,32 @@ def resume_stage(
 ) -> DataFrame:
     """Finish every admitted upload that is not finished yet, and return the table of finished orders.
 
-    The work is committed in that many ``instalments``, so a stop loses at most one of them.
+    The work is done in that many ``instalments``, so a stop loses at most one of them. Each becomes one
+    partition of ``finished`` with its orders, items and rejected rows, whose commit marks its documents done.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs.at(spark, output_dir)
-    finished = outputs["orders/finished"]
+    finished, batches = outputs["finished/orders"], outputs.batches("finished")
     uploads = admitted_uploads(inputs).select("doc_id", "catalog_id", "mode")
-    pending = _with_furthest_stage(finished.missing(uploads), inputs)
+    pending = _with_furthest_stage(uploads.join(finished.read(), "doc_id", "left_anti"), inputs)
     for instalment in range(instalments):
         documents = pending.where(F.pmod(F.xxhash64("doc_id"), F.lit(instalments)) == instalment)
         if not documents.isEmpty():
-            _finish(documents, inputs, outputs, thresholds)
+            with batches.adding(len(batches)) as batch:
+                _finish(documents, inputs, outputs, thresholds, batch)
     return finished.read()
 
 
 def blank_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each admitted upload that yields no line as an empty, pending order, and queue it for review."""
+    """Store each admitted upload that yields no line as an empty, pending order, and queue it for review.
+
+    Where all of a blank order's table rows were unusable, they are recorded with their reasons.
+    """
     inputs, outputs = Inputs(spark, input_dir), Outputs.at(spark, output_dir)
     documents = _with_furthest_stage(admitted_uploads(inputs).select("doc_id", "mode", "size_bytes"), inputs)
+    named = _named_table_rows(documents, inputs)
     with_lines = [
         documents.where("resumed_from = 'lines'"),
-        _named_table_rows(documents, inputs).where("reason IS NULL"),
+        named.where("reason IS NULL"),
         readable_fragments(_saved("text", documents, inputs), inputs.read("text_variants")),
     ]
     filled = reduce(DataFrame.union, (rows.select("doc_id") for rows in with_lines)).distinct()
@@ -111,5 +124,10 @@ def blank_orders(spark: SparkSession, input_dir: str, output_dir: str | None = N
         f"CAST(array() AS array<struct<{ORDER_ITEM}>>) AS items",
     )
     stored = outputs["orders/blank"].replace(blank)
-    queue_order_notices(stored, ("empty_file", "nothing_recognised", "no_lines"), outputs)
+    unusable = attach(rejected_rows(named), stored.select("doc_id"), ["doc_id"], "left_semi")
+    side_by_side(
+        spark,
+        lambda: queue_order_notices(stored, ("empty_file", "nothing_recognised", "no_lines"), outputs),
+        lambda: outputs["rejects/blank_order_rows"].replace(unusable),
+    )
     return stored.select("doc_id", "mode", "cause")

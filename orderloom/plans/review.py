@@ -33,8 +33,8 @@ def write_review_queue(
 def merge_decisions(decisions: DataFrame, outputs: Outputs) -> DataFrame:
     """Bring the stored item states in line with the whole log of ``decisions``, and return them.
 
-    Only items whose winning decision has changed are written. Decisions about unknown items
-    become rejects.
+    Only the buckets of items whose winning decision has changed are copied. Decisions about unknown
+    items become rejects.
     """
     states = outputs["review/item_states"]
     as_matched = "route", "matched_id AS product_id", "ordered_quantity AS quantity"
@@ -52,7 +52,7 @@ def apply_review_decisions(
 ) -> DataFrame:
     """Bring the stored items in line with the current lines, matches and decisions; return every item's state.
 
-    Only items that differ are written. Decisions about unknown items become rejects. Where nothing but
+    Only buckets that differ are copied. Decisions about unknown items become rejects. Where nothing but
     the decisions has changed, ``merge_decisions`` does the same without matching again.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs.at(spark, output_dir)

@@ -1,8 +1,6 @@
 """Files for other systems: orders as JSON, accepted items as CSV, and any stage as plain text columns."""
 
-import uuid
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,7 +10,7 @@ from pyspark.sql.types import StructType
 from orderloom.functions.text import empty_to_null
 from orderloom.operators.skew import block_of
 from orderloom.schemas import ORDER
-from orderloom.sinks.files import exists, history_of, move
+from orderloom.sinks.files import exists, history_of, move, unique_name
 from orderloom.sinks.outputs import Outputs
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -51,7 +49,7 @@ class _Export:
         is_taken = exists(self.spark, target)
         if is_taken and batch_id is not None:
             return
-        aside = f"{history_of(self.path)}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        aside = f"{history_of(self.path)}/{unique_name()}"
         writer.save(f"{aside}-unfinished")
         if is_taken:
             move(self.spark, target, f"{aside}-replaced")

@@ -1,8 +1,14 @@
 """Working with paths through the file systems that Spark itself is configured with."""
 
 import posixpath
+import uuid
+from collections.abc import Sequence
+from contextlib import closing
+from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _locate(spark: SparkSession, path: str):
@@ -22,6 +28,42 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path of ``glob``, without fetching the others from the JVM."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
+
+
+def read_parquet(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
+    """The rows in some folders, or in none, with exactly the columns of ``schema``."""
+    if folders:
+        return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
+    return spark.range(0).select(*nulls).limit(0)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file at a path that is free. It appears whole or not at all."""
+    unfinished = f"{path}.{unique_name()}"
+    file_system, location = _locate(spark, unfinished)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, unfinished, path)
+
+
+def unique_name() -> str:
+    """A name that nothing else has, and that tells when it was made."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -29,13 +71,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def history_of(path: str) -> str:
-    """Where the earlier contents of a table or export are kept: beside it, in a folder that Spark does not read."""
+    """Where a folder's earlier and unfinished contents are kept: beside it, in a folder that Spark does not read."""
     parent, name = posixpath.split(path.rstrip("/"))
     return posixpath.join(parent, "_history", name)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that is free, on the same file system."""
+    """Rename a file or folder to a path that is free, on the same file system."""
     (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
     file_system.mkdirs(destination.getParent())
     if file_system.exists(destination) or not file_system.rename(origin, destination):

@@ -16,6 +16,7 @@ from orderloom.schemas import (
     REVIEWED_ITEM,
     TYPED_CELLS,
 )
+from orderloom.sinks.batches import BatchedTable, Batches
 from orderloom.sinks.table import Table
 from orderloom.workspace import new_folder
 
@@ -29,6 +30,10 @@ _TEXT_LINE = (
 )
 _ROUTED_ITEM = f"{_ITEM}, mode string, quantity double, {MATCH}, route string"
 _REJECTED_ROW = f"{_LINE}, stage string, reason string, name string, cells array<string>"
+_REFUSED_UPLOAD = "doc_id bigint, path string, content_type string, reason string"
+_UNRECOGNISED_UPLOAD = "doc_id bigint, path string, reason string"
+_REJECTED_TABLE = "doc_id bigint, page_no int, table_no int, reason string"
+_COMPLETION = f"prompt string, reply string, {_FAILURE}, replied_at timestamp"
 _COUNTS = "line_count bigint, matched_count bigint, review_count bigint, flagged_count bigint"
 
 TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
@@ -61,7 +66,7 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "transform/table_lines_by_model": (f"{_LINE}, {TYPED_CELLS}, source string, reply_id bigint", LINE_KEY),
     "transform/text_lines_by_model": (f"{_ITEM}, {TYPED_CELLS}, reply_id bigint", ITEM_KEY),
     "transform/headers_by_model": (f"doc_id bigint, {HEADER}, reply_id bigint", _DOCUMENT),
-    "model/completions": (f"prompt string, reply string, {_FAILURE}, replied_at timestamp", ("prompt",)),
+    "model/completions": (_COMPLETION, ("prompt",)),
     "model/replies": INPUTS["model_replies"],
     "match/lines": (f"{_LINE}, {MATCH}", LINE_KEY),
     "match/items": (f"{_ROUTED_ITEM}, price double, source string", ITEM_KEY),
@@ -86,15 +91,8 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
         f"items array<struct<{REVIEWED_ITEM}>>",
         _DOCUMENT,
     ),
-    "orders/accepted_items": (_ROUTED_ITEM, ITEM_KEY),
     "orders/totals": (f"doc_id bigint, prices double, {_COUNTS}", _DOCUMENT),
     "orders/status": ("doc_id bigint, header_status string, unmatched boolean, status string", _DOCUMENT),
-    "orders/finished": (
-        "doc_id bigint, resumed_from string, item_count bigint, review_count bigint, prices double",
-        _DOCUMENT,
-    ),
-    "orders/finished_items": (f"{_ITEM}, quantity double, price double, {MATCH}, route string", _DOCUMENT),
-    "review/items": (_ROUTED_ITEM, ITEM_KEY),
     "review/item_notices": (
         f"{_ITEM}, customer_name string, original_input string, matched_name string, quantity double, "
         "match_score double, message string",
@@ -119,11 +117,13 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "learned/name_votes": ("catalog_id bigint, name string, product_id string, meant string, votes bigint", ()),
     "learned/confusions": ("seen string, meant string", ()),
     "learned/unit_prices": ("clue bigint, log_price double, weight double", ()),
-    "rejects/uploads": ("doc_id bigint, path string, content_type string, reason string", _DOCUMENT),
-    "rejects/unrecognised_uploads": ("doc_id bigint, path string, reason string", _DOCUMENT),
+    "rejects/uploads": (_REFUSED_UPLOAD, _DOCUMENT),
+    "rejects/unrecognised_uploads": (_UNRECOGNISED_UPLOAD, _DOCUMENT),
     "rejects/unreadable_photos": (f"doc_id bigint, line_pos int, {_FAILURE}", _DOCUMENT),
     "rejects/unreadable_pdfs": (f"doc_id bigint, page_no int, {_FAILURE}", _DOCUMENT),
-    "rejects/tables": ("doc_id bigint, page_no int, table_no int, reason string", ("doc_id", "page_no", "table_no")),
+    "rejects/tables": (_REJECTED_TABLE, ("doc_id", "page_no", "table_no")),
+    "rejects/blank_order_rows": (_REJECTED_ROW, LINE_KEY),
+    "rejects/prompts": (_COMPLETION, ("prompt",)),
     "rejects/rows": (_REJECTED_ROW, LINE_KEY),
     "rejects/table_rows": (_REJECTED_ROW, LINE_KEY),
     "rejects/quarantine": (_REJECTED_ROW, LINE_KEY),
@@ -135,10 +135,23 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "rejects/catalog_files": ("file_id bigint, catalog_id bigint, file_name string, reason string", ("file_id",)),
 }
 
+# Groups of tables that grow by whole batches: a stream's arrivals, and the instalments of a resumed run.
+BATCHED_TABLES = {
+    "arrivals/accepted_items": _ROUTED_ITEM,
+    "arrivals/review_items": _ROUTED_ITEM,
+    "arrivals/refused_uploads": _REFUSED_UPLOAD,
+    "arrivals/unrecognised_uploads": _UNRECOGNISED_UPLOAD,
+    "arrivals/rejected_tables": _REJECTED_TABLE,
+    "arrivals/rejected_rows": _REJECTED_ROW,
+    "finished/orders": "doc_id bigint, resumed_from string, item_count bigint, review_count bigint, prices double",
+    "finished/items": f"{_ITEM}, quantity double, price double, {MATCH}, route string",
+    "finished/rejected_rows": _REJECTED_ROW,
+}
+
 
 @dataclass(frozen=True)
 class Outputs:
-    """``outputs["match/lines"]`` is the ``Table`` of that name under ``folder``."""
+    """``outputs["match/lines"]`` is the table of that name under ``folder``."""
 
     spark: SparkSession
     folder: str
@@ -148,9 +161,15 @@ class Outputs:
         """The given folder or, for None, a new one on the session's shared scratch space."""
         return cls(spark, folder or new_folder(spark, "outputs"))
 
-    def __getitem__(self, name: str) -> Table:
+    def __getitem__(self, name: str) -> Table | BatchedTable:
+        if name in BATCHED_TABLES:
+            return BatchedTable(self.spark, self.path(name), BATCHED_TABLES[name])
         return Table(self.spark, self.path(name), *TABLES[name])
 
+    def batches(self, group: str) -> Batches:
+        """The batches of one group of ``BATCHED_TABLES``."""
+        return Batches(self.spark, self.path(group))
+
     def path(self, name: str) -> str:
         """Where ``name`` lies in this folder."""
         return f"{self.folder}/{name}"

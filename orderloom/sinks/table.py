@@ -1,50 +1,35 @@
-"""A folder of Parquet files that can be replaced, appended to and upserted with plain Spark writes.
+"""Plain Parquet tables that are replaced, appended to or upserted by copying.
 
-Each write goes to a new subfolder, ``version=00000007-upsert``, that counts once Spark has marked it
-with ``_SUCCESS``. Nothing is rewritten or removed: a job that dies leaves the table as it was, a
-table can be rebuilt from itself, and an upsert costs only the rows it brings.
+An upsert is an anti-join and a union over the key buckets that it touches, written to a new folder.
+Each write ends by listing the folders that now make up the table, so reading is a scan of those and
+nothing more. No file is changed or removed: a job that dies leaves the table as it was.
 """
 
-import re
+import json
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType
 
-from orderloom.operators.skew import Restriction, attach, sort_evenly
-from orderloom.sinks.files import glob, history_of, move
+from orderloom.operators.skew import attach
+from orderloom.sinks.files import glob, last_match, read_parquet, read_text, unique_name, write_text
 from orderloom.workspace import materialize
 
-# This many versions of one tier are merged into one of the next, so a row is rewritten only a few times.
-VERSIONS_PER_MERGE = 16
+# Session settings: how many consecutive ids share a bucket, and how many buckets the runs are dealt to.
+BUCKET_SETTINGS = {"spark.orderloom.bucket.ids": 1000, "spark.orderloom.bucket.count": 1024}
 
-_FULL, _APPEND, _UPSERT = "full", "append", "upsert"
-
-
-class _Version(NamedTuple):
-    """A subfolder, which stands for all writes from number ``since`` up to its own."""
-
-    name: str
-    number: int
-    kind: str
-    tier: int
-    since: int
-
-    @classmethod
-    def named(cls, name: str) -> "_Version":
-        number, kind, tier, since = re.match(r"version=(\d+)-([a-z]+)(?:-tier(\d+)since(\d+))?", name).groups()
-        return cls(name, int(number), kind, int(tier or 0), 0 if kind == _FULL else int(since or number))
+# A table's folders, each with its bucket, or with None if it may hold any key.
+Folders = dict[str, int | None]
 
 
 @dataclass(frozen=True)
 class Table:
     """A table with a declared ``schema`` and one writer at a time. Writes keep only its columns.
 
-    ``key`` names the columns by which rows are recognised. A write with a ``batch_id`` happens once,
-    however often a restarted stream repeats it. Batches and merged versions are sorted by key, so
-    that a read of a few keys can skip most of them.
+    ``key`` names the columns by which rows are recognised, and the first of them decides the bucket.
+    Ids that arrive together are mostly close, so a load touches few buckets however long the history is.
     """
 
     spark: SparkSession
@@ -58,27 +43,21 @@ class Table:
         return StructType.fromDDL(self.schema).names
 
     def folders(self) -> list[str]:
-        """The folders that hold the current content. Any others may be cleared away."""
-        return [f"{self.path}/{version.name}" for version in self._current()]
-
-    def read(self, only: Restriction | None = None) -> DataFrame:
-        """The current content, or ``only`` that of some keys; empty before the first write.
+        """The folders that hold the current rows, each once, for any Parquet reader. Others may be cleared away."""
+        return [f"{self.path}/{folder}" for folder in self._listing()["folders"]]
 
-        The result is unaffected by later writes, until the table is replaced or merged a second time.
-        """
-        versions = self._current()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self._present(self._resolve(versions, only))
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just the buckets that the keys in ``near`` fall in. Later writes do not affect it."""
+        folders = self._listing()["folders"]
+        return self._scan(folders if near is None else self._touched(folders, near))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content and return it as stored."""
-        self._retire_superseded()
-        return self._write(rows.select(*self.columns), _FULL)
+        return self._write(rows, kept={})
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored."""
-        return self._write(rows.select(*self.columns), _APPEND, batch_id)
+        return self._write(rows, kept=self._listing()["folders"])
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not there yet, and return the whole content."""
@@ -87,78 +66,89 @@ class Table:
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not in the table."""
-        return attach(rows, self.read().select(*self.key), self.key, "left_anti") if self._current() else rows
+        return attach(rows, self.read().select(*self.key), self.key, "left_anti") if self.folders() else rows
+
+    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Add ``rows`` in place of the stored rows with their keys, and return them, computed once.
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None, removed: DataFrame | None = None) -> DataFrame:
-        """Let ``rows`` take the place of all stored rows with their keys or those of ``removed``; return them."""
-        changes = rows.select(*self.columns)
-        if removed is not None:
-            changes = changes.unionByName(removed.selectExpr(*self.key, "true AS _removed"), allowMissingColumns=True)
-        return self._write(changes, _UPSERT, batch_id)
+        ``replacing`` names the outgoing rows instead, by leading columns of the key. With just a
+        ``doc_id``, all of a document's rows go, whether or not ``rows`` has any for it.
+        """
+        if not self.folders():
+            return self._write(rows, kept={}, in_buckets=True)
+        rows = materialize(rows.select(*self.columns))
+        old = rows.select(*self.key).distinct() if replacing is None else replacing
+        keys = rows if replacing is None else rows.select(self.key[0]).union(old.select(self.key[0]))
+        self.rewrite(keys, lambda stored: attach(stored, old, old.columns, "left_anti").unionByName(rows))
+        return rows
 
     def sync(self, rows: DataFrame, scope: Column | str = "true") -> DataFrame:
-        """Make ``rows``, one per key, the stored rows within ``scope`` by writing what differs; return all rows."""
-        if not self._current():
-            return self.replace(rows)
+        """Make ``rows`` the stored rows within ``scope``, copying only buckets that differ; return all rows."""
+        if not self.folders():
+            return self.upsert(rows)
         rows, stored = materialize(rows.select(*self.columns)), self.read().where(scope)
-        stale = attach(stored, rows.select(*self.key), self.key, "left_anti")
-        self.upsert(attach(rows, stored, self.columns, "left_anti"), removed=stale)
+        sides = rows.withColumn("_side", F.lit(1)).union(stored.withColumn("_side", F.lit(-1)))
+        differing = sides.groupBy(*self.columns).agg(F.sum("_side").alias("_side")).where("_side != 0")
+        outside = ~(F.expr(scope) if isinstance(scope, str) else scope).eqNullSafe(True)
+        buckets = self._buckets_of(differing)
+        self._rewrite(buckets, lambda old: old.where(outside).union(rows.where(self._bucket().isin(buckets))))
         return self.read()
 
-    def _versions(self, marker: str = "") -> list[_Version]:
-        paths = glob(self.spark, f"{self.path}/version=*{marker}")
-        return [_Version.named(path.removesuffix(marker).rpartition("/")[2]) for path in paths]
-
-    def _current(self) -> list[_Version]:
-        current = []
-        for version in reversed(self._versions("/_SUCCESS")):
-            if not current or version.number < current[0].since:
-                current.insert(0, version)
-        return current
-
-    def _resolve(self, versions: list[_Version], only: Restriction | None = None) -> DataFrame:
-        """The rows of these versions that no later upsert among them overrides, marks of removal included."""
-
-        def scan(some: list[_Version]) -> DataFrame:
-            reader = self.spark.read.schema(f"{self.schema}, _removed boolean, version string")
-            rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{version.name}" for version in some))
-            return only(rows) if only else rows
-
-        rows = scan(versions)
-        if upserts := [version for version in versions[1:] if version.kind == _UPSERT]:
-            newest = scan(upserts).groupBy(*self.key).agg(F.max("version").alias("newest"))
-            rows = attach(rows, newest, self.key).where("newest IS NULL OR version >= newest")
-        return rows.drop("version", "newest")
-
-    def _present(self, rows: DataFrame) -> DataFrame:
-        return rows.where("_removed IS NULL").drop("_removed")
-
-    def _write(self, rows: DataFrame, label: str, batch_id: int | None = None) -> DataFrame:
-        if batch_id is not None:
-            label = f"{label}-batch{batch_id}"
-            if done := [version for version in self._versions("/_SUCCESS") if version.name.endswith(label)]:
-                return self._present(self._resolve(done))
-            rows = rows.sortWithinPartitions(*self.key)
-        # Abandoned attempts keep their numbers, so they are never written into again.
-        number = max((version.number for version in self._versions()), default=0) + 1
-        version = _Version.named(f"version={number:08d}-{label}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version.name}")
-        self._merge_newest()
-        return self._present(self._resolve([version]))
-
-    def _merge_newest(self) -> None:
-        newest = self._current()[-VERSIONS_PER_MERGE:]
-        if len(newest) == VERSIONS_PER_MERGE and len({(version.kind, version.tier) for version in newest}) == 1:
-            first, rows = newest[0], self._resolve(newest)
-            if not first.tier:
-                self._retire_superseded()
-            in_order = sort_evenly(rows, *self.key)
-            self._write(in_order, f"{first.kind}-tier{first.tier + 1}since{first.since}")
-
-    def _retire_superseded(self) -> None:
-        """Move the versions that no longer count to the table's history, which keeps its listing short."""
-        current = self._current()
-        for version in self._versions():
-            if current and version not in current and version.number < current[-1].number:
-                move(self.spark, f"{self.path}/{version.name}", f"{history_of(self.path)}/{version.name}")
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
+        """Replace the buckets that ``keys`` fall in by what ``change`` makes of their stored rows.
+
+        It must return rows of those buckets only. A stream's batch that was the last write is not applied again.
+        """
+        if batch_id is None or batch_id != self._listing()["batch_id"]:
+            self._rewrite(self._buckets_of(keys), change, batch_id)
+
+    def _layout(self) -> list[int]:
+        return [int(self.spark.conf.get(setting, str(default))) for setting, default in BUCKET_SETTINGS.items()]
+
+    def _bucket(self) -> Column:
+        (ids, count), kind = self._layout(), StructType.fromDDL(self.schema)[self.key[0]].dataType
+        number = "bigint" if isinstance(kind, IntegralType) else "unix_date" if kind == DateType() else "xxhash64"
+        return F.expr(f"coalesce(pmod({number}(`{self.key[0]}`) DIV {ids}, {count}), 0)")
+
+    def _buckets_of(self, keys: DataFrame) -> list[int]:
+        return [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+
+    def _touched(self, folders: Folders, keys: DataFrame) -> list[str]:
+        buckets = {None, *self._buckets_of(keys)}
+        return [folder for folder, bucket in folders.items() if bucket in buckets]
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return read_parquet(self.spark, self.schema, [f"{self.path}/{folder}" for folder in folders])
+
+    def _listing(self) -> dict:
+        """What the last complete write recorded. Buckets of another layout count as none, and are dealt anew."""
+        path = last_match(self.spark, f"{self.path}/_folders/*.json")
+        listing = json.loads(read_text(self.spark, path)) if path else {"number": 0, "batch_id": None, "folders": {}}
+        is_same = listing.get("layout") == self._layout()
+        return listing if is_same else listing | {"folders": dict.fromkeys(listing["folders"])}
+
+    def _rewrite(self, buckets: list[int], change: Callable[[DataFrame], DataFrame], batch_id: int | None = None):
+        if buckets:
+            folders, is_touched = self._listing()["folders"], self._bucket().isin(buckets)
+            kept = {folder: bucket for folder, bucket in folders.items() if bucket not in (None, *buckets)}
+            stored = self._scan(folder for folder in folders if folder not in kept)
+            rows = change(stored.where(is_touched)).select(*self.columns)
+            if None in folders.values():
+                rows = rows.union(stored.where(~is_touched))
+            self._write(rows, kept, in_buckets=True, batch_id=batch_id)
+
+    def _write(self, rows: DataFrame, kept: Folders, in_buckets: bool = False, batch_id: int | None = None):
+        number, rows = self._listing()["number"] + 1, rows.select(*self.columns)
+        name = f"{number:08d}-{unique_name()}"
+        if in_buckets:
+            # Rebalancing gives a small bucket one file, and splits one that a huge document fills.
+            dealt = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+            dealt.sortWithinPartitions("bucket", *self.key).write.parquet(f"{self.path}/{name}", partitionBy="bucket")
+            buckets = (int(path.rpartition("=")[2]) for path in glob(self.spark, f"{self.path}/{name}/bucket=*"))
+            written = {f"{name}/bucket={bucket}": bucket for bucket in buckets}
+        else:
+            rows.write.parquet(f"{self.path}/{name}")
+            written = {name: None}
+        listing = {"number": number, "batch_id": batch_id, "layout": self._layout(), "folders": kept | written}
+        write_text(self.spark, f"{self.path}/_folders/{number:08d}.json", json.dumps(listing))
+        return self._scan(written)

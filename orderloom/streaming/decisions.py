@@ -10,4 +10,5 @@ from orderloom.streaming.landing import Landing, first_deliveries
 def stream_review_decisions(landing: Landing, outputs: Outputs) -> StreamingQuery:
     """Keep ``review/current_decisions`` current. An older decision that arrives late never wins."""
     current = current_decisions(first_deliveries(landing.deliveries("review_decisions"), ["decision_id"]))
-    return landing.start("review_decisions", current, outputs["review/current_decisions"].upsert, outputs)
+    table = outputs["review/current_decisions"]
+    return landing.start("review_decisions", current, lambda changed, _: table.upsert(changed), outputs)

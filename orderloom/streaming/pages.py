@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.pages import broken_grids, grid_rows, with_grids
-from orderloom.operators.skew import attach, restrict_to
+from orderloom.operators.pages import html_table_rows, oversized_tables
+from orderloom.operators.skew import attach
 from orderloom.sinks.outputs import Outputs
 from orderloom.streaming.landing import Landing, first_deliveries
 from orderloom.workspace import side_by_side
 
+_PAGE = ["doc_id", "page_no"]
+
 
 def page_status(pages: DataFrame) -> DataFrame:
     """Per document, whether all pages up to its largest ``page_count`` are there, and then its ``row_count``."""
@@ -30,26 +32,26 @@ def page_status(pages: DataFrame) -> DataFrame:
 def stream_page_assembly(landing: Landing, outputs: Outputs) -> StreamingQuery:
     """Release a document's rows to ``extract/raw_rows`` once all its pages are in.
 
-    Rows wait in a table rather than in per-document state, so a document of any size is spread
+    Pages and rows wait in tables rather than in per-document state, so a document of any size is spread
     over tasks and can wait for any time. ``extract/page_status`` shows where each one stands. If a
-    later page shows that a document is longer after all, its rows are taken back. A batch reads and
-    writes only the rows of the documents that it brings pages for.
+    later page shows that a document is longer after all, its rows are taken back. A batch copies only
+    the buckets of the documents that it brings pages for, and handling it twice does no harm.
     """
     seen_pages, seen_rows = outputs["extract/seen_pages"], outputs["extract/seen_rows"]
-    status, released = outputs["extract/page_status"], outputs["extract/raw_rows"]
 
     def assemble(pages: DataFrame, batch_id: int) -> None:
-        touched, *_ = side_by_side(
+        documents = pages.select("doc_id").distinct()
+        new_rows = seen_rows.upsert(html_table_rows(pages, strict=False))
+        counts = new_rows.groupBy(*_PAGE).agg(F.expr("int(count(*)) AS row_count"))
+        side_by_side(
             outputs.spark,
-            lambda: restrict_to(pages, "doc_id"),
-            lambda: seen_pages.append(pages, batch_id),
-            lambda: seen_rows.append(grid_rows(pages), batch_id),
-            lambda: outputs["rejects/tables"].append(broken_grids(pages), batch_id),
+            lambda: seen_pages.upsert(pages.join(counts, _PAGE, "left").fillna(0, ["row_count"])),
+            lambda: outputs["rejects/tables"].upsert(oversized_tables(new_rows)),
         )
-        changed = status.upsert(page_status(seen_pages.read(only=touched)), batch_id)
-        rows = attach(seen_rows.read(only=touched), changed.where("complete").select("doc_id"), ["doc_id"], "left_semi")
-        released.upsert(rows, batch_id, removed=changed.where("NOT complete"))
+        known = attach(seen_pages.read(near=pages), documents, ["doc_id"], "left_semi")
+        complete = outputs["extract/page_status"].upsert(page_status(known)).where("complete").select("doc_id")
+        rows = attach(seen_rows.read(near=pages).where("cells IS NOT NULL"), complete, ["doc_id"], "left_semi")
+        outputs["extract/raw_rows"].upsert(rows, replacing=documents)
 
-    parsed = with_grids(first_deliveries(landing.deliveries("ocr_pages").drop("texts"), ["doc_id", "page_no"]))
-    pages = parsed.selectExpr("doc_id", "page_no", "page_count", "size(flatten(grids)) AS row_count", "grids")
+    pages = first_deliveries(landing.deliveries("ocr_pages").drop("texts"), _PAGE)
     return landing.start("page_assembly", pages, assemble, outputs)

@@ -8,25 +8,29 @@ from orderloom.functions.numbers import steady_sum
 from orderloom.operators.lines import type_cells
 from orderloom.operators.matching import DEFAULT_THRESHOLDS, Thresholds, match_lines, route_items
 from orderloom.operators.orders import order_totals
-from orderloom.operators.skew import restrict_to
 from orderloom.schemas import LINE_KEY
 from orderloom.sinks.outputs import Outputs
 from orderloom.sources.inputs import Inputs
 from orderloom.streaming.landing import Landing, first_deliveries
 
 
+def _added_up(totals: DataFrame) -> DataFrame:
+    counts = [F.sum(column).alias(column) for column in totals.columns if column.endswith("_count")]
+    return totals.groupBy("doc_id").agg(F.expr(steady_sum("prices")).alias("prices"), *counts)
+
+
 def stream_order_totals(
     landing: Landing, inputs: Inputs, outputs: Outputs, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> StreamingQuery:
-    """Match new lines against the catalogs in ``inputs`` and add them to their orders in ``orders/totals``."""
-    totals = outputs["orders/totals"]
+    """Match new lines against the catalogs in ``inputs`` and add them to their orders in ``orders/totals``.
+
+    The stream's state lets each line through once. The sums are formed while the touched buckets are
+    copied, and a batch that a restart repeats is not added again.
+    """
 
     def add_lines(lines: DataFrame, batch_id: int) -> None:
         added = order_totals(route_items(match_lines(lines, inputs.read("catalog_rows"), thresholds), thresholds))
-        earlier = totals.read(only=restrict_to(lines, "doc_id"))
-        counts = [F.sum(column).alias(column) for column in totals.columns if column.endswith("_count")]
-        prices = F.expr(steady_sum("prices")).alias("prices")
-        totals.upsert(added.unionByName(earlier).groupBy("doc_id").agg(prices, *counts), batch_id)
+        outputs["orders/totals"].rewrite(lines, lambda stored: _added_up(stored.unionByName(added)), batch_id)
 
     lines = type_cells(landing.deliveries("raw_lines")).select(*LINE_KEY, "catalog_id", "name", "price")
     return landing.start("order_totals", first_deliveries(lines, LINE_KEY), add_lines, outputs)

@@ -35,34 +35,39 @@ def stream_orders(
 ) -> StreamingQuery:
     """Run the workflow on each new upload, whose recognised text must already be in ``inputs``.
 
-    Each batch adds its orders to the JSON export and its accepted items to the CSV export, and appends
-    to ``orders/accepted_items``, ``review/items`` and the tables of rejects.
+    Each batch adds its orders to the JSON export and its accepted items to the CSV export. It then
+    commits one partition of ``arrivals``, with its items on either route and its rejects. A batch never
+    reads or rewrites what earlier ones wrote, and one that is committed is skipped after a restart.
     """
+    arrivals = outputs.batches("arrivals")
 
     def process(uploads: DataFrame, batch_id: int) -> None:
+        if batch_id in arrivals:
+            return
         stages = Outputs.at(outputs.spark, None)
         processed = run_stages(uploads, _needed_for(uploads, inputs), stages, thresholds)
         results = {
-            "orders/accepted_items": processed.lines.where(F.col("route") == MATCHED),
-            "review/items": processed.lines.where(F.col("route") == REVIEW),
-            "rejects/uploads": uploads.where("reason IS NOT NULL"),
-            "rejects/unrecognised_uploads": unrecognised_uploads(processed, uploads),
-            "rejects/tables": stages["rejects/tables"].read(),
-            "rejects/rows": stages["rejects/rows"].read(),
+            "arrivals/accepted_items": processed.lines.where(F.col("route") == MATCHED),
+            "arrivals/review_items": processed.lines.where(F.col("route") == REVIEW),
+            "arrivals/refused_uploads": uploads.where("reason IS NOT NULL"),
+            "arrivals/unrecognised_uploads": unrecognised_uploads(processed, uploads),
+            "arrivals/rejected_tables": stages["rejects/tables"].read(),
+            "arrivals/rejected_rows": stages["rejects/rows"].read(),
         }
-        side_by_side(
-            outputs.spark,
-            lambda: export_orders(processed, uploads, outputs, batch_id),
-            lambda: export_accepted(processed, outputs, batch_id),
-            *(partial(outputs[name].append, rows, batch_id) for name, rows in results.items()),
-        )
+        with arrivals.adding(batch_id) as batch:
+            side_by_side(
+                outputs.spark,
+                lambda: export_orders(processed, uploads, outputs, batch_id),
+                lambda: export_accepted(processed, outputs, batch_id),
+                *(partial(outputs[name].write, rows, batch) for name, rows in results.items()),
+            )
 
     return landing.start("orders", _new_uploads(landing), process, outputs)
 
 
 def streamed_items(outputs: Outputs) -> DataFrame:
     """All the items that ``stream_orders`` has written, on either route."""
-    return outputs["orders/accepted_items"].read().union(outputs["review/items"].read())
+    return outputs["arrivals/accepted_items"].read().union(outputs["arrivals/review_items"].read())
 
 
 def exported_orders(outputs: Outputs) -> DataFrame:
@@ -83,4 +88,5 @@ def stream_intake_counts(landing: Landing, outputs: Outputs) -> StreamingQuery:
         )
         .agg(F.count("*").alias("doc_count"), F.sum("size_bytes").alias("total_bytes"))
     )
-    return landing.start("intake_counts", counts, outputs["intake/hourly_counts"].upsert, outputs)
+    table = outputs["intake/hourly_counts"]
+    return landing.start("intake_counts", counts, lambda changed, _: table.upsert(changed), outputs)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import parse_date
-from orderloom.functions.html import table_grid
+from orderloom.functions.html import table_runs
 from orderloom.functions.json_text import between_outer_brackets, decode_json
 from orderloom.functions.numbers import cell_kind, cell_number, evaluate, steady_sum
 from orderloom.functions.text import replace_characters, tokens, trim_space
@@ -90,7 +90,7 @@ def test_characters_are_replaced_all_at_once(spark, table):
     ],
 )
 def test_html_tables(markup, grid):
-    assert table_grid(markup) == grid
+    assert [[run.value for run in runs for _ in range(run.width)] for runs in table_runs(markup)] == grid
 
 
 def test_hostile_replies_do_not_fail_the_job(spark):

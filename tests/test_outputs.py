@@ -27,9 +27,9 @@ from orderloom.plans import (
 )
 from orderloom.plans.intake import upload_intake
 from orderloom.schemas import INPUTS
+from orderloom.sinks import batches
 from orderloom.sinks.exports import OrdersJson
 from orderloom.sinks.outputs import Outputs
-from orderloom.sinks.table import Table
 from orderloom.sources.inputs import Inputs
 from tests import awkward
 from tests.comparing import assert_same_rows, rows_of
@@ -146,24 +146,27 @@ def test_admitted_uploads_are_stored_with_their_content(spark, input_dir, expect
 
 
 def test_a_stopped_run_resumes_without_redoing_documents(spark, input_dir, expected, outputs, monkeypatch):
-    append, calls = Table.append, itertools.count()
+    move, calls = batches.move, itertools.count()
 
-    def stop_before_the_second_commit(table, rows):
+    def stop_before_the_second_commit(*arguments):
         if next(calls) == 1:
             raise KeyboardInterrupt
-        return append(table, rows)
+        move(*arguments)
 
-    monkeypatch.setattr(Table, "append", stop_before_the_second_commit)
+    monkeypatch.setattr(batches, "move", stop_before_the_second_commit)
     with pytest.raises(KeyboardInterrupt):
         resume.resume_stage(spark, input_dir, outputs.folder, instalments=2)
-    assert 0 < len(stored(outputs, "orders/finished")) < len(expected.resume_stage)
+    first, first_files = stored(outputs, "finished/orders"), files_in(outputs, "finished")
+    assert 0 < len(first) < len(expected.resume_stage)
+    assert len(stored(outputs, "finished/items")) == sum(row["item_count"] for row in first)
 
     assert_same_rows(rows_of(resume.resume_stage(spark, input_dir, outputs.folder)), expected.resume_stage)
-    assert len(stored(outputs, "orders/finished_items")) == sum(row["item_count"] for row in expected.resume_stage)
+    assert len(stored(outputs, "finished/items")) == sum(row["item_count"] for row in expected.resume_stage)
+    assert files_in(outputs, "finished/batch=0") == first_files
 
-    files = files_in(outputs, "orders")
+    files = files_in(outputs, "finished")
     resume.resume_stage(spark, input_dir, outputs.folder)
-    assert files_in(outputs, "orders") == files
+    assert files_in(outputs, "finished") == files
 
 
 def test_blank_and_unmatched_orders_are_queued_once(spark, input_dir, expected, outputs):

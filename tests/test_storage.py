@@ -1,18 +1,21 @@
 """Stored tables and scratch space."""
 
+import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from orderloom import workspace
 from orderloom.operators import skew
-from orderloom.sinks import table as table_module
+from orderloom.sinks.batches import BatchedTable, Batches
 from orderloom.sinks.table import Table
-from tests.comparing import rows_moved
+from tests.comparing import plan_of, rows_moved
 
 SCHEMA = "key int, value string"
 
@@ -53,15 +56,36 @@ def test_replacing_removes_nothing(table, frame, tmp_path):
     table.replace(frame((2, None), (1, "a")))
     table.replace(table.read().where("key = 2"))
     assert content(table) == [(2, None)]
-    assert bystander.exists() and len(list(Path(table.path).glob("version=*"))) == 2
-    assert len(list(tmp_path.glob("_history/table/version=*/_SUCCESS"))) == 1
+    assert bystander.exists() and len(list(tmp_path.glob("table/*/_SUCCESS"))) == 3
 
 
-def test_syncing_writes_only_what_differs(spark, table, frame):
-    table.sync(frame((1, "a"), (2, None), (3, "c"), (None, "d"), (9, "out of scope")))
-    table.sync(frame((1, "b"), (2, None), (4, "e")), "key IS NULL OR key < 9")
-    assert content(table) == [(1, "b"), (2, None), (4, "e"), (9, "out of scope")]
-    assert {row.key for row in spark.read.parquet(table.folders()[-1]).collect()} == {1, 3, 4, None}
+def test_an_upsert_copies_only_the_buckets_that_it_touches(spark, table, frame):
+    table.upsert(spark.range(10_000).selectExpr("int(id) AS key", "'old' AS value"))
+    before = set(table.folders())
+    read, written = rows_moved(spark, lambda: table.upsert(frame((3, "new"), (10_000, "new"))))
+    assert len(before) == 10 and len(before - set(table.folders())) == 1
+    assert 1000 <= read < 1020 and 1001 <= written < 1020
+    assert dict(content(table)) == dict.fromkeys(range(10_000), "old") | {3: "new", 10_000: "new"}
+
+
+def test_any_parquet_reader_finds_just_the_current_rows(table, frame):
+    table.upsert(frame((1, "a"), (2, "b"), (1500, "c"), (2500, "d")))
+    table.upsert(frame((1, "e")), replacing=frame((1, None), (2, None), (1500, None)).select("key"))
+    found = [row for folder in table.folders() for row in pq.read_table(folder, partitioning=None).to_pylist()]
+    assert sorted(found, key=repr) == [{"key": 1, "value": "e"}, {"key": 2500, "value": "d"}]
+    assert not re.search("Join|Aggregate|Filter |Exchange", plan_of(table.read()))
+
+
+def test_syncing_copies_only_the_buckets_that_differ(table, frame):
+    table.sync(frame((1, "a"), (1002, None), (2003, "c"), (None, "d"), (9, "out of scope")))
+    before = set(table.folders())
+    wanted, scope = frame((1, "b"), (1002, None), (3004, "e")), "key IS NULL OR key != 9"
+    table.sync(wanted, scope)
+    assert content(table) == [(1, "b"), (1002, None), (3004, "e"), (9, "out of scope")]
+    assert [Path(folder).name for folder in before & set(table.folders())] == ["bucket=1"]
+    after = table.folders()
+    table.sync(wanted, scope)
+    assert table.folders() == after
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, frame):
@@ -73,31 +97,47 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, frame):
     assert content(table) == [(1, "c")]
 
 
-def test_a_batch_is_written_once_even_after_a_merge(table, frame, monkeypatch):
-    monkeypatch.setattr(table_module, "VERSIONS_PER_MERGE", 2)
-    table.upsert(frame((1, "a"), (2, "a")), batch_id=11)
-    table.upsert(frame((1, "b")), batch_id=1)
-    assert len(table.folders()) == 1
-    assert table.upsert(frame((1, "again")), batch_id=11).count() == 2
-    assert content(table) == [(1, "b"), (2, "a")]
-
-
-def test_merges_keep_few_versions_and_do_not_bring_back_removed_rows(table, frame, monkeypatch):
-    monkeypatch.setattr(table_module, "VERSIONS_PER_MERGE", 3)
-    table.replace(frame(*((key, "old") for key in range(15))))
-    [oldest] = table.folders()
-    for batch_id in range(13):
-        written = table.upsert(frame((100 + batch_id % 2, str(batch_id))), batch_id, removed=frame((batch_id, None)))
-        assert written.count() == 1
-    assert content(table) == [(100, "12"), (101, "11"), (13, "old"), (14, "old")]
-    assert table.folders()[0] == oldest and len(table.folders()) == 4 and len(list(Path(table.path).iterdir())) <= 7
-
-
-def test_appends_are_merged_too(table, frame, monkeypatch):
-    monkeypatch.setattr(table_module, "VERSIONS_PER_MERGE", 2)
-    for batch_id in (0, 1, 1, 2, 3, 3):
-        table.append(frame((1, str(batch_id))), batch_id)
-    assert content(table) == [(1, "0"), (1, "1"), (1, "2"), (1, "3")] and len(table.folders()) == 1
+def test_a_repeated_batch_is_applied_once(table, frame):
+    for batch_id in (0, 1, 1, 2, 2):
+        added = frame((1, str(batch_id)))
+        table.rewrite(added, added.union, batch_id)
+    assert content(table) == [(1, "0"), (1, "1"), (1, "2")] and len(table.folders()) == 1
+
+
+def test_any_writes_end_as_they_would_in_a_dictionary(table, frame, configure):
+    chance, model = random.Random(3), {}
+    for step, write in enumerate(["append", "upsert", "sync", "upsert", "append", "sync", "upsert"]):
+        configure({"spark.orderloom.bucket.ids": 2 + step // 3, "spark.orderloom.bucket.count": 5})
+        rows = {key: str(step) for key in chance.sample([None, *range(-9, 20)], 4)}
+        if write == "append":
+            rows = {key: value for key, value in rows.items() if key not in model}
+        elif write == "sync":
+            rows, model = dict(list(model.items())[1:]) | rows, {}
+        getattr(table, write)(frame(*rows.items()))
+        model |= rows
+        assert content(table) == sorted(model.items(), key=repr)
+    assert len(table.folders()) <= 5
+
+
+def test_the_bucket_of_a_huge_document_is_written_by_several_tasks(spark, table, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    table.upsert(spark.range(60_000, numPartitions=8).selectExpr("7 AS key", "sha(string(id)) AS value"))
+    sizes = [pq.read_metadata(path).num_rows for path in Path(table.folders()[0]).glob("part-*")]
+    assert sum(sizes) == 60_000 and max(sizes) <= 15_000
+
+
+def test_the_tables_of_a_batch_appear_together_or_not_at_all(spark, frame, tmp_path):
+    batches = Batches(spark, str(tmp_path / "group"))
+    one, other = (BatchedTable(spark, f"{batches.path}/{name}", SCHEMA) for name in ("one", "other"))
+    with pytest.raises(ConnectionError), batches.adding(0) as batch:
+        one.write(frame((1, "lost")), batch)
+        raise ConnectionError
+    assert (content(one), len(batches), 0 in batches) == ([], 0, False)
+    for number in range(2):
+        with batches.adding(number) as batch:
+            other.write(one.write(frame((number, "a")), batch).selectExpr("key", "'b' AS value", "0 AS extra"), batch)
+    assert (content(one), content(other)) == ([(0, "a"), (1, "a")], [(0, "b"), (1, "b")])
+    assert (len(batches), 1 in batches) == (2, True)
 
 
 @pytest.mark.parametrize("listed_ids", [2, 2000])
@@ -106,7 +146,7 @@ def test_reading_some_keys_skips_the_files_between_them(spark, table, monkeypatc
     table.replace(spark.range(10_000, numPartitions=10).selectExpr("int(id) AS key", "'a' AS value"))
     keys = [3, *range(9900, 9999, 2)]
     wanted = spark.createDataFrame([(key,) for key in [*keys, *keys, None]], "key int")
-    rows = table.read(only=skew.restrict_to(wanted, "key"))
+    rows = skew.restrict_to(wanted, "key")(table.read())
     assert sorted(row.key for row in rows.collect()) == keys
     assert 0 < rows_moved(spark, rows.select("key").collect)[0] <= 2000 + len(keys)
 
