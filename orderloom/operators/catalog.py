@@ -47,20 +47,25 @@ def winning_updates(file_rows: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def place_new_products(catalog: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct ``products`` that their catalog lacks, with a ``catalog_pos`` after its end, in order of id."""
+    product = ["catalog_id", "product_id"]
+    new = products.join(catalog.select(*product).distinct(), product, "left_anti")
+    new = number_rows(with_range_blocks(new, *product), ["catalog_id"], ["product_id"], [F.col("range_block")], "place")
+    ends = catalog.groupBy("catalog_id").agg(F.max("catalog_pos").alias("last_pos"))
+    position = "coalesce(last_pos, 0) + place + 1 AS catalog_pos"
+    return attach(new, ends, ["catalog_id"]).selectExpr(*products.columns, position)
+
+
 def catalog_changes(catalog: DataFrame, updates: DataFrame) -> DataFrame:
     """The catalog rows that ``updates`` rename or add, marked by ``change``. Both are read more than once.
 
-    Known products keep their positions, so ties in matching keep their winners. New products are
-    numbered on from the end of their catalog, in order of product id.
+    Known products keep their positions, so ties in matching keep their winners.
     """
     product = ["catalog_id", "product_id"]
     renamed = attach(catalog.withColumnRenamed("name", "old_name"), updates, product, "inner")
     renamed = renamed.where("NOT (name <=> old_name)")
-
-    new = updates.join(catalog.select(*product).distinct(), product, "left_anti")
-    new = number_rows(with_range_blocks(new, *product), ["catalog_id"], ["product_id"], [F.col("range_block")], "place")
-    ends = catalog.groupBy("catalog_id").agg(F.max("catalog_pos").alias("last_pos"))
-    added = attach(new, ends, ["catalog_id"]).withColumn("catalog_pos", F.expr("coalesce(last_pos, 0) + place + 1"))
+    added = place_new_products(catalog, updates)
 
     row = "catalog_id", "catalog_pos", "product_id", "name"
     return renamed.selectExpr(*row, "'renamed' AS change").union(added.selectExpr(*row, "'added'"))

@@ -1,26 +1,47 @@
-"""Catalogs as they stood when each document was sent.
+"""Matching against catalogs as they stood when each document was sent.
 
-A catalog's edition ``n`` is its rows with the first ``n`` of its uploaded updates merged in. Only the
-editions that some document needs are built, and each then acts as a catalog of its own.
+A catalog's edition ``n`` is its rows with the first ``n`` of its uploaded updates merged in. No edition
+is ever built. Each name that a row has had is kept once, with the range of editions in which it held.
+
+Ranges are cut into aligned periods of 1, 2, 4 and so on editions, as in a segment tree, and each period
+is searched like a small catalog. An edition is the union of the periods around it, one of each length.
+Rows that never change lie in the longest, so they are indexed once and scored once per distinct name.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.catalog import catalog_changes, complete_rows, winning_updates
-from orderloom.operators.skew import accumulate, attach, with_range_blocks
+from orderloom.operators.catalog import complete_rows, place_new_products
+from orderloom.operators.matching import match_names
+from orderloom.operators.skew import accumulate, attach, block_of, number_rows, with_range_blocks
 from orderloom.workspace import materialize
 
 _EDITION = ["catalog_id", "edition"]
+_PRODUCT = ["catalog_id", "product_id"]
+_PERIOD = ["catalog_id", "level", "period"]
+
 
+class History(NamedTuple):
+    """What is needed to match documents against their editions.
 
-class Editions(NamedTuple):
-    """``documents`` has each ``doc_id``, its edition's last ``file_id`` and its ``catalog_id`` in ``catalog``."""
+    ``documents`` has each ``doc_id`` with its ``edition_id`` and that edition's last ``file_id``. ``periods``
+    pairs each ``edition_id`` with the ``period_id`` of those around it, and ``rows`` are the periods' catalog rows.
+    """
 
     documents: DataFrame
-    catalog: DataFrame
+    periods: DataFrame
+    rows: DataFrame
+
+    def match(self, names: DataFrame) -> DataFrame:
+        """``match_names`` for names whose ``catalog_id`` is an ``edition_id``."""
+        editions = names.selectExpr("catalog_id AS edition_id", "name").distinct()
+        asked = materialize(attach(editions, self.periods, ["edition_id"]).withColumnRenamed("period_id", "catalog_id"))
+        found = match_names(asked, self.rows.withColumnRenamed("period_id", "catalog_id"))
+        best = F.expr("min(struct(-score AS rank, catalog_pos, matched_name, product_id, score)) AS best")
+        winners = attach(asked, found, ["catalog_id", "name"]).groupBy("edition_id", "name").agg(best)
+        return winners.selectExpr("edition_id AS catalog_id", "name", "best.*").drop("rank")
 
 
 def _timeline(uploads: DataFrame, updates: DataFrame) -> DataFrame:
@@ -36,7 +57,41 @@ def _timeline(uploads: DataFrame, updates: DataFrame) -> DataFrame:
     return counted.selectExpr("catalog_id", "is_document", "id", "earlier + int(NOT is_document) AS edition")
 
 
-def editions_in_force(uploads: DataFrame, catalog: DataFrame, files: DataFrame, file_rows: DataFrame) -> Editions:
+def _renamings(updates: DataFrame) -> DataFrame:
+    """Each ``name`` that updates give a product, in ``turn``, from the edition ``since`` up to ``until``, if any.
+
+    An update that repeats the name before it is none, so a catalog that is sent whole costs only its changes.
+    """
+    named = updates.groupBy(*_PRODUCT, "since").agg(F.max_by("name", "catalog_pos").alias("name"))
+    previous = F.lag("name").over(Window.partitionBy(*_PRODUCT, block_of("since")).orderBy("since"))
+    changes = named.withColumn("previous", previous).where("NOT (name <=> previous)").drop("previous")
+    turns = materialize(number_rows(changes, _PRODUCT, ["since"], [block_of("since")], "turn"))
+    return turns.join(turns.selectExpr(*_PRODUCT, "turn - 1 AS turn", "since AS until"), [*_PRODUCT, "turn"], "left")
+
+
+def _row_versions(catalog: DataFrame, renamings: DataFrame) -> DataFrame:
+    """Each name of each catalog row, with its ``since`` and ``until``.
+
+    New products stand where they do in the last edition. In any other they come in the same order.
+    """
+    first = renamings.where("turn = 0").selectExpr(*_PRODUCT, "name AS first_name", "since AS until")
+    added = place_new_products(catalog, first.select(*_PRODUCT))
+    rows = catalog.withColumnRenamed("name", "listed_name").unionByName(added, allowMissingColumns=True)
+    since = "if(turn = 0 AND name <=> listed_name, 0L, since) AS since"
+    later = attach(rows, renamings, _PRODUCT, "inner").selectExpr(*_PRODUCT, "catalog_pos", "name", since, "until")
+    listed = attach(catalog, first, _PRODUCT).where("name IS NOT NULL AND NOT (name <=> first_name)")
+    return later.union(listed.selectExpr(*_PRODUCT, "catalog_pos", "name", "0L", "until"))
+
+
+def _in_periods(versions: DataFrame, levels: int) -> DataFrame:
+    """Each version in the fewest periods that make up its range: at most two of each length."""
+    low, high = "-shiftright(-since, level)", f"shiftright(coalesce(until, {1 << levels}L), level)"
+    ends = f"array(if({low} % 2 = 1, {low}, NULL), if({high} % 2 = 1, {high} - 1, NULL))"
+    fitting = versions.selectExpr("*", f"explode(sequence(0, {levels})) AS level").where(f"{low} < {high}")
+    return fitting.selectExpr("*", f"explode({ends}) AS period").where("period IS NOT NULL")
+
+
+def catalog_history(uploads: DataFrame, catalog: DataFrame, files: DataFrame, file_rows: DataFrame) -> History:
     """Give each upload its catalog with the ``files`` merged that were uploaded at or before its ``received_at``.
 
     A file without a complete row counts for nothing. An upload without a catalog gets no edition.
@@ -46,15 +101,18 @@ def editions_in_force(uploads: DataFrame, catalog: DataFrame, files: DataFrame,
     documents = timeline.where("is_document").selectExpr("id AS doc_id", *_EDITION)
     merged_files = timeline.where("NOT is_document").selectExpr("id AS file_id", *_EDITION)
     needed = documents.groupBy(*_EDITION).agg(F.min("doc_id").alias("edition_id"))
-    needed = materialize(needed.join(merged_files, _EDITION, "left"))
-
-    def per_edition(rows: DataFrame) -> DataFrame:
-        copies = rows.join(needed.drop("file_id"), "catalog_id").where("edition >= since")
-        return copies.withColumn("catalog_id", F.col("edition_id")).drop("edition", "edition_id", "since")
-
-    initial = per_edition(catalog.withColumn("since", F.lit(0)))
-    dated_updates = attach(updates, merged_files.selectExpr("file_id", "edition AS since"), ["file_id"])
-    changes = materialize(catalog_changes(initial, materialize(winning_updates(per_edition(dated_updates), files))))
-    rows = initial.join(changes, ["catalog_id", "catalog_pos"], "left_anti").unionByName(changes.drop("change"))
-    placed = attach(documents, needed, _EDITION).selectExpr("doc_id", "file_id", "edition_id AS catalog_id")
-    return Editions(uploads.select("doc_id").join(placed, "doc_id", "left"), rows)
+    placed = attach(documents, needed.join(merged_files, _EDITION, "left"), _EDITION).drop(*_EDITION)
+
+    levels = (timeline.agg(F.max("edition")).first()[0] or 0).bit_length()
+    around = needed.selectExpr("*", f"explode(sequence(0, {levels})) AS level")
+    around = around.selectExpr("*", "shiftright(edition, level) AS period")
+    periods = materialize(around.select(*_PERIOD).distinct().withColumn("period_id", F.monotonically_increasing_id()))
+    dated = attach(updates, merged_files.selectExpr("file_id", "edition AS since"), ["file_id"])
+    rows = attach(_in_periods(_row_versions(catalog, _renamings(dated)), levels), periods, _PERIOD, "inner")
+    rows = materialize(rows.select("period_id", "catalog_pos", "product_id", "name"))
+    filled = periods.join(rows.select("period_id").distinct(), "period_id")
+    return History(
+        uploads.select("doc_id").join(placed, "doc_id", "left"),
+        attach(around, filled, _PERIOD, "inner").select("edition_id", "period_id"),
+        rows,
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.similarity import scale_score
 from orderloom.operators import name_groups
 from orderloom.operators.catalog import catalog_changes, describe_names, winning_updates
-from orderloom.operators.catalog_history import editions_in_force
+from orderloom.operators.catalog_history import catalog_history
 from orderloom.operators.lines import type_lines
 from orderloom.operators.matching import (
     DEFAULT_THRESHOLDS,
@@ -84,13 +84,13 @@ def orders_from_catalog_files(
         spark, lambda: classified_uploads(inputs), lambda: materialize(scan_catalog_files(files))
     )
     sent = uploads.where("reason IS NULL").join(inputs.deliveries("raw_lines").select("doc_id").distinct(), "doc_id")
-    editions = editions_in_force(sent, inputs.read("catalog_rows"), files, file_rows)
-    documents = materialize(editions.documents)
+    history = catalog_history(sent, inputs.read("catalog_rows"), files, file_rows)
+    documents = materialize(history.documents.withColumnRenamed("edition_id", "catalog_id"))
 
     def in_edition(lines: DataFrame) -> DataFrame:
         return attach(lines.drop("catalog_id"), documents, ["doc_id"], "inner")
 
-    matches = match_names(in_edition(inputs.deliveries("raw_lines")), editions.catalog)
+    matches = history.match(in_edition(inputs.deliveries("raw_lines")))
     matched = attach_name_matches(in_edition(type_lines(inputs.read("raw_lines"))), matches, thresholds)
     items = outputs["match/items_by_edition"].replace(route_items(matched, thresholds))
     processed = Documents(without_header(documents), items)
