@@ -9,7 +9,8 @@ scores that are equal as fractions are equal as doubles and ties break reliably.
 
 import bisect
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import partial
 from types import SimpleNamespace
 
 import pandas as pd
@@ -41,6 +42,7 @@ SCORE_GAP = 1e-9
 
 MEASURES = ("ratio", "partial_ratio", "token_ratio", "partial_token_ratio")
 
+Twins = Sequence[tuple[str, str]]
 Share = tuple[int, int]
 _NOTHING: Share = (0, 1)
 _EVERYTHING: Share = (1, 2)
@@ -48,6 +50,28 @@ _EVERYTHING: Share = (1, 2)
 split_words = re.compile(f"[^{WHITE_SPACE}]+").findall
 
 
+class Sense:
+    """What counts as equal when names are compared. Here, characters and words equal only themselves."""
+
+    def echoes(self, text: str, other: str) -> list[int]:
+        """For each character of ``other``, a bitmap of the places in ``text`` that equal it."""
+        places: dict[str, int] = {}
+        for position, character in enumerate(text):
+            places[character] = places.get(character, 0) | 1 << position
+        return [places.get(character, 0) for character in other]
+
+    def twins(self, a: list[str], b: list[str]) -> Twins:
+        """The pairs of a word of ``a`` and an equal word of ``b``."""
+        return [(word, word) for word in set(a) & set(b)]
+
+    def in_order(self, words: Iterable[str], twins: Twins = ()) -> list[str]:
+        """The words sorted so that the first of two ``twins`` stands where the second would."""
+        return sorted(words)
+
+
+SPELLING = Sense()
+
+
 def _largest(*shares: Share) -> Share:
     return max(shares, key=lambda share: share[0] / share[1])
 
@@ -56,72 +80,72 @@ def _points(share: Share, points: int = POINTS.whole) -> float:
     return points * share[0] / share[1]
 
 
-def _places(text: str) -> dict[str, int]:
-    places: dict[str, int] = {}
-    for position, character in enumerate(text):
-        places[character] = places.get(character, 0) | 1 << position
-    return places
-
-
-def _common_length(places: dict[str, int], length: int, other: str) -> int:
-    """Length of the longest common subsequence, bit-parallel (Hyyrö, 2004)."""
+def _common_length(echoes: Iterable[int], length: int) -> int:
+    """Length of the longest common subsequence, bit-parallel (Hyyrö, 2004), from ``echoes`` in a text that long."""
     unmatched = full = (1 << length) - 1
-    for character in other:
-        if character in places:
-            hits = unmatched & places[character]
-            unmatched = ((unmatched + hits) | (unmatched - hits)) & full
+    for places in filter(None, echoes):
+        hits = unmatched & places
+        unmatched = ((unmatched + hits) | (unmatched - hits)) & full
     return length - unmatched.bit_count()
 
 
-def _whole(a: str, b: str) -> Share:
+def _whole(a: str, b: str, sense: Sense) -> Share:
     if len(a) > len(b):
         a, b = b, a
-    return (_common_length(_places(a), len(a), b), len(a) + len(b)) if a else _NOTHING
+    return (_common_length(sense.echoes(a, b), len(a)), len(a) + len(b)) if a else _NOTHING
 
 
-def _best_window(short: str, long: str) -> Share:
+def _best_window(short: str, long: str, sense: Sense) -> Share:
     if short in long:
         return _EVERYTHING if short else _NOTHING
-    size, places, best, highest = len(short), _places(short), _NOTHING, 0.0
+    size, echoes, best, highest = len(short), sense.echoes(short, long), _NOTHING, 0.0
     # A window can always slide or shrink, losing nothing, until its open end is a shared character.
-    shared = [at for at, character in enumerate(long) if character in places]
+    shared = [at for at, places in enumerate(echoes) if places]
     windows = [(bisect.bisect_left(shared, at + size) - before, at, at + size) for before, at in enumerate(shared)]
     windows += [(before + 1, 0, at + 1) for before, at in enumerate(shared) if at < size]
     for hits, start, end in sorted(windows, reverse=True):
         if hits / (size + hits) <= highest:
             break
-        window = long[start:end]
+        window = echoes[start:end]
         if hits / (size + len(window)) > highest:
-            best = _largest(best, (_common_length(places, size, window), size + len(window)))
+            best = _largest(best, (_common_length(window, size), size + len(window)))
             highest = best[0] / best[1]
     return best
 
 
-def _partial(a: str, b: str) -> Share:
+def _partial(a: str, b: str, sense: Sense) -> Share:
     if len(a) == len(b):
-        return _largest(_best_window(a, b), _best_window(b, a))
-    return _best_window(a, b) if len(a) < len(b) else _best_window(b, a)
+        return _largest(_best_window(a, b, sense), _best_window(b, a, sense))
+    return _best_window(a, b, sense) if len(a) < len(b) else _best_window(b, a, sense)
 
 
-def _phrase(*token_groups) -> str:
-    return " ".join(token for group in token_groups for token in sorted(group))
+def _phrase(sense: Sense, *token_groups: Iterable[str], twins: Twins = ()) -> str:
+    return " ".join(token for group in token_groups for token in sense.in_order(group, twins))
 
 
-def _by_tokens(a: list[str], b: list[str]) -> Share:
-    shared = set(a) & set(b)
-    core, with_a, with_b = _phrase(shared), _phrase(shared, set(a) - shared), _phrase(shared, set(b) - shared)
-    pairs = {(_phrase(a), _phrase(b)), (with_a, with_b), (core, with_a), (core, with_b)}
-    return _largest(*(_whole(*pair) for pair in pairs))
+def _by_tokens(a: list[str], b: list[str], sense: Sense) -> Share:
+    twins = sense.twins(a, b)
+    in_a, in_b = {one for one, _ in twins}, {other for _, other in twins}
+    of_a, of_b = partial(_phrase, sense, twins=twins), partial(_phrase, sense)
+    with_a, with_b = of_a(in_a, set(a) - in_a), of_b(in_b, set(b) - in_b)
+    pairs = {(of_a(a), of_b(b)), (with_a, with_b), (with_a, of_b(in_b)), (of_a(in_a), with_b)}
+    return _largest(*(_whole(*pair, sense) for pair in pairs))
 
 
-def _partial_by_tokens(a: list[str], b: list[str]) -> Share:
-    if set(a) & set(b):
+def _partial_by_tokens(a: list[str], b: list[str], sense: Sense) -> Share:
+    if sense.twins(a, b):
         return _EVERYTHING
-    return _largest(*(_partial(*pair) for pair in {(_phrase(a), _phrase(b)), (_phrase(set(a)), _phrase(set(b)))}))
+    pairs = {(_phrase(sense, a), _phrase(sense, b)), (_phrase(sense, set(a)), _phrase(sense, set(b)))}
+    return _largest(*(_partial(*pair, sense) for pair in pairs))
 
 
-def weighted_ratio(a: str, b: str) -> float:
-    """How alike two names are, from 0 to 100. Case, script and white space all count.
+def abbreviates(a: str, b: str, sense: Sense = SPELLING) -> bool:
+    """Whether ``a`` has two or more characters, and the longer ``b`` holds them all in the same order."""
+    return 1 < len(a) < len(b) and _common_length(sense.echoes(a, b), len(a)) == len(a)
+
+
+def weighted_ratio(a: str, b: str, sense: Sense = SPELLING) -> float:
+    """How alike two names are, from 0 to 100. By spelling, case, script and white space all count.
 
     Names of similar length are compared whole and with their words reordered. Otherwise the
     shorter one is also compared with each stretch of the longer one, at a discount.
@@ -132,18 +156,18 @@ def weighted_ratio(a: str, b: str) -> float:
     a_tokens, b_tokens = split_words(a), split_words(b)
     has_space = a_tokens != [a] or b_tokens != [b]
     if long < PARTIAL_FROM * short:
-        score = _points(_by_tokens(a_tokens, b_tokens), POINTS.tokens) if has_space else 0.0
+        score = _points(_by_tokens(a_tokens, b_tokens, sense), POINTS.tokens) if has_space else 0.0
     else:
         remote = long > REMOTE_BEYOND * short
-        score = _points(_partial(a, b), POINTS.remote if remote else POINTS.partial)
+        score = _points(_partial(a, b, sense), POINTS.remote if remote else POINTS.partial)
         points = POINTS.remote_tokens if remote else POINTS.partial_tokens
         if has_space and score < _points(_EVERYTHING, points):
-            score = max(score, _points(_partial_by_tokens(a_tokens, b_tokens), points))
-    return max(score, _points(_whole(a, b))) if score < _points((short, short + long)) else score
+            score = max(score, _points(_partial_by_tokens(a_tokens, b_tokens, sense), points))
+    return max(score, _points(_whole(a, b, sense))) if score < _points((short, short + long)) else score
 
 
 def best_scored(
-    name: str, candidates: Iterable[tuple[str, int, float]], count: int, floor: float
+    name: str, candidates: Iterable[tuple[str, int, float]], count: int, floor: float, sense: Sense = SPELLING
 ) -> list[tuple[int, float]]:
     """The position and score of the ``count`` best candidates that reach ``floor``.
 
@@ -154,7 +178,7 @@ def best_scored(
     for candidate, position, ceiling in candidates:
         if ceiling < floor or (len(best) >= count and (-ceiling, position) >= best[count - 1]):
             break
-        score = weighted_ratio(name, candidate)
+        score = weighted_ratio(name, candidate, sense)
         if score >= floor and (-score, position) not in best:
             bisect.insort(best, (-score, position))
             del best[count:]
@@ -163,17 +187,16 @@ def best_scored(
 
 def measures(a: str, b: str) -> tuple[float, ...]:
     """The four unweighted measures behind the score, in the order of ``MEASURES``."""
-    a_tokens, b_tokens = split_words(a), split_words(b)
-    shares = _whole(a, b), _partial(a, b), _by_tokens(a_tokens, b_tokens), _partial_by_tokens(a_tokens, b_tokens)
-    return tuple(map(_points, shares))
+    names, words = (a, b, SPELLING), (split_words(a), split_words(b), SPELLING)
+    return tuple(map(_points, (_whole(*names), _partial(*names), _by_tokens(*words), _partial_by_tokens(*words))))
 
 
-def pair_score(a: Column | str, b: Column | str) -> Column:
+def pair_score(a: Column | str, b: Column | str, sense: Sense = SPELLING) -> Column:
     """``weighted_ratio`` of two columns; a null name scores 0."""
 
     @F.pandas_udf("double")
     def score(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series(map(weighted_ratio, left, right), dtype="float64")
+        return pd.Series(map(partial(weighted_ratio, sense=sense), left, right), dtype="float64")
 
     # Keeps the optimizer from scoring each pair twice, once for a filter and once for the output.
     return score.asNondeterministic()(a, b)

@@ -1,122 +1,61 @@
-"""The weighted ratio by ear: two characters count as equal when they share any reading.
+"""Comparing names by ear: two characters count as equal when they share any reading.
 
 Sounding alike is not transitive. 乾 (gan, qian) sounds like 甘 (gan) and like 前 (qian), which do not
 sound like each other, so no rewriting of the names can stand in for comparing their characters.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import sys
+from collections.abc import Iterable, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.functions.similarity import PARTIAL_FROM, POINTS, REMOTE_BEYOND, split_words
-
-
-def _common_length(echoes: Sequence[int], length: int) -> int:
-    """Length of the longest common subsequence, from the ``Sounds._echoes`` in a text of ``length``."""
-    unmatched = full = (1 << length) - 1
-    for places in echoes:
-        if hits := unmatched & places:
-            unmatched = ((unmatched + hits) | (unmatched - hits)) & full
-    return length - unmatched.bit_count()
-
-
-@dataclass(frozen=True)
-class Sounds:
-    """Compares names by the ``readings`` of their characters. A character without any sounds only like itself."""
-
-    readings: Mapping[str, Sequence[str]]
-
-    def ratio(self, a: str | None, b: str | None) -> float:
-        """``weighted_ratio``, with characters and words equal where they sound alike."""
-        if not a or not b:
-            return 0.0
-        short, long = sorted((len(a), len(b)))
-        a_words, b_words = split_words(a), split_words(b)
-        has_space = a_words != [a] or b_words != [b]
-        score = self._whole(a, b, POINTS.whole)
-        if long < PARTIAL_FROM * short:
-            return max(score, self._by_words(a_words, b_words)) if has_space else score
-        remote = long > REMOTE_BEYOND * short
-        score = max(score, self._partial(a, b, POINTS.remote if remote else POINTS.partial))
-        points = POINTS.remote_tokens if remote else POINTS.partial_tokens
-        return max(score, self._partial_by_words(a_words, b_words, points)) if has_space else score
-
-    def abbreviates(self, a: str | None, b: str | None) -> bool:
-        """Whether ``a`` has two or more characters, and ``b`` holds the sounds of them all in the same order."""
-        return 1 < len(a or "") <= len(b or "") and _common_length(self._echoes(a, b), len(a)) == len(a)
-
-    def compare(self, a: Column | str, b: Column | str) -> Column:
-        """A struct of ``ratio`` and ``abbreviates`` for two columns."""
-
-        @F.pandas_udf("ratio double, abbreviates boolean")
-        def compared(left: pd.Series, right: pd.Series) -> pd.DataFrame:
-            rows = [(self.ratio(*pair), self.abbreviates(*pair)) for pair in zip(left, right)]
-            return pd.DataFrame(rows, columns=["ratio", "abbreviates"])
-
-        # Keeps the optimizer from comparing a pair again for each use of the result.
-        return compared.asNondeterministic()(a, b)
-
-    def _echoes(self, text: str, other: str) -> list[int]:
-        """For each character of ``other``, a bitmap of the places in ``text`` that sound like it."""
-        places, echoes = defaultdict(int), [0] * len(other)
+from orderloom.functions.similarity import SPELLING, Sense, Twins
+
+
+class Sounds(Sense):
+    """The ``Sense`` of the ``readings`` of characters. A character without any sounds only like itself."""
+
+    def __init__(self, readings: Mapping[str, Sequence[str]]):
+        listed = sorted({reading for own in readings.values() for reading in own})
+        codes = {reading: code for code, reading in enumerate(listed, sys.maxunicode + 1)}
+        self._codes = {symbol: sorted(map(codes.get, set(own))) for symbol, own in readings.items() if own}
+
+    def codes(self, character: str) -> Sequence[int]:
+        """A number for each of the character's readings, in their order, or else its code point."""
+        return self._codes.get(character) or [ord(character)]
+
+    def echoes(self, text: str, other: str) -> list[int]:
+        places, echoes = {}, [0] * len(other)
         for at, character in enumerate(text):
-            for sound in self.readings.get(character) or (ord(character),):
-                places[sound] |= 1 << at
+            for code in self.codes(character):
+                places[code] = places.get(code, 0) | 1 << at
         for at, character in enumerate(other):
-            for sound in self.readings.get(character) or (ord(character),):
-                echoes[at] |= places[sound]
+            for code in self.codes(character):
+                echoes[at] |= places.get(code, 0)
         return echoes
 
-    def _whole(self, a: str, b: str, points: int) -> float:
-        return points * _common_length(self._echoes(a, b), len(a)) / (len(a) + len(b)) if a and b else 0.0
+    def twins(self, a: list[str], b: list[str]) -> Twins:
+        pairs = ((one, other) for one in set(a) for other in set(b) if len(one) == len(other))
+        return [pair for pair in pairs if all(places >> at & 1 for at, places in enumerate(self.echoes(*pair)))]
 
-    def _best_window(self, short: str, long: str, points: int) -> float:
-        size, echoes = len(short), self._echoes(short, long)
-        shared = [at for at, places in enumerate(echoes) if places]
-        windows = [echoes[at : at + size] for at in shared] + [echoes[: at + 1] for at in shared if at < size]
-        return max((points * _common_length(window, size) / (size + len(window)) for window in windows), default=0.0)
+    def in_order(self, words: Iterable[str], twins: Twins = ()) -> list[str]:
+        def place(word: str) -> tuple:
+            alike = [other for one, other in twins if one == word] or [word]
+            return min(list(map(self.codes, other)) for other in alike), word
 
-    def _partial(self, a: str, b: str, points: int) -> float:
-        return max(self._best_window(one, other, points) for one, other in ((a, b), (b, a)) if len(one) <= len(other))
+        return sorted(words, key=place)
 
-    def _twins(self, a: list[str], b: list[str]) -> list[tuple[str, str]]:
-        """The pairs of a word of ``a`` and a word of ``b`` that sound alike in every place."""
-        return [
-            (one, other)
-            for one in set(a)
-            for other in set(b)
-            if len(one) == len(other) and all(places >> at & 1 for at, places in enumerate(self._echoes(one, other)))
-        ]
+    def has_homophone(self, a: Column | str, b: Column | str) -> Column:
+        """Whether a character of one column shares a reading with a different character of the other."""
 
-    def _phrase(self, *groups, twins: Sequence[tuple[str, str]] = ()) -> str:
-        """Each group's words in the order of their sounds. The first word of ``twins`` sorts as the second does."""
+        def differ_but_echo(one: str, other: str) -> bool:
+            return self.echoes(one, other) != SPELLING.echoes(one, other)
 
-        def sound(word: str) -> list[list[str]]:
-            return [sorted(self.readings.get(character) or character) for character in word]
+        @F.pandas_udf("boolean")
+        def check(left: pd.Series, right: pd.Series) -> pd.Series:
+            return pd.Series(map(differ_but_echo, left.fillna(""), right.fillna("")), dtype=bool)
 
-        def place(word: str) -> tuple:
-            return min((sound(other) for one, other in twins if one == word), default=sound(word)), word
-
-        return " ".join(word for group in groups for word in sorted(group, key=place))
-
-    def _by_words(self, a: list[str], b: list[str]) -> float:
-        twins = self._twins(a, b)
-        in_a, in_b = {one for one, _ in twins}, {other for _, other in twins}
-        with_a, with_b = self._phrase(in_a, set(a) - in_a, twins=twins), self._phrase(in_b, set(b) - in_b)
-        pairs = {
-            (self._phrase(a, twins=twins), self._phrase(b)),
-            (with_a, with_b),
-            (with_a, self._phrase(in_b)),
-            (self._phrase(in_a, twins=twins), with_b),
-        }
-        return max(self._whole(*pair, POINTS.tokens) for pair in pairs)
-
-    def _partial_by_words(self, a: list[str], b: list[str], points: int) -> float:
-        if self._twins(a, b):
-            return points / 2
-        pairs = {(self._phrase(a), self._phrase(b)), (self._phrase(set(a)), self._phrase(set(b)))}
-        return max(self._partial(*pair, points) for pair in pairs)
+        # Keeps the optimizer from moving a filter on the result, and so this work, into fewer tasks.
+        return check.asNondeterministic()(a, b)

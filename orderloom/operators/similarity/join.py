@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.similarity import SCORE_GAP
+from orderloom.functions.sounds import Sounds
 from orderloom.operators.similarity.posting_lists import PostingListSearch
 from orderloom.operators.similarity.whole_catalogs import WholeCatalogSearch
 from orderloom.operators.skew import attach, restrict_to
@@ -35,14 +36,15 @@ class SimilarityJoin:
 
     A catalog that fits a task is searched there, with its ordered names cut into as many slices as
     they need. A larger one is spread over the cluster as posting lists. Both ways give the result
-    of scoring all pairs.
+    of scoring all pairs. With ``sounds``, names are compared by ear, and a larger catalog is cut into
+    shards that each fit a task.
 
     Both inputs may repeat names. A catalog name stands at its lowest position, and among equal
     scores the lowest position wins. Catalogs that no name asks for are left out at their scan, and
     ``in_use`` does the same for any other table with a ``catalog_id``.
     """
 
-    def __init__(self, names: DataFrame, catalog: DataFrame, limits: Limits | None = None):
+    def __init__(self, names: DataFrame, catalog: DataFrame, limits: Limits | None = None, sounds: Sounds | None = None):
         limits = limits or Limits()
         self.in_use = restrict_to(names, "catalog_id")
         catalog = self.in_use(catalog)
@@ -54,9 +56,11 @@ class SimilarityJoin:
             .agg(F.expr("min(catalog_pos) AS catalog_pos"), F.expr("bool_or(asked) AS asked"))
         )
         sized, any_large = _with_sizes(self._vocabulary.where("name != ''"), limits)
-        self._searches = [WholeCatalogSearch(sized.where("NOT is_large"))]
-        if any_large:
-            self._searches.append(PostingListSearch(sized.where("is_large"), limits.shard))
+        self._searches = [WholeCatalogSearch(sized.where("shards = 1"), sounds)]
+        if any_large and sounds:
+            self._searches.append(WholeCatalogSearch(sized.where("shards > 1"), sounds, in_shards=True))
+        elif any_large:
+            self._searches.append(PostingListSearch(sized.where("shards > 1").drop("shards"), limits.shard))
 
     def pairs(self, cutoff: float, inclusive: bool = False, spanning: bool = False) -> DataFrame:
         """Every ``catalog_id, name, candidate, catalog_pos, score`` with a positive score above ``cutoff``.
@@ -90,20 +94,20 @@ class SimilarityJoin:
 
 
 def _with_sizes(vocabulary: DataFrame, limits: Limits) -> tuple[DataFrame, bool]:
-    """Add each catalog's ``slices`` and ``is_large``, and tell whether any catalog may be large."""
+    """Add each catalog's numbers of ``slices`` and ``shards``, and tell whether any may need several shards."""
     to_split = (
         vocabulary.groupBy("catalog_id")
         .agg(
             F.expr(f"greatest(int(ceil(count_if(asked) / {limits.slice})), 1) AS slices"),
-            F.expr(f"count(catalog_pos) > {limits.catalog} AS is_large"),
+            F.expr(f"greatest(int(ceil(count(catalog_pos) / {limits.catalog})), 1) AS shards"),
         )
-        .where("slices > 1 OR is_large")
+        .where("slices > 1 OR shards > 1")
     )
     known = to_split.limit(limits.broadcast + 1).toArrow()
     if not len(known):
-        return vocabulary.selectExpr("*", "1 AS slices", "false AS is_large"), False
+        return vocabulary.selectExpr("*", "1 AS slices", "1 AS shards"), False
     are_few = len(known) <= limits.broadcast
     if are_few:
         to_split = F.broadcast(vocabulary.sparkSession.createDataFrame(known))
-    sized = attach(vocabulary, to_split, ["catalog_id"]).fillna({"slices": 1, "is_large": False})
-    return sized, not are_few or any(known["is_large"].to_pylist())
+    sized = attach(vocabulary, to_split, ["catalog_id"]).fillna({"slices": 1, "shards": 1})
+    return sized, not are_few or max(known["shards"].to_pylist()) > 1

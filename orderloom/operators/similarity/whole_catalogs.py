@@ -3,25 +3,38 @@
 Each slice of a catalog's ordered names is grouped with a copy of the catalog. An index by
 character finds the names that a name shares anything with, the number of shared characters gives
 each a score ceiling, and only those whose ceiling can still win are scored.
+
+By ear the index is one of readings, and a larger catalog is searched in shards that each fit a task.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderloom.functions.similarity import PARTIAL_FROM, POINTS, REMOTE_BEYOND, best_scored, split_words, weighted_ratio
+from orderloom.functions.similarity import (
+    PARTIAL_FROM,
+    POINTS,
+    REMOTE_BEYOND,
+    SPELLING,
+    abbreviates,
+    best_scored,
+    split_words,
+    weighted_ratio,
+)
+from orderloom.functions.sounds import Sounds
 from orderloom.functions.text import WHITE_SPACE
 from orderloom.operators.skew import task_count
 
 _PLAIN_SPACES = str.maketrans(dict.fromkeys(WHITE_SPACE, " "))
-_CODE_POINTS = 0x110000
+_CODES = 1 << 32
 
 # Ordered names are taken in batches so small that a batch times the catalog stays below this.
 _PAIRS_PER_BATCH = 500_000
@@ -46,22 +59,34 @@ class _Postings(NamedTuple):
         return np.repeat(self.holders * stride, sizes) + other.holders[entries]
 
 
+def _word_keys(word: str, sounds: Sounds) -> Iterator[tuple[int, int, int]]:
+    return product([len(word)], sounds.codes(word[0]), sounds.codes(word[-1]))
+
+
 class _Names:
-    """Names by character and by word. ``cores`` are the lengths of their distinct words, joined by spaces."""
+    """Names by character, or by reading, and by word. ``cores`` are the lengths of their distinct words, spaced."""
 
-    def __init__(self, names: Sequence[str], positions: Sequence[int] = ()):
-        self.names, self.positions = names, positions
+    def __init__(self, names: Sequence[str], sounds: Sounds | None, positions: Sequence[int] = ()):
+        self.names, self.positions, self.sense = names, positions, sounds or SPELLING
         self.lengths = np.fromiter(map(len, names), np.int64)
         words = [set(split_words(name)) for name in names]
         self.cores = np.fromiter((len(" ".join(own) or name) for own, name in zip(words, names)), np.int64)
+        if sounds:
+            # Words that sound alike are equally long, and share a reading at either end.
+            words = [{key for word in own for key in _word_keys(word, sounds)} for own in words]
         hashes = np.fromiter((hash(word) for own in words for word in own), np.int64)
         self.words = _Postings.of(hashes, np.fromiter(map(len, words), np.int64))
 
         # A repeated character gets a key per repeat, so that shared keys count shared characters.
-        codes = np.frombuffer("".join(names).translate(_PLAIN_SPACES).encode("utf-32-le"), np.uint32)
-        held = np.sort(np.repeat(np.arange(len(names)), self.lengths) * _CODE_POINTS + codes)
+        text, holders = "".join(names).translate(_PLAIN_SPACES), np.repeat(np.arange(len(names)), self.lengths)
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        if sounds:
+            heard = list(map(sounds.codes, text))
+            codes = np.fromiter(chain.from_iterable(heard), np.int64)
+            holders = np.repeat(holders, np.fromiter(map(len, heard), np.int64))
+        held = np.sort(holders * _CODES + codes)
         repeats = np.arange(len(held)) - np.searchsorted(held, held)
-        self.characters = _Postings.of(repeats * _CODE_POINTS + held % _CODE_POINTS, self.lengths)
+        self.characters = _Postings.of(repeats * _CODES + held % _CODES, np.bincount(holders, minlength=len(names)))
 
     def first_word_holders(self) -> _Postings:
         """Names of one length all earn the same from a shared word, so one can stand for the rest."""
@@ -75,8 +100,10 @@ class _Candidates:
     def __init__(self, asked: _Names, listed: _Names):
         self.asked, self.listed, self._stride = asked, listed, len(listed.names) or 1
         meetings = asked.characters.meetings(listed.characters, self._stride)
-        self._pairs, self.shared = np.unique(meetings, return_counts=True)
+        self._pairs, shared_keys = np.unique(meetings, return_counts=True)
         self.a, self.b = np.divmod(self._pairs, self._stride)
+        # Two characters may share several readings.
+        self.shared = np.minimum(shared_keys, np.minimum(asked.lengths[self.a], listed.lengths[self.b]))
 
     def _share_a_word(self, holders: _Postings) -> np.ndarray:
         return np.isin(self._pairs, self.asked.words.meetings(holders, self._stride), kind="table")
@@ -113,64 +140,81 @@ def _best(found: _Candidates, count: int, floor: float) -> Iterator[tuple]:
     starts = np.searchsorted(found.a[order], np.arange(len(found.asked.names) + 1)).tolist()
     for name, run in zip(found.asked.names, pairwise(starts)):
         candidates = ((listed.names[numbers[at]], listed.positions[numbers[at]], ceilings[at]) for at in range(*run))
-        yield name, best_scored(name, candidates, count, floor)
+        yield name, best_scored(name, candidates, count, floor, listed.sense)
 
 
 def _reaching(found: _Candidates, floor: float, spanning: bool) -> Iterator[tuple]:
     for name, candidate, position in found.where(found.ceilings(spanning) >= floor):
-        if (score := weighted_ratio(name, candidate)) >= floor:
+        if (score := weighted_ratio(name, candidate, found.listed.sense)) >= floor:
             yield name, candidate, position, score
 
 
 def _expansions(found: _Candidates) -> Iterator[tuple]:
     shortest: dict[str, tuple[int, int]] = {}
     for name, candidate, position in found.where(found.shared == found.asked.lengths[found.a]):
-        remaining = iter(candidate)
-        if all(character in remaining for character in name):
+        if abbreviates(name, candidate, found.listed.sense):
             entry = len(candidate), position
             shortest[name] = min(shortest.get(name, entry), entry)
-    yield from ((name, position) for name, (_, position) in shortest.items())
+    yield from ((name, *entry) for name, entry in shortest.items())
 
 
 class WholeCatalogSearch:
-    """The searches of ``SimilarityJoin`` over rows of ``catalog_id, name, catalog_pos, asked, slices``."""
+    """The searches of ``SimilarityJoin`` over rows of ``catalog_id, name, catalog_pos, asked, slices, shards``.
+
+    Unless the search is ``in_shards``, each catalog must have just one.
+    """
 
-    def __init__(self, vocabulary: DataFrame):
-        self._vocabulary = vocabulary
+    def __init__(self, vocabulary: DataFrame, sounds: Sounds | None = None, in_shards: bool = False):
+        self._vocabulary, self._sounds, self._in_shards = vocabulary, sounds, in_shards
 
     def pairs(self, floor: float, spanning: bool) -> DataFrame:
         """Every pair that reaches ``floor``."""
         columns = "candidate string, catalog_pos bigint, score double"
-        return self._search("true", partial(_reaching, floor=floor, spanning=spanning), columns)
+        return self._search("true", partial(_reaching, floor=floor, spanning=spanning and not self._sounds), columns)
 
     def best(self, count: int, floor: float) -> DataFrame:
         """The ``best`` matches of each unlisted name."""
         columns = "best array<struct<catalog_pos: bigint, score: double>>"
-        return self._search("catalog_pos IS NULL", partial(_best, count=count, floor=floor), columns)
+        found = self._search("catalog_pos IS NULL", partial(_best, count=count, floor=floor), columns)
+        if not self._in_shards:
+            return found
+        ranked = "sort_array(transform(flatten(collect_list(best)), e -> struct(-e.score, e.catalog_pos, e AS entry)))"
+        return found.groupBy("catalog_id", "name").agg(F.expr(f"slice({ranked}.entry, 1, {count}) AS best"))
 
     def expansions(self) -> DataFrame:
         """The position of the shortest name that each unlisted name abbreviates."""
-        return self._search("catalog_pos IS NULL AND length(name) > 1", _expansions, "catalog_pos bigint")
+        found = self._search("catalog_pos IS NULL AND length(name) > 1", _expansions, "length int, catalog_pos bigint")
+        shortest = F.expr("min(struct(length, catalog_pos)).catalog_pos AS catalog_pos")
+        return found.groupBy("catalog_id", "name").agg(shortest) if self._in_shards else found.drop("length")
 
     def _search(self, wanted: str, pick: Callable[[_Candidates], Iterator[tuple]], columns: str) -> DataFrame:
         """What ``pick`` makes of the candidates of the asked names that meet the condition ``wanted``."""
         schema = StructType.fromDDL(f"catalog_id bigint, name string, {columns}")
-        row_type = pa.struct(to_arrow_schema(schema))
+        row_type, sounds = pa.struct(to_arrow_schema(schema)), self._sounds
 
         def search_slice(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = pa.Table.from_batches(group)
             catalog = rows.filter(rows["catalog_pos"].is_valid()).sort_by("catalog_pos")
-            listed = _Names(catalog["name"].to_pylist(), catalog["catalog_pos"].to_pylist())
+            listed = _Names(catalog["name"].to_pylist(), sounds, catalog["catalog_pos"].to_pylist())
             catalog_id, names = rows["catalog_id"][0].as_py(), rows["name"].filter(rows["searched"]).to_pylist()
             for batch in batched(names, _PAIRS_PER_BATCH // (len(catalog) + 1) + 1):
-                found = [(catalog_id, *row) for row in pick(_Candidates(_Names(batch), listed))]
+                found = [(catalog_id, *row) for row in pick(_Candidates(_Names(batch, sounds), listed))]
                 yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
 
+        # A listed name goes to every slice in its own shard, and a searched one to every shard in its own slice.
+        to_slices, to_shards = "if(catalog_pos IS NULL, 0, slices)", f"if(asked AND {wanted}, shards, 0)"
         return (
-            self._vocabulary.selectExpr("*", "pmod(hash(name), slices) AS own")
-            .selectExpr("*", "explode(if(catalog_pos IS NULL, array(own), sequence(0, slices - 1))) AS slice")
-            .selectExpr("catalog_id", "slice", "name", "catalog_pos", f"asked AND slice = own AND {wanted} AS searched")
-            .repartition(task_count(self._vocabulary.sparkSession), "catalog_id", "slice")
-            .groupBy("catalog_id", "slice")
+            self._vocabulary.where(f"{to_slices} + {to_shards} > 0")
+            .selectExpr("*", f"explode(sequence(-{to_shards}, {to_slices} - 1)) AS copy")
+            .selectExpr(
+                "catalog_id",
+                "if(copy < 0, pmod(hash(name), slices), copy) AS slice",
+                "if(copy < 0, -copy - 1, pmod(hash(name), shards)) AS shard",
+                "name",
+                "if(copy < 0, NULL, catalog_pos) AS catalog_pos",
+                "copy < 0 AS searched",
+            )
+            .repartition(task_count(self._vocabulary.sparkSession), "catalog_id", "slice", "shard")
+            .groupBy("catalog_id", "slice", "shard")
             .applyInArrow(search_slice, schema)
         )

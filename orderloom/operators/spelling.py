@@ -2,39 +2,30 @@
 
 import string
 from collections.abc import Mapping
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.similarity import PARTIAL_FROM, POINTS, REMOTE_BEYOND, SCORE_GAP, pair_score
+from orderloom.functions.similarity import pair_score
 from orderloom.functions.sounds import Sounds
-from orderloom.functions.text import TOKEN, has_content, replace_characters, trim_space
+from orderloom.functions.text import has_content, replace_characters, trim_space
+from orderloom.operators.catalog import catalog_names
 from orderloom.operators.matching import match_names
+from orderloom.operators.similarity import Limits, SimilarityJoin
 from orderloom.operators.skew import attach, spread
 from orderloom.operators.variants import character_map, standardize
-from orderloom.workspace import materialize
+from orderloom.workspace import materialize, side_by_side
 
 # How much sound counts beside spelling, and the least that an abbreviation scores by sound.
 SOUND_WEIGHT = 0.8
 ABBREVIATION_SCORE = 75
 
-_NAME = ["catalog_id", "name"]
-_READING = ["catalog_id", "reading"]
-
-_SHORTER, _LONGER = "least(a.length, b.length)", "greatest(a.length, b.length)"
-_REMOTE = f"{_LONGER} > {REMOTE_BEYOND} * {_SHORTER}"
-_MAY_SHARE_A_WORD = "shared >= greatest(a.shortest_word, b.shortest_word)"
-_SHARE_OF_CORE = "shared / (shared + greatest(shared, least(a.core, b.core)))"
+# Every task holds the table of readings. One for all the ideographs of Unicode has under a third of this many rows.
+MOST_READINGS = 500_000
 
-# The most that two names can score if ``shared`` characters sound alike. ``core`` is the length of the distinct words.
-_CEILING = f"""greatest(
-    {POINTS.whole}D * shared / (a.length + b.length),
-    CASE WHEN {_LONGER} >= {PARTIAL_FROM}D * {_SHORTER} THEN greatest(
-           if({_REMOTE}, {POINTS.remote}D, {POINTS.partial}D) * shared / (shared + {_SHORTER}),
-           if({_REMOTE}, {POINTS.remote_tokens}D, {POINTS.partial_tokens}D)
-             * if({_MAY_SHARE_A_WORD}, 0.5D, {_SHARE_OF_CORE}))
-         WHEN {_MAY_SHARE_A_WORD} THEN {POINTS.tokens}D * {_SHARE_OF_CORE}
-         ELSE {POINTS.tokens}D * shared / (a.core + b.core) END)"""
+_NAME = ["catalog_id", "name"]
 
 
 def normal_forms(names: DataFrame, variants: DataFrame, scripts: Mapping[str, str]) -> DataFrame:
@@ -52,79 +43,68 @@ def match_with_variants(names: DataFrame, catalog: DataFrame, variants: DataFram
     return attach(forms, matches, _NAME).withColumn("name", F.col("written")).drop("written")
 
 
-def _by_reading(names: DataFrame, readings: DataFrame, side: str) -> DataFrame:
-    """One row per name and ``reading``. The struct ``side`` is the name's row; ``{side}_places`` counts the reading.
-
-    A character without a reading is listed under its own code point, and all white space as a plain space.
-    """
-    words = f"array_distinct(regexp_extract_all(heard, r'{TOKEN}', 0))"
-    profile = f"""struct(*, length(heard) AS length, length(array_join({words}, ' ')) AS core,
-        array_min(transform({words}, word -> length(word))) AS shortest_word)"""
-    symbols = names.where("catalog_id IS NOT NULL AND heard != ''").selectExpr(
-        "catalog_id", f"{profile} AS {side}", r"regexp_replace(heard, r'\p{IsWhite_Space}', ' ') AS folded"
-    )
-    return (
-        symbols.withColumn("symbol", F.explode(F.split("folded", "")))
-        .join(F.broadcast(readings), "symbol", "left")
-        .groupBy("catalog_id", side, F.expr("coalesce(concat('/', reading), string(ascii(symbol)))").alias("reading"))
-        .agg(F.count("*").alias(f"{side}_places"))
-    )
-
-
-def _propose(asked: DataFrame, products: DataFrame, readings: DataFrame, sounds: Sounds) -> DataFrame:
-    """For each name, the position of the product that is closest in ``sound`` and of its ``abbreviation``'s product.
-
-    Names meet every product that they share a reading with. A pair is compared unless it shares too few
-    to be an abbreviation and to reach the name's ``floor``, a score that some product is known to have.
-    """
-    listed = products.groupBy("catalog_id", F.col("sound").alias("heard")).agg(F.min("catalog_pos").alias("position"))
-    met = attach(_by_reading(asked, readings, "a"), _by_reading(listed, readings, "b"), _READING, "inner")
-    shared = F.expr("least(sum(least(a_places, b_places)), a.length, b.length) AS shared")
-    pairs = (
-        met.groupBy("a", "b")
-        .agg(shared)
-        .where(f"shared = a.length OR {_CEILING} >= a.floor - {SCORE_GAP}")
-        .selectExpr("a.catalog_id", "a.name", "a.heard", "b.heard AS candidate", "b.length", "b.position")
-    )
-    compared = spread(pairs, *_NAME, "position").withColumn("by_ear", sounds.compare("heard", "candidate"))
-    return compared.groupBy(*_NAME).agg(
-        F.expr("min_by(position, struct(-by_ear.ratio, position)) FILTER (WHERE by_ear.ratio > 0) AS sound"),
-        F.expr("min_by(position, struct(length, position)) FILTER (WHERE by_ear.abbreviates) AS abbreviation"),
-    )
+def _sounds_of(readings: DataFrame) -> Sounds:
+    """All readings of the symbols that are one character. A table too large to hold is refused, never cut."""
+    usable = readings.where((F.length("symbol") == 1) & has_content("symbol") & has_content("reading"))
+    rows = usable.select("symbol", "reading").distinct().take(MOST_READINGS + 1)
+    if len(rows) > MOST_READINGS:
+        raise ValueError(f"A table of readings may have at most {MOST_READINGS:,} rows.")
+    return Sounds({symbol: [row.reading for row in own] for symbol, own in groupby(sorted(rows), key=itemgetter(0))})
 
 
-def match_by_sound(names: DataFrame, catalog: DataFrame, readings: DataFrame) -> DataFrame:
+def match_by_sound(
+    names: DataFrame, catalog: DataFrame, readings: DataFrame, limits: Limits | None = None
+) -> DataFrame:
     """``match_names`` that also listens: ``readings`` has a row for each ``reading`` of a one-character ``symbol``.
 
-    Two characters sound alike if they share any reading. Three candidates compete for each name: the
-    best by spelling, the best by sound, and the shortest that the name abbreviates by sound. The
-    ``score`` blends sound and spelling, and ``matched_by`` tells which candidate won.
+    Two characters sound alike if they share any reading. The best match by spelling competes with the
+    best by sound and with the shortest longer name that the name abbreviates by sound. Their ``score``
+    blends sound and spelling, and ``matched_by`` tells what won. Sound counts only where the two names
+    have different characters that sound alike. ``spelled_id`` is the product that spelling alone gives.
     """
-    usable = readings.where((F.length("symbol") == 1) & has_content("symbol") & has_content("reading"))
-    readings = usable.select(F.lower("symbol").alias("symbol"), "reading").distinct()
-    # There are no more symbols than code points.
-    sounds = Sounds(dict(readings.groupBy("symbol").agg(F.collect_list("reading")).collect()))
-
-    sound = F.lower(trim_space("name"))
-    spelled = materialize(match_names(names, catalog).withColumn("heard", sound))
-    products = materialize(catalog.withColumn("sound", sound))
-    floor = sounds.compare("heard", F.lower(trim_space("matched_name")))["ratio"]
-    # Nothing beats a name that stands in its catalog.
-    asked = spelled.where("score < 100").select(*_NAME, "heard", floor.alias("floor"))
-    proposals = _propose(asked, products, readings, sounds)
-    candidates = (
-        attach(spelled.selectExpr(*_NAME, "heard", "catalog_pos AS spelling"), proposals, _NAME)
-        .unpivot([*_NAME, "heard"], ["spelling", "sound", "abbreviation"], "matched_by", "catalog_pos")
-        .where("catalog_pos IS NOT NULL OR matched_by = 'spelling'")
+    sounds, heard, sound = _sounds_of(readings), F.lower(trim_space("name")), F.lower(trim_space("matched_name"))
+    spelled, by_ear = side_by_side(
+        names.sparkSession,
+        lambda: materialize(match_names(names, catalog)),
+        lambda: SimilarityJoin(names.withColumn("name", heard), catalog.withColumn("name", heard), limits, sounds),
     )
+    closest = by_ear.best().selectExpr(*_NAME, "'sound' AS matched_by", "explode(best.catalog_pos) AS catalog_pos")
+    proposals = closest.union(by_ear.expansions().selectExpr(*_NAME, "'abbreviation'", "catalog_pos"))
 
-    named = attach(candidates, products.withColumnRenamed("name", "matched_name"), ["catalog_id", "catalog_pos"])
+    # Nothing beats a name that stands in its catalog.
+    asked = spelled.where("score < 100").select(*_NAME, heard.alias("heard"), "catalog_pos")
+    proposed = attach(asked.drop("catalog_pos"), proposals.withColumnRenamed("name", "heard"), ["catalog_id", "heard"])
+    rivals = proposed.unionByName(asked.withColumn("matched_by", F.lit("sound"))).distinct()
+    products = catalog_names(by_ear.in_use(catalog)).withColumnRenamed("name", "matched_name")
+    is_longer, is_sound = F.length("matched_name") > F.length("name"), F.col("matched_by") == "sound"
+    named = attach(rivals, products, ["catalog_id", "catalog_pos"], "inner")
     scored = spread(named, *_NAME).withColumns(
-        {"by_spelling": pair_score("name", "matched_name"), "by_sound": sounds.compare("heard", "sound")["ratio"]}
+        {
+            "by_spelling": pair_score("name", "matched_name"),
+            "by_sound": pair_score("heard", sound, sounds),
+            "has_homophone": sounds.has_homophone("name", "matched_name"),
+        }
+    )
+    coverage = ABBREVIATION_SCORE + (100 - ABBREVIATION_SCORE) * F.length("heard") / F.length(sound)
+    gain = F.greatest("by_spelling", "by_sound", F.when(~is_sound, coverage)) - F.col("by_spelling")
+    eligible = scored.where(F.when(is_sound, F.col("has_homophone")).otherwise(is_longer))
+    candidates = eligible.withColumn("score", F.col("by_spelling") + SOUND_WEIGHT * gain).unionByName(
+        spelled.selectExpr("*", "'spelling' AS matched_by", "product_id AS spelled_id"), allowMissingColumns=True
     )
-    coverage = f"{ABBREVIATION_SCORE} + {100 - ABBREVIATION_SCORE} * length(heard) / length(sound)"
-    heard_score = f"if(matched_by = 'abbreviation', greatest(by_sound, {coverage}), by_sound)"
-    blend = f"by_spelling + {SOUND_WEIGHT}D * greatest({heard_score} - by_spelling, 0)"
     # On equal scores the labels decide: spelling sorts above sound, and sound above abbreviation.
-    choice = F.expr(f"max(struct({blend} AS score, matched_by, matched_name, product_id)) AS choice")
-    return scored.groupBy(*_NAME).agg(choice).select(*_NAME, "choice.*")
+    choice = F.expr("max(struct(score, matched_by, -catalog_pos AS rank, matched_name, product_id)) AS choice")
+    chosen = candidates.groupBy(*_NAME).agg(choice, F.max("spelled_id").alias("spelled_id"))
+    return chosen.select(*_NAME, "choice.*", "spelled_id").drop("rank")
+
+
+def count_misses(items: DataFrame) -> DataFrame:
+    """Per ``matched_by``: the items with an ``assigned_id``, and on how many the match and spelling alone miss it."""
+    return (
+        items.where("assigned_id IS NOT NULL")
+        .groupBy("matched_by")
+        .agg(
+            F.expr("count(*) AS reviewed"),
+            F.expr("count_if(NOT (product_id <=> assigned_id)) AS misses"),
+            F.expr("count_if(NOT (spelled_id <=> assigned_id)) AS spelling_misses"),
+        )
+    )

@@ -7,9 +7,11 @@ from orderloom.functions import similarity
 from orderloom.operators import matching, spelling
 from orderloom.operators.lines import index_lines, type_cells
 from orderloom.operators.matching import DEFAULT_THRESHOLDS, MATCH_COLUMNS, Thresholds
+from orderloom.operators.review import with_assigned_product
 from orderloom.schemas import LINE_KEY
 from orderloom.sinks.outputs import Outputs
 from orderloom.sources.inputs import Inputs
+from orderloom.workspace import materialize
 
 
 def ordered_names(inputs: Inputs) -> DataFrame:
@@ -99,21 +101,31 @@ def match_with_variants(spark: SparkSession, input_dir: str, thresholds: Thresho
     return matching.attach_name_matches(inputs.read("raw_lines"), matches, thresholds).select(*LINE_KEY, *MATCH_COLUMNS)
 
 
-def _match_by_sound(inputs: Inputs, table: str, thresholds: Thresholds) -> DataFrame:
-    catalog, readings = inputs.read("catalog_rows"), inputs.read("char_readings")
-    matches = spelling.match_by_sound(inputs.deliveries(table), catalog, readings)
-    lines = matching.attach_name_matches(inputs.read(table), matches, thresholds)
-    return lines.select(*LINE_KEY, *MATCH_COLUMNS, "matched_by")
+def _sound_matches(inputs: Inputs, table: str) -> DataFrame:
+    return spelling.match_by_sound(inputs.deliveries(table), inputs.read("catalog_rows"), inputs.read("char_readings"))
 
 
-def match_homophones(spark: SparkSession, input_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Match every line despite characters that sound alike by ``char_readings``, and despite free abbreviations."""
-    return _match_by_sound(Inputs(spark, input_dir), "raw_lines", thresholds)
+def match_homophones(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Match every line despite characters that sound alike by ``char_readings``, and despite free abbreviations.
+
+    Decisions never influence a match. They only measure it: ``match/listening_gain`` records how often this
+    and spelling alone miss the product that a reviewer assigned.
+    """
+    inputs = Inputs(spark, input_dir)
+    lines, matches = inputs.read("raw_lines"), materialize(_sound_matches(inputs, "raw_lines"))
+    reviewed = with_assigned_product(index_lines(lines), inputs.deliveries("review_decisions"))
+    misses = spelling.count_misses(matching.attach_name_matches(reviewed, matches))
+    Outputs.at(spark, output_dir)["match/listening_gain"].replace(misses)
+    return matching.attach_name_matches(lines, matches, thresholds).select(*LINE_KEY, *MATCH_COLUMNS, "matched_by")
 
 
 def match_dictated_names(spark: SparkSession, input_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """``match_homophones`` for the names in ``dictated_lines``, which were taken down by ear."""
-    return _match_by_sound(Inputs(spark, input_dir), "dictated_lines", thresholds)
+    """The matches of ``match_homophones`` for the names in ``dictated_lines``, which were taken down by ear."""
+    inputs = Inputs(spark, input_dir)
+    lines, matches = inputs.read("dictated_lines"), _sound_matches(inputs, "dictated_lines")
+    return matching.attach_name_matches(lines, matches, thresholds).select(*LINE_KEY, *MATCH_COLUMNS, "matched_by")
 
 
 def approx_fuzzy_match(spark: SparkSession, input_dir: str, floor: float = 80.0) -> DataFrame:

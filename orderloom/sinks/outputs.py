@@ -52,6 +52,7 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "extract/raw_rows": (INPUTS["raw_rows"].schema, _DOCUMENT),
     "extract/raw_headers": INPUTS["raw_headers"],
     "extract/header_fields": ("doc_id bigint, field string, field_value string, save_no int", ("doc_id", "field")),
+    "extract/layout_rows": INPUTS["raw_rows"],
     "extract/seen_pages": ("doc_id bigint, page_no int, page_count int, row_count int", ("doc_id", "page_no")),
     "extract/seen_rows": INPUTS["raw_rows"],
     "extract/page_status": (
@@ -68,12 +69,14 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "transform/headers_by_model": (f"doc_id bigint, {HEADER}, reply_id bigint", _DOCUMENT),
     "model/completions": (_COMPLETION, ("prompt",)),
     "model/replies": INPUTS["model_replies"],
+    "model/faithful_replies": INPUTS["model_replies"],
     "match/lines": (f"{_LINE}, {MATCH}", LINE_KEY),
     "match/items": (f"{_ROUTED_ITEM}, price double, source string", ITEM_KEY),
     "match/items_by_edition": (
         f"{_ITEM}, file_id bigint, price double, quantity double, {MATCH}, route string",
         ITEM_KEY,
     ),
+    "match/listening_gain": ("matched_by string, reviewed bigint, misses bigint, spelling_misses bigint", ()),
     "match/names": (
         "catalog_id bigint, name string, matched_name string, product_id string, catalog_pos bigint, score double",
         ("catalog_id", "name"),
@@ -131,6 +134,7 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "rejects/unrepaired_rows": (f"{_LINE}, row_class string, cells array<string>", LINE_KEY),
     "rejects/unparsed_documents": ("doc_id bigint, reply_count bigint", _DOCUMENT),
     "rejects/unanswered_headers": ("doc_id bigint", _DOCUMENT),
+    "rejects/replies": (f"{INPUTS['model_replies'].schema}, verdict string, invented int, lost int", ("reply_id",)),
     "rejects/decisions": (f"{INPUTS['review_decisions'].schema}, reason string", ("decision_id",)),
     "rejects/catalog_files": ("file_id bigint, catalog_id bigint, file_name string, reason string", ("file_id",)),
 }

@@ -6,10 +6,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from orderloom.functions.similarity import weighted_ratio
+from orderloom.functions.similarity import abbreviates, weighted_ratio
 from orderloom.functions.sounds import Sounds
+from orderloom.operators import spelling
+from orderloom.operators.similarity import Limits
 from orderloom.operators.spelling import match_by_sound
 from orderloom.plans import match
+from orderloom.sinks.outputs import Outputs
 from tests.comparing import assert_same_rows, rows_of
 from tests.plain.rows import count, grouped, indexed
 from tests.plain.values import score
@@ -18,13 +21,13 @@ SYLLABLES = dict(gan="乾甘柑", qian="乾前千錢", tiao="調條", diao="調
 READINGS = {c: [sound for sound in SYLLABLES if c in SYLLABLES[sound]] for c in "".join(SYLLABLES.values())}
 
 
-def listen(spark, asked, listed):
+def listen(spark, asked, listed, limits=None):
     catalog = spark.createDataFrame(
         [(1, at, f"P{at}", name) for at, name in enumerate(listed)], ["catalog_id", "catalog_pos", "product_id", "name"]
     )
     names = spark.createDataFrame([(1, name) for name in asked], ["catalog_id", "name"])
     readings = spark.createDataFrame([(c, sound) for c in READINGS for sound in READINGS[c]], ["symbol", "reading"])
-    found = match_by_sound(names, catalog, readings).collect()
+    found = match_by_sound(names, catalog, readings, limits).collect()
     return {row.name: (row.matched_name, row.matched_by, pytest.approx(row.score)) for row in found}
 
 
@@ -56,7 +59,7 @@ def test_homophones_and_abbreviations(spark):
         "台豬肉": ("台灣黑毛豬五花肉", "abbreviation"),
         "FRZ PKL": ("Frozen Pickle", "abbreviation"),
         "青江菜": ("青江菜", "spelling"),
-        "青姜菜": ("青江菜", "spelling"),
+        "青姜菜": ("青江菜", "sound"),
         None: ("高山菜", "spelling"),
     }
     catalog = spark.createDataFrame(
@@ -88,45 +91,70 @@ def test_every_reading_of_a_character_counts(spark):
 
 @given(st.text("ab甘 \t", max_size=20), st.text("ab甘 \t", max_size=9))
 def test_without_readings_the_ear_scores_as_the_eye(a, b):
-    assert Sounds({}).ratio(a, b) == weighted_ratio(a, b)
+    assert weighted_ratio(a, b, Sounds({})) == weighted_ratio(a, b)
 
 
 def test_words_are_heard_in_any_order_and_letters_are_not_readings():
-    assert Sounds(READINGS).ratio("前大 假條", "茄調 乾岱") == 95
-    assert Sounds(READINGS).ratio("a", "啊") == 0
+    assert weighted_ratio("前大 假條", "茄調 乾岱", Sounds(READINGS)) == 95
+    assert weighted_ratio("a", "啊", Sounds(READINGS)) == 0
 
 
-def test_listening_finds_what_comparing_all_pairs_finds(spark):
+def share_a_reading(name, other, readings):
+    return any(set(readings.get(a, ())) & set(readings.get(b, ())) for a in name for b in other if a != b)
+
+
+@pytest.mark.parametrize("limits", [Limits(), Limits(catalog=16, slice=90)], ids=["whole", "in shards"])
+def test_listening_finds_what_comparing_all_pairs_finds(spark, limits):
     draw, sounds = random.Random(0), Sounds(READINGS)
     # Random strings, made up for the test, stand in for names.
     drawn = ("".join(draw.choices([*READINGS, *"ab𩸽  \t"], k=draw.choice([1, 2, 3, 4, 6, 9, 20]))) for _ in range(400))
     names = list(dict.fromkeys(filter(None, map(str.strip, drawn))))
     listed, asked = names[:60], names[55:]
 
-    def best(name):
-        candidates = {
-            "spelling": max(listed, key=lambda other: weighted_ratio(name, other)),
-            "sound": max(listed, key=lambda other: sounds.ratio(name, other)),
-            "abbreviation": min((other for other in listed if sounds.abbreviates(name, other)), key=len, default=None),
-        }
-        for label, other in candidates.items():
-            if other:
-                seen, heard = weighted_ratio(name, other), sounds.ratio(name, other)
+    def candidates(name):
+        spelled = max(listed, key=lambda other: weighted_ratio(name, other))
+        closest = max(listed, key=lambda other: weighted_ratio(name, other, sounds))
+        expanded = min((other for other in listed if abbreviates(name, other, sounds)), key=len, default=None)
+        yield spelled, "spelling", weighted_ratio(name, spelled)
+        for label, other in [("sound", spelled), ("sound", closest), ("abbreviation", expanded)]:
+            if other and (label == "abbreviation" or share_a_reading(name, other, READINGS)):
+                seen, heard = weighted_ratio(name, other), weighted_ratio(name, other, sounds)
                 heard = max(heard, 75 + 25 * len(name) / len(other)) if label == "abbreviation" else heard
-                yield seen + 0.8 * max(heard - seen, 0), label, other
+                yield other, label, seen + 0.8 * max(heard - seen, 0)
+
+    best = {name: max(candidates(name), key=lambda one: (one[2], one[1], -listed.index(one[0]))) for name in asked}
+    assert listen(spark, asked, listed, limits) == best
 
-    assert listen(spark, asked, listed) == {name: max(best(name))[::-1] for name in asked}
 
+def test_a_table_of_readings_too_large_to_hold_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "MOST_READINGS", 5)
+    with pytest.raises(ValueError, match="at most 5 rows"):
+        listen(spark, ["豆甘"], ["豆乾"])
 
-def test_listening_never_lowers_a_score(spark, input_dir, expected):
+
+def test_listening_never_lowers_a_score_and_says_what_raised_it(spark, input_dir, expected, tmp_path):
     key = "doc_id", "row_pos", "sub_pos"
-    heard = rows_of(match.match_homophones(spark, input_dir))
-    plain = indexed(expected.fuzzy_match, *key)
-    assert len(heard) == len(plain)
-    for line, row in indexed(heard, *key).items():
-        assert row["match_score"] >= plain[line]["match_score"]
-        if plain[line]["score"] == pytest.approx(100):
-            assert row["matched_name"] == row["original_input"]
+    rows = rows_of(match.match_homophones(spark, input_dir, str(tmp_path)))
+    heard, plain = indexed(rows, *key), indexed(expected.fuzzy_match, *key)
+    assert len(rows) == len(plain) and len(grouped(rows, "matched_by")) == 3
+    listed = grouped(expected.delivered("char_readings"), "symbol")
+    readings = {symbol: [row["reading"] for row in own] for symbol, own in listed.items()}
+    products = indexed(expected.catalog_names, "catalog_id", "name")
+    for line, row in heard.items():
+        name, matched = row["original_input"], row["matched_name"]
+        assert plain[line]["match_score"] <= row["match_score"] <= 1
+        if row["matched_by"] == "spelling":
+            assert row.items() <= (plain[line] | {"matched_by": "spelling"}).items()
+            continue
+        assert plain[line]["score"] < 100
+        assert products[plain[line]["catalog_id"], matched]["product_id"] == row["product_id"]
+        assert share_a_reading(name, matched, readings) if row["matched_by"] == "sound" else len(matched) > len(name)
+
+    items = (item for item in expected.apply_review_decisions if item["state"] in ("confirmed", "corrected"))
+    assigned = {line: item["product_id"] for line, item in indexed(items, *key).items()}
+    misses = [sum(side[line]["product_id"] != assigned[line] for line in assigned) for side in (heard, plain)]
+    recorded = Outputs(spark, str(tmp_path))["match/listening_gain"].read().groupBy().sum().first()
+    assert list(recorded) == [len(assigned), *misses]
 
 
 def test_listening_settles_many_more_dictated_names(spark, input_dir, expected):
