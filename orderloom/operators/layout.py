@@ -29,20 +29,25 @@ def word_boxes(layouts: DataFrame) -> DataFrame:
     )
 
 
-def printed_lines(words: DataFrame, gap: int = LINE_GAP_PIXELS) -> DataFrame:
-    """Join words into lines, top to bottom. A drop of more than ``gap`` pixels starts a new line."""
+def with_line_positions(words: DataFrame, gap: int = LINE_GAP_PIXELS) -> DataFrame:
+    """The words that have a text and a place, with their ``line_pos``. A drop of over ``gap`` pixels starts a line."""
     downwards = Window.partitionBy("doc_id", "page_no").orderBy("center_y")
     starts_line = F.coalesce(F.col("center_y").cast("bigint") - F.lag("center_y").over(downwards) > gap, F.lit(True))
-    left_to_right = F.sort_array(F.collect_list(F.struct("center_x", "word_pos", "word")))["word"]
     return (
         words.where("word != '' AND center_y IS NOT NULL")
         .withColumn("starts_line", starts_line)
         .withColumn("line_pos", F.count_if("starts_line").over(downwards).cast("int"))
-        .groupBy("doc_id", "page_no", "line_pos")
-        .agg(F.array_join(left_to_right, " ").alias("raw"), F.count("*").cast("int").alias("word_count"))
+        .drop("starts_line")
     )
 
 
+def printed_lines(words: DataFrame, gap: int = LINE_GAP_PIXELS) -> DataFrame:
+    """Join words into the lines of ``with_line_positions``, left to right."""
+    left_to_right = F.sort_array(F.collect_list(F.struct("center_x", "word_pos", "word")))["word"]
+    lines = with_line_positions(words, gap).groupBy("doc_id", "page_no", "line_pos")
+    return lines.agg(F.array_join(left_to_right, " ").alias("raw"), F.count("*").cast("int").alias("word_count"))
+
+
 def as_text_lines(lines: DataFrame) -> DataFrame:
     """Printed lines numbered through the whole document, ready for the jobs that read ``text_lines``."""
     numbered = number_rows(lines, ["doc_id"], ["page_no", "line_pos"], [block_of("page_no")], "lines_before")

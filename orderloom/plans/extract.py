@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions import text
-from orderloom.operators import layout, pages, tables
+from orderloom.operators import layout, layout_tables, pages, tables
 from orderloom.operators.headers import merge_saves
 from orderloom.operators.intake import PDF, PHOTO, classify_uploads
 from orderloom.operators.orders import repeat_per_row
@@ -123,3 +123,18 @@ def ocr_word_boxes(spark: SparkSession, input_dir: str) -> DataFrame:
 def layout_text_lines(spark: SparkSession, input_dir: str, gap: int = layout.LINE_GAP_PIXELS) -> DataFrame:
     """Printed lines rebuilt from the positions of words."""
     return layout.printed_lines(ocr_word_boxes(spark, input_dir), gap)
+
+
+def rebuild_layout_tables(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, gap: int = layout.LINE_GAP_PIXELS
+) -> DataFrame:
+    """Rebuild table rows and cells from the positions of words, and tell which the table recogniser confirms.
+
+    The rows are saved as ``extract/layout_rows``, which the table jobs take in place of ``raw_rows``. They
+    owe nothing to ``ocr_pages``, which only decides ``confirmed``.
+    """
+    inputs = Inputs(spark, input_dir)
+    rows = materialize(layout_tables.table_rows(layout.word_boxes(inputs.read("ocr_layout")), gap))
+    Outputs.at(spark, output_dir)["extract/layout_rows"].replace(rows)
+    recognized = pages.html_table_rows(inputs.read("ocr_pages", rows.select("doc_id").distinct()), strict=False)
+    return layout_tables.confirm_rows(rows.select("doc_id", "page_no", "line_pos", "cells"), recognized)

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators import prompts, replies
+from orderloom.operators.headers import merge_saves
 from orderloom.operators.inference import TextModel, complete_prompts
 from orderloom.operators.line_schema import STANDARD
 from orderloom.operators.lines import type_cells
+from orderloom.operators.reply_audit import FAITHFUL, audit_replies
 from orderloom.operators.skew import attach
+from orderloom.operators.tables import unfold_rows
 from orderloom.operators.validation import VALID
-from orderloom.plans.table_lines import triaged_rows
+from orderloom.plans.table_lines import named_rows, triaged_rows
 from orderloom.schemas import LINE_KEY
 from orderloom.sinks.outputs import Outputs
 from orderloom.sources.inputs import Inputs
@@ -151,3 +154,19 @@ def reply_to_row(spark: SparkSession, input_dir: str) -> DataFrame:
 def model_reply_health(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per task and day, how often model calls failed or returned unusable text."""
     return replies.reply_health(_logged(spark, input_dir))
+
+
+def audit_model_replies(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check every logged reply against what it answers, and set aside those that invent or lose values.
+
+    The others are saved as ``model/faithful_replies``, which the jobs that read ``model_replies`` take in its place.
+    """
+    inputs, outputs = Inputs(spark, input_dir), Outputs.at(spark, output_dir)
+    rows, fields = unfold_rows(named_rows(inputs.read("raw_rows"))), merge_saves(inputs.deliveries("raw_headers"))
+    audited = materialize(audit_replies(inputs.read("model_replies"), rows, inputs.deliveries("text_lines"), fields))
+    side_by_side(
+        spark,
+        lambda: outputs["model/faithful_replies"].replace(audited.where(F.col("verdict") == FAITHFUL)),
+        lambda: outputs["rejects/replies"].replace(audited.where(F.col("verdict") != FAITHFUL)),
+    )
+    return audited.select("reply_id", "doc_id", "task", "verdict", "invented", "lost")

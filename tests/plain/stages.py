@@ -380,6 +380,37 @@ class Stages:
                 reply_id=winner["reply_id"],
             )
 
+    @result
+    def audit_model_replies(self):
+        def cleaned(texts):
+            return [text and text.strip(SPACE) or None for text in texts]
+
+        rows = indexed(self.unfold_rows, "doc_id", "row_pos", "sub_pos")
+        repairs = indexed(self.reply_to_row, "reply_id")
+        fragments, fields = grouped(self.text_lines, "doc_id"), grouped(self.write_stage_with_header, "doc_id")
+        for reply in self.extract_json:
+            task, value, doc_id = reply["task"], reply["value"], reply["doc_id"]
+            if reply["reply_id"] in repairs:
+                values = _reply_cells(value if isinstance(value, dict) else value[0], None).values()
+                sources = map(rows.get((doc_id, reply["row_pos"], reply["sub_pos"]), {}).get, COLUMNS)
+            elif (task, reply["kind"]) == ("goods", "array"):
+                entries = [_reply_cells(entry, None) for entry in value if isinstance(entry, dict)]
+                values = [entry[column] for entry in entries for column in ("quantity", "unit_price", "price")]
+                sources = [row["raw"] for row in fragments.get(doc_id, [])]
+            elif (task, reply["kind"]) == ("header", "object"):
+                values = [value[key] for key in ("customer_name", "order_date") if type(value.get(key)) is str]
+                sources = [row["field_value"] for row in fields.get(doc_id, [])]
+            else:
+                yield reply | dict(verdict="unusable", invented=None, lost=None)
+                continue
+            values, sources = cleaned(values), cleaned(sources)
+            given = list(filter(None, sources))
+            invented = sum(all(text not in source for source in given) for text in values if text and task != "fill")
+            lost = sum(source not in values for source in given if task == "realign")
+            lost += sum(source != text for source, text in zip(sources, values) if source and task == "fill")
+            counts = dict(verdict="unfaithful" if invented or lost else "faithful", invented=invented, lost=lost)
+            yield reply | (counts if given else dict(verdict="no_source", invented=None, lost=None))
+
     @result
     def model_reply_health(self):
         dated = [row | dict(reply_day=row["replied_at"].date()) for row in self.extract_json]
