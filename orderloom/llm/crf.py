@@ -1,14 +1,15 @@
 """A linear-chain conditional random field (Lafferty et al., 2001) over hashed features.
 
-Many chains are worked on at once: step ``t`` of a recursion handles token ``t`` of all of them.
+Many chains are worked on at once: step ``t`` of a recursion handles token ``t`` of all of them. For long
+chains, forward-backward instead multiplies the tokens' transfer matrices in pairs, with the same result.
 Tag 0 means "outside any span", and each chain is taken to have that tag before and after it.
 Arrays of scores have one row per tag and one column per token.
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import product
 from typing import NamedTuple, Self
 
@@ -19,6 +20,8 @@ from orderloom.llm.arrays import GOLDEN, bounds_of, mix, portions, ranges
 OUTSIDE = 0
 FEATURE_BITS = 22
 _TOKENS_AT_ONCE = 1 << 17
+# Chains of up to this many tokens are quicker to step through than to multiply out.
+_SHORT_CHAIN = 256
 
 
 class Chains(NamedTuple):
@@ -80,6 +83,42 @@ def _forward_backward(scores: np.ndarray, transitions: np.ndarray, steps: _Steps
     return marginals, expected, np.log(scales).sum() + peaks.sum()
 
 
+def _running_products(matrices: np.ndarray) -> np.ndarray:
+    """For matrices along the last axis, the first row of the product of all up to each one, scaled to sum to 1."""
+    rows = matrices[0].copy()
+    if rows.shape[1] > 1:
+        pairs = np.einsum("ijn,jkn->ikn", matrices[:, :, :-1:2], matrices[:, :, 1::2])
+        rows[:, 1::2] = _running_products(pairs / pairs.sum(axis=(0, 1)))
+        rows[:, 2::2] = np.einsum("in,ijn->jn", rows[:, 1:-1:2], matrices[:, :, 2::2])
+    return rows / rows.sum(axis=0)
+
+
+def _forward_backward_by_products(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> tuple:
+    """``_forward_backward`` in logarithmically many steps. The chains are joined by tokens that are surely outside."""
+    bounds, peaks, moves = bounds_of(lengths), scores.max(axis=0), np.exp(transitions)
+    joints, potentials = bounds + np.arange(len(bounds)), np.insert(np.exp(scores - peaks), bounds, 0, axis=1)
+    potentials[OUTSIDE, joints] = 1
+    forward = _running_products(moves[:, :, None] * potentials)[:, :-1]
+    ahead = _running_products(moves.T[:, :, None] * potentials[:, ::-1])[:, -2::-1]
+    reached = moves.T @ forward
+    ahead = ahead / (reached * ahead).sum(axis=0)
+    log_z = np.log((reached * potentials[:, 1:]).sum(axis=0)).sum() + peaks.sum()
+    return np.delete(reached * ahead, joints[1:] - 1, axis=1), forward @ ahead.T * moves, log_z
+
+
+def _in_portions(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, Callable[..., tuple]]]:
+    """The tokens of some whole chains at a time, with the form of forward-backward that suits them."""
+    starts = bounds_of(lengths)
+    for chosen in (np.flatnonzero(lengths <= _SHORT_CHAIN), np.flatnonzero(lengths > _SHORT_CHAIN)):
+        for part in portions(lengths[chosen], _TOKENS_AT_ONCE):
+            own = lengths[chosen[part]]
+            if own[0] <= _SHORT_CHAIN:
+                infer = partial(_forward_backward, steps=_Steps(own))
+            else:
+                infer = partial(_forward_backward_by_products, lengths=own)
+            yield ranges(starts[chosen[part]], own), infer
+
+
 def _count_transitions(tags: np.ndarray, bounds: np.ndarray, n_tags: int) -> np.ndarray:
     path, counts = np.insert(tags, bounds, OUTSIDE), np.zeros((n_tags, n_tags))
     np.add.at(counts, (path[:-1], path[1:]), 1)
@@ -148,10 +187,7 @@ class CRF:
         columns, bounds = np.searchsorted(features, chains.features).astype(np.int32), bounds_of(chains.lengths)
         parameters, factors = _tie_features(columns, len(features))
         columns = parameters[columns]
-        parts = [
-            (_Steps(chains.lengths[part]), slice(bounds[part.start], bounds[part.stop]))
-            for part in portions(chains.lengths, _TOKENS_AT_ONCE)
-        ]
+        parts = [(chains.kinds[tokens], tags[tokens], infer) for tokens, infer in _in_portions(chains.lengths)]
         observed = _count_transitions(tags, bounds, n_tags)
 
         def unpack(point: np.ndarray) -> list[np.ndarray]:
@@ -164,9 +200,8 @@ class CRF:
             by_transition -= observed
             scores = np.stack([sum(map((of_tag * factors).take, columns)) for of_tag in weights])
             by_kind = np.zeros_like(scores)
-            for steps, tokens in parts:
-                kinds, truth = chains.kinds[tokens], tags[tokens]
-                marginals, expected, log_z = _forward_backward(scores.take(kinds, axis=1), transitions, steps)
+            for kinds, truth, infer in parts:
+                marginals, expected, log_z = infer(scores.take(kinds, axis=1), transitions)
                 loss += log_z - scores[truth, kinds].sum()
                 by_transition += expected
                 for tag in range(n_tags):
@@ -191,12 +226,10 @@ class CRF:
 
     def marginals(self, chains: Chains) -> np.ndarray:
         """The probability of each tag at each token, by the forward-backward algorithm."""
-        by_kind, bounds = self.scores_by_kind(chains), bounds_of(chains.lengths)
+        by_kind = self.scores_by_kind(chains)
         marginals = np.empty((len(by_kind), len(chains.kinds)))
-        for part in portions(chains.lengths, _TOKENS_AT_ONCE):
-            tokens = slice(bounds[part.start], bounds[part.stop])
-            scores = by_kind.take(chains.kinds[tokens], axis=1)
-            marginals[:, tokens] = _forward_backward(scores, self.transitions, _Steps(chains.lengths[part]))[0]
+        for tokens, infer in _in_portions(chains.lengths):
+            marginals[:, tokens] = infer(by_kind.take(chains.kinds[tokens], axis=1), self.transitions)[0]
         return marginals
 
     def best_tags(self, chains: Chains) -> np.ndarray:

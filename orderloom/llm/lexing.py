@@ -24,17 +24,25 @@ def _class_of(char: str) -> int:
     return UPPER if char.isupper() else LOWER
 
 
-# Characters beyond these are read as the last of them, which is a symbol.
-_CLASSES = np.array([_class_of(chr(point)) for point in range(1 << 16)], np.uint8)
-_LOWER_CASE = np.array([ord(chr(point).lower()[0]) for point in range(1 << 16)], np.uint16)
+def _describe(points: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The lower case and the class of each code point."""
+    lower = np.fromiter((ord(chr(point).lower()[0]) for point in points), np.uint32)
+    return lower, np.fromiter((_class_of(chr(point)) for point in points), np.uint8)
+
+
+# The characters of the basic plane are looked up. The others are rare, and are described where they occur.
+_LOWER_CASE, _CLASSES = _describe(range(1 << 16))
 
 
 class Tokens:
     """The tokens of some texts, which are laid end to end with a line feed after each."""
 
     def __init__(self, texts: Sequence[str]):
-        points = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4").clip(max=0xFFFF).astype(np.uint16)
-        self.chars, self.classes = _LOWER_CASE[points], _CLASSES[points]
+        points = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4")
+        in_plane, beyond = points.astype(np.uint16), np.flatnonzero(points >= len(_CLASSES))
+        self.chars, self.classes = _LOWER_CASE[in_plane], _CLASSES[in_plane]
+        rare, which = np.unique(points[beyond], return_inverse=True)
+        self.chars[beyond], self.classes[beyond] = (described[which] for described in _describe(rare))
         in_word, visible = self.classes & (LOWER | UPPER | DIGIT) > 0, self.classes != SPACE
         goes_on = np.zeros(len(points) + 1, bool)
         goes_on[1:-1] = in_word[1:] & in_word[:-1]

@@ -118,7 +118,8 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     pattern and passes the check of its kind, such as Luhn's for a card.
 
     Only the whole ``text`` of a row matters, so repeated rows get equal results. A null text has no
-    span. A column named like the new one is replaced. An empty table gives an empty result.
+    span. A column named like the new one is replaced. An empty table gives an empty result. A text of
+    any length is searched whole, and must fit in a task.
     """
     shared = per_worker(docs.sparkSession, model)
     return with_fields(docs, over_texts(lambda texts: [shared().find(texts.to_pylist())], _SPANS, "text"))
@@ -137,7 +138,8 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Replace what ``find_pii`` finds in ``text`` by markers such as ``[EMAIL]``.
 
     Overlapping spans share the marker of the first. A text without a span, null included, stays as it is,
-    and so do all other columns.
+    and so do all other columns, whatever their names. Repeated rows are all kept and redacted alike. An
+    empty table gives an empty result. A text of any length is redacted whole, and must fit in a task.
     """
     shared = per_worker(docs.sparkSession, model)
 

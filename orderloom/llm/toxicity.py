@@ -1,15 +1,17 @@
 """Toxic spans and toxicity scores, by a linear-chain conditional random field.
 
-The field tags each token of a sentence as toxic or not, from the word, its beginnings and its endings.
-It learns from labelled tokens. Where only a document is labelled, its toxic tokens are taken to be
-those whose word or stem is far more common in toxic documents than chance allows. Forward-backward
-marginals then give the offending offsets, and their sum over the worst passage gives the score.
+The field tags each token of a sentence as toxic or not, from the word, its beginnings and endings,
+and the phrases that it forms with its neighbours. It learns from labelled tokens. Where only a document
+is labelled, its toxic tokens are taken to be those whose word or stem is far more common in toxic
+documents than chance allows. Forward-backward marginals over whole sentences then give the offending
+offsets, and their sum over the worst passage gives the score.
 """
 
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ DEFAULT_THRESHOLD = 0.7
 
 _PREFIXES, _SUFFIXES = (3, 4, 5, 6, 7, 8), (3, 4)
 _SENTENCE_ENDS = ".!?。！？"
-# A sentence that runs on goes on in a new chain after this many tokens.
-_CHAIN_TOKENS = 256
+# Two neighbours are a phrase if training saw them together this often, and ever saw one of them toxic.
+_PHRASE_USES = 3
 # A cue counts at most this often per document, and needs this many toxic documents.
 _CUE_REPEATS, _CUE_DOCUMENTS = 3, 3
 # A cue must be this many times as frequent in toxic text, with this log-likelihood ratio against chance.
@@ -36,10 +38,29 @@ _PASSAGE_TOKENS, _BACKGROUND = 1000, 0.1
 _SPANS = "array<struct<start:bigint, end:bigint>>"
 
 
-def _chains(tokens: Tokens) -> Chains:
-    """One chain per sentence. The templates are the word, its prefixes, its suffixes and a constant."""
+def _word_pairs(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A hash of each word with the one before it, and one more entry. Where a sentence ends, it is 0."""
+    return np.pad((words[:-1] * GOLDEN + words[1:]) * ~begins[1:], 1)[: len(words) + 1]
+
+
+def _phrases(tokens: Tokens, tags: np.ndarray) -> np.ndarray:
     words = tokens.hashes()
-    places, kinds = distinct(words)
+    suspects = np.flatnonzero(pc.is_in(words, pa.array(words[tags == TOXIC])))
+    pairs = _word_pairs(words, tokens.follow(_SENTENCE_ENDS))[np.union1d(suspects, suspects + 1)]
+    pairs, uses = np.unique(pairs, return_counts=True)
+    return pairs[uses >= _PHRASE_USES]
+
+
+def _chains(tokens: Tokens, phrases: np.ndarray) -> Chains:
+    """One chain per sentence, of any length.
+
+    The templates are the word, its prefixes, its suffixes, the phrase that it ends and the one that it begins,
+    if they are among ``phrases``, and a constant.
+    """
+    words, begins = tokens.hashes(), tokens.follow(_SENTENCE_ENDS)
+    pairs = _word_pairs(words, begins)
+    pairs *= pc.is_in(pairs, pa.array(phrases)).to_numpy(zero_copy_only=False)
+    places, kinds = distinct((words * GOLDEN + pairs[:-1]) * GOLDEN ^ pairs[1:])
     starts, ends = tokens.starts[places], tokens.ends[places]
     templates = [words[places]]
     for sizes, origin, direction in ((_PREFIXES, starts, 1), (_SUFFIXES, ends - 1, -1)):
@@ -48,9 +69,7 @@ def _chains(tokens: Tokens) -> Chains:
             affix = affix * GOLDEN + tokens.chars.take(origin + direction * step, mode="clip") * (step < ends - starts)
             if step + 1 in sizes:
                 templates.append(affix)
-    positions = np.arange(len(kinds))
-    positions -= np.maximum.accumulate(positions * tokens.follow(_SENTENCE_ENDS))
-    return Chains.of([*templates, np.zeros(len(places), np.uint64)], kinds, positions % _CHAIN_TOKENS == 0)
+    return Chains.of([*templates, pairs[places], pairs[places + 1], np.zeros(len(places), np.uint64)], kinds, begins)
 
 
 def _copy_groups(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
@@ -62,12 +81,12 @@ def _copy_groups(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     return places[which]
 
 
-def _cue_tokens(tokens: Tokens, chains: Chains, toxic: np.ndarray) -> np.ndarray:
+def _cue_tokens(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     """Whether each token's word, or one of its prefixes, is a cue of toxic documents. Copies count as one."""
-    is_cue = np.zeros(len(chains.kinds), bool)
+    is_cue = np.zeros(len(tokens.starts), bool)
     if toxic.all() or not toxic.any():
         return is_cue
-    owners = _copy_groups(tokens, toxic)[tokens.owners]
+    owners, chains = _copy_groups(tokens, toxic)[tokens.owners], _chains(tokens, np.zeros(0, np.uint64))
     for template in chains.features[: 1 + len(_PREFIXES)]:
         places, which = distinct(template)
         cues = which[chains.kinds].astype(np.int64)
@@ -112,15 +131,16 @@ def _calibrate(summaries: np.ndarray, toxic: np.ndarray, penalty: float = 0.1) -
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A tagger, and the weights that turn a text's marginals into its score."""
+    """A tagger, the phrases that it knows, and the weights that turn a text's marginals into its score."""
 
     tagger: CRF
+    phrases: np.ndarray
     calibration: np.ndarray
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Each text's score, and its runs of tokens that are more likely toxic than not."""
         tokens = Tokens(texts.to_pylist())
-        marginals = self.tagger.marginals(_chains(tokens))[TOXIC]
+        marginals = self.tagger.marginals(_chains(tokens, self.phrases))[TOXIC]
         _, *spans = tokens.spans(marginals > 0.5, tokens.follow(""))
         return _logistic(_summarise(tokens, marginals) @ self.calibration), span_lists(*spans, len(texts))
 
@@ -128,15 +148,16 @@ class ToxicityModel:
 def fit_toxicity(examples: list[Row], penalty: float = 1.0, iterations: int = 60) -> ToxicityModel:
     """Learn from rows of ``text``, ``toxic`` and ``spans``, which is null where tokens are not labelled."""
     tokens, toxic = Tokens([row.text for row in examples]), np.array([row.toxic for row in examples], bool)
-    chains = _chains(tokens)
     to_infer = toxic & np.array([row.spans is None for row in examples], bool)
-    tags = (_cue_tokens(tokens, chains, toxic) & to_infer[tokens.owners]).astype(np.int8)
+    tags = (_cue_tokens(tokens, toxic) & to_infer[tokens.owners]).astype(np.int8)
     for text, span in labelled_spans(row.spans for row in examples):
         tags[tokens.within(text, span.start, span.end)] = TOXIC
+    phrases = _phrases(tokens, tags)
+    chains = _chains(tokens, phrases)
     tagger = CRF.train(chains, tags, 2, penalty, iterations)
     # A copy does the tagging, so that its large lookup table is neither kept nor sent to the executors.
     marginals = replace(tagger).marginals(chains)[TOXIC]
-    return ToxicityModel(tagger, _calibrate(_summarise(tokens, marginals), toxic))
+    return ToxicityModel(tagger, phrases, _calibrate(_summarise(tokens, marginals), toxic))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_chars: int) -> list[Row]:
@@ -183,7 +204,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Only the whole ``text`` of a row matters, so repeated rows get equal results. A null text is empty,
     and an empty text has no span and the score of a text without a toxic token. Columns named like the
-    new ones are replaced. An empty table gives an empty result.
+    new ones are replaced. An empty table gives an empty result. A text of any length is scored whole, and
+    must fit in a task.
     """
     shared = per_worker(docs.sparkSession, model)
     judged = over_texts(lambda texts: shared().judge(texts), f"toxicity double, toxic_spans {_SPANS}", "text")
@@ -191,6 +213,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The rows of ``docs``, unchanged, that score less than ``threshold``."""
+    """The rows of ``docs``, unchanged, that score less than ``threshold``.
+
+    A null text is scored as an empty one, and a very long one whole. Repeated rows all stay or all go.
+    Other columns pass through whatever their names. An empty table gives an empty result.
+    """
     scored = score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model)
     return scored.where(F.col("toxicity") < threshold).select("row.*")

@@ -5,12 +5,18 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from orderloom.llm import crf
 from orderloom.llm.crf import CRF, Chains
 
 TAGS = 3
 BEGINS = np.array([1, 0, 0, 1, 1, 0, 0, 0, 0, 0, 1, 0], bool)
 
 
+@pytest.fixture(autouse=True, params=[256, 2, 0], ids=["by steps", "both ways", "by products"])
+def short_chain(request, monkeypatch):
+    monkeypatch.setattr(crf, "_SHORT_CHAIN", request.param)
+
+
 def random_chains(draw):
     return Chains.of(list(draw.integers(0, 5, (2, 8)).astype(np.uint64)), draw.integers(0, 8, len(BEGINS)), BEGINS)
 

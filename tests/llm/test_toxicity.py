@@ -1,11 +1,18 @@
 """Toxicity: held-out accuracy, offsets, and odd labels and texts."""
 
+import re
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from orderloom.llm import jobs
-from orderloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
-from tests.llm.corpora import DOCUMENTS, ODD_ROWS, bag, prose
+from orderloom.llm import jobs, toxicity
+from orderloom.llm.lexing import Tokens
+from orderloom.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, train_toxicity
+from tests.llm.corpora import DOCUMENTS, ODD_ROWS, bag, prose, random_words
 
 LABELS = "doc_id bigint, toxic int"
 # These insults are made up for the test.
@@ -44,6 +51,58 @@ def test_labelled_tokens_are_learned_as_given(spark):
     assert row.toxic_spans == [(3, 14)]
 
 
+def labelled(text, insult=None):
+    spans = [Row(start=text.index(insult), end=text.index(insult) + len(insult))] if insult else []
+    return Row(text=text, toxic=bool(insult), spans=spans)
+
+
+def offending(model, text):
+    return [text[span["start"] : span["end"]] for span in model.judge(pa.array([text]))[1][0].as_py()]
+
+
+def test_a_word_is_toxic_in_one_phrase_and_harmless_in_another():
+    phrases = [("you quenk", "quenk"), ("the quenk", None), ("quenk off", "quenk"), ("quenk pie", None)]
+    uses = enumerate(phrases * 20)
+    model = fit_toxicity([labelled(f"{prose(at, 5)} {phrase} {prose(-at, 5)}", word) for at, (phrase, word) in uses])
+    assert [offending(model, f"well then {phrase} now") for phrase, _ in phrases] == [["quenk"], [], ["quenk"], []]
+
+
+def test_characters_beyond_the_basic_plane_are_told_apart():
+    tokens = Tokens(["😀😡 𐐀𐐩𝟗 𐐨𐐩𝟗 𩵚𩸽"])
+    assert (tokens.ends - tokens.starts).tolist() == [1, 1, 3, 3, 1, 1] and len(set(tokens.hashes())) == 5
+    model = fit_toxicity([labelled(f"{prose(at, 9)} {'😀😡'[at % 2]}", "😡" * (at % 2)) for at in range(40)])
+    assert offending(model, "so 😀 and so 😡") == ["😡"]
+
+
+def plain_marginals(scores, transitions):
+    """The chance of each token of one chain to be toxic, by the textbook recursions on logarithms."""
+    forward, backward = [transitions[0] + scores[0]], [transitions[:, 0]]
+    for now, later in zip(scores[1:], scores[:0:-1]):
+        forward.append(np.logaddexp.reduce(forward[-1][:, None] + transitions, axis=0) + now)
+        backward.append(np.logaddexp.reduce(transitions + later + backward[-1], axis=1))
+    both = np.array(forward) + np.array(backward[::-1])
+    return np.exp(both[:, 1] - np.logaddexp.reduce(both, axis=1)).tolist()
+
+
+def test_scores_and_spans_follow_from_one_chain_per_sentence_however_long(spark, model):
+    run_on = " ".join(random_words(5, 240) + ["quenk"] * 40 + random_words(6, 1200) + ["zorblax"])
+    texts = [run_on, insulting(3).replace("\n", " "), f"quenk. {run_on}! {prose(4, 20)}", prose(7, 20)]
+    for row in score_toxicity(spark.createDataFrame(zip(texts), "text string"), model).collect():
+        marginals = []
+        for sentence in re.findall(r"[^.!]+[.!]?", row.text):
+            chains = toxicity._chains(Tokens([sentence]), model.phrases)
+            marginals += plain_marginals(model.tagger.scores_by_kind(chains).T[chains.kinds], model.tagger.transitions)
+        counted = [chance * (chance > 0.1) for chance in marginals]
+        worst = max(sum(counted[start : start + 1000]) for start in range(len(counted)))
+        logit = model.calibration @ [1, np.log1p(worst), np.log1p(min(len(counted), 1000) / 100)]
+        assert row.toxicity == pytest.approx(1 / (1 + np.exp(-logit)), rel=1e-5)
+        tokens = zip(re.finditer(r"\w+|\S", row.text), marginals, strict=True)
+        runs = [list(run) for is_toxic, run in groupby(tokens, lambda token: token[1] > 0.5) if is_toxic]
+        assert row.toxic_spans == [(run[0][0].start(), run[-1][0].end()) for run in runs]
+        chains = toxicity._chains(Tokens([row.text]), model.phrases)
+        assert model.tagger.marginals(chains)[1] == pytest.approx(marginals, abs=1e-9)
+
+
 def test_odd_rows_are_clean_and_pass_unchanged(odd_docs, model):
     scored = score_toxicity(odd_docs, model).select("toxicity", "toxic_spans").collect()
     assert len(scored) == len(ODD_ROWS) and all(0 <= score < 0.3 and spans == [] for score, spans in scored)
