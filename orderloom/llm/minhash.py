@@ -129,6 +129,11 @@ class MinHash:
         kept = np.flatnonzero(is_new[:-1])
         return shingles[kept], np.searchsorted(kept, bounds)
 
+    def shingle_lists(self, texts: pa.Array) -> tuple[pa.Array]:
+        """``shingle_sets`` as one list per text."""
+        shingles, bounds = self.shingle_sets(texts)
+        return (pa.ListArray.from_arrays(bounds, shingles.view(np.int64)),)
+
     def sign(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
         """Each text's number of shingles, a 128-bit digest of their set, and its signature."""
         shingles, bounds = self.shingle_sets(texts)
@@ -148,7 +153,7 @@ class MinHash:
     def survivors(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of rows in whole tiles that have different labels and may be links.
 
-        A pair is looked at only in the first band that it shares, and so only once in the whole search.
+        Of all the bands that a pair shares, it is looked at only in the first.
         """
         labels, sizes = rows["label"].to_numpy(), rows["n_shingles"].to_numpy()
         bands = rows["bucket"].to_numpy() & (1 << BAND_BITS) - 1

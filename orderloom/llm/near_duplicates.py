@@ -4,8 +4,10 @@
 2. Nodes whose signatures agree in a band share a bucket.
 3. Each bucket's first node is compared with its other members, which connects most near copies.
 4. In buckets that still span several groups, the nodes outside the largest are compared with all.
+5. Texts made from one template crowd buckets without being linked. Among themselves they meet by their
+   rarest shingles instead, which the template's are not. That filter is exact (Xiao et al., 2008).
 
-After step 4 every two nodes of a bucket are connected or have been compared, so no bucket needs a cap.
+In the end every two nodes of a bucket are connected, compared or proven unlike, so no bucket needs a cap.
 Comparisons happen in tiles of bounded size. Pairs never leave a task; only a forest of links does.
 """
 
@@ -26,6 +28,7 @@ DEFAULT_METHOD = MinHash()
 # A block has about this many members, counting a long document once per ``_SHINGLES_PER_UNIT``.
 BLOCK_UNITS = 512
 _SHINGLES_PER_UNIT = 1024
+_UNITS = f"n_shingles DIV {_SHINGLES_PER_UNIT} + 1 AS units"
 
 _SIGNED = "n_shingles bigint, digest binary, signature binary"
 _LINKS = "node bigint, other bigint"
@@ -46,9 +49,7 @@ def _shared_buckets(sets: DataFrame, method: MinHash) -> DataFrame:
     """One row per member of a bucket that has several, with the bucket's size and first node."""
     band_bytes = f"substring(signature, band * {method.band_hashes} + 1, {method.band_hashes})"
     banded = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(method.bands - 1)))).selectExpr(
-        f"xxhash64({band_bytes}) << {BAND_BITS} | band AS bucket",
-        "node",
-        f"n_shingles DIV {_SHINGLES_PER_UNIT} + 1 AS units",
+        f"xxhash64({band_bytes}) << {BAND_BITS} | band AS bucket", "node", _UNITS
     )
     buckets = banded.groupBy("bucket").agg(
         F.count("*").alias("members"), F.sum("units").alias("all_units"), F.min("node").alias("first_node")
@@ -65,16 +66,59 @@ def _with_labels(nodes: DataFrame, stars: DataFrame) -> DataFrame:
     return nodes.join(stars, "node", "left").withColumn("label", F.coalesce("parent", "node")).drop("parent")
 
 
-def _around_strays(members: DataFrame, stars: DataFrame) -> DataFrame:
-    """The members of buckets that span several groups; those outside a bucket's largest group lead."""
-    labelled = materialize(_with_labels(members.where("members > 2"), stars))
-    groups = labelled.groupBy("bucket", "label").agg(F.sum("units").alias("units"))
-    largest = groups.groupBy("bucket").agg(F.max(F.struct("units", "label")).alias("largest"))
-    return (
-        attach(labelled, largest, ["bucket"], "inner")
-        .selectExpr("*", "label != largest.label AS leads", "all_units - largest.units AS lead_units")
-        .where("lead_units > 0")
+def _around_strays(members: DataFrame, *cliques: str) -> DataFrame:
+    """The members of the buckets in which some must still meet; those outside a bucket's largest clique lead.
+
+    Members need not meet if they have the same ``label``, or the same value other than null in one of ``cliques``.
+    """
+    own = ", ".join(f"struct({kind} AS kind, {name} AS id)" for kind, name in enumerate(("label", *cliques)))
+    marked = members.selectExpr("*", f"filter(array({own}), clique -> clique.id IS NOT NULL) AS own").drop(*cliques)
+    sizes = marked.withColumn("clique", F.explode("own")).groupBy("bucket", "clique").agg(F.sum("units").alias("units"))
+    largest = sizes.groupBy("bucket").agg(
+        F.expr("max(struct(units, clique)).clique AS largest"),
+        F.expr("sum(units) FILTER (WHERE clique.kind = 0) AS all_units"),
+        F.expr("sum(units) FILTER (WHERE clique.kind = 0) - max(units) AS lead_units"),
+    )
+    open_buckets = attach(marked, largest.where("lead_units > 0"), ["bucket"], "inner")
+    return materialize(open_buckets.selectExpr("* EXCEPT (own, largest)", "NOT array_contains(own, largest) AS leads"))
+
+
+def _by_rare_shingles(crowd: DataFrame, method: MinHash) -> DataFrame:
+    """Each node in a bucket for each of its rarest shingles that another node of the ``crowd`` has too.
+
+    With shingles ordered by their frequency, the first that a linked pair shares lies within the few that
+    either set can spare, and within fewer still of the smaller set. Two nodes need not meet at a shingle
+    that is ``late`` for both, nor if they have the same ``previous`` one.
+    """
+    listed = with_fields(crowd, over_texts(method.shingle_lists, "shingles array<bigint>", "text"))
+    held = materialize(listed.select("node", "shingles")).select("node", F.explode("shingles").alias("shingle"))
+    shared = attach(held, held.groupBy("shingle").count().where("count > 1"), ["shingle"], "inner")
+    in_order = shared.groupBy("node").agg(F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS shared"))
+    # A link needs this many shared shingles, and that many if the other set is no smaller.
+    least, as_smaller = (
+        f"(n_shingles * {share} - 1) DIV {whole} + 1"
+        for share, whole in ((method.percent, 100), (2 * method.percent, 100 + method.percent))
     )
+    rarest = f"slice(shared, 1, int(greatest(size(shared) - ({least}) + 1, 0)))"
+    entry = f"""struct(shingle << {BAND_BITS} AS bucket, get(shared, at - 1) AS previous,
+        if(size(shared) - at < {as_smaller}, 0L, NULL) AS late)"""
+    return in_order.join(crowd.drop("text"), "node").selectExpr(
+        "node", "label", _UNITS, f"inline(transform({rarest}, (shingle, at) -> {entry}))"
+    )
+
+
+def _left_to_compare(members: DataFrame, candidates: DataFrame, method: MinHash, block_units: int) -> DataFrame:
+    """``_around_strays``, with the nodes of buckets whose strays fill several blocks dealt by their shingles."""
+    labelled = materialize(members.select("bucket", "node", "label", "units"))
+    strays = _around_strays(labelled)
+    crowded = strays.where(f"lead_units > {block_units}").select("node", "label")
+    if crowded.isEmpty():
+        return strays
+    crowd = materialize(crowded.distinct())
+    # The crowd stays in its bands as well, where it meets only the nodes outside it.
+    by_band = labelled.join(crowd.selectExpr("node", "0L AS late"), "node", "left")
+    by_shingle = _by_rare_shingles(candidates.drop("signature").join(crowd, "node"), method)
+    return _around_strays(materialize(by_shingle.unionByName(by_band, allowMissingColumns=True)), "late", "previous")
 
 
 def _tiles(members: DataFrame, block_units: int) -> DataFrame:
@@ -124,8 +168,8 @@ def _connect(sets: DataFrame, texts: DataFrame, method: MinHash, block_units: in
     sharing = sets.select("node", "row_key", "n_shingles", "signature").join(members, "node", "left_semi")
     candidates = materialize(sharing.join(drop_repeats(texts, ["row_key"]), "row_key").drop("row_key"))
     stars = reduce_to_stars(_find_links(_tiles(_around_first_nodes(members), block_units), candidates, method))
-    further_links = _find_links(_tiles(_around_strays(members, stars), block_units), candidates, method)
-    return reduce_to_stars(further_links.union(stars))
+    strays = _left_to_compare(_with_labels(members.where("members > 2"), stars), candidates, method, block_units)
+    return reduce_to_stars(_find_links(_tiles(strays, block_units), candidates, method).union(stars))
 
 
 def find_near_duplicates(
@@ -138,7 +182,8 @@ def find_near_duplicates(
 
     A text that is null or has no word is linked with nothing. Rows are told apart by content where
     ``doc_id`` repeats, and of rows that repeat entirely just one is kept. A null ``doc_id`` counts as
-    the largest. Other columns are ignored. An empty table gives an empty result.
+    the largest. Other columns are ignored. An empty table gives an empty result. A text of any length is
+    compared whole, and must fit in a task.
     """
     texts = docs.select("doc_id", row_key("text").alias("row_key"), text_of().alias("text"))
     signatures = with_fields(texts, over_texts(method.sign, _SIGNED, "text")).drop("text")
@@ -156,7 +201,11 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = DEFAULT_METHOD) -> DataFrame:
-    """The rows of ``docs`` that ``find_near_duplicates`` keeps, each once, with all their columns."""
+    """The rows of ``docs`` that ``find_near_duplicates`` keeps, each once, with all their columns.
+
+    Null and empty texts are no copies of each other. Of rows with the same ``doc_id`` and text, one stays.
+    Other columns pass through whatever their names. An empty table gives an empty result.
+    """
     kept = find_near_duplicates(docs, method).where("kept").select("row_key")
     rows = docs.select(F.struct("*").alias("row"), row_key("text").alias("row_key"))
     return drop_repeats(rows, ["row_key"]).join(kept, "row_key", "left_semi").select("row.*")

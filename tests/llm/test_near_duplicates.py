@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from orderloom.llm import jobs
+from orderloom.llm import jobs, near_duplicates
 from orderloom.llm.minhash import MinHash
 from orderloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, bag, random_words, words_of
@@ -88,6 +88,27 @@ def test_groups_equal_those_of_all_pairs_however_buckets_are_tiled(spark, config
     assert bag(found.drop("row_key").collect()) == bag(plain_groups(docs, 5))
 
 
+def templated(count, own_words):
+    template = random_words("template", 200)
+    return [(at, " ".join(template + random_words(at, own_words(at))), None) for at in range(count)]
+
+
+def test_texts_of_one_template_are_linked_as_by_all_pairs(spark):
+    # Two of these are linked if they have 49 words of their own between them, at most.
+    docs, draw = templated(150, lambda at: 20 + at % 25), random.Random(2)
+    docs += [(1000 + at, " ".join(edited(text.split(), 4, draw)), None) for at, text, _ in docs[::3]]
+    docs += [(2000 + at, " ".join(text.split()[40:]), None) for at, text, _ in docs[:150:7]]
+    found = find_near_duplicates(spark.createDataFrame(docs, DOCUMENTS), block_units=16)
+    assert bag(found.drop("row_key").collect()) == bag(plain_groups(docs, 5))
+
+
+def test_texts_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    tiles, dealt = near_duplicates._tiles, []
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *arguments: dealt.append(tiles(*arguments)) or dealt[-1])
+    found = find_near_duplicates(spark.createDataFrame(templated(600, lambda _: 36), DOCUMENTS), block_units=64)
+    assert found.where("kept").count() == 600 and dealt[0].count() > 600 and dealt[1].isEmpty()
+
+
 def test_odd_rows(spark, odd_docs):
     nameless_copy = odd_docs.where("doc_id = 1").withColumn("doc_id", odd_docs.doc_id + None)
     docs = odd_docs.union(nameless_copy)
