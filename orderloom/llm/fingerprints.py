@@ -158,7 +158,8 @@ def compare_fingerprints(old: str | Column, new: str | Column, width: int = DEFA
 def compare_texts(old: str | Column, new: str | Column, width: int = DEFAULT_WIDTH) -> Column:
     """Fingerprint two versions of a text and recover their difference, with wider tables until it succeeds.
 
-    The struct has ``old_fingerprint``, ``new_fingerprint``, the ``width`` that was needed, the sorted
+    The struct has ``old_fingerprint`` and ``new_fingerprint``, of the width given so that they depend on
+    their own text alone, and the ``width`` at which fingerprints tell this difference. Then come the sorted
     digests that were ``removed`` and ``added``, and ``likeness``: the paragraphs in both versions as a
     share of those in either. A null text is empty, and two texts without paragraphs have likeness 1.
     """

@@ -60,6 +60,16 @@ def test_stored_fingerprints_tell_small_differences_and_admit_large_ones(compare
         assert tuple(row.stored) == expected
 
 
+def test_fingerprints_of_the_reported_width_tell_the_same_difference(spark, compared):
+    rows = compared.collect()
+    for width in {row.width for row in rows}:
+        cases = [(pair, row) for pair, row in zip(VERSIONS, rows) if row.width == width]
+        old = add_fingerprints(spark.createDataFrame([pair for pair, _ in cases], "text string, new string"), width)
+        both = add_fingerprints(old.selectExpr("fingerprint AS old", "new AS text"), width)
+        told = both.select(compare_fingerprints("old", "fingerprint", width)).collect()
+        assert [tuple(change) for (change,) in told] == [(row.likeness, row.removed, row.added) for _, row in cases]
+
+
 def test_fingerprints_of_another_width_are_refused(compared):
     with pytest.raises(PythonException, match="width 16"):
         compared.select(compare_fingerprints("old_fingerprint", "new_fingerprint", 16)).collect()
