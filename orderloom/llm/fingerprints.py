@@ -122,6 +122,7 @@ def add_fingerprints(docs: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     Its length depends only on ``width``, and it can usually name up to ``2 * width`` changed paragraphs.
     Equal texts have equal fingerprints, and a null text is empty. No other column matters; those named
     like the new ones are replaced. An empty table gives an empty result.
+    A text of any length is taken whole, and must fit in a task.
     """
 
     def fingerprint(texts: pa.Array) -> tuple:

@@ -5,6 +5,7 @@ A token is a run of letters and digits, or any other single visible character, s
 
 import unicodedata
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pyarrow as pa
 from orderloom.llm.arrays import bounds_of, hash_spans, lists
 
 SPACE, LOWER, UPPER, DIGIT, SYMBOL = 0, 1, 2, 4, 8
+_TOKENS_AT_ONCE = 1 << 14
 
 
 def _class_of(char: str) -> int:
@@ -53,11 +55,16 @@ class Tokens:
 
     def hashes(self) -> np.ndarray:
         """A hash of each token in lower case."""
-        return hash_spans(self.chars, self.starts, self.ends)
+        hashes = np.empty(len(self.starts), np.uint64)
+        for first in range(0, len(hashes), _TOKENS_AT_ONCE):
+            part, origin = slice(first, first + _TOKENS_AT_ONCE), self.starts[first]
+            starts, ends = self.starts[part] - origin, self.ends[part] - origin
+            hashes[part] = hash_spans(self.chars[origin : origin + ends[-1]], starts, ends)
+        return hashes
 
     def follow(self, marks: str) -> np.ndarray:
         """Whether each token is the first of its line, or the first after one of the characters ``marks``."""
-        breaks = np.flatnonzero(np.logical_or.reduce([self.chars == ord(mark) for mark in f"\n{marks}"]))
+        breaks = np.flatnonzero(reduce(np.logical_or, (self.chars == ord(mark) for mark in f"\n{marks}")))
         follows = np.zeros(len(self.starts) + 1, bool)
         follows[0] = follows[np.searchsorted(self.starts, breaks, "right")] = True
         return follows[:-1]

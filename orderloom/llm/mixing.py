@@ -147,6 +147,7 @@ def plan_mix(
     is a source like any other. A source with no weight, or none above 0, is left out, and the weights
     of one that is listed twice add up. Every row is a document of its own, also when its ``doc_id`` is
     null or repeats. Other columns are ignored. An empty table gives an empty mix.
+    A text of any length is taken whole, and must fit in a task.
     """
     if max_epochs < 1 or block_words < 1:
         raise ValueError("A mix needs at least one epoch and one word per block.")

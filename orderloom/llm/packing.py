@@ -87,6 +87,7 @@ def pack_documents(
 
     A null text is empty and gives the one id ``end_id``. Every row is a document of its own, also when
     its ``doc_id`` is null or repeats. Other columns are ignored. An empty table gives an empty result.
+    A text of any length is taken whole, and must fit in a task.
     """
     if capacity < 1 or pool_pieces < 1:
         raise ValueError("Sequences and pools must have room for at least one token and one piece.")

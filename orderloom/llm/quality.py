@@ -137,7 +137,7 @@ def apply_rules(
 
     Each row is judged by itself on its whole text, so repeated rows get equal results and no other
     column matters. A null text is empty. Columns named like the new ones are replaced. An empty table
-    gives an empty result.
+    gives an empty result. A text of any length is judged whole, and must fit in a task.
     """
     cascade = [(step.rule, rules[step.rule]) for step in plan_cascade(docs, rules, sample_rows)]
 

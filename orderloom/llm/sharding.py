@@ -60,6 +60,7 @@ def assign_shards(
     A null key hashes like any other. Rows with equal keys each get a slot, in no promised order, and
     overflow to further shards as needed. Other columns may hold anything; those named like the three
     new ones are replaced. An empty table gives an empty result.
+    A text of any length is taken whole, and must fit in a task.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("Sharding needs at least one shard and one virtual node, and no negative slack.")

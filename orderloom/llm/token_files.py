@@ -79,7 +79,7 @@ def write_token_files(
 
     A null text is empty and gives the one id ``end_id``. Null ids come last. Rows with equal ids are
     all written, in the order of a hash of their texts. Other columns are ignored. An empty table
-    gives no token file and an empty index.
+    gives no token file and an empty index. A text of any length is encoded whole, and must fit in a task.
     """
     if not 0 <= percentile <= 100:
         raise ValueError("The percentile must lie between 0 and 100.")

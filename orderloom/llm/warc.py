@@ -134,7 +134,7 @@ def write_archives(
     Null html is an empty payload, and a null or empty URL is written as ``NO_URL``. Characters that a
     URI may not hold are percent-encoded in the record but not in the index. A null ``page_id`` counts
     as the smallest. Repeated rows each get a record, with the same record id. Other columns are
-    ignored. An empty table gives no archive and an empty index.
+    ignored. An empty table gives no archive and an empty index. A page is archived whole, and must fit in a task.
     """
     spark, schema = pages.sparkSession, arrow_schema(_INDEX)
     archives = qualified(spark, f"{folder}/archives")

@@ -103,7 +103,7 @@ _NO_FIT = Whitening(0, np.zeros(0), np.zeros(0), np.zeros((0, 0)), np.zeros(0),
 
 
 def fit_whitening(rows: DataFrame, components: int | None = None, column: str = "embedding") -> Whitening:
-    """Fit up to that many ``components``, or all, to the vectors in ``column``. The covariance's divisor is their count.
+    """Fit up to that many ``components``, or all, to the vectors in ``column``. The covariance divides by their count.
 
     Left out are vectors that are null or empty, that hold an entry that is null, not finite or beyond
     ``LARGEST_ENTRY``, or whose length is not the commonest. Repeated rows count each time. A direction
