@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the input
-folder. All but the last return the columns that they were given. Nulls, repeated rows, extra columns
-and empty tables are treated as the operator behind each stage describes.
+folder. All but the last return the columns that they were given. Extra columns may have any name,
+a text of any length that fits in a task is taken whole, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +14,26 @@ from orderloom.workspace import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, trained on the folder's labelled documents, scores 0.7 or more."""
+    """Drop the documents that a model, trained on the folder's labelled documents, scores 0.7 or more.
+
+    A null text is scored as an empty one. Repeated rows all stay or all go.
+    """
     return toxicity.drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents that share 80% of their five-word shingles."""
+    """Keep the smallest id of each group of documents that share 80% of their five-word shingles.
+
+    Null and empty texts are no copies of each other, a null id counts as the largest, and of repeated rows one stays.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers. Where a text and its ``n_chars`` are given, that is counted anew."""
+    """Replace personal data by markers. Where a text and its ``n_chars`` are given, that is counted anew.
+
+    No row is dropped: nulls stay null, and repeated rows are redacted alike.
+    """
     redacted = pii.redact_pii(docs, pii.train_pii(starter_examples(spark)))
     if "n_chars" not in docs.columns:
         return redacted
@@ -33,12 +42,18 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document comes out up to three times, under its own id, or not at all."""
+    """Bring the sources to their weights: a document comes out up to three times, under its own id, or not at all.
+
+    A null source is a source of its own, and each of repeated rows is a document. A text without a word is not taken.
+    """
     return mixing.plan_mix(docs, mixing.cycled_weights(docs, jobs.SOURCE_WEIGHTS)).whole_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids, as pieces that are placed in sequences of 2,048."""
+    """The documents' token ids, as pieces that are placed in sequences of 2,048.
+
+    A null or empty text gives just the end id, and each of repeated rows is packed.
+    """
     # The mix has shuffled and interleaved the sources, which dealing the documents out again would undo.
     return packing.pack_documents(docs, already_mixed=True)
 
