@@ -44,7 +44,9 @@ class SimilarityJoin:
     ``in_use`` does the same for any other table with a ``catalog_id``.
     """
 
-    def __init__(self, names: DataFrame, catalog: DataFrame, limits: Limits | None = None, sounds: Sounds | None = None):
+    def __init__(
+        self, names: DataFrame, catalog: DataFrame, limits: Limits | None = None, sounds: Sounds | None = None
+    ):
         limits = limits or Limits()
         self.in_use = restrict_to(names, "catalog_id")
         catalog = self.in_use(catalog)

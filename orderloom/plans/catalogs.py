@@ -58,7 +58,7 @@ def upsert_catalog(spark: SparkSession, input_dir: str, output_dir: str | None =
     initial = inputs.read("catalog_rows").withColumn("change", F.lit("kept"))
     stored, file_rows = side_by_side(
         spark,
-        lambda: table.read() if table.folders() else table.replace(initial),
+        lambda: table.read() if table.folders() else table.upsert(initial),
         lambda: materialize(scan_catalog_files(files)),
     )
     side_by_side(

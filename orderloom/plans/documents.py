@@ -51,8 +51,11 @@ Branches = Mapping[str, Callable[[DataFrame, Inputs, Outputs], Documents]]
 def _read_pdfs(uploads: DataFrame, inputs: Inputs, outputs: Outputs) -> Documents:
     raw_rows, raw_headers = save_extract_stage(inputs.read("ocr_pages", uploads), outputs)
     named = materialize(named_rows(raw_rows))
-    outputs["rejects/rows"].replace(rejected_rows(named))
-    lines = clean_table_rows(named, uploads, inputs.read("catalog_rows"), inputs.read("text_variants"))
+    lines, _ = side_by_side(
+        inputs.spark,
+        lambda: clean_table_rows(named, uploads, inputs.read("catalog_rows"), inputs.read("text_variants")),
+        lambda: outputs["rejects/rows"].replace(rejected_rows(named)),
+    )
     return Documents(normalize_header(raw_headers), lines.withColumn("source", F.lit("rules")))
 
 

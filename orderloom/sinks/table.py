@@ -111,6 +111,7 @@ class Table:
         return F.expr(f"coalesce(pmod({number}(`{self.key[0]}`) DIV {ids}, {count}), 0)")
 
     def _buckets_of(self, keys: DataFrame) -> list[int]:
+        """The distinct buckets, which are no more than the setting for their count."""
         return [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
 
     def _touched(self, folders: Folders, keys: DataFrame) -> list[str]:
