@@ -8,7 +8,6 @@ import html
 import re
 from collections import deque
 from collections.abc import Iterator
-from typing import NamedTuple
 
 from orderloom.functions.text import WHITE_SPACE
 
@@ -20,13 +19,8 @@ _SPAN = re.compile(r"""\s(colspan|rowspan)\s*=\s*["']?\s*0*([1-9][0-9]{0,17})"""
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
 _GROUPED_NUMBER = re.compile(r"[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?")
 
-
-class Run(NamedTuple):
-    """A value in ``width`` slots side by side, in ``height`` rows from this one down."""
-
-    value: str | None
-    width: int = 1
-    height: int = 1
+# A value, the number of slots side by side that it fills, and the number of rows that it reaches from this one down.
+Run = tuple[str | None, int, int]
 
 
 def _value(markup: str) -> str | None:
@@ -38,11 +32,9 @@ def _value(markup: str) -> str | None:
     return text.replace(",", "") if "," in text and _GROUPED_NUMBER.fullmatch(text) else text or None
 
 
-def _cell(content: str, attributes: str) -> Run:
-    if not attributes:
-        return Run(_value(content))
+def _spans(attributes: str) -> tuple[int, int]:
     spans = {name: int(size) for name, size in _SPAN.findall(attributes.lower())}
-    return Run(_value(content), spans.get("colspan", 1), spans.get("rowspan", 1))
+    return spans.get("colspan", 1), spans.get("rowspan", 1)
 
 
 def _written_rows(markup: str) -> list[list[Run]]:
@@ -53,24 +45,24 @@ def _written_rows(markup: str) -> list[list[Run]]:
         if tag == "tr":
             rows.append([])
         elif tag in ("td", "th") and rows:
-            rows[-1].append(_cell(content, attributes))
+            rows[-1].append((_value(content), *_spans(attributes)) if attributes else (_value(content), 1, 1))
     return rows
 
 
 def _placed_under(above: list[Run], cells: list[Run]) -> list[Run]:
     """The row in which ``cells`` flow around the runs that reach down from ``above``. Gaps before those are null."""
-    reach = max((at for at, run in enumerate(above, 1) if run.height > 1), default=0)
+    reach = max((at for at, (_, _, height) in enumerate(above, 1) if height > 1), default=0)
     row, waiting = [], deque(cells)
     for value, width, height in above[:reach]:
         if height > 1:
-            row.append(Run(value, width, height - 1))
+            row.append((value, width, height - 1))
             continue
         while width:
-            cell = waiting.popleft() if waiting else Run(None, width)
-            if cell.width > width:
-                waiting.appendleft(cell._replace(width=cell.width - width))
-            row.append(cell._replace(width=min(cell.width, width)))
-            width -= row[-1].width
+            value, wanted, height = waiting.popleft() if waiting else (None, width, 1)
+            if wanted > width:
+                waiting.appendleft((value, wanted - width, height))
+            row.append((value, min(wanted, width), height))
+            width -= min(wanted, width)
     return [*row, *waiting]
 
 

@@ -10,6 +10,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One workflow run generates several hundred classes, and the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # With isolation on, executors look up the names in generated code through a remote class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Each adaptive step renders the whole plan for listeners, and this is the cheapest form.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

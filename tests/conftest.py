@@ -29,7 +29,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.ui.explainMode": "simple",
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
         "spark.eventLog.compress": "false",

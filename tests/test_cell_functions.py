@@ -90,7 +90,7 @@ def test_characters_are_replaced_all_at_once(spark, table):
     ],
 )
 def test_html_tables(markup, grid):
-    assert [[run.value for run in runs for _ in range(run.width)] for runs in table_runs(markup)] == grid
+    assert [[value for value, width, _ in runs for _ in range(width)] for runs in table_runs(markup)] == grid
 
 
 def test_hostile_replies_do_not_fail_the_job(spark):

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from orderloom.functions.html import Run, table_runs
+from orderloom.functions.html import table_runs
 from orderloom.operators import pages
 from orderloom.plans import resume
 from orderloom.schemas import INPUTS
@@ -36,13 +36,13 @@ def test_runs_fill_the_slots_that_a_grid_would(spans):
             slots = {next(free): f"{y}x{number}" for _ in range(width)}
             for row in grid[y : y + height]:
                 row.update(slots)
-    expanded = [[run.value for run in runs for _ in range(run.width)] for runs in table_runs(markup)]
+    expanded = [[value for value, width, _ in runs for _ in range(width)] for runs in table_runs(markup)]
     assert expanded == [[row.get(x) for x in range(max(row, default=-1) + 1)] for row in grid]
 
 
 def test_parsing_never_expands_a_span():
     rows = table_runs("<tr><td colspan=1000000000000 rowspan=2>a<tr><td>b")
-    assert list(rows) == [[Run("a", 10**12, 2)], [Run("a", 10**12), Run("b")]]
+    assert list(rows) == [[("a", 10**12, 2)], [("a", 10**12, 1), ("b", 1, 1)]]
 
 
 def test_a_table_of_over_a_million_slots_keeps_every_row(spark, monkeypatch):
