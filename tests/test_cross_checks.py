@@ -14,7 +14,7 @@ from orderloom.sinks.outputs import Outputs
 from orderloom.sources.inputs import Inputs
 from tests.awkward import NOON, TITLES
 from tests.comparing import assert_same_rows, rows_of
-from tests.plain.rows import grouped, indexed
+from tests.plain.rows import indexed
 from tests.plain.stages import Stages
 from tests.plain.values import SPACE
 
