@@ -23,11 +23,20 @@ class BatchedTable:
     path: str
     schema: str
 
+    @property
+    def pattern(self) -> str:
+        """The table's folders in all committed batches."""
+        group, name = posixpath.split(self.path)
+        return f"{group}/batch=*/{name}"
+
     def read(self) -> DataFrame:
         """The rows of all committed batches."""
-        group, name = posixpath.split(self.path)
-        pattern = f"{group}/batch=*/{name}"
-        return read_parquet(self.spark, self.schema, [pattern] if last_match(self.spark, pattern) else [])
+        return read_parquet(self.spark, self.schema, [self.pattern] if last_match(self.spark, self.pattern) else [])
+
+    def read_stream(self, bytes_per_batch: int) -> DataFrame:
+        """The rows as a stream, which gets each of them once, when its batch has been committed."""
+        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", bytes_per_batch)
+        return reader.parquet(self.pattern, recursiveFileLookup=True)
 
     def write(self, rows: DataFrame, batch: str) -> DataFrame:
         """Save the table's columns of ``rows`` in a batch that ``Batches.adding`` has opened, and return them."""

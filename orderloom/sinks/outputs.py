@@ -53,7 +53,6 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "extract/raw_headers": INPUTS["raw_headers"],
     "extract/header_fields": ("doc_id bigint, field string, field_value string, save_no int", ("doc_id", "field")),
     "extract/layout_rows": INPUTS["raw_rows"],
-    "extract/seen_pages": ("doc_id bigint, page_no int, page_count int, row_count int", ("doc_id", "page_no")),
     "extract/seen_rows": INPUTS["raw_rows"],
     "extract/page_status": (
         "doc_id bigint, pages_seen int, pages_expected int, complete boolean, row_count bigint",
@@ -139,7 +138,7 @@ TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "rejects/catalog_files": ("file_id bigint, catalog_id bigint, file_name string, reason string", ("file_id",)),
 }
 
-# Groups of tables that grow by whole batches: a stream's arrivals, and the instalments of a resumed run.
+# Groups of tables that grow by whole batches: what the streams take in, and the instalments of a resumed run.
 BATCHED_TABLES = {
     "arrivals/accepted_items": _ROUTED_ITEM,
     "arrivals/review_items": _ROUTED_ITEM,
@@ -147,6 +146,8 @@ BATCHED_TABLES = {
     "arrivals/unrecognised_uploads": _UNRECOGNISED_UPLOAD,
     "arrivals/rejected_tables": _REJECTED_TABLE,
     "arrivals/rejected_rows": _REJECTED_ROW,
+    "matched/lines": f"{_LINE}, price double, {MATCH}, route string",
+    "parsed/pages": "doc_id bigint, page_no int, page_count int, row_count bigint",
     "finished/orders": "doc_id bigint, resumed_from string, item_count bigint, review_count bigint, prices double",
     "finished/items": f"{_ITEM}, quantity double, price double, {MATCH}, route string",
     "finished/rejected_rows": _REJECTED_ROW,

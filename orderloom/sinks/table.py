@@ -94,13 +94,12 @@ class Table:
         self._rewrite(buckets, lambda old: old.where(outside).union(rows.where(self._bucket().isin(buckets))))
         return self.read()
 
-    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the buckets that ``keys`` fall in by what ``change`` makes of their stored rows.
 
-        It must return rows of those buckets only. A stream's batch that was the last write is not applied again.
+        It must return rows of those buckets only.
         """
-        if batch_id is None or batch_id != self._listing()["batch_id"]:
-            self._rewrite(self._buckets_of(keys), change, batch_id)
+        self._rewrite(self._buckets_of(keys), change)
 
     def _layout(self) -> list[int]:
         return [int(self.spark.conf.get(setting, str(default))) for setting, default in BUCKET_SETTINGS.items()]
@@ -124,11 +123,11 @@ class Table:
     def _listing(self) -> dict:
         """What the last complete write recorded. Buckets of another layout count as none, and are dealt anew."""
         path = last_match(self.spark, f"{self.path}/_folders/*.json")
-        listing = json.loads(read_text(self.spark, path)) if path else {"number": 0, "batch_id": None, "folders": {}}
+        listing = json.loads(read_text(self.spark, path)) if path else {"number": 0, "folders": {}}
         is_same = listing.get("layout") == self._layout()
         return listing if is_same else listing | {"folders": dict.fromkeys(listing["folders"])}
 
-    def _rewrite(self, buckets: list[int], change: Callable[[DataFrame], DataFrame], batch_id: int | None = None):
+    def _rewrite(self, buckets: list[int], change: Callable[[DataFrame], DataFrame]) -> None:
         if buckets:
             folders, is_touched = self._listing()["folders"], self._bucket().isin(buckets)
             kept = {folder: bucket for folder, bucket in folders.items() if bucket not in (None, *buckets)}
@@ -136,9 +135,9 @@ class Table:
             rows = change(stored.where(is_touched)).select(*self.columns)
             if None in folders.values():
                 rows = rows.union(stored.where(~is_touched))
-            self._write(rows, kept, in_buckets=True, batch_id=batch_id)
+            self._write(rows, kept, in_buckets=True)
 
-    def _write(self, rows: DataFrame, kept: Folders, in_buckets: bool = False, batch_id: int | None = None):
+    def _write(self, rows: DataFrame, kept: Folders, in_buckets: bool = False) -> DataFrame:
         number, rows = self._listing()["number"] + 1, rows.select(*self.columns)
         name = f"{number:08d}-{unique_name()}"
         if in_buckets:
@@ -150,6 +149,6 @@ class Table:
         else:
             rows.write.parquet(f"{self.path}/{name}")
             written = {name: None}
-        listing = {"number": number, "batch_id": batch_id, "layout": self._layout(), "folders": kept | written}
+        listing = {"number": number, "layout": self._layout(), "folders": kept | written}
         write_text(self.spark, f"{self.path}/_folders/{number:08d}.json", json.dumps(listing))
         return self._scan(written)

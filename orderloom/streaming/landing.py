@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.schemas import INPUTS
+from orderloom.sinks.batches import BatchedTable
 from orderloom.sinks.outputs import Outputs
 from orderloom.workspace import materialize, short_lived_scratch
 
@@ -27,6 +28,32 @@ def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
 
 
+@dataclass(frozen=True)
+class Chain:
+    """Streaming queries of which each reads what the one before it commits. It is used like a single query."""
+
+    queries: tuple[StreamingQuery, ...]
+
+    def processAllAvailable(self) -> None:
+        """Wait until what has arrived so far has passed through every query."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+        running = self.queries
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop every query. A later start goes on from their checkpoints."""
+        for query in self.queries:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class Landing:
     """A folder in which Parquet files of one input table appear, at any depth.
@@ -71,3 +98,19 @@ class Landing:
             .trigger(**trigger)
             .start()
         )
+
+    def follow(
+        self, writer: StreamingQuery, table: BatchedTable, start: Callable[[DataFrame], StreamingQuery]
+    ) -> Chain:
+        """``start`` a second query on the stream of rows that ``writer`` commits to ``table``.
+
+        This lets streaming state build on the results of batch code. With an ``interval`` the two
+        queries run side by side. Without one, the second starts when ``writer`` has taken all there is.
+        """
+        if not self.interval:
+            writer.awaitTermination()
+        try:
+            return Chain((writer, start(table.read_stream(self.bytes_per_batch))))
+        except Exception:
+            writer.stop()
+            raise

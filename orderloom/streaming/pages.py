@@ -5,53 +5,77 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.pages import html_table_rows, oversized_tables
-from orderloom.operators.skew import attach
+from orderloom.operators.skew import attach, restrict_to
+from orderloom.sinks.batches import BatchedTable
 from orderloom.sinks.outputs import Outputs
-from orderloom.streaming.landing import Landing, first_deliveries
+from orderloom.streaming.landing import Chain, Landing, first_deliveries
 from orderloom.workspace import side_by_side
 
 _PAGE = ["doc_id", "page_no"]
 
 
-def page_status(pages: DataFrame) -> DataFrame:
-    """Per document, whether all pages up to its largest ``page_count`` are there, and then its ``row_count``."""
-    expected = pages.groupBy("doc_id").agg(F.max("page_count").alias("pages_expected"))
-    return (
-        attach(pages, expected, ["doc_id"])
-        .groupBy("doc_id", "pages_expected")
-        .agg(
-            F.expr("int(count(*)) AS pages_seen"),
-            F.expr("count_if(page_no BETWEEN 1 AND pages_expected) AS due_pages"),
-            F.expr("sum(row_count) AS row_count"),
-        )
-        .withColumn("complete", F.expr("due_pages > 0 AND due_pages = pages_expected"))
-        .selectExpr("doc_id", "pages_seen", "pages_expected", "complete", "if(complete, row_count, NULL) AS row_count")
+def page_tallies(pages: DataFrame) -> DataFrame:
+    """Five numbers per document that sum up its distinct pages, however many there are."""
+    return pages.groupBy("doc_id").agg(
+        F.expr("int(count(*)) AS pages_seen"),
+        F.expr("max(page_count) AS pages_expected"),
+        F.expr("count_if(page_no > 0) AS numbered_pages"),
+        F.expr("max(page_no) AS last_page"),
+        F.expr("sum(row_count) AS row_count"),
     )
 
 
-def stream_page_assembly(landing: Landing, outputs: Outputs) -> StreamingQuery:
+def page_status(tallies: DataFrame, pages: BatchedTable) -> DataFrame:
+    """Per document, whether all pages up to its largest ``page_count`` are there, and then its ``row_count``.
+
+    The tallies settle that, unless a document has more pages than its count, since a surplus page may
+    hide a missing one. Only for such documents are the saved ``pages`` consulted.
+    """
+    doubtful = tallies.where("pages_expected BETWEEN 1 AND numbered_pages - 1").select("doc_id", "pages_expected")
+    if doubtful.isEmpty():
+        counted = tallies.withColumn("due_pages", F.lit(None))
+    else:
+        own = attach(restrict_to(doubtful, "doc_id")(pages.read()), doubtful, ["doc_id"], "inner")
+        due = own.groupBy("doc_id").agg(F.expr("count_if(page_no BETWEEN 1 AND pages_expected) AS due_pages"))
+        counted = tallies.join(due, "doc_id", "left")
+    due_pages = "coalesce(due_pages, if(last_page = pages_expected, numbered_pages, 0))"
+    status = counted.withColumn("complete", F.expr(f"{due_pages} > 0 AND {due_pages} = pages_expected"))
+    return status.selectExpr(
+        "doc_id", "pages_seen", "pages_expected", "complete", "if(complete, row_count, NULL) AS row_count"
+    )
+
+
+def stream_page_assembly(landing: Landing, outputs: Outputs) -> Chain:
     """Release a document's rows to ``extract/raw_rows`` once all its pages are in.
 
-    Pages and rows wait in tables rather than in per-document state, so a document of any size is spread
-    over tasks and can wait for any time. ``extract/page_status`` shows where each one stands. If a
-    later page shows that a document is longer after all, its rows are taken back. A batch copies only
-    the buckets of the documents that it brings pages for, and handling it twice does no harm.
+    One query parses each page once, leaves its rows waiting in ``extract/seen_rows`` and commits it to
+    ``parsed/pages``. A second keeps the ``page_tallies`` in streaming state and releases the rows, so a
+    document of any size is spread over tasks and can wait for any time. ``extract/page_status`` shows where
+    each one stands. If a later page shows that a document is longer after all, its rows are taken back.
+    A batch copies only the buckets of the documents that it brings pages for.
     """
-    seen_pages, seen_rows = outputs["extract/seen_pages"], outputs["extract/seen_rows"]
+    batches, parsed, seen_rows = outputs.batches("parsed"), outputs["parsed/pages"], outputs["extract/seen_rows"]
 
-    def assemble(pages: DataFrame, batch_id: int) -> None:
-        documents = pages.select("doc_id").distinct()
+    def parse(pages: DataFrame, batch_id: int) -> None:
+        if batch_id in batches:
+            return
         new_rows = seen_rows.upsert(html_table_rows(pages, strict=False))
-        counts = new_rows.groupBy(*_PAGE).agg(F.expr("int(count(*)) AS row_count"))
-        side_by_side(
-            outputs.spark,
-            lambda: seen_pages.upsert(pages.join(counts, _PAGE, "left").fillna(0, ["row_count"])),
-            lambda: outputs["rejects/tables"].upsert(oversized_tables(new_rows)),
-        )
-        known = attach(seen_pages.read(near=pages), documents, ["doc_id"], "left_semi")
-        complete = outputs["extract/page_status"].upsert(page_status(known)).where("complete").select("doc_id")
-        rows = attach(seen_rows.read(near=pages).where("cells IS NOT NULL"), complete, ["doc_id"], "left_semi")
-        outputs["extract/raw_rows"].upsert(rows, replacing=documents)
+        counts = new_rows.groupBy(*_PAGE).agg(F.count("*").alias("row_count"))
+        with batches.adding(batch_id) as batch:
+            side_by_side(
+                outputs.spark,
+                lambda: parsed.write(pages.join(counts, _PAGE, "left").fillna(0, ["row_count"]), batch),
+                lambda: outputs["rejects/tables"].upsert(oversized_tables(new_rows)),
+            )
+
+    def release(tallies: DataFrame, batch_id: int) -> None:
+        status = outputs["extract/page_status"].upsert(page_status(tallies, parsed))
+        complete = status.where("complete").select("doc_id")
+        rows = attach(seen_rows.read(near=complete).where("cells IS NOT NULL"), complete, ["doc_id"], "left_semi")
+        outputs["extract/raw_rows"].upsert(rows, replacing=tallies.select("doc_id"))
+
+    def keep_tallies(pages: DataFrame) -> StreamingQuery:
+        return landing.start("page_tallies", page_tallies(pages), release, outputs)
 
     pages = first_deliveries(landing.deliveries("ocr_pages").drop("texts"), _PAGE)
-    return landing.start("page_assembly", pages, assemble, outputs)
+    return landing.follow(landing.start("page_rows", pages, parse, outputs), parsed, keep_tallies)

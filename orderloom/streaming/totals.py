@@ -1,36 +1,37 @@
 """A stream of order lines: keeping each order's total and review counts current."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.numbers import steady_sum
 from orderloom.operators.lines import type_cells
 from orderloom.operators.matching import DEFAULT_THRESHOLDS, Thresholds, match_lines, route_items
 from orderloom.operators.orders import order_totals
 from orderloom.schemas import LINE_KEY
 from orderloom.sinks.outputs import Outputs
 from orderloom.sources.inputs import Inputs
-from orderloom.streaming.landing import Landing, first_deliveries
-
-
-def _added_up(totals: DataFrame) -> DataFrame:
-    counts = [F.sum(column).alias(column) for column in totals.columns if column.endswith("_count")]
-    return totals.groupBy("doc_id").agg(F.expr(steady_sum("prices")).alias("prices"), *counts)
+from orderloom.streaming.landing import Chain, Landing, first_deliveries
 
 
 def stream_order_totals(
     landing: Landing, inputs: Inputs, outputs: Outputs, thresholds: Thresholds = DEFAULT_THRESHOLDS
-) -> StreamingQuery:
+) -> Chain:
     """Match new lines against the catalogs in ``inputs`` and add them to their orders in ``orders/totals``.
 
-    The stream's state lets each line through once. The sums are formed while the touched buckets are
-    copied, and a batch that a restart repeats is not added again.
+    One query lets each line through once, matches it and commits it to ``matched/lines``. A second sums
+    those lines in streaming state, one small row per order, and upserts the orders that have changed.
+    The sums never pass through the table, so they are the same however the lines fall into batches.
     """
+    batches, matched, totals = outputs.batches("matched"), outputs["matched/lines"], outputs["orders/totals"]
+
+    def match(lines: DataFrame, batch_id: int) -> None:
+        if batch_id not in batches:
+            items = route_items(match_lines(lines, inputs.read("catalog_rows"), thresholds), thresholds)
+            with batches.adding(batch_id) as batch:
+                matched.write(items, batch)
 
-    def add_lines(lines: DataFrame, batch_id: int) -> None:
-        added = order_totals(route_items(match_lines(lines, inputs.read("catalog_rows"), thresholds), thresholds))
-        outputs["orders/totals"].rewrite(lines, lambda stored: _added_up(stored.unionByName(added)), batch_id)
+    def add_up(items: DataFrame) -> StreamingQuery:
+        return landing.start("order_sums", order_totals(items), lambda changed, _: totals.upsert(changed), outputs)
 
     lines = type_cells(landing.deliveries("raw_lines")).select(*LINE_KEY, "catalog_id", "name", "price")
-    return landing.start("order_totals", first_deliveries(lines, LINE_KEY), add_lines, outputs)
+    matching = landing.start("line_matches", first_deliveries(lines, LINE_KEY), match, outputs)
+    return landing.follow(matching, matched, add_up)

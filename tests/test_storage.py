@@ -2,6 +2,7 @@
 
 import random
 import re
+from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -97,10 +98,14 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, frame):
     assert content(table) == [(1, "c")]
 
 
-def test_a_repeated_batch_is_applied_once(table, frame):
+def test_a_repeated_batch_is_applied_once(spark, table, frame, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("batches")
+    batches, log = Batches(spark, f"{folder}/group"), BatchedTable(spark, f"{folder}/group/log", table.schema)
     for batch_id in (0, 1, 1, 2, 2):
-        added = frame((1, str(batch_id)))
-        table.rewrite(added, added.union, batch_id)
+        with pytest.raises(OSError) if batch_id in batches else nullcontext(), batches.adding(batch_id) as batch:
+            log.write(frame((1, str(batch_id))), batch)
+        stream = log.read_stream(2**20).writeStream.foreachBatch(lambda added, _: table.rewrite(added, added.union))
+        stream.trigger(availableNow=True).start(checkpointLocation=f"{folder}/progress").awaitTermination()
     assert content(table) == [(1, "0"), (1, "1"), (1, "2")] and len(table.folders()) == 1
 
 
