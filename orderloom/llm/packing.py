@@ -21,6 +21,9 @@ from orderloom.llm.tokenizing import Encoder
 from orderloom.operators.skew import task_count
 from orderloom.workspace import materialize
 
+# A task of the second search takes at most this many pools, however few shuffle partitions are set.
+POOLS_PER_TASK = 8
+
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACED = f"{_PIECES}, sequence_id bigint, offset bigint, sequence_length bigint"
 
@@ -41,6 +44,14 @@ def _deal(texts: DataFrame) -> DataFrame:
     return drawn.sortWithinPartitions("draw").drop("draw")
 
 
+def _pool_again(underfull: DataFrame, pool_pieces: int) -> DataFrame:
+    """Deal whole sequences to pools, and the pools to tasks in turn, where hashing would let them pile up."""
+    pools = max(1, math.ceil(underfull.count() / pool_pieces))
+    tasks = max(min(pools, task_count(underfull.sparkSession)), math.ceil(pools / POOLS_PER_TASK))
+    pooled = underfull.withColumn("pool", F.pmod(F.xxhash64("sequence_id"), F.lit(pools)).cast("int"))
+    return pooled.repartitionById(tasks, "pool")
+
+
 def _pools(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """The rows of the batches, ``size`` at a time."""
     held = []
@@ -112,9 +123,7 @@ def pack_documents(
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().alias("text"))
     placed = materialize((texts if already_mixed else _deal(texts)).mapInArrow(pack_in_place, _PLACED))
-    underfull = placed.where(F.col("sequence_length") < capacity)
-    pools = max(1, math.ceil(underfull.count() / pool_pieces))
-    pooled = underfull.withColumn("pool", F.pmod(F.xxhash64("sequence_id"), F.lit(pools)))
+    pooled = _pool_again(placed.where(F.col("sequence_length") < capacity), pool_pieces)
     repacked = pooled.groupBy("pool").applyInArrow(pack_again, _PLACED)
     return placed.where(F.col("sequence_length") == capacity).unionByName(repacked)
 

@@ -11,10 +11,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from orderloom.llm import jobs
+from orderloom.llm import jobs, packing
 from orderloom.llm.bin_search import best_fit_decreasing, improve
 from orderloom.llm.packing import join_sequences, pack_documents
-from tests.llm.corpora import DOCUMENTS, ODD_ROWS, bag, plain_ids
+from tests.llm.corpora import DOCUMENTS, ODD_ROWS, bag, plain_ids, plan_of
 
 
 def plain_pieces(docs, capacity):
@@ -75,6 +75,13 @@ def test_a_table_sorted_by_length_packs_close_to_the_lower_bound(spark, numbered
     assert sequences <= 1.03 * sum(lengths) / 64
 
 
+def test_the_second_search_gets_more_tasks_rather_than_larger_ones(spark, capsys):
+    pooled = packing._pool_again(spark.range(8000).selectExpr("id DIV 2 AS sequence_id"), pool_pieces=100)
+    pools_of_tasks = pooled.selectExpr("spark_partition_id() AS task", "pool").distinct().groupBy("task").count()
+    assert [row["count"] for row in pools_of_tasks.collect()] == [packing.POOLS_PER_TASK] * 10
+    assert plan_of(pooled.groupBy("pool").applyInArrow(lambda pool: pool, pooled.schema), capsys).count("Exchange") == 1
+
+
 def test_odd_rows_are_packed_whole_in_small_pools(odd_docs):
     pieces = pack_documents(odd_docs, capacity=512, pool_pieces=5)
     rows = pieces.collect()
