@@ -11,7 +11,6 @@ some further projections (Andoni et al., 2015), and it gets one in each of sever
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -108,36 +107,38 @@ class CollisionCounting:
             cells[:, table] = cells[:, table] * 2 * grid.lines + extremes
         return cells
 
-    def crowd_centres(self, sample: pa.Array, least: int) -> list[np.ndarray]:
-        """The mean directions of the sample's groups of ``least`` or more vectors that are linked to one of them."""
+    def crowd_centres(self, sample: pa.Array, least: int) -> list[tuple[int, np.ndarray]]:
+        """The size and mean direction of each group of ``least`` or more vectors that are linked to one of them."""
         centres = []
         for _, units in directions(sample):
             near = units @ units.T >= self.threshold
             while (group := near[near.sum(axis=1).argmax()].copy()).sum() >= least:
                 total = units[group].sum(axis=0)
-                centres.append(total / np.linalg.norm(total))
+                centres.append((int(group.sum()), total / np.linalg.norm(total)))
                 near[group] = near[:, group] = False
         return centres
 
-    def sketch(self, vectors: pa.Array, grid: Grid, centres: Sequence[np.ndarray] = ()) -> tuple[pa.Array, ...]:
-        """Each vector's projections, its cells and its crowd. A vector without a direction has no cell.
+    def in_crowd(self, vectors: pa.Array, centres: pa.Array) -> np.ndarray:
+        """Whether each vector lies within half the threshold's angle of its centre, so that any two such are linked.
 
-        A vector's crowd is the first centre within half the threshold's angle, so that every two vectors of
-        a crowd are linked.
+        A vector and its centre must have directions, and the same length.
         """
+        cosines = np.zeros(len(vectors))
+        for (places, units), (_, towards) in zip(directions(vectors), directions(centres), strict=True):
+            cosines[places] = np.einsum("ij,ij->i", units, towards)
+        return cosines >= math.sqrt((1 + self.threshold) / 2) + 1e-9
+
+    def sketch(self, vectors: pa.Array, grid: Grid) -> tuple[pa.Array, pa.Array]:
+        """Each vector's projections and its cells. A vector without a direction has no cell."""
         sketches = np.zeros((len(vectors), self.projections), np.int8)
-        cells, crowds = np.zeros((len(vectors), grid.tables), np.int64), np.full(len(vectors), NO_CROWD)
-        half_angle = math.sqrt((1 + self.threshold) / 2) + 1e-9
+        cells = np.zeros((len(vectors), grid.tables), np.int64)
         for all_places, all_units in directions(vectors):
             for start in range(0, len(all_places), _ROWS_AT_ONCE):
                 places, units = all_places[start : start + _ROWS_AT_ONCE], all_units[start : start + _ROWS_AT_ONCE]
                 sketches[places] = np.floor(_STEPS * self._project(units, self.projections)).clip(-128, 127)
                 cells[places] = self._cells(units, grid)
-            for crowd, centre in reversed(list(enumerate(centres))):
-                if len(centre) == all_units.shape[1]:
-                    crowds[all_places[all_units @ centre >= half_angle]] = crowd
         bounds = self.projections * np.arange(len(vectors) + 1)
-        return cut(sketches.reshape(-1), bounds), lists(cells[cells != 0], cells.nonzero()[0], len(vectors)), crowds
+        return cut(sketches.reshape(-1), bounds), lists(cells[cells != 0], cells.nonzero()[0], len(vectors))
 
     def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
         """For each sketch of ``queries`` and each of ``others``, on how many lines the query's window holds it."""

@@ -6,20 +6,21 @@
 4. Only the nodes with a passing partner fetch their vectors, and their pairs are verified exactly.
 
 Pairs never leave a task: a tile returns each node's number of links and one link that keeps it connected.
-A huge group of near copies would still take time that grows with its square. Such crowds are spotted in
-a sample, and the vectors that lie close enough to a crowd's centre are known to be linked to each other.
-They are compared only with the vectors outside it.
+A huge group of near copies would still take time that grows with its square. Its members are known to be
+linked without that, and are compared only with the vectors outside it; see ``crowds``.
 """
 
-import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import arrow_schema, per_worker, record_batch, with_fields
-from orderloom.llm.projections import NO_CROWD, CollisionCounting
+from orderloom.llm.crowds import with_crowds
+from orderloom.llm.frames import arrow_schema, record_batch, with_fields
+from orderloom.llm.projections import NO_CROWD, CollisionCounting, Grid
 from orderloom.operators.components import reduce_to_stars
 from orderloom.operators.skew import attach, drop_repeats, task_count
 from orderloom.workspace import materialize
@@ -27,34 +28,27 @@ from orderloom.workspace import materialize
 DEFAULT_METHOD = CollisionCounting()
 # A block has about this many nodes, and a group of near copies that would fill this many blocks is a crowd.
 BLOCK_ROWS, CROWD_BLOCKS = 1024, 4
-# Crowds are looked for in a sample of about this many rows, and at most twice as many.
-SAMPLE_ROWS = 1024
 _SKETCHES_PER_TASK = 500_000
 
 _TILE = ("cell", "low_block", "high_block")
-_SKETCHED = "sketch binary, cells array<bigint>, crowd int"
+_SKETCHED = "sketch binary, cells array<bigint>"
 _LINKS = "node bigint, other bigint, n_links bigint"
 
 
-def _crowd_centres(vectors: DataFrame, rows: int, method: CollisionCounting, crowd_rows: int) -> list[np.ndarray]:
-    if rows < crowd_rows:
-        return []
-    stride, draw = math.ceil(rows / SAMPLE_ROWS), F.xxhash64("vec_id", "vector")
-    sample = vectors.where(draw % stride == 0).orderBy(draw).limit(2 * SAMPLE_ROWS).select("vector").toArrow()
-    return method.crowd_centres(sample["vector"].combine_chunks(), max(3, crowd_rows // stride))
+def _digest(vector: Column) -> Column:
+    """A 128-bit hash by which equal vectors are recognised."""
+    return F.struct(*(F.xxhash64(F.lit(half), F.size(vector), vector).alias(half) for half in ("high", "low")))
 
 
-def _sketched(vectors: DataFrame, method: CollisionCounting, crowd_rows: int) -> tuple[DataFrame, int]:
-    """The rows with ``_SKETCHED`` in place of their vectors, and how many sketches their cells will hold."""
-    rows = vectors.count()
-    grid, schema = method.grid(rows), arrow_schema(_SKETCHED)
-    centres = per_worker(vectors.sparkSession, _crowd_centres(vectors, rows, method, crowd_rows))
+def _sketched(vectors: DataFrame, method: CollisionCounting, grid: Grid) -> DataFrame:
+    """The rows with ``_SKETCHED`` in place of their vectors."""
+    schema = arrow_schema(_SKETCHED)
 
     @F.arrow_udf(_SKETCHED)
     def sketch(batch: pa.Array) -> pa.Array:
-        return record_batch(schema, *method.sketch(batch, grid, centres())).to_struct_array()
+        return record_batch(schema, *method.sketch(batch, grid)).to_struct_array()
 
-    return materialize(with_fields(vectors, sketch("vector")).drop("vector")), rows * grid.tables
+    return materialize(with_fields(vectors, sketch("vector")).drop("vector"))
 
 
 def _nodes(sketched: DataFrame) -> DataFrame:
@@ -68,6 +62,13 @@ def _nodes(sketched: DataFrame) -> DataFrame:
     return materialize(merged.withColumn("node", F.monotonically_increasing_id()))
 
 
+def _with_vectors(rows: DataFrame, nodes: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add to each row the ``vector`` of its ``node``."""
+    wanted = nodes.select("node", "digest").join(rows, "node", "left_semi")
+    fetched = attach(vectors.select("digest", "vector"), wanted, ["digest"], "inner").drop("digest")
+    return rows.join(drop_repeats(fetched, ["node"]), "node")
+
+
 def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
     """Deal each cell's nodes to tiles, so that every two meet once unless both are of the cell's largest crowd."""
     members = nodes.selectExpr("node", "copies", "crowd", "sketch", "cells", "posexplode(cells) AS (table_no, cell)")
@@ -97,7 +98,7 @@ def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _find_links(
-    tiles: DataFrame, nodes: DataFrame, vectors: DataFrame, method: CollisionCounting, tasks: int
+    tiles: DataFrame, with_vectors: Callable[[DataFrame], DataFrame], method: CollisionCounting, tasks: int
 ) -> DataFrame:
     """Count collisions in each tile, then fetch the vectors of the nodes left with a partner and verify."""
     schema = arrow_schema(_LINKS)
@@ -109,18 +110,14 @@ def _find_links(
         return pa.table(record_batch(schema, *method.links(tile)))
 
     counted = tiles.repartition(tasks, *_TILE).groupBy(*_TILE).applyInArrow(keep_candidates, tiles.schema)
-    candidates = materialize(counted)
-    wanted = nodes.select("node", "digest").join(candidates, "node", "left_semi")
-    fetched = attach(vectors.select("digest", "vector"), wanted, ["digest"], "inner").drop("digest")
-    whole = candidates.join(drop_repeats(fetched, ["node"]), "node")
+    whole = with_vectors(materialize(counted))
     return materialize(whole.repartition(tasks, *_TILE).groupBy(*_TILE).applyInArrow(verify, _LINKS))
 
 
 def _links_within_crowds(nodes: DataFrame) -> DataFrame:
     members = nodes.where(F.col("crowd") != NO_CROWD)
-    # There are fewer crowds than rows in the sample.
-    crowds = F.broadcast(members.groupBy("crowd").agg(F.min("node").alias("other"), F.sum("copies").alias("size")))
-    return members.join(crowds, "crowd").selectExpr("node", "other", "size - copies AS n_links")
+    crowds = members.groupBy("crowd").agg(F.min("node").alias("other"), F.sum("copies").alias("size"))
+    return attach(members, crowds, ["crowd"], "inner").selectExpr("node", "other", "size - copies AS n_links")
 
 
 def find_duplicate_vectors(
@@ -138,11 +135,14 @@ def find_duplicate_vectors(
     are ignored. An empty table gives an empty result. A task holds the vectors of two blocks.
     """
     vector = rows[f"`{column}`"]
-    digest = F.struct(*(F.xxhash64(F.lit(half), F.size(vector), vector).alias(half) for half in ("high", "low")))
-    vectors = rows.select("vec_id", vector.alias("vector"), digest.alias("digest"))
-    sketched, sketches = _sketched(vectors, method, CROWD_BLOCKS * block_rows)
+    vectors = rows.select("vec_id", vector.alias("vector"), _digest(vector).alias("digest"))
+    count = vectors.count()
+    grid = method.grid(count)
+    sketched, sketches = _sketched(vectors, method, grid), count * grid.tables
     nodes, tasks = _nodes(sketched), max(task_count(rows.sparkSession), sketches // _SKETCHES_PER_TASK)
-    links = _find_links(_tiles(nodes, block_rows), nodes, vectors, method, tasks).union(_links_within_crowds(nodes))
+    with_vectors = partial(_with_vectors, nodes=nodes, vectors=vectors)
+    nodes = with_crowds(nodes, with_vectors, method, grid, CROWD_BLOCKS * block_rows)
+    links = _find_links(_tiles(nodes, block_rows), with_vectors, method, tasks).union(_links_within_crowds(nodes))
 
     stars = reduce_to_stars(links.where("node != other").select("node", "other"))
     labelled = nodes.join(stars, "node", "left").withColumn("label", F.coalesce("parent", "node"))
@@ -156,3 +156,21 @@ def find_duplicate_vectors(
         .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(head_id, vec_id) AS component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
+
+
+def drop_duplicate_vectors(
+    rows: DataFrame, method: CollisionCounting = DEFAULT_METHOD, column: str = "embedding"
+) -> DataFrame:
+    """One row of each group that ``find_duplicate_vectors`` links, with all its columns: that of the least ``vec_id``.
+
+    Rows with the same ``vec_id`` and vector count as one. Otherwise a row whose vector links with nothing
+    stays, also if its id is null or repeats. Other columns pass through whatever their names. An empty
+    table gives an empty result.
+    """
+    vector = rows[f"`{column}`"]
+    # A hash passes over null entries, so their places are hashed apart.
+    content = F.struct(_digest(vector).alias("entries"), F.xxhash64(F.transform(vector, F.isnull)).alias("gaps"))
+    key = F.struct(F.isnull("vec_id").alias("is_last"), "vec_id", content.alias("content"))
+    keyed = rows.select(F.struct("*").alias("row"), key.alias("vec_id"), vector.alias("embedding"))
+    kept = find_duplicate_vectors(keyed, method).where("kept").select("vec_id").distinct()
+    return drop_repeats(keyed, ["vec_id"]).join(kept, "vec_id", "left_semi").select("row.*")

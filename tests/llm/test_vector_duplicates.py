@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderloom.llm import jobs, statements, vector_duplicates
+from orderloom.llm import crowds, jobs, statements, vector_duplicates
 from orderloom.llm.arrays import least_connected
-from orderloom.llm.projections import ONE_CELL, CollisionCounting
-from orderloom.llm.vector_duplicates import find_duplicate_vectors
+from orderloom.llm.projections import NO_CROWD, ONE_CELL, CollisionCounting
+from orderloom.llm.vector_duplicates import drop_duplicate_vectors, find_duplicate_vectors
 from tests.llm.corpora import EMBEDDINGS, bag, with_clashing_columns
 
 THOROUGH = CollisionCounting(recall=1 - 1e-7, cell_rows=8)
@@ -87,7 +87,7 @@ def test_the_calibration_holds_for_large_tables(threshold, rows):
     method, draw = CollisionCounting(threshold), np.random.default_rng(4)
     originals = unit(draw.standard_normal((1500, 48)))
     sides = originals, at_cosine(draw, originals, threshold)
-    sketches, cells, _ = zip(*(method.sketch(pa.array(list(side)), method.grid(rows)) for side in sides))
+    sketches, cells = zip(*(method.sketch(pa.array(list(side)), method.grid(rows)) for side in sides))
     sketches = [np.frombuffer(b"".join(side.to_pylist()), np.int8).reshape(1500, -1) for side in sketches]
     passing = method.collisions(*sketches) >= method.least_collisions
     meeting = np.equal(*(side.to_pylist() for side in cells)).any(axis=1)
@@ -119,6 +119,37 @@ def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
     assert max(sizes) < 150 and sum(sizes) < 2 * len(matrix) * THOROUGH.grid(len(matrix)).tables
 
 
+def test_crowds_are_found_however_small_a_share_of_the_table_each_is(spark, monkeypatch):
+    draw, seen, deal = np.random.default_rng(7), [], vector_duplicates._tiles
+    matrix = np.vstack([*(around(draw, 120, (0.99, 1)) for _ in range(25)), draw.standard_normal((600, 32))])
+    # One sample of this size from the whole table would hold less than one vector of each crowd.
+    monkeypatch.setattr(crowds, "SAMPLE_ROWS", 24)
+    monkeypatch.setattr(vector_duplicates, "_tiles", lambda nodes, rows: seen.append(nodes) or deal(nodes, rows))
+    found = find_duplicate_vectors(frame(spark, matrix), CollisionCounting(cell_rows=8), block_rows=12)
+    assert bag(found.collect()) == bag(all_pairs(matrix))
+    members = seen[0].where(f"crowd != {NO_CROWD}").selectExpr("first_id DIV 120", "crowd").collect()
+    assert sum(size for _, size in bag(members).most_common(25)) >= 0.99 * 25 * 120
+
+
+def test_vectors_on_opposite_edges_of_a_crowd_are_still_linked():
+    angles = math.acos(0.9) / 2 * np.array([-1.0001, -0.9999, 0, 0.9999, 1.0001])
+    vectors = [[math.cos(angle), math.sin(angle), *[0.0] * (at % 2)] for at, angle in enumerate(angles)]
+    centres = [[2.0] + [0.0] * (len(vector) - 1) for vector in vectors]
+    inside = CollisionCounting().in_crowd(pa.array(vectors), pa.array(centres))
+    assert inside.tolist() == [False, True, True, True, False] and np.dot(vectors[1], vectors[3]) >= 0.9
+
+
+def test_dropping_leaves_one_whole_row_of_each_group(spark):
+    staying = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (None, [-1.0, 0.0]), (2, [0.0, -1.0]), (3, None), (4, None)]
+    staying += [(5, [None, 1.0]), (5, [1.0, None]), (None, [])]
+    going = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (None, [0.1, 1.0]), (3, None)]
+    rows = with_clashing_columns(spark.createDataFrame(going + staying, EMBEDDINGS))
+    kept = drop_duplicate_vectors(rows)
+    assert kept.dtypes == rows.dtypes
+    assert sorted(repr(row[:2]) for row in kept.collect()) == sorted(map(repr, staying))
+    assert drop_duplicate_vectors(rows.limit(0)).collect() == []
+
+
 def test_odd_rows(spark):
     rows = [
         ((1, None), (0, 1)),
