@@ -4,11 +4,14 @@ Spark's own file source passes over files of zero bytes, and over names that sta
 underscore, as those of many cameras do. Every upload must be reported, so tasks list and read the files.
 """
 
+import errno
 import os
 import re
-from collections.abc import Iterator
+import stat
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import batched
+from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,7 +24,10 @@ from orderloom.sinks.files import qualified
 from orderloom.workspace import materialize
 
 NAMES_PER_BATCH = 10_000
-FILES_PER_BATCH = 8
+BYTES_PER_BATCH = 16 * 2**20
+
+_NAMES = "name string, name_bytes binary"
+_NO_SUCH_FILE = (errno.ENOENT, errno.ENOTDIR, errno.ELOOP)
 
 
 def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
@@ -29,14 +35,29 @@ def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path.removeprefix("file:")))
 
 
+def _name_columns(names: Iterable[str]) -> dict[str, list]:
+    """Names as they are shown, with escapes for bytes that are not UTF-8, and as they are stored."""
+    stored = list(map(os.fsencode, names))
+    return {"name": [name.decode(errors="backslashreplace") for name in stored], "name_bytes": stored}
+
+
 def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
-    return (name for batch in batches for name in batch["name"].to_pylist())
+    return (os.fsdecode(name) for batch in batches for name in batch["name_bytes"].to_pylist())
+
+
+def _leads_back(link: str) -> bool:
+    """Whether a link names a folder on the way to it, so that following it would never end."""
+    return any(folder.samefile(link) for folder in Path(link).parents)
 
 
 def _entries(storage: fs.FileSystem, folder: str) -> Iterator[str]:
     if isinstance(storage, fs.LocalFileSystem):
         with os.scandir(folder) as entries:
-            yield from (entry.name + "/" * entry.is_dir() for entry in entries)
+            for entry in entries:
+                if not (entry.is_symlink() and os.path.isdir(entry)):
+                    yield entry.name + "/" * entry.is_dir(follow_symlinks=False)
+                elif not _leads_back(entry.path):
+                    yield f"{entry.name}/"
     else:
         listed = storage.get_file_info(fs.FileSelector(folder))
         yield from (entry.base_name + "/" * (entry.type == fs.FileType.Directory) for entry in listed)
@@ -50,11 +71,13 @@ def name_batches(root: str, prefix: str = "", size: int = NAMES_PER_BATCH) -> It
     """
     storage, path = arrow_location(root)
     for names in batched(_entries(storage, f"{path}/{prefix}"), size):
-        yield pa.record_batch({"name": [prefix + name for name in names]})
+        yield pa.record_batch(_name_columns(prefix + name for name in names))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``name``, relative to ``folder``, of every file in it at any depth.
+    """The ``name``, relative to ``folder``, of every file in it at any depth, and its exact ``name_bytes``.
+
+    Bytes that are not UTF-8, as in a Big5 name, are escaped in ``name``. Links are followed, except in a circle.
 
     Subfolders are listed in parallel, each by one task that feeds Spark its ``name_batches``. In an object
     store, keep many millions of files under several prefixes, or give ``read_documents`` the store's inventory.
@@ -66,35 +89,62 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             yield from name_batches(root, prefix)
 
     is_folder = F.col("name").endswith("/")
-    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("name")), []
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit(b"").alias("name_bytes")), []
     while True:
-        levels.append(materialize(folders.mapInArrow(list_folders, "name string")))
+        levels.append(materialize(folders.mapInArrow(list_folders, _NAMES)))
         if levels[-1].where(is_folder).isEmpty():
             return reduce(DataFrame.union, levels).where(~is_folder)
         folders = spread(levels[-1].where(is_folder), "name")
 
 
+def _content(storage: fs.FileSystem, path: str) -> bytes | None:
+    """A file's bytes, or None if the path is no file. Any other error fails the task, which Spark then retries."""
+    try:
+        if isinstance(storage, fs.LocalFileSystem):
+            return Path(path).read_bytes() if stat.S_ISREG(os.stat(path).st_mode) else None
+        with storage.open_input_file(path) as file:
+            return file.read()
+    except OSError as error:
+        if error.errno in _NO_SUCH_FILE:
+            return None
+        raise
+
+
+def content_batches(root: str, names: Iterable[str], size_bytes: int = BYTES_PER_BATCH) -> Iterator[pa.RecordBatch]:
+    """The files ``names`` of ``root`` with their ``content``. A batch ends with the file that fills ``size_bytes``."""
+    storage, path = arrow_location(root)
+    for some in batched(names, NAMES_PER_BATCH):
+        contents, size = [], 0
+        for end, name in enumerate(some, 1):
+            contents.append(_content(storage, f"{path}/{name}"))
+            size += len(contents[-1] or b"")
+            if size >= size_bytes or end == len(some):
+                columns = _name_columns(some[end - len(contents) : end])
+                yield pa.record_batch(columns | {"content": pa.array(contents, pa.binary())})
+                contents, size = [], 0
+
+
 def read_documents(manifest: DataFrame, folder: str) -> DataFrame:
     """For each ``name`` under ``folder``: ``doc_id, path, extension, size_bytes, checksum, content``.
 
-    A file named by a number has that ``doc_id``; any other gets a hash of its name.
+    A file named by a number has that ``doc_id``; any other gets a hash of its name. If the manifest has
+    ``name_bytes``, as that of ``list_files`` does, files are opened by those. A null name gives no row.
+
+    A file that has gone since it was listed, a broken link and a pipe have a row with null size, checksum
+    and content, so that intake refuses them by name and the other files are still taken in.
     """
     root = qualified(manifest.sparkSession, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, path = arrow_location(root)
-
-        def content_of(name: str) -> bytes:
-            with storage.open_input_file(f"{path}/{name}") as file:
-                return file.read()
-
-        for names in batched(_names(batches), FILES_PER_BATCH):
-            yield pa.record_batch({"name": names, "content": [content_of(name) for name in names]})
+        return content_batches(root, _names(batches))
 
-    files = spread(manifest.select("name"), "name").mapInArrow(read_files, "name string, content binary")
+    stored = F.col("name_bytes" if "name_bytes" in manifest.columns else "name").cast("binary")
+    names = manifest.select("name", stored.alias("name_bytes")).dropna()
+    files = spread(names, "name").mapInArrow(read_files, f"{_NAMES}, content binary")
     stem = file_stem("name")
+    number = F.when(stem.rlike(r"\A-?\d+\z"), stem.try_cast("bigint"))
     return files.select(
-        F.coalesce(F.when(stem.rlike(r"\A-?\d+\z"), stem.try_cast("bigint")), F.xxhash64("name")).alias("doc_id"),
+        F.coalesce(number, F.xxhash64("name_bytes")).alias("doc_id"),
         F.concat(F.lit(f"{root}/"), "name").alias("path"),
         file_extension("name").alias("extension"),
         F.length("content").cast("bigint").alias("size_bytes"),
