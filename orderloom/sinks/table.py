@@ -53,11 +53,11 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content and return it as stored."""
-        return self._write(rows, kept={})
+        return self._write(rows, self._listing() | {"folders": {}})
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored."""
-        return self._write(rows, kept=self._listing()["folders"])
+        return self._write(rows, self._listing())
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not there yet, and return the whole content."""
@@ -74,8 +74,8 @@ class Table:
         ``replacing`` names the outgoing rows instead, by leading columns of the key. With just a
         ``doc_id``, all of a document's rows go, whether or not ``rows`` has any for it.
         """
-        if not self.folders():
-            return self._write(rows, kept={}, in_buckets=True)
+        if not (listing := self._listing())["folders"]:
+            return self._write(rows, listing, in_buckets=True)
         rows = materialize(rows.select(*self.columns))
         old = rows.select(*self.key).distinct() if replacing is None else replacing
         keys = rows if replacing is None else rows.select(self.key[0]).union(old.select(self.key[0]))
@@ -129,16 +129,18 @@ class Table:
 
     def _rewrite(self, buckets: list[int], change: Callable[[DataFrame], DataFrame]) -> None:
         if buckets:
-            folders, is_touched = self._listing()["folders"], self._bucket().isin(buckets)
+            listing = self._listing()
+            folders, is_touched = listing["folders"], self._bucket().isin(buckets)
             kept = {folder: bucket for folder, bucket in folders.items() if bucket not in (None, *buckets)}
             stored = self._scan(folder for folder in folders if folder not in kept)
             rows = change(stored.where(is_touched)).select(*self.columns)
             if None in folders.values():
                 rows = rows.union(stored.where(~is_touched))
-            self._write(rows, kept, in_buckets=True)
+            self._write(rows, listing | {"folders": kept}, in_buckets=True)
 
-    def _write(self, rows: DataFrame, kept: Folders, in_buckets: bool = False) -> DataFrame:
-        number, rows = self._listing()["number"] + 1, rows.select(*self.columns)
+    def _write(self, rows: DataFrame, base: dict, in_buckets: bool = False) -> DataFrame:
+        """Add ``rows`` to the listing ``base`` as its successor. That fails if another writer has made one since."""
+        number, rows = base["number"] + 1, rows.select(*self.columns)
         name = f"{number:08d}-{unique_name()}"
         if in_buckets:
             # Rebalancing gives a small bucket one file, and splits one that a huge document fills.
@@ -149,6 +151,6 @@ class Table:
         else:
             rows.write.parquet(f"{self.path}/{name}")
             written = {name: None}
-        listing = {"number": number, "layout": self._layout(), "folders": kept | written}
+        listing = {"number": number, "layout": self._layout(), "folders": base["folders"] | written}
         write_text(self.spark, f"{self.path}/_folders/{number:08d}.json", json.dumps(listing))
         return self._scan(written)

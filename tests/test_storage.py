@@ -98,6 +98,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, frame):
     assert content(table) == [(1, "c")]
 
 
+def test_a_writer_that_is_overtaken_fails_rather_than_undo_the_other(table, frame):
+    def overtaken(stored):
+        table.upsert(frame((5000, "other writer")))
+        return stored.replace("a", "b")
+
+    table.upsert(frame((1, "a")))
+    with pytest.raises(OSError, match="Could not move"):
+        table.rewrite(frame((1, None)), overtaken)
+    assert content(table) == [(1, "a"), (5000, "other writer")]
+
+
 def test_a_repeated_batch_is_applied_once(spark, table, frame, tmp_path_factory):
     folder = tmp_path_factory.mktemp("batches")
     batches, log = Batches(spark, f"{folder}/group"), BatchedTable(spark, f"{folder}/group/log", table.schema)
