@@ -9,16 +9,18 @@ before and after those places, so the halves fall apart into many small blocks a
 repeated wherever many words share a stem or an ending, which keeps the work close to linear.
 """
 
+import json
 import string
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import arrow_schema, record_batch, text_of
+from orderloom.llm.frames import arrow_schema, over_texts, record_batch, row_key, text_of
 from orderloom.llm.letter_counts import near_pairs, whole_blocks
 from orderloom.operators.skew import attach, spread
 from orderloom.workspace import materialize
@@ -28,6 +30,8 @@ LATIN_LETTERS = r"A-Za-zÀ-ÿ"
 BLOCK_WORDS = 2048
 
 _NEAR = "word string, near_word string, near_n bigint"
+_TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_TO_UPPER = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
 
 
 def letter_runs(docs: DataFrame, min_length: int = 1, letters: str = LATIN_LETTERS) -> DataFrame:
@@ -134,3 +138,43 @@ def group_spellings(
     )
     rooted = forms.join(_roots(forms), "word", "left")
     return rooted.selectExpr("word", "form", "coalesce(root, word) AS root", "n", "n_near", "form_n")
+
+
+def _respelt(run: str, roots: dict[str, str]) -> str:
+    """The root of a run of letters, in capitals if the run is, or else with a capital first if the run has one."""
+    root = roots.get(run.translate(_TO_LOWER))
+    if root is None:
+        return run
+    if run.translate(_TO_UPPER) == run != run.translate(_TO_LOWER):
+        return root.translate(_TO_UPPER)
+    return root[:1].translate(_TO_UPPER) + root[1:] if run[0] in string.ascii_uppercase else root
+
+
+def respell(docs: DataFrame, groups: DataFrame, letters: str = LATIN_LETTERS) -> DataFrame:
+    """The rows of ``docs``, with each variant in ``text`` replaced by its root and all else left as it is.
+
+    ``groups`` has a distinct ``word`` and its ``root``, as ``group_spellings`` gives them. A rare word may be
+    near a common one without being misspelt, so filter them first, as by ``form_n >= 20 * n``. Each text is
+    joined to just the variants that it holds, so the groups need not fit in a task.
+
+    No row is added or dropped: null and empty texts stay, and rows are respelt alike whether or not their
+    ``doc_id`` is null or repeats. Other columns pass through whatever their names. An empty table gives an
+    empty result, and no groups change nothing. A text and the list of its words must fit in a task.
+    """
+    variants = materialize(groups.where("word != root").select("word", "root"))
+    shortest = variants.select(F.min(F.length("word"))).first()[0] or 1
+    rows = docs.select(F.struct("*").alias("row"), row_key("text").alias("doc_id"))
+    held = attach(letter_runs(rows.select("doc_id", "row.text"), shortest, letters), variants, ["word"], "inner")
+    own_roots = F.to_json(F.map_from_entries(F.collect_set(F.struct("word", "root"))))
+    runs = regex.compile(f"[{letters}]{{{shortest},}}")
+
+    def rewrite(text: str, roots: dict[str, str]) -> str:
+        return runs.sub(lambda run: _respelt(run[0], roots), text)
+
+    def rewrite_all(texts: pa.Array, all_roots: pa.Array) -> list[list[str | None]]:
+        pairs = zip(texts.to_pylist(), all_roots.to_pylist())
+        return [[rewrite(text, json.loads(roots)) if roots else None for text, roots in pairs]]
+
+    joined = attach(rows, held.groupBy("doc_id").agg(own_roots.alias("roots")), ["doc_id"])
+    changed = over_texts(rewrite_all, "text string", F.when(F.isnotnull("roots"), F.col("row.text")), "roots")["text"]
+    return joined.select(F.inline(F.array(F.col("row").withField("text", F.coalesce(changed, "row.text")))))

@@ -11,7 +11,7 @@ import pytest
 
 from orderloom.llm import spelling_variants
 from orderloom.llm.letter_counts import close_in_counts
-from orderloom.llm.spelling_variants import group_spellings, letter_runs, near_words
+from orderloom.llm.spelling_variants import group_spellings, letter_runs, near_words, respell
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, bag, with_clashing_columns
 
 
@@ -100,3 +100,30 @@ def test_odd_rows(spark):
 def test_forms_must_be_commoner_than_their_variants(spark):
     with pytest.raises(ValueError, match="commoner"):
         group_spellings(occurrences(spark, []), dominance=1)
+
+
+def test_respelling_follows_roots_and_keeps_capitals_and_everything_else(spark):
+    changes = {
+        "colour " * 24: "colour " * 24,
+        "color\n" * 7: "colour\n" * 7,
+        "Kolor, KOLOR... 😀kolor7 discolor colors": "Colour, COLOUR... 😀colour7 discolor colors",
+        "größer " * 6 + "Größr größr-größr": "größer " * 6 + "Größer größer-größer",
+    }
+    docs = spark.createDataFrame([(at, text, "web") for at, text in enumerate(changes)], DOCUMENTS)
+    respelt = respell(docs, group_spellings(letter_runs(docs)))
+    assert bag(respelt.collect()) == bag((at, text, "web") for at, text in enumerate(changes.values()))
+
+
+def test_respelling_odd_rows(spark):
+    roots = {word: word[::-1] for _, text, _ in ODD_ROWS for word in plain_runs(text)[:9] if word.isascii()}
+    groups = spark.createDataFrame([*roots.items(), (None, "lost"), ("naïve", None)], "word string, root string")
+    docs = with_clashing_columns(spark.createDataFrame(ODD_ROWS, DOCUMENTS)).withColumnRenamed("slot", "roots")
+    rows, respelt = docs.collect(), respell(docs, groups)
+
+    def plain(text):
+        return text and re.sub("[A-Za-z\xc0-\xff]+", lambda run: roots.get(run[0], run[0]), text)
+
+    assert respelt.dtypes == docs.dtypes
+    assert bag(respelt.collect()) == bag((row[0], plain(row[1]), *row[2:]) for row in rows) != bag(rows)
+    assert bag(respell(docs, groups.limit(0)).collect()) == bag(rows)
+    assert respell(docs.limit(0), groups).collect() == []
