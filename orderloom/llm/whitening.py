@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import bounds_of
@@ -22,6 +22,9 @@ from orderloom.llm.vectors import matrices
 LARGEST_ENTRY = 1e140
 
 _TOTALS = "length int, entry int, total double"
+# A saved row describes the dimension at its place, and holds the variance of the component at that place.
+_SAVED = """place int, sum double, remainder double, loadings array<double>, variance double,
+    count bigint, total_variance double"""
 
 
 def _usable(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -121,6 +124,30 @@ def fit_whitening(rows: DataFrame, components: int | None = None, column: str =
     return Whitening(count, sums, remainder, axes[:, chosen], variances[chosen], float(np.trace(covariance)))
 
 
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Write a fit exactly, as Parquet with one row per dimension, to a ``path`` that is free.
+
+    Two fits may differ in the signs and order of their axes, so vectors that come later, such as
+    queries, can be compared with a whitened corpus only if they are whitened by the same fit.
+    """
+    size = len(model.sums)
+    variances = np.pad(model.variances, (0, size - len(model.variances)))
+    overall = np.full(size, model.count), np.full(size, model.total_variance)
+    columns = np.arange(size), model.sums, model.remainder, list(model.axes), variances, *overall
+    spark.createDataFrame(record_batch(arrow_schema(_SAVED), *columns).to_pylist(), _SAVED).write.parquet(path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The fit that ``save_whitening`` wrote, also one without components or without any vector."""
+    rows = spark.read.schema(_SAVED).parquet(path).toArrow().sort_by("place")
+    if not len(rows):
+        return _NO_FIT
+    sums, remainder, variances = (rows[name].to_numpy() for name in ("sum", "remainder", "variance"))
+    count, total_variance = (rows[name][0].as_py() for name in ("count", "total_variance"))
+    axes = np.stack(rows["loadings"].to_numpy())
+    return Whitening(count, sums, remainder, axes, variances[: axes.shape[1]], total_variance)
+
+
 def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> DataFrame:
     """Add ``whitened``, the array of each vector's components, without a shuffle.
 

@@ -9,7 +9,7 @@ import pytest
 
 from orderloom.llm import jobs
 from orderloom.llm.eigenvectors import correction, eigenpairs, single_precision_guess
-from orderloom.llm.whitening import fit_whitening, identity_error, whiten
+from orderloom.llm.whitening import fit_whitening, identity_error, load_whitening, save_whitening, whiten
 from tests.llm.corpora import EMBEDDINGS, plan_of, with_clashing_columns
 
 SPECTRA = {
@@ -125,3 +125,14 @@ def test_without_variance_there_is_no_component(spark, vectors, result):
     rows = spark.createDataFrame(list(enumerate(vectors)), EMBEDDINGS)
     model = fit_whitening(rows)
     assert (whitened(rows, model), identity_error(rows, model)) == (result, None)
+
+
+@pytest.mark.parametrize("count", [0, 1, 40], ids=["no vector", "no component", "some components"])
+def test_a_saved_fit_comes_back_exactly(spark, tmp_path, count):
+    vectors = list(enumerate(np.random.default_rng(count).normal(1e5, 3, (count + 2, 6)).tolist()))
+    model = fit_whitening(spark.createDataFrame(vectors[2:], EMBEDDINGS), components=4)
+    save_whitening(spark, model, f"{tmp_path}/fit")
+    loaded, later = load_whitening(spark, f"{tmp_path}/fit"), spark.createDataFrame(vectors[:2], EMBEDDINGS)
+    assert all(np.array_equal(value, getattr(loaded, name)) for name, value in vars(model).items())
+    before, after = ([row.whitened for row in whiten(later, fit).collect()] for fit in (model, loaded))
+    assert after == [values and pytest.approx(values, abs=1e-12) for values in before]
