@@ -35,7 +35,7 @@ def _logged_events(spark, log):
 
 def rows_moved(spark, action):
     """The numbers of rows that Spark reads from and writes to files while ``action`` runs, by its event log."""
-    [path] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    [path] = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     with path.open(encoding="latin-1") as log:
         log.seek(0, io.SEEK_END)
         _logged_events(spark, log)
