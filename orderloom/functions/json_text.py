@@ -6,20 +6,26 @@ expression.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, batched, chain
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from orderloom.functions.text import empty_to_null, trim_space
 
 _OUTER_BRACKETS = r"(?s)\A[^\[{]*+([\[{].*[\]}])"
 _FENCE = r"(?s)```(?:json)?(.*?)```"
 
-_DECODED = """
-    kind string, element_count int,
-    objects array<struct<position: int, members: array<struct<type: string, text: string>>>>"""
+# As Python objects, JSON takes tens of times the room of its text. So a task decodes about this many
+# characters before it hands them on, and turns this many objects into Arrow at a time.
+_PORTION_CHARS, _PORTION_OBJECTS = 1 << 17, 1_000
+
+_MEMBER = pa.struct({"type": pa.string(), "text": pa.string()})
+_OBJECT = pa.struct({"position": pa.int32(), "members": pa.list_(_MEMBER)})
+_DECODED = pa.struct({"kind": pa.string(), "element_count": pa.int32(), "objects": pa.list_(_OBJECT)})
 
 
 def between_outer_brackets(reply: Column | str) -> Column:
@@ -41,30 +47,47 @@ def _refuse_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
-def _member(holder: dict, key: str) -> dict:
+def _member(holder: dict, key: str) -> tuple[str, str | None]:
     value = holder.get(key)
     if isinstance(value, bytes):
-        return {"type": "number", "text": value.decode()}
+        return "number", value.decode()
     if isinstance(value, str):
         # An escape may spell half a surrogate pair, which UTF-8 cannot carry.
-        return {"type": "string", "text": value.encode(errors="replace").decode()}
-    return {"type": "other" if key in holder else "absent", "text": None}
+        return "string", value.encode(errors="replace").decode()
+    return ("other", None) if key in holder else ("absent", None)
 
 
-def _decode(decoder: json.JSONDecoder, text: str | None, keys: Sequence[str]) -> tuple:
+def _decode(decoder: json.JSONDecoder, text: str, keys: Sequence[str]) -> tuple:
     try:
-        value = decoder.decode(text or "")
+        value = decoder.decode(text)
     except (ValueError, RecursionError):
         value = None
     if not isinstance(value, dict | list):
         return None, None, []
     kind, count, elements = ("array", len(value), value) if isinstance(value, list) else ("object", None, [value])
-    objects = [
-        {"position": position, "members": [_member(element, key) for key in keys]}
-        for position, element in enumerate(elements)
-        if keys and isinstance(element, dict)
-    ]
-    return kind, count, objects
+    return kind, count, [(at, element) for at, element in enumerate(elements) if keys and isinstance(element, dict)]
+
+
+def _as_arrow(decoded: Sequence[tuple], keys: Sequence[str]) -> pa.Array:
+    kinds, counts, objects = zip(*decoded)
+    entries = ((at, [_member(holder, key) for key in keys]) for at, holder in chain.from_iterable(objects))
+    parts = pa.chunked_array([pa.array(part, _OBJECT) for part in batched(entries, _PORTION_OBJECTS)], _OBJECT)
+    lists = pa.ListArray.from_arrays([0, *accumulate(map(len, objects))], parts.combine_chunks())
+    columns = [pa.array(kinds, pa.string()), pa.array(counts, pa.int32()), lists]
+    return pa.StructArray.from_arrays(columns, fields=list(_DECODED))
+
+
+def _decode_in_portions(batches: Iterable[pa.Array], keys: Sequence[str]) -> Iterator[pa.Array]:
+    # Numbers are kept as bytes, which preserves their spelling and tells them from strings.
+    decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse_constant)
+    for batch in batches:
+        held, size = [], 0
+        for done, value in enumerate(batch, 1):
+            text = value.as_py() or ""
+            held.append(_decode(decoder, text, keys))
+            if (size := size + len(text)) >= _PORTION_CHARS or done == len(batch):
+                yield _as_arrow(held, keys)
+                held, size = [], 0
 
 
 def decode_json(text: Column | str, keys: Sequence[str] = ()) -> Column:
@@ -76,12 +99,9 @@ def decode_json(text: Column | str, keys: Sequence[str] = ()) -> Column:
     or ``absent``; its ``text`` is a string's content or a number as it was written.
     """
 
-    @F.pandas_udf(_DECODED)
-    def decode(texts: pd.Series) -> pd.DataFrame:
-        # Numbers are kept as bytes, which preserves their spelling and tells them from strings.
-        decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse_constant)
-        rows = [_decode(decoder, value, keys) for value in texts]
-        return pd.DataFrame(rows, columns=["kind", "element_count", "objects"], dtype=object)
+    @F.arrow_udf(from_arrow_type(_DECODED))
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _decode_in_portions(batches, keys)
 
     # Keeps the optimizer from decoding each reply twice, once for a filter and once for the output.
     return decode.asNondeterministic()(text)

@@ -14,6 +14,9 @@ from orderloom.operators.skew import spread
 
 MODEL_FAILED = "model_failed"
 
+# A task hands its results to the JVM whenever they hold this many bytes, however many rows a batch has.
+RESULT_BYTES = 1 << 20
+
 TextModel = Callable[[str], str]
 
 
@@ -36,11 +39,19 @@ def call_per_row(
         except Exception as problem:
             return pa.nulls(1, arrow_type), repr(problem)
 
+    def with_answers(asked: pa.RecordBatch, answers: list[tuple]) -> pa.RecordBatch:
+        results, failures = zip(*answers)
+        answered = asked.drop_columns(argument).append_column("result", pa.concat_arrays(results))
+        return answered.append_column("failure", pa.array(failures, pa.string()))
+
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            results, failures = zip(*map(attempt, batch[argument]))
-            answered = batch.drop_columns(argument).append_column("result", pa.concat_arrays(results))
-            yield answered.append_column("failure", pa.array(failures, pa.string()))
+        for batch in batches:
+            held, size = [], 0
+            for done, (result, failure) in enumerate(map(attempt, batch[argument]), 1):
+                held.append((result, failure))
+                if (size := size + result.get_total_buffer_size()) >= RESULT_BYTES or done == len(batch):
+                    yield with_answers(batch[done - len(held) : done], held)
+                    held, size = [], 0
 
     if concurrency:
         rows = spread(rows, *(field.name for field in kept), tasks=concurrency)
