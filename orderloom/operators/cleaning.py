@@ -10,6 +10,7 @@ from orderloom.operators.repair import fill_missing, realign_rows
 from orderloom.operators.skew import attach
 from orderloom.operators.tables import unfold_rows
 from orderloom.operators.validation import VALID, triage_rows
+from orderloom.workspace import materialize
 
 
 def with_catalog(rows: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -24,8 +25,9 @@ def clean_table_rows(named: DataFrame, uploads: DataFrame, catalog: DataFrame, v
     repaired text of its ``cells``. Valid rows meet neither Python nor the catalog.
     """
     triaged, is_valid = with_catalog(index_lines(triage_rows(unfold_rows(named))), uploads), F.col("row_class") == VALID
-    repaired = fill_missing(realign_rows(triaged.where(~is_valid), variants), catalog)
-    lines = triaged.where(is_valid).unionByName(repaired, allowMissingColumns=True)
+    aligned = materialize(triaged.where(is_valid).union(realign_rows(triaged.where(~is_valid), variants)))
+    repaired = fill_missing(aligned.where(~is_valid), catalog)
+    lines = aligned.where(is_valid).unionByName(repaired, allowMissingColumns=True)
     return type_filled_cells(lines.withColumn("cells", F.array(*STANDARD.names)))
 
 

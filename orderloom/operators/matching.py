@@ -54,10 +54,12 @@ def match_names(names: DataFrame, catalog: DataFrame, compared: DataFrame | None
     ``compared`` is given, its names are scored in place of those at the same catalog positions.
     """
     join = SimilarityJoin(names, catalog if compared is None else compared)
-    winners, catalog = _winners(join.best()), join.in_use(catalog)
-    firsts = catalog.where("name IS NOT NULL").groupBy("catalog_id").agg(F.expr("min(catalog_pos) AS first_pos"))
-    settled = attach(winners, firsts, ["catalog_id"]).withColumn("catalog_pos", F.coalesce("catalog_pos", "first_pos"))
-    return _with_product(settled.drop("first_pos"), catalog)
+    products = _products(join.in_use(catalog)).where("matched_name IS NOT NULL")
+    firsts = products.groupBy("catalog_id").agg(F.expr("min(struct(catalog_pos, matched_name, product_id)) AS first"))
+    # Each catalog's first product also answers to no position, so one join serves the names without a winner too.
+    answers = products.selectExpr("*", "catalog_pos AS won").union(firsts.selectExpr("catalog_id", "first.*", "NULL"))
+    found = attach(_winners(join.best()).withColumnRenamed("catalog_pos", "won"), answers, ["catalog_id", "won"])
+    return found.select(*_NAME, "catalog_pos", "score", "matched_name", "product_id")
 
 
 def attach_name_matches(lines: DataFrame, matches: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -14,6 +14,7 @@ from orderloom.operators.line_schema import STANDARD
 from orderloom.operators.skew import attach
 from orderloom.operators.validation import MISALIGNED, VALID
 from orderloom.operators.variants import flag_listed
+from orderloom.workspace import materialize
 
 _LABEL, _CODE, _NAME, _QUANTITY, _UNIT, _UNIT_PRICE, _PRICE = _COLUMNS = range(len(STANDARD.names))
 _is_label = re.compile("[0-9 -]+").fullmatch
@@ -70,8 +71,21 @@ def realign_rows(triaged: DataFrame, variants: DataFrame) -> DataFrame:
     )
 
 
+def _answers(clues: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The ``answer`` to each ``clue`` of a row that lacks its name or its code. Other catalog rows are not grouped."""
+    wanted = materialize(clues.where("by_code != (code IS NULL)").select("catalog_id", "by_code", "clue").distinct())
+
+    def rows_by(column: str, asking: str) -> DataFrame:
+        values = wanted.where(asking).select("catalog_id", F.col("clue").alias(column))
+        return attach(catalog, values, values.columns, "left_semi")
+
+    names, codes = names_by_code(rows_by("product_id", "by_code")), catalog_names(rows_by("name", "NOT by_code"))
+    answers = names.selectExpr("catalog_id", "true AS by_code", "product_id AS clue", "name AS answer")
+    return answers.union(codes.selectExpr("catalog_id", "false", "name", "product_id"))
+
+
 def fill_missing(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Complete the rows that are not valid, each of which names its ``catalog_id``.
+    """Complete the rows that are not valid, each of which names its ``catalog_id``. The rows are read twice.
 
     Blank cells become null. A missing label is the row's position, and a missing name or code is
     looked up from the other. If just one of quantity, unit price and subtotal is missing, it is
@@ -81,12 +95,10 @@ def fill_missing(rows: DataFrame, catalog: DataFrame) -> DataFrame:
         {name: F.expr(f"if(row_class = '{VALID}' OR {name} RLIKE r'{TOKEN}', {name}, NULL)") for name in STANDARD.names}
     )
     # A row lacks its name or its code, or has nothing to look up by, so one join serves both.
-    answers = names_by_code(catalog).selectExpr("catalog_id", "true AS by_code", "product_id AS clue", "name AS answer")
-    answers = answers.union(catalog_names(catalog).selectExpr("catalog_id", "false", "name", "product_id"))
     clues = emptied.selectExpr("*", "name IS NULL AS by_code", "coalesce(name, code) AS clue")
     gaps = "int(quantity IS NULL) + int(unit_price IS NULL) + int(price IS NULL)"
     return (
-        attach(clues, answers, ["catalog_id", "by_code", "clue"])
+        attach(clues, _answers(clues, catalog), ["catalog_id", "by_code", "clue"])
         .withColumn("amounts", F.expr(f"if({gaps} = 1, array(quantity, unit_price, price), NULL)"))
         .withColumn("amounts", evaluate_each("amounts"))
         .withColumns(

@@ -14,6 +14,9 @@ from orderloom.operators.similarity.whole_catalogs import WholeCatalogSearch
 from orderloom.operators.skew import attach, restrict_to
 from orderloom.workspace import materialize
 
+# However long a catalog is, its copies add at most this many rows to each ordered name that a task gets.
+_COPIED_PER_NAME = 4
+
 
 class Limits(NamedTuple):
     """How the work is cut up. These sizes never change a result."""
@@ -22,7 +25,7 @@ class Limits(NamedTuple):
     """The most names in a catalog that a task takes whole."""
 
     slice: int = 1_000
-    """The ordered names that are searched with one copy of such a catalog."""
+    """The ordered names that are searched with one copy of such a catalog; more with a copy of a long one."""
 
     shard: int = 2_048
     """The names in one shard of a larger catalog's posting list."""
@@ -30,14 +33,18 @@ class Limits(NamedTuple):
     broadcast: int = 100_000
     """The most catalog sizes that are broadcast; more are joined."""
 
+    few_shards: int = 8
+    """The most tasks' worth of names in a catalog that is searched shard by shard, and not as posting lists."""
+
 
 class SimilarityJoin:
     """The distinct ``names`` (``catalog_id, name``) against ``catalog`` (``catalog_id, catalog_pos, name``).
 
     A catalog that fits a task is searched there, with its ordered names cut into as many slices as
-    they need. A larger one is spread over the cluster as posting lists. Both ways give the result
-    of scoring all pairs. With ``sounds``, names are compared by ear, and a larger catalog is cut into
-    shards that each fit a task.
+    they need. A larger one is cut into shards that each fit a task, and every name visits each shard.
+    Beyond a few shards it is spread over the cluster as posting lists instead, which spares most
+    pairs but shuffles the others. All ways give the result of scoring all pairs. With ``sounds``, names
+    are compared by ear, and there is no limit to the shards.
 
     Both inputs may repeat names. A catalog name stands at its lowest position, and among equal
     scores the lowest position wins. Catalogs that no name asks for are left out at their scan, and
@@ -57,12 +64,15 @@ class SimilarityJoin:
             .groupBy("catalog_id", "name")
             .agg(F.expr("min(catalog_pos) AS catalog_pos"), F.expr("bool_or(asked) AS asked"))
         )
-        sized, any_large = _with_sizes(self._vocabulary.where("name != ''"), limits)
+        sized, shard_counts = _with_sizes(self._vocabulary.where("name != ''"), limits)
+        most = max(shard_counts, default=1)
+        in_tasks = most if sounds else limits.few_shards
         self._searches = [WholeCatalogSearch(sized.where("shards = 1"), sounds)]
-        if any_large and sounds:
-            self._searches.append(WholeCatalogSearch(sized.where("shards > 1"), sounds, in_shards=True))
-        elif any_large:
-            self._searches.append(PostingListSearch(sized.where("shards > 1").drop("shards"), limits.shard))
+        if any(1 < shards <= in_tasks for shards in shard_counts):
+            sharded = sized.where(f"shards BETWEEN 2 AND {in_tasks}")
+            self._searches.append(WholeCatalogSearch(sharded, sounds, in_shards=True))
+        if most > in_tasks:
+            self._searches.append(PostingListSearch(sized.where(f"shards > {in_tasks}").drop("shards"), limits.shard))
 
     def pairs(self, cutoff: float, inclusive: bool = False, spanning: bool = False) -> DataFrame:
         """Every ``catalog_id, name, candidate, catalog_pos, score`` with a positive score above ``cutoff``.
@@ -95,21 +105,22 @@ class SimilarityJoin:
         return reduce(DataFrame.union, map(run, self._searches))
 
 
-def _with_sizes(vocabulary: DataFrame, limits: Limits) -> tuple[DataFrame, bool]:
-    """Add each catalog's numbers of ``slices`` and ``shards``, and tell whether any may need several shards."""
+def _with_sizes(vocabulary: DataFrame, limits: Limits) -> tuple[DataFrame, set[int]]:
+    """Add each catalog's numbers of ``slices`` and ``shards``, and tell which numbers of shards those cut up have."""
+    names_per_copy = f"greatest({limits.slice}, listed / shards / {_COPIED_PER_NAME})"
     to_split = (
         vocabulary.groupBy("catalog_id")
-        .agg(
-            F.expr(f"greatest(int(ceil(count_if(asked) / {limits.slice})), 1) AS slices"),
-            F.expr(f"greatest(int(ceil(count(catalog_pos) / {limits.catalog})), 1) AS shards"),
-        )
+        .agg(F.expr("count_if(asked) AS asked"), F.expr("count(catalog_pos) AS listed"))
+        .withColumn("shards", F.expr(f"greatest(int(ceil(listed / {limits.catalog})), 1)"))
+        .selectExpr("catalog_id", f"greatest(int(ceil(asked / {names_per_copy})), 1) AS slices", "shards")
         .where("slices > 1 OR shards > 1")
     )
     known = to_split.limit(limits.broadcast + 1).toArrow()
     if not len(known):
-        return vocabulary.selectExpr("*", "1 AS slices", "1 AS shards"), False
-    are_few = len(known) <= limits.broadcast
-    if are_few:
+        return vocabulary.selectExpr("*", "1 AS slices", "1 AS shards"), set()
+    if len(known) <= limits.broadcast:
         to_split = F.broadcast(vocabulary.sparkSession.createDataFrame(known))
+    else:
+        known = to_split.select("shards").distinct().toArrow()
     sized = attach(vocabulary, to_split, ["catalog_id"]).fillna({"slices": 1, "shards": 1})
-    return sized, not are_few or max(known["shards"].to_pylist()) > 1
+    return sized, set(known["shards"].to_pylist())

@@ -4,7 +4,7 @@ Each slice of a catalog's ordered names is grouped with a copy of the catalog. A
 character finds the names that a name shares anything with, the number of shared characters gives
 each a score ceiling, and only those whose ceiling can still win are scored.
 
-By ear the index is one of readings, and a larger catalog is searched in shards that each fit a task.
+By ear the index is one of readings. A larger catalog can be searched in shards that each fit a task.
 """
 
 from collections.abc import Callable, Iterator, Sequence

@@ -184,14 +184,10 @@ def collect_in_order(
 ) -> DataFrame:
     """One row per group with its values as the array ``into``, and the total of each column in ``sums``.
 
-    This is for results that are one row per group by definition, such as a nested order. Blocks
-    of positions are gathered and sorted apart, which leaves the last task only their
-    concatenation. The array must still fit in a Spark row, so prefer flat results where possible.
+    This is for results that are one row per group by definition, such as a nested order. Each task
+    gathers its own share of a group, and the shares meet in a single shuffle. The array must fit in
+    a Spark row, so prefer flat results where possible.
     """
     totals = [F.expr(steady_sum(column)).alias(column) for column in sums]
-
-    def in_order(key: str, element: Column) -> Column:
-        return F.sort_array(F.collect_list(F.struct(key, element.alias("element"))))["element"]
-
-    blocks = rows.groupBy(*group, block_of(position).alias("block")).agg(in_order(position, value).alias(into), *totals)
-    return blocks.groupBy(*group).agg(F.flatten(in_order("block", F.col(into))).alias(into), *totals)
+    in_order = F.sort_array(F.collect_list(F.struct(position, value.alias("element"))))["element"]
+    return rows.groupBy(*group).agg(in_order.alias(into), *totals)

@@ -129,8 +129,8 @@ def fill_missing(spark: SparkSession, input_dir: str) -> DataFrame:
     """The faulty rows, realigned and then completed from their own arithmetic and the catalog."""
     inputs = Inputs(spark, input_dir)
     faulty = triaged_rows(inputs).where(F.col("row_class") != VALID)
-    realigned = repair.realign_rows(faulty, inputs.read("text_variants"))
-    filled = repair.fill_missing(with_catalog(realigned, inputs.read("uploads")), inputs.read("catalog_rows"))
+    realigned = with_catalog(repair.realign_rows(faulty, inputs.read("text_variants")), inputs.read("uploads"))
+    filled = repair.fill_missing(materialize(realigned), inputs.read("catalog_rows"))
     return filled.select(*LINE_KEY, "line_no", "code", "name", "unit", "filled_field", "filled_value")
 
 

@@ -33,8 +33,8 @@ def _logged_events(spark, log):
     return text.partition(mark)[0].split("\n")[:-1]
 
 
-def rows_moved(spark, action):
-    """The numbers of rows that Spark reads from and writes to files while ``action`` runs, by its event log."""
+def stage_totals(spark, action, *names):
+    """The sums of some metrics over the stages that Spark runs for ``action``, by its event log."""
     [path] = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     with path.open(encoding="latin-1") as log:
         log.seek(0, io.SEEK_END)
@@ -45,10 +45,20 @@ def rows_moved(spark, action):
     metrics = [metric for stage in stages for metric in stage["Stage Info"]["Accumulables"]]
     return tuple(
         sum(metric["Value"] for metric in metrics if metric.get("Name") == f"internal.metrics.{name}")
-        for name in ("input.recordsRead", "output.recordsWritten")
+        for name in names
     )
 
 
+def rows_moved(spark, action):
+    """The numbers of rows that Spark reads from and writes to files while ``action`` runs."""
+    return stage_totals(spark, action, "input.recordsRead", "output.recordsWritten")
+
+
+def rows_shuffled(spark, action):
+    """The number of rows that Spark shuffles while ``action`` runs."""
+    return stage_totals(spark, action, "shuffle.write.recordsWritten")[0]
+
+
 def _same(a, b):
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-11, abs_tol=1e-9)
