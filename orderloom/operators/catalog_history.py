@@ -6,6 +6,9 @@ is ever built. Each name that a row has had is kept once, with the range of edit
 Ranges are cut into aligned periods of 1, 2, 4 and so on editions, as in a segment tree, and each period
 is searched like a small catalog. An edition is the union of the periods around it, one of each length.
 Rows that never change lie in the longest, so they are indexed once and scored once per distinct name.
+
+Sending each name to every period around its edition would cost more per name the more editions there are.
+So a period with few rows and many names lends its rows to shorter periods, and is searched along with those.
 """
 
 from typing import NamedTuple
@@ -16,18 +19,22 @@ from pyspark.sql import functions as F
 from orderloom.operators.catalog import complete_rows, place_new_products
 from orderloom.operators.matching import match_names
 from orderloom.operators.skew import accumulate, attach, block_of, number_rows, with_range_blocks
-from orderloom.workspace import materialize
+from orderloom.workspace import materialize, side_by_side
 
 _EDITION = ["catalog_id", "edition"]
 _PRODUCT = ["catalog_id", "product_id"]
 _PERIOD = ["catalog_id", "level", "period"]
 
+# So many lengths of period make a tier. A period can lend its rows to those of its tier's shortest length.
+_TIER_LEVELS = 6
+
 
 class History(NamedTuple):
     """What is needed to match documents against their editions.
 
     ``documents`` has each ``doc_id`` with its ``edition_id`` and that edition's last ``file_id``. ``periods``
-    pairs each ``edition_id`` with the ``period_id`` of those around it, and ``rows`` are the periods' catalog rows.
+    pairs each ``edition_id`` with the ``period_id`` and ``size`` of those around it, and with the ``host_id`` of the
+    shortest in the same tier. ``rows`` are the periods' catalog rows.
     """
 
     documents: DataFrame
@@ -36,12 +43,26 @@ class History(NamedTuple):
 
     def match(self, names: DataFrame) -> DataFrame:
         """``match_names`` for names whose ``catalog_id`` is an ``edition_id``."""
-        editions = names.selectExpr("catalog_id AS edition_id", "name").distinct()
-        asked = materialize(attach(editions, self.periods, ["edition_id"]).withColumnRenamed("period_id", "catalog_id"))
-        found = match_names(asked, self.rows.withColumnRenamed("period_id", "catalog_id"))
-        best = F.expr("min(struct(-score AS rank, catalog_pos, matched_name, product_id, score)) AS best")
-        winners = attach(asked, found, ["catalog_id", "name"]).groupBy("edition_id", "name").agg(best)
-        return winners.selectExpr("edition_id AS catalog_id", "name", "best.*").drop("rank")
+        editions = materialize(names.selectExpr("catalog_id AS edition_id", "name").distinct())
+        searches = materialize(self._searches(editions))
+        visits, lent = (searches.select(key, "catalog_id").distinct() for key in ("edition_id", "period_id"))
+        asked, rows = side_by_side(
+            names.sparkSession,
+            lambda: materialize(attach(editions, visits, ["edition_id"])),
+            lambda: materialize(attach(self.rows, lent, ["period_id"], "inner").drop("period_id")),
+        )
+        found = match_names(asked, rows)
+        rank = F.row_number().over(Window.partitionBy("edition_id", "name").orderBy(F.desc("score"), "catalog_pos"))
+        winners = attach(asked, found, ["catalog_id", "name"]).withColumn("rank", rank).where("rank = 1")
+        product = "catalog_pos", "matched_name", "product_id"
+        return winners.selectExpr("edition_id AS catalog_id", "name", *product, "score")
+
+    def _searches(self, editions: DataFrame) -> DataFrame:
+        """Each edition's periods with the ``catalog_id`` to search: the host's, if fewer rows than names then move."""
+        wanted = self.periods.join(editions.groupBy("edition_id").agg(F.count("*").alias("names")), "edition_id")
+        lends = F.expr("max(size) * (count(DISTINCT host_id) - 1) <= sum(names) AS lends")
+        decided = attach(wanted, wanted.groupBy("period_id").agg(lends), ["period_id"])
+        return decided.selectExpr("edition_id", "period_id", "if(lends, host_id, period_id) AS catalog_id")
 
 
 def _timeline(uploads: DataFrame, updates: DataFrame) -> DataFrame:
@@ -110,9 +131,12 @@ def catalog_history(uploads: DataFrame, catalog: DataFrame, files: DataFrame, fi
     dated = attach(updates, merged_files.selectExpr("file_id", "edition AS since"), ["file_id"])
     rows = attach(_in_periods(_row_versions(catalog, _renamings(dated)), levels), periods, _PERIOD, "inner")
     rows = materialize(rows.select("period_id", "catalog_pos", "product_id", "name"))
-    filled = periods.join(rows.select("period_id").distinct(), "period_id")
+    # The longest period is a tier of its own, so that the rows that never change are scored once per name.
+    tier = Window.partitionBy("edition_id", F.expr(f"nullif(level, {levels}) DIV {_TIER_LEVELS}")).orderBy("level")
+    hosted = attach(around, periods, _PERIOD, "inner").withColumn("host_id", F.first("period_id").over(tier))
+    sizes = rows.groupBy("period_id").agg(F.count("*").alias("size"))
     return History(
         uploads.select("doc_id").join(placed, "doc_id", "left"),
-        attach(around, filled, _PERIOD, "inner").select("edition_id", "period_id"),
+        attach(hosted, sizes, ["period_id"], "inner").select("edition_id", "period_id", "size", "host_id"),
         rows,
     )

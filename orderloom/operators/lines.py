@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import cell_number, evaluate, is_filled
 from orderloom.functions.text import product_codes
-from orderloom.operators.skew import block_of, number_rows
+from orderloom.operators.skew import attach, block_of, drop_repeats, number_rows
 from orderloom.schemas import LINE_KEY
 
 AMOUNT_COLUMNS = ("quantity", "unit_price", "price")
@@ -48,6 +48,18 @@ def type_lines(lines: DataFrame) -> DataFrame:
     return type_cells(index_lines(lines))
 
 
+def type_delivered_lines(deliveries: DataFrame, documents: DataFrame) -> DataFrame:
+    """``type_lines`` for each delivered line once, with the columns of its row in ``documents``; none without one.
+
+    One shuffle by blocks of a document's rows serves to drop the repeats, to number the lines and to join them.
+    """
+    key, block = ["doc_id", "block"], block_of("row_pos")
+    blocked = deliveries.withColumn("block", block)
+    details = attach(blocked.select(*key).distinct(), documents, ["doc_id"], "inner")
+    lines = drop_repeats(deliveries.repartition("doc_id", block).withColumn("block", block), [*LINE_KEY, "block"])
+    return type_lines(lines).join(details, key).drop("block")
+
+
 def cell_uses(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct non-null ``cell`` of those columns, with the number of its ``uses``."""
     cells = lines.select(F.explode(F.array(*columns)).alias("cell")).where("cell IS NOT NULL")

@@ -7,7 +7,7 @@ from orderloom.functions.similarity import scale_score
 from orderloom.operators import name_groups
 from orderloom.operators.catalog import catalog_changes, describe_names, winning_updates
 from orderloom.operators.catalog_history import catalog_history
-from orderloom.operators.lines import type_lines
+from orderloom.operators.lines import type_delivered_lines
 from orderloom.operators.matching import (
     DEFAULT_THRESHOLDS,
     MATCH_COLUMNS,
@@ -86,12 +86,9 @@ def orders_from_catalog_files(
     sent = uploads.where("reason IS NULL").join(inputs.deliveries("raw_lines").select("doc_id").distinct(), "doc_id")
     history = catalog_history(sent, inputs.read("catalog_rows"), files, file_rows)
     documents = materialize(history.documents.withColumnRenamed("edition_id", "catalog_id"))
-
-    def in_edition(lines: DataFrame) -> DataFrame:
-        return attach(lines.drop("catalog_id"), documents, ["doc_id"], "inner")
-
-    matches = history.match(in_edition(inputs.deliveries("raw_lines")))
-    matched = attach_name_matches(in_edition(type_lines(inputs.read("raw_lines"))), matches, thresholds)
+    typed = type_delivered_lines(inputs.deliveries("raw_lines").drop("catalog_id"), documents)
+    lines = materialize(typed.select("doc_id", "idx", "catalog_id", "file_id", "name", "quantity", "price"))
+    matched = attach_name_matches(lines, history.match(lines), thresholds)
     items = outputs["match/items_by_edition"].replace(route_items(matched, thresholds))
     processed = Documents(without_header(documents), items)
     side_by_side(

@@ -4,8 +4,10 @@ import random
 from datetime import timedelta
 
 from orderloom.operators.catalog_history import catalog_history
+from orderloom.operators.lines import type_delivered_lines
 from orderloom.schemas import INPUTS
 from tests.awkward import NOON
+from tests.comparing import rows_shuffled
 from tests.plain.jobs import Matcher
 
 
@@ -50,3 +52,24 @@ def test_five_hundred_editions_index_one_catalog_and_its_changes(spark):
         files.append(list(current.items()))
     # Each of the 20 changes cuts a row's editions in two, which takes at most one more period per length.
     assert 2000 + 20 <= history_of(spark, listed, files).rows.count() <= 2000 + 20 * 9
+
+
+def test_a_name_costs_no_more_among_more_editions(spark):
+    def moved_per_name(editions):
+        # Product n is renamed in every 2 ** n-th file, which fills periods of every length.
+        files = [[(f"P{n}", f"name {n} {number >> n}") for n in range(6)] for number in range(1, editions)]
+        history = history_of(spark, [("Q", "unchanged")], files)
+        names = spark.range(100 * editions).selectExpr(f"id % {editions} AS catalog_id", "'name ' || id AS name")
+        return rows_shuffled(spark, lambda: history.match(names).collect()) / (100 * editions)
+
+    assert moved_per_name(64) < 1.2 * moved_per_name(4)
+
+
+def test_delivered_lines_are_shuffled_once_and_their_keys_once_more(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(at % 3, 20 * at, 1, 1, "1", None, "name", "2×3", None, None, str(at), NOON) for at in range(1000)]
+    deliveries = spark.createDataFrame(rows + rows[::10], INPUTS["raw_lines"].schema)
+    documents, found = spark.createDataFrame([(0, 70), (1, 71), (9, 79)], "doc_id bigint, file_id bigint"), []
+    lines = type_delivered_lines(deliveries, documents).select("price", "idx", "quantity", "file_id")
+    assert rows_shuffled(spark, lambda: found.extend(lines.collect())) < 2.2 * 1100
+    assert sorted(found) == [(at, at // 3, 6, 70 + at % 3) for at in range(1000) if at % 3 < 2]
