@@ -1,5 +1,7 @@
 """Array helpers for the work that tasks do on Arrow batches of text."""
 
+import ctypes
+import platform
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,6 +11,13 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def release_memory() -> None:
+    """Give the room of freed arrays back to the system. Arrow and glibc would keep it for as long as Python runs."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

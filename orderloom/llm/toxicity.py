@@ -7,7 +7,9 @@ documents than chance allows. Forward-backward marginals over whole sentences th
 offsets, and their sum over the worst passage gives the score.
 """
 
-from dataclasses import dataclass, replace
+import pickle
+from collections.abc import Iterable, Iterator
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import GOLDEN, distinct, mix
+from orderloom.llm.arrays import GOLDEN, distinct, mix, release_memory
 from orderloom.llm.crf import CRF, Chains, minimize
-from orderloom.llm.frames import over_texts, per_worker, text_of, with_fields
+from orderloom.llm.frames import constant, over_texts, per_worker, text_of, with_fields
 from orderloom.llm.lexing import Tokens, labelled_spans, span_lists
 from orderloom.workspace import materialize
 
@@ -160,8 +162,8 @@ def fit_toxicity(examples: list[Row], penalty: float = 1.0, iterations: int = 60
     return ToxicityModel(tagger, phrases, _calibrate(_summarise(tokens, marginals), toxic))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_chars: int) -> list[Row]:
-    """Whole labelled documents in the order of a hash of their ids, with half of each bound for each class."""
+def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_chars: int) -> DataFrame:
+    """Whole labelled documents, chosen by ``draw``, a hash of their ids, with half of each bound for each class."""
     has_spans = dict(labels.dtypes).get("spans", "").startswith("array<struct<")
     spans = F.col("spans") if has_spans else F.lit(None).cast(_SPANS)
     verdicts = (
@@ -182,7 +184,19 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_chars: i
         if chars <= room[is_toxic]:
             room[is_toxic] -= chars
             chosen.append(draw)
-    return sorted(drawn.where(F.col("draw").isin(chosen)).collect(), key=lambda row: row.draw)
+    return drawn.where(F.array_contains(constant(chosen, "array<bigint>"), F.col("draw")))
+
+
+def _examples(batches: Iterable[pa.RecordBatch]) -> list[Row]:
+    rows = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["draw"])
+    return [Row(**row | {"spans": row["spans"] and [Row(**span) for span in row["spans"] if span]}) for row in rows]
+
+
+def _fit_sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the arrays of the model that a ``_sample`` gives."""
+    arrays = pickle.dumps(astuple(fit_toxicity(_examples(batches))))
+    release_memory()
+    yield pa.record_batch({"arrays": [arrays]})
 
 
 def train_toxicity(
@@ -191,12 +205,18 @@ def train_toxicity(
     """Fit a model to the ``text`` of documents that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).
 
     ``labels`` may have ``spans``, an array of ``start`` and ``end`` in code points, to label tokens. The
-    fit uses at most ``max_documents`` whole documents with ``max_chars`` characters in all.
+    fit uses at most ``max_documents`` whole documents with ``max_chars`` characters in all. It takes
+    some 35 bytes a character, so it runs on an executor, and only the model reaches Spark's driver.
 
     Null labels and ids, and labels without a document, are ignored. If a document's labels disagree,
     toxic wins, and if its id repeats, the greatest text stands for it. With no label, every score is 0.5.
     """
-    return fit_toxicity(_sample(docs, labels, max_documents, max_chars))
+    sample = _sample(docs, labels, max_documents, max_chars)
+    fitted = sample.coalesce(1).mapInArrow(_fit_sample, "arrays binary").collect()
+    if not fitted:
+        return fit_toxicity([])
+    tagger, phrases, calibration = pickle.loads(fitted[0].arrays)
+    return ToxicityModel(CRF(*tagger), phrases, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -1,6 +1,7 @@
 """Toxicity: held-out accuracy, offsets, and odd labels and texts."""
 
 import re
+import tracemalloc
 from itertools import groupby
 
 import numpy as np
@@ -60,6 +61,21 @@ def offending(model, text):
     return [text[span["start"] : span["end"]] for span in model.judge(pa.array([text]))[1][0].as_py()]
 
 
+def test_training_gives_the_same_model_without_bringing_the_texts_here(spark):
+    texts = [f"{prose(at, 2000)} {insulting(at) if at % 4 == 0 else ''}" for at in range(120)]
+    docs = spark.createDataFrame([(at, text, None) for at, text in enumerate(texts)], DOCUMENTS)
+    labels = spark.createDataFrame([(at, int(at % 4 == 0)) for at in range(len(texts))], LABELS)
+    tracemalloc.start()
+    try:
+        trained = train_toxicity(docs, labels)
+        assert tracemalloc.get_traced_memory()[1] < 10 * sum(map(len, texts))
+    finally:
+        tracemalloc.stop()
+    plain = fit_toxicity([Row(text=text, toxic=at % 4 == 0, spans=None) for at, text in enumerate(texts)])
+    assert trained.tagger.features.tolist() == plain.tagger.features.tolist()
+    assert trained.judge(pa.array(texts[:8]))[0] == pytest.approx(plain.judge(pa.array(texts[:8]))[0], abs=0.01)
+
+
 def test_a_word_is_toxic_in_one_phrase_and_harmless_in_another():
     phrases = [("you quenk", "quenk"), ("the quenk", None), ("quenk off", "quenk"), ("quenk pie", None)]
     uses = enumerate(phrases * 20)
